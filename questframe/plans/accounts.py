@@ -1,0 +1,36 @@
+"""The account table that profiling, feature and model queries share."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from questframe.operators.cleaning import keep_finite_rows
+from questframe.sources.tables import read_table
+
+ACCOUNT = "account_id"
+MEASURES = (
+    "char_level",
+    "item_level",
+    "days_idle",
+    "session_count",
+    "gold_spent",
+    "hours_prior",
+    "hours_last",
+    "latency_ms",
+)
+# Observed a month after the measures.
+HOURS_NEXT, LAPSED, ENGAGEMENT = "hours_next", "lapsed", "engagement"
+
+
+def all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account, with whatever values it has."""
+    return read_table(spark, data_dir, "player_activity")
+
+
+def measured_accounts(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
+    """The id, measures and given labels of the accounts whose measures are all finite."""
+    return keep_finite_rows(all_accounts(spark, data_dir), MEASURES).select(ACCOUNT, *MEASURES, *labels)
+
+
+def lapse_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measured accounts that are known to have lapsed or not."""
+    return measured_accounts(spark, data_dir, LAPSED).where(F.col(LAPSED).isin(0, 1))

@@ -1,0 +1 @@
+"""Descriptive statistics, correlations and hypothesis tests."""

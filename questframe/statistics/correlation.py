@@ -1,0 +1,59 @@
+"""Pearson and Spearman correlation. Every pair of columns uses the rows where both are finite."""
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from questframe.operators.combining import lookup_join
+from questframe.operators.ordering import first_rows
+from questframe.operators.quantiles import rank_values
+from questframe.operators.reshaping import literal_table, one_row_per_feature, stack_pairs
+from questframe.scratch import checkpoint
+
+
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Pearson's r as an aggregate. Null if a side is constant, where Spark's ``corr`` raises an error."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.covar_pop(x, x) * F.covar_pop(y, y)))
+    return F.when(both_vary & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(r, F.lit(1.0))))
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's ``r`` and the row count ``n`` for every ordered pair of columns, in one pass."""
+    pairs = list(combinations_with_replacement(columns, 2))
+    measured = stack_pairs(df, pairs).groupBy("pair").agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
+    cells = [(number, *ordered) for number, pair in enumerate(pairs) for ordered in sorted({pair, pair[::-1]})]
+    matrix = literal_table(df.sparkSession, cells, "pair int, feature_a string, feature_b string")
+    return matrix.join(measured, "pair", "left").drop("pair").fillna({"n": 0})
+
+
+def target_correlations(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """Each feature's ``pearson`` and ``spearman`` correlation with ``target``. Ties share their mean rank."""
+    rows = stack_pairs(df, [(feature, target) for feature in features])
+    linear = rows.groupBy("pair").agg(F.count("*").alias("n"), pearson("x", "y").alias("pearson"))
+    measured = linear.join(_spearman(rows), "pair").withColumn("feature", F.lit(list(features))[F.col("pair")])
+    return one_row_per_feature(measured.drop("pair"), features)
+
+
+def rank_by_correlation(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """:func:`target_correlations` with a ``place`` from the weakest Pearson correlation to the strongest."""
+    order = [F.abs("pearson").asc_nulls_last(), "feature"]
+    return first_rows(target_correlations(df, features, target), order, len(features))
+
+
+def _spearman(rows: DataFrame) -> DataFrame:
+    """Rank each side's distinct values, centred on 0, and look the ranks up for the distinct points."""
+    points = checkpoint(rows.groupBy("pair", "x", "y").agg(F.count("*").alias("weight")))
+    weight = F.col("weight")
+    sides = points.select("pair", weight, F.posexplode(F.array("x", "y")).alias("side", "value"))
+    centred_rank = F.col("below") + (F.col("ties") - F.col("total")) / 2
+    ranked = rank_values(sides, ["pair", "side"], "value", weight)
+    ranks = checkpoint(ranked.select("pair", "side", "value", centred_rank.alias("rank")))
+    for side, axis in enumerate("xy"):
+        lookup = ranks.where(F.col("side") == side).drop("side").toDF("pair", axis, f"{axis}_rank")
+        points = lookup_join(points, lookup, ["pair", axis], spread_by=["x", "y"])
+    x, y = F.col("x_rank"), F.col("y_rank")
+    spread = F.sqrt(F.sum(weight * x * x) * F.sum(weight * y * y))
+    return points.groupBy("pair").agg(F.try_divide(F.sum(weight * x * y), spread).alias("spearman"))

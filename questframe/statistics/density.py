@@ -1,0 +1,113 @@
+"""The numbers behind histograms, scatter plots and density curves.
+
+Each takes two passes: one for the extent of every column, which is broadcast back (a row per column or pair),
+and one that counts values into bins inside the tasks. Only bins are shuffled.
+"""
+
+import math
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from questframe.functions.numeric import equal_width_bin, widened_range
+from questframe.operators.reshaping import stack_finite_values, stack_pairs
+
+# In bandwidths: where a Gaussian kernel stops mattering, and where it underflows to zero.
+_KERNEL_REACH = 8
+_KERNEL_UNDERFLOW = 39
+_BINS_PER_BANDWIDTH = 16
+
+
+def column_histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """Each column's finite values counted in equal-width bins, empty bins included."""
+    values = stack_finite_values(df, columns)
+    low, high = widened_range(F.min("value"), F.max("value"))
+    extents = values.groupBy("feature").agg(low.alias("low"), high.alias("high"))
+    low, high, number = F.col("low"), F.col("high"), F.col("bin")
+    histograms = (
+        values.join(F.broadcast(extents), "feature")
+        .groupBy("feature", "low", "high", equal_width_bin(F.col("value"), low, high, bins).alias("bin"))
+        .count()
+        .groupBy("feature", "low", "high")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
+    )
+    return histograms.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        "feature",
+        "bin",
+        (low + number * (high - low) / bins).alias("bin_start"),
+        (low + (number + 1) * (high - low) / bins).alias("bin_end"),
+        F.coalesce(F.try_element_at("counts", number), F.lit(0)).alias("row_count"),
+    )
+
+
+def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """For every pair of columns, the rows in each non-empty cell of a grid, and the least-squares line."""
+    pairs = list(combinations(columns, 2))
+    points = stack_pairs(df, pairs)
+    x_low, x_high = widened_range(F.min("x"), F.max("x"))
+    y_low, y_high = widened_range(F.min("y"), F.max("y"))
+    slope = F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x"))
+    fits = points.groupBy("pair").agg(
+        x_low.alias("x_low"),
+        x_high.alias("x_high"),
+        y_low.alias("y_low"),
+        y_high.alias("y_high"),
+        slope.alias("slope"),
+        (F.avg("y") - slope * F.avg("x")).alias("intercept"),
+    )
+    cell = [
+        equal_width_bin(F.col(axis), F.col(f"{axis}_low"), F.col(f"{axis}_high"), bins).alias(f"bin_{axis}")
+        for axis in "xy"
+    ]
+    cells = (
+        points.join(F.broadcast(fits), "pair")
+        .groupBy("pair", *cell)
+        .agg(F.count("*").alias("row_count"), F.first("slope").alias("slope"), F.first("intercept").alias("intercept"))
+    )
+    names = [F.lit(list(side))[F.col("pair")].alias(f"feature_{axis}") for axis, side in zip("xy", zip(*pairs))]
+    return cells.select(*names, "*").drop("pair")
+
+
+def kernel_density(df: DataFrame, columns: Sequence[str], grid_points: int = 1000) -> DataFrame:
+    """Each column's Gaussian kernel density, with Scott's bandwidth, on a grid twice as wide as its range.
+
+    Values are first merged into bins that are tiny against the bandwidth, and each bin contributes only to
+    the grid points within its reach. The error stays well below 0.5% of the highest density on the grid.
+    Constant columns give no rows.
+    """
+    values = stack_finite_values(df, columns)
+    spread = F.max("value") - F.min("value")
+    grids = values.groupBy("feature").agg(
+        F.count("*").alias("n"),
+        (F.min("value") - spread / 2).alias("start"),
+        (2 * spread / (grid_points - 1)).alias("step"),
+        (F.stddev_samp("value") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
+    )
+    start, step, bandwidth, centre = F.col("start"), F.col("step"), F.col("bandwidth"), F.col("centre")
+    # Where the grid is coarse against the bandwidth it sees only the kernels' steep tails, so bins get finer.
+    steepness = F.greatest(F.lit(1), F.least(step / (2 * bandwidth), F.lit(_KERNEL_UNDERFLOW)))
+    bin_width = bandwidth / (_BINS_PER_BANDWIDTH * steepness)
+    grid = [F.first(name).alias(name) for name in ("n", "start", "step", "bandwidth")]
+    bins = (
+        values.join(F.broadcast(grids.where(step > 0)), "feature")
+        .groupBy("feature", F.floor((F.col("value") - start) / bin_width))
+        .agg(F.count("*").alias("weight"), F.avg("value").alias("centre"), *grid)
+    )
+
+    nearest, reach = F.round((centre - start) / step), F.ceil(_KERNEL_REACH * bandwidth / step) + 1
+    first, last = F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(grid_points - 1))
+    x = start + F.col("grid_no") * step
+    z = (x - centre) / bandwidth
+    curves = (
+        bins.withColumn("grid_no", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .groupBy("feature", "grid_no")
+        .agg(F.sum(F.col("weight") * F.exp(-z * z / 2)).alias("mass"), *grid)
+        .groupBy("feature")
+        .agg(F.map_from_entries(F.collect_list(F.struct("grid_no", "mass"))).alias("masses"), *grid)
+    )
+    mass = F.coalesce(F.try_element_at("masses", "grid_no"), F.lit(0.0))
+    return curves.withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(grid_points - 1)))).select(
+        "feature", "grid_no", x.alias("x"), (mass / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))).alias("density")
+    )

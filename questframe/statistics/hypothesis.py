@@ -1,0 +1,143 @@
+"""Hypothesis tests and sample sizes. Spark reduces each group to a few sums; p-values follow from those."""
+
+import math
+from collections.abc import Sequence
+from statistics import NormalDist
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from questframe.functions.columns import column
+from questframe.functions.distributions import normal_quantile, normal_upper_tail, student_two_sided
+from questframe.functions.numeric import finite, polynomial
+from questframe.operators.quantiles import rank_values
+from questframe.operators.reshaping import one_row_per_feature, repeat_rows, stack_finite_values
+
+SMALLEST_P_VALUE = 1e-9
+
+# Royston (1992), highest power first: corrections of the two outermost weights, in 1 / sqrt(n).
+_LAST_WEIGHT = (-2.706056, 4.434685, -2.071190, -0.147981, 0.221157, 0.0)
+_SECOND_LAST_WEIGHT = (-3.582633, 5.682633, -1.752461, -0.293762, 0.042981, 0.0)
+# The normalising transform of W: in n for 4 to 11 values, in ln(n) for more.
+_FEW_BOUND = (0.459, -2.273)
+_FEW_MEAN = (-0.0006714, 0.025054, -0.39978, 0.544)
+_FEW_LOG_DEVIATION = (-0.0020322, 0.062767, -0.77857, 1.3822)
+_MANY_MEAN = (0.0038915, -0.083751, -0.31082, -1.5861)
+_MANY_LOG_DEVIATION = (0.0030302, -0.082676, -0.4803)
+_RELIABLE_SIZES = (3, 5000)
+
+
+def two_sample_tests(df: DataFrame, keys: Sequence[str], first: str, second: str, level: float = 0.05) -> DataFrame:
+    """Per group, whether two columns differ in mean, by pooled-variance t-test and z-test, two-sided.
+
+    The columns' finite values are taken as independent samples. The results are null where a sample is empty
+    or both are constant.
+    """
+
+    def squared_deviations(sample: Column) -> Column:
+        return F.when(F.min(sample) == F.max(sample), 0.0).otherwise(F.var_pop(sample) * F.count(sample))
+
+    a, b = finite(column(first)), finite(column(second))
+    pooled = F.try_divide(squared_deviations(a) + squared_deviations(b), F.count(a) + F.count(b) - 2)
+    error = F.sqrt(F.try_divide(pooled, F.count(a)) + F.try_divide(pooled, F.count(b)))
+    tested = df.groupBy(*keys).agg(
+        F.count(a).alias("n_first"),
+        F.count(b).alias("n_second"),
+        F.try_divide(F.avg(a) - F.avg(b), error).alias("statistic"),
+    )
+    statistic, degrees = F.col("statistic"), F.col("n_first") + F.col("n_second") - 2
+    p_values = {"p_t": student_two_sided(statistic, degrees), "p_z": 2 * normal_upper_tail(F.abs(statistic))}
+    return (
+        tested.withColumns(p_values)
+        .withColumns({name: F.when(F.col(name) < SMALLEST_P_VALUE, 0.0).otherwise(F.col(name)) for name in p_values})
+        .withColumns({"reject_t": F.col("p_t") < level, "reject_z": F.col("p_z") < level})
+    )
+
+
+def sample_sizes(
+    df: DataFrame,
+    keys: Sequence[str],
+    flag: str,
+    lift: float = 0.01,
+    level: float = 0.05,
+    power: float = 0.8,
+    ratio: float = 1 / 3,
+) -> DataFrame:
+    """Per group, the rate of a 0-or-1 ``flag`` and the sample needed to detect a change of it by ``lift``.
+
+    ``sample_size`` is the first arm of a two-sided test on Cohen's h; the second is ``ratio`` times as large.
+    """
+    rates = df.where(column(flag).isin(0, 1)).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.avg(column(flag)).alias("baseline_rate")
+    )
+    before, after = F.col("baseline_rate"), F.col("baseline_rate") + lift
+    effect = F.when(after.between(0, 1), 2 * F.asin(F.sqrt(before)) - 2 * F.asin(F.sqrt(after)))
+    separation = NormalDist().inv_cdf(1 - level / 2) + NormalDist().inv_cdf(power)
+    size = (1 + 1 / ratio) * F.pow(F.try_divide(F.lit(separation), effect), 2)
+    return rates.withColumns({"effect_size": effect, "sample_size": size})
+
+
+def shapiro_wilk(df: DataFrame, columns: Sequence[str], level: float = 0.05) -> DataFrame:
+    """Each column's Shapiro-Wilk test of normality over all its finite values, after Royston (1992).
+
+    The p-value's approximation was fitted for 3 to 5,000 values, which ``p_reliable`` marks.
+    """
+    sums = _order_statistic_sums(stack_finite_values(df, columns))
+    tested = _with_p_value(_with_statistic(sums)).select("feature", "n", "w", "p_value")
+    return one_row_per_feature(tested, columns).withColumns(
+        {"p_reliable": F.col("n").between(*_RELIABLE_SIZES), "looks_gaussian": F.col("p_value") > level}
+    )
+
+
+def _order_statistic_sums(values: DataFrame) -> DataFrame:
+    """Sums over the sorted values and the normal scores of their positions, and the two outermost pairs."""
+    placed = repeat_rows(rank_values(values, ["feature"], "value"), F.col("ties"), "tie").select(
+        "feature", "value", "total", (F.col("below") + F.col("tie") + 1).alias("position")
+    )
+    value, position, n, score = F.col("value"), F.col("position"), F.col("total"), F.col("score")
+    scored = placed.withColumn("share", (position - 0.375) / (n + 0.25))
+    scored = scored.withColumn("score", normal_quantile(F.col("share")))
+
+    def at(place: Column | int, measure: Column) -> Column:
+        return F.max(F.when(position == place, measure))
+
+    return scored.groupBy("feature").agg(
+        F.count("*").alias("n"),
+        (F.var_pop(value) * F.count("*")).alias("value_squares"),
+        (F.covar_pop(score, value) * F.count("*")).alias("products"),
+        F.sum(score * score).alias("score_squares"),
+        (at(n, value) - at(1, value)).alias("outer_gap"),
+        (at(n - 1, value) - at(2, value)).alias("inner_gap"),
+        at(n, score).alias("outer_score"),
+        at(n - 1, score).alias("inner_score"),
+    )
+
+
+def _with_statistic(sums: DataFrame) -> DataFrame:
+    """W, with the outermost weights corrected (from six values, two on each side) and the others rescaled."""
+    n, norm = F.col("n"), F.sqrt("score_squares")
+    outer_score, inner_score = F.col("outer_score"), F.when(n > 5, F.col("inner_score")).otherwise(0.0)
+    outer = outer_score / norm + polynomial(1 / F.sqrt(n), _LAST_WEIGHT)
+    inner = F.when(n > 5, inner_score / norm + polynomial(1 / F.sqrt(n), _SECOND_LAST_WEIGHT)).otherwise(0.0)
+    middle_squares = F.col("score_squares") - 2 * outer_score**2 - 2 * inner_score**2
+    middle_products = F.col("products") - outer_score * F.col("outer_gap") - inner_score * F.col("inner_gap")
+    middle = middle_products * F.sqrt(F.try_divide(1 - 2 * outer**2 - 2 * inner**2, middle_squares))
+    weighted = outer * F.col("outer_gap") + inner * F.col("inner_gap") + middle
+    numerator = F.when(n == 3, F.col("outer_gap") ** 2 / 2).otherwise(weighted**2)
+    testable = (n >= 3) & (F.col("outer_gap") > 0)
+    return sums.withColumn("w", F.when(testable, F.least(numerator / F.col("value_squares"), F.lit(1.0))))
+
+
+def _with_p_value(tested: DataFrame) -> DataFrame:
+    n, w = F.col("n").cast("double"), F.col("w")
+    log_gap = F.ln(1 - w)
+    room = polynomial(n, _FEW_BOUND) - log_gap
+    few = (-F.ln(room) - polynomial(n, _FEW_MEAN)) / F.exp(polynomial(n, _FEW_LOG_DEVIATION))
+    many = (log_gap - polynomial(F.ln(n), _MANY_MEAN)) / F.exp(polynomial(F.ln(n), _MANY_LOG_DEVIATION))
+    p_value = (
+        F.when(w == 1, 1.0)
+        .when((n == 3) & w.isNotNull(), F.greatest(6 / math.pi * F.asin(F.sqrt(w)) - 2, F.lit(0.0)))
+        .when((n <= 11) & (room <= 0), 0.0)
+        .otherwise(normal_upper_tail(F.when(n <= 11, few).otherwise(many)))
+    )
+    return tested.withColumn("p_value", p_value)

@@ -1,0 +1,121 @@
+"""Kendall's tau-b, exactly, without forming pairs of rows.
+
+Tied pairs follow from counts of equal values, so only discordant pairs need counting. The distinct points are
+cut into strips of equally many points along each axis. A pair then lies in one x-strip, or in one y-strip but
+different x-strips, or in different strips on both axes. The first two kinds are counted strip by strip. The
+third depends only on the number of rows in each cell of the grid of strips, which is the same problem on far
+fewer points, so the step repeats until a single strip holds them all.
+"""
+
+import math
+from collections.abc import Sequence
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from questframe.functions.numeric import pair_count
+from questframe.operators.combining import union_by_name
+from questframe.operators.ordering import with_position
+from questframe.operators.reshaping import one_row_per_feature, stack_pairs
+from questframe.scratch import checkpoint
+from questframe.session import task_count
+
+MAX_STRIP_POINTS = 1 << 22
+_MIN_STRIP_POINTS = 1 << 11
+
+
+def kendall_tau(
+    df: DataFrame, features: Sequence[str], target: str, max_strip_points: int = MAX_STRIP_POINTS
+) -> DataFrame:
+    """Each feature's ``concordant`` and ``discordant`` pairs with ``target``, and ``tau``.
+
+    No task holds more than ``max_strip_points`` points. A count beyond 64 bits is null; ``tau`` stays right.
+    """
+    rows = stack_pairs(df, [(feature, target) for feature in features])
+    points = checkpoint(rows.groupBy("pair", "x", "y").agg(F.count("*").alias("weight")))
+    counts = _tied_pairs(points).join(_discordant_pairs(points, max_strip_points), "pair")
+    pairs, discordant = pair_count(F.col("n")), F.col("discordant")
+    concordant = pairs - F.col("tied_x") - F.col("tied_y") + F.col("tied_both") - discordant
+    scale = F.sqrt((pairs - F.col("tied_x")).cast("double") * (pairs - F.col("tied_y")).cast("double"))
+    measured = counts.select(
+        F.lit(list(features))[F.col("pair")].alias("feature"),
+        "n",
+        concordant.alias("concordant"),
+        "discordant",
+        F.try_divide((concordant - discordant).cast("double"), scale).alias("tau"),
+    )
+    return one_row_per_feature(measured, features).withColumns(
+        {name: F.coalesce(name, F.lit(0)).try_cast("bigint") for name in ("concordant", "discordant")}
+    )
+
+
+def _tied_pairs(points: DataFrame) -> DataFrame:
+    sets = [("pair", "x", "y"), ("pair", "x"), ("pair", "y")]
+    groups = points.groupingSets(sets, "pair", "x", "y").agg(F.sum("weight").alias("size"))
+    has_x, has_y = F.col("x").isNotNull(), F.col("y").isNotNull()
+
+    def tied(grouping: Column) -> Column:
+        return F.sum(F.when(grouping & (F.col("size") > 1), pair_count(F.col("size"))).otherwise(0))
+
+    return groups.groupBy("pair").agg(
+        F.sum(F.when(~has_y, F.col("size"))).alias("n"),
+        tied(~has_y).alias("tied_x"),
+        tied(~has_x).alias("tied_y"),
+        tied(has_x & has_y).alias("tied_both"),
+    )
+
+
+def _discordant_pairs(points: DataFrame, max_strip_points: int) -> DataFrame:
+    strips = []
+
+    def add_strips(source: DataFrame, strip: Column, x: Column, y: Column) -> None:
+        family = F.lit(len(strips)).alias("family")
+        coordinates = [x.cast("double").alias("x"), y.cast("double").alias("y")]
+        strips.append(source.select("pair", family, strip.alias("strip"), *coordinates, "weight"))
+
+    remaining = points.groupBy("pair").count().agg(F.max("count")).first()[0] or 0
+    size = min(max_strip_points, max(_MIN_STRIP_POINTS, math.ceil(2 * remaining ** (2 / 3))))
+    while remaining > size:
+        cells = math.ceil(remaining / size) ** 2
+        if cells >= remaining:
+            raise ValueError(f"Strips of {size} points are too narrow for {remaining} distinct points.")
+        # Breaking ties on each axis by the other one makes no pair discordant that was not.
+        placed = with_position(points, ["pair"], ["x", "y"], "px").drop("group_size")
+        placed = checkpoint(with_position(placed, ["pair"], ["y", "x"], "py").select("pair", "px", "py", "weight"))
+        px, py = F.col("px"), F.col("py")
+        x_strip, y_strip = F.floor(px / size), F.floor(py / size)
+        add_strips(placed, x_strip, px, py)
+        add_strips(placed, y_strip, x_strip, py)
+        points = placed.groupBy("pair", x_strip.alias("x"), y_strip.alias("y")).agg(F.sum("weight").alias("weight"))
+        remaining = cells
+    add_strips(points, F.lit(0), F.col("x"), F.col("y"))
+
+    keys = ["pair", "family", "strip"]
+    spread = union_by_name(strips).repartition(task_count(points.sparkSession), *keys)
+    counted = spread.groupBy(*keys).applyInPandas(_count_strip, "pair int, discordant decimal(28,0)")
+    return counted.groupBy("pair").agg(F.sum("discordant").alias("discordant"))
+
+
+def _count_strip(strip: pd.DataFrame) -> pd.DataFrame:
+    """Weighted inversions of y in the order of x, in O(n log n).
+
+    Two ranks first differ at one bit. Going down the bits, rows that agree on all higher ones stay adjacent
+    and in order, and each row with a 0 is inverted against the rows with a 1 before it.
+    """
+    order = np.lexsort((strip["y"], strip["x"]))
+    ranks = np.unique(strip["y"].to_numpy()[order], return_inverse=True)[1]
+    weights = strip["weight"].to_numpy()[order]
+    exact = object if weights.sum() > 2**31 else np.int64
+    total = 0
+    for bit in reversed(range(int(ranks.max()).bit_length())):
+        is_high = (ranks >> bit) & 1 == 1
+        high_before = np.cumsum(weights * is_high) - weights * is_high
+        starts_run = np.diff(ranks >> (bit + 1), prepend=-1) != 0
+        high_before -= np.maximum.accumulate(high_before * starts_run)
+        total += int(weights[~is_high].astype(exact) @ high_before[~is_high].astype(exact))
+        regrouped = np.argsort(is_high, kind="stable")
+        ranks, weights = ranks[regrouped], weights[regrouped]
+    return pd.DataFrame({"pair": strip["pair"].iloc[:1], "discordant": [Decimal(total)]})

@@ -1,0 +1,117 @@
+"""Data profiling: duplicates, missing values and summaries of numeric columns."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from questframe.functions.columns import column
+from questframe.functions.numeric import finite
+from questframe.operators.cleaning import any_missing, is_missing
+from questframe.operators.ordering import first_rows
+from questframe.operators.quantiles import QUARTILES, exact_quantiles
+from questframe.operators.reshaping import one_row_per_feature, stack_finite_values, stack_values
+
+
+def duplicate_report(df: DataFrame) -> DataFrame:
+    """One row: how many rows and columns there are, and how many rows repeat an earlier one."""
+    copies = df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
+    rows = F.coalesce(F.sum("_copies"), F.lit(0))
+    return copies.agg(
+        rows.alias("row_count"),
+        F.lit(len(df.columns)).alias("column_count"),
+        (rows - F.count("*")).alias("duplicate_rows"),
+    )
+
+
+def missing_report(df: DataFrame) -> DataFrame:
+    """One row per column: its null or NaN values, beside the table's rows and its incomplete rows."""
+    counts = [
+        F.struct(F.lit(name).alias("column_name"), F.count_if(is_missing(df, name)).alias("missing_count"))
+        for name in df.columns
+    ]
+    totals = df.agg(
+        F.array(*counts).alias("columns"),
+        F.count("*").alias("row_count"),
+        F.count_if(any_missing(df)).alias("rows_with_missing"),
+    )
+    return totals.select(F.inline("columns"), "row_count", "rows_with_missing")
+
+
+def missing_rows(df: DataFrame, id_column: str, examples: int = 5) -> DataFrame:
+    """The incomplete rows, with the names of their ``missing_columns``.
+
+    ``example_for`` names the columns for which the row is among the ``examples`` lowest ids that miss it.
+    """
+    names = F.array_compact(F.array(*[F.when(is_missing(df, name), F.lit(name)) for name in df.columns]))
+    incomplete = df.where(any_missing(df)).withColumn("missing_columns", names)
+    gaps = incomplete.select(id_column, F.explode("missing_columns").alias("_name"))
+    last_examples = first_rows(gaps, [id_column], examples, keys=["_name"]).groupBy("_name").agg(F.max(id_column))
+    cutoffs = dict(last_examples.collect())
+    marked = [
+        F.when(is_missing(df, name) & (column(id_column) <= F.lit(cutoffs.get(name))), F.lit(name))
+        for name in df.columns
+    ]
+    return incomplete.withColumn("example_for", F.array_compact(F.array(*marked)))
+
+
+def describe_groups(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group with finite values: count, mean, sample deviation, extremes, exact quartiles and skewness.
+
+    The skewness is the bias-corrected sample form; Spark's own is the population form.
+    """
+    values = df.select(F.struct(*keys).alias("group"), finite(column(value)).alias("value")).dropna(subset="value")
+    n = F.count("value").cast("double")
+    is_constant = F.min("value") == F.max("value")
+    skewness = F.skewness("value") * F.sqrt(n * (n - 1)) / (n - 2)
+    moments = values.groupBy("group").agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.when(n >= 2, F.when(is_constant, 0.0).otherwise(F.stddev_samp("value"))).alias("std"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.when(n >= 3, F.when(is_constant, 0.0).otherwise(skewness)).alias("skewness"),
+    )
+    described = moments.join(exact_quantiles(values, ["group"], "value", QUARTILES), "group")
+    return described.select("group.*", "n", "mean", "std", "min_value", *QUARTILES, "max_value", "skewness")
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_groups` with one row per column, named in ``feature``."""
+    return one_row_per_feature(describe_groups(stack_finite_values(df, columns), ["feature"], "value"), columns)
+
+
+def approximate_profile(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 1000) -> DataFrame:
+    """Per group with finite values: exact count and extremes, sketched quartiles and distinct count.
+
+    One pass with mergeable sketches, for when ranking all values costs too much. A quartile is off by at
+    most ``n / accuracy`` positions, and the distinct count typically by under 2%.
+    """
+    values = df.select(*keys, finite(column(value)).alias("value")).dropna(subset="value")
+    quartiles = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
+    return values.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("min_value"),
+        *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
+        F.max("value").alias("max_value"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"))).alias("distinct_values"),
+    )
+
+
+def bar_summary(df: DataFrame, axis: str, columns: Sequence[str]) -> DataFrame:
+    """The count and extremes of each column's finite values at every value of ``axis``."""
+    values = stack_values(df.where(~is_missing(df, axis)), columns, keep=[axis])
+    return values.groupBy(axis, "feature").agg(
+        F.count("value").alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    )
+
+
+def segment_means(df: DataFrame, segment: str, columns: Sequence[str], weight: Column | None = None) -> DataFrame:
+    """Each segment's ``size`` and the ``mean_<column>`` of its finite values. A row counts ``weight`` times."""
+    weight = F.lit(1) if weight is None else weight
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+    means = [mean(finite(column(name))).alias(f"mean_{name}") for name in columns]
+    return df.groupBy(segment).agg(F.sum(weight).alias("size"), *means)
