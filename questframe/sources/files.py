@@ -32,11 +32,12 @@ def first_name_starting(spark: SparkSession, folder: str, prefix: str) -> str |
 
 def require_outside(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an ``output`` that is or contains ``source``: replacing it would destroy the input."""
-    if _folder_uri(spark, source).startswith(_folder_uri(spark, output)):
+    if folder_uri(spark, source).startswith(folder_uri(spark, output)):
         raise ValueError(f"The output {output} must not be or contain the input {source}.")
 
 
-def _folder_uri(spark: SparkSession, path: str) -> str:
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI that ends in a slash."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/") + "/"
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from questframe.session import task_count
 from questframe.sources import csv_files, files
 
 _BUCKET_PREFIX = "bucket_of_"
@@ -32,8 +33,13 @@ class Partitioning(NamedTuple):
     value: Column
 
 
-def hash_buckets(spark: SparkSession, path: str, key: str, buckets: int) -> Partitioning:
-    """Partitioning by a hash of ``key``. A folder that already has rows keeps its own number of buckets."""
+def hash_buckets(spark: SparkSession, path: str, key: str, buckets: int | None = None) -> Partitioning:
+    """Partitioning by a hash of ``key``.
+
+    A folder that already has rows keeps its own number of buckets. A new one gets ``buckets``, by default one
+    per shuffle partition.
+    """
+    buckets = buckets or task_count(spark)
     existing = files.first_name_starting(spark, path, _BUCKET_PREFIX)
     if existing:
         buckets = int(existing.removeprefix(_BUCKET_PREFIX).split("=")[0])
