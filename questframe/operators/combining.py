@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questframe.scratch import checkpoint
+from questframe.scratch import checkpoint, checkpoint_counting
 
 BROADCAST_ENTRIES = 500_000
 ROWS_PER_SALT = 2_000_000
@@ -37,29 +37,43 @@ def align_columns(frames: Iterable[DataFrame], on: Sequence[str], how: str = "fu
     return reduce(lambda left, right: left.join(right, list(on), how), frames)
 
 
+class Lookup:
+    """A table with few rows per key, prepared for joins with rows in which one key may dominate.
+
+    The table is measured first, counting ``entries`` for each row (default 1; pass the length of nested lists).
+    A small one is broadcast. Otherwise the frequent keys of the other side are salted, and only their lookup
+    rows are repeated.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], entries: Column | None = None) -> None:
+        self._table, self._size = checkpoint_counting(table, entries)
+        self._on = list(on)
+
+    def join(self, rows: DataFrame, spread_by: Sequence[str], keep_unmatched: bool = False) -> DataFrame:
+        """Add the table's columns to ``rows``. A hash of their ``spread_by`` columns splits a frequent key."""
+        how = "left" if keep_unmatched else "inner"
+        if self._size <= BROADCAST_ENTRIES:
+            return rows.join(F.broadcast(self._table), self._on, how)
+
+        counts = rows.groupBy(*self._on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        hot = F.broadcast(checkpoint(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(df: DataFrame, salt: Column) -> DataFrame:
+            return df.join(hot, self._on, "left").withColumn("_salt", salt).drop("_salts")
+
+        spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+        repeated = salted(self._table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return spread.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    table: DataFrame,
     on: Sequence[str],
     spread_by: Sequence[str],
     keep_unmatched: bool = False,
     entries: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a ``lookup`` that has few rows per key.
-
-    The lookup is measured first, counting ``entries`` for each row (default 1; pass the length of nested
-    lists). A small one is broadcast. Otherwise the frequent keys of ``rows`` are salted by a hash of the
-    ``spread_by`` columns, and only their lookup rows are repeated.
-    """
-    how = "left" if keep_unmatched else "inner"
-    lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
-    if size <= BROADCAST_ENTRIES:
-        return rows.join(F.broadcast(lookup), list(on), how)
-
-    salts = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = F.broadcast(checkpoint(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
-    salt_count = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salt_count))
-    repeated = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    """Join ``rows`` to a :class:`Lookup` that is used only once."""
+    return Lookup(table, on, entries).join(rows, spread_by, keep_unmatched)

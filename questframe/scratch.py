@@ -4,7 +4,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,3 +38,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def checkpoint_counting(df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, together with the number of rows or the sum of their ``weight``."""
+    stored = checkpoint(df)
+    return stored, stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,15 +44,13 @@ def read_range(
 
 
 def append_rows(df: DataFrame, name: str) -> Appended:
-    """Append ``df`` to a table, matching columns by name. The counts are taken during the write."""
+    """Append ``df`` to a table, matching columns by name."""
     stored = df.sparkSession.table(name).columns
     if sorted(stored) != sorted(df.columns):
         raise ValueError(f"Cannot append columns {df.columns} to {name}, which has {stored}.")
-    written = Observation()
-    cells = add_up(F.count(column(field)) for field in stored)
-    observed = df.select(*map(column, stored)).observe(written, F.count("*").alias("rows"), cells.alias("cells"))
-    observed.write.insertInto(name)
-    return Appended(**written.get)
+    counts = df.agg(F.count("*"), add_up(F.count(column(field)) for field in stored)).first()
+    df.select(*map(column, stored)).write.insertInto(name)
+    return Appended(*counts)
 
 
 def clear_table(spark: SparkSession, name: str) -> None:
