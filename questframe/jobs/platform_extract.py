@@ -8,7 +8,7 @@ from questframe.operators.combining import union_by_name
 from questframe.operators.ordering import drop_copies
 from questframe.payloads import game_platform
 from questframe.payloads.responses import OK
-from questframe.scratch import scratch_folder
+from questframe.scratch import checkpoint_partitioned
 from questframe.sources.tables import SCHEMAS, deliver
 
 
@@ -23,11 +23,8 @@ def extract_platform(spark: SparkSession, responses: str, output: str) -> DataFr
     is_rejected = ~F.col("status").isin(OK, "incomplete")
     classified = game_platform.classify(landed).drop("body").withColumn("rejected", is_rejected)
     # Payloads are shuffled once and filed by endpoint, so that each table reads only its own.
-    filed = scratch_folder(spark, "platform_responses")
     shelf = F.when(~F.col("rejected") & F.col("endpoint").isin(*game_platform.FLATTENERS), F.col("endpoint"))
-    shelved = classified.withColumn("shelf", shelf)
-    shelved.write.partitionBy("shelf").parquet(filed)
-    stored = spark.read.schema(shelved.schema).parquet(filed)
+    stored = checkpoint_partitioned(classified.withColumn("shelf", shelf), "shelf")
 
     def store(endpoint: str) -> DataFrame:
         table = deliver(game_platform.FLATTENERS[endpoint](stored.where(F.col("shelf") == endpoint)), output, endpoint)

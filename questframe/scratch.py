@@ -44,3 +44,10 @@ def checkpoint_counting(df: DataFrame, weight: Column | None = None) -> tuple[Da
     """:func:`checkpoint`, together with the number of rows or the sum of their ``weight``."""
     stored = checkpoint(df)
     return stored, stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0
+
+
+def checkpoint_partitioned(df: DataFrame, partition_column: str) -> DataFrame:
+    """Like :func:`checkpoint`, but a filter on ``partition_column`` then reads only the matching files."""
+    path = scratch_folder(df.sparkSession, partition_column)
+    df.write.partitionBy(partition_column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

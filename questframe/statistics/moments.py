@@ -1,0 +1,67 @@
+"""Means and co-moments of a few columns: all that linear models and principal components need from the data."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any, Self
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from questframe.functions.columns import column
+
+
+@dataclass(frozen=True)
+class Moments:
+    """A set of rows in summary. ``scatter`` sums the products of deviations; summaries of disjoint sets add."""
+
+    n: int
+    mean: np.ndarray
+    scatter: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def __post_init__(self) -> None:
+        # Rounding leaves a trace of variance in constant columns, which a solver would then fit.
+        self.scatter[~self.varies] = self.scatter[:, ~self.varies] = 0
+
+    @classmethod
+    def empty(cls, width: int) -> Self:
+        """The summary of no rows."""
+        return cls(0, np.zeros(width), np.zeros((width, width)), np.full(width, np.inf), np.full(width, -np.inf))
+
+    @property
+    def varies(self) -> np.ndarray:
+        """Which columns take more than one value."""
+        return self.low < self.high
+
+    def __add__(self, other: Self) -> Self:
+        n, shift = self.n + other.n, other.mean - self.mean
+        share = other.n / max(n, 1)
+        scatter = self.scatter + other.scatter + np.outer(shift, shift) * self.n * share
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return Moments(n, self.mean + shift * share, scatter, low, high)
+
+
+def moments_by(df: DataFrame, columns: Sequence[str], key: Column) -> dict[Any, Moments]:
+    """The moments of finite ``columns`` for each of a few values of ``key``, such as folds, in one pass."""
+    values = [column(name) for name in columns]
+    upper = np.triu_indices(len(values))
+    summaries = df.groupBy(key.alias("key")).agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.avg, values)).alias("mean"),
+        F.array(*[F.covar_pop(values[i], values[j]) for i, j in zip(*upper)]).alias("covariances"),
+        F.array(*map(F.min, values)).alias("low"),
+        F.array(*map(F.max, values)).alias("high"),
+    )
+    found = {}
+    for row in summaries.collect():
+        scatter = np.zeros((len(values), len(values)))
+        scatter[upper] = scatter.T[upper] = np.array(row["covariances"]) * row["n"]
+        found[row["key"]] = Moments(row["n"], np.array(row["mean"]), scatter, np.array(row["low"]), np.array(row["high"]))
+    return found
+
+
+def moments_of(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of finite ``columns`` over the whole table."""
+    return moments_by(df, columns, F.lit(True)).get(True, Moments.empty(len(columns)))
