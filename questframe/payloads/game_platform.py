@@ -91,8 +91,7 @@ def achievement_percentages() -> Column:
 
 def global_achievements(responses: DataFrame) -> DataFrame:
     """One row per achievement with the share of all players who hold it."""
-    listed = _records(parse_bodies(responses, BODIES["global_achievements"]), achievement_percentages())
-    return listed.where(F.col("percent").isNotNull())
+    return _records(parse_bodies(responses, BODIES["global_achievements"]), achievement_percentages())
 
 
 def global_game_stats(responses: DataFrame) -> DataFrame:

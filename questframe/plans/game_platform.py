@@ -31,7 +31,7 @@ def game_news_html(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_achievements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all players who hold each achievement of each game."""
-    listed = _flatten(spark, data_dir, "global_achievements")
+    listed = _flatten(spark, data_dir, "global_achievements").dropna(subset="percent")
     return listed.select("response_id", "pos", "app_id", "achievement", "percent")
 
 

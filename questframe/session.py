@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     # Split a skewed join partition even where that costs another shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression costs more than planning most of these queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
