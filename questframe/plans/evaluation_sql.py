@@ -39,7 +39,7 @@ CLASSIFICATION_SCORES = f"""
 WITH cases AS (
     SELECT model_name, actual_flag AS y, flag_score AS p,
            rank() OVER (PARTITION BY model_name ORDER BY p) + (count(*) OVER (PARTITION BY model_name, p) - 1) / 2 AS place
-    FROM prediction_log WHERE y IN (0, 1) AND p BETWEEN 0 AND 1),
+    FROM prediction_log WHERE y IN (0, 1) AND isfinite(p) AND p BETWEEN 0 AND 1),
 counts AS (
     SELECT model_name, count(*) AS cases, count(*) FILTER (y = 1 AND p > 0.5) AS tp,
            count(*) FILTER (y = 0 AND p > 0.5) AS fp, count(*) FILTER (y = 1 AND p <= 0.5) AS fn,

@@ -1,18 +1,18 @@
 """Named tables for dashboards: publish, read a range, append and clear."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from questframe.functions.columns import column, quoted
 from questframe.functions.numeric import add_up
-from questframe.scratch import checkpoint
+from questframe.scratch import checkpoint, unique_name
 from questframe.session import session_settings
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_REPLACE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
 
 
 class Appended(NamedTuple):
@@ -24,10 +24,11 @@ class Appended(NamedTuple):
 
 def publish_table(df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Create the table ``name`` from ``df``, or replace it. ``path`` defaults to the session's warehouse."""
-    writer = df.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    (writer.option("path", path) if path else writer).saveAsTable(name)
+    with session_settings(df.sparkSession, _REPLACE_ALL_PARTITIONS):
+        (writer.option("path", path) if path else writer).saveAsTable(name)
 
 
 def create_table(spark: SparkSession, name: str, schema: StructType, path: str | None = None) -> None:
@@ -55,7 +56,7 @@ def append_rows(df: DataFrame, name: str) -> Appended:
 
 def clear_table(spark: SparkSession, name: str) -> None:
     """Remove every row. The table and its columns stay."""
-    with session_settings(spark, {_OVERWRITE_MODE: "static"}):
+    with session_settings(spark, _REPLACE_ALL_PARTITIONS):
         _no_rows(spark, spark.table(name).schema).write.insertInto(name, overwrite=True)
 
 
@@ -64,43 +65,30 @@ def clear_range(spark: SparkSession, name: str, key: str, low: Any, high: Any) -
 
     Of a partitioned table only the partitions that hold such rows are rewritten.
     """
-    table = spark.table(name)
     in_range = column(key).between(low, high)
-    outside = ~in_range | column(key).isNull()
     partition_columns = [field.name for field in spark.catalog.listColumns(name) if field.isPartition]
-    if not partition_columns:
-        if not table.where(in_range).isEmpty():
-            checkpoint(table.where(outside)).write.insertInto(name, overwrite=True)
-        return
-
-    touched = _partitions(table.where(in_range), partition_columns)
-    if not touched:
-        return
-    for field in partition_columns:
-        values = {partition[field] for partition in touched}
-        table = table.where(column(field).isin(*values) | (column(field).isNull() & F.lit(None in values)))
-    kept = checkpoint(table.where(outside))
-    with session_settings(spark, {_OVERWRITE_MODE: "dynamic"}):
-        kept.write.insertInto(name, overwrite=True)
-    for partition in touched - _partitions(kept, partition_columns):
-        _empty_partition(spark, name, partition)
-
-
-def _partitions(rows: DataFrame, partition_columns: Sequence[str]) -> set[Row]:
-    return set(rows.select(*map(column, partition_columns)).distinct().collect())
-
-
-def _empty_partition(spark: SparkSession, name: str, partition: Row) -> None:
-    """A dynamic overwrite leaves alone the partitions that get no rows, so they are overwritten by name."""
-    values = partition.asDict()
-    spec = ", ".join(f"{quoted(field)} = {_literal(value)}" for field, value in values.items())
-    nothing = ", ".join("NULL" for field in spark.table(name).columns if field not in values)
-    with session_settings(spark, {_OVERWRITE_MODE: "static"}):
-        spark.sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nothing} WHERE false", {"name": name})
-
-
-def _literal(value: Any) -> str:
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    values = [column(field).cast("string").alias(field) for field in partition_columns]
+    for partition in spark.table(name).where(in_range).select(*values).distinct().collect():
+        kept = spark.table(name).where(~in_range | column(key).isNull())
+        for field, value in partition.asDict().items():
+            kept = kept.where(column(field).cast("string").eqNullSafe(value))
+        _overwrite_partition(checkpoint(kept.drop(*partition_columns)), name, partition.asDict())
+
+
+def _overwrite_partition(rows: DataFrame, name: str, partition: Mapping[str, str | None]) -> None:
+    """Naming the partition makes the write independent of any overwrite mode of the session or the table."""
+
+    def literal(value: str | None) -> str:
+        return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    spark, view = rows.sparkSession, unique_name("kept_rows")
+    values = ", ".join(f"{quoted(field)} = {literal(value)}" for field, value in partition.items())
+    spec = f"PARTITION ({values})" if values else ""
+    rows.createTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE IDENTIFIER(:name) {spec} SELECT * FROM {view}", {"name": name})
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
