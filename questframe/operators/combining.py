@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questframe.functions.columns import column
 from questframe.scratch import checkpoint, checkpoint_counting
 
 BROADCAST_ENTRIES = 500_000
@@ -52,8 +53,9 @@ class Lookup:
     def join(self, rows: DataFrame, spread_by: Sequence[str], keep_unmatched: bool = False) -> DataFrame:
         """Add the table's columns to ``rows``. A hash of their ``spread_by`` columns splits a frequent key."""
         how = "left" if keep_unmatched else "inner"
+        columns = [column(name) for name in (*rows.columns, *self._table.drop(*self._on).columns)]
         if self._size <= BROADCAST_ENTRIES:
-            return rows.join(F.broadcast(self._table), self._on, how)
+            return rows.join(F.broadcast(self._table), self._on, how).select(*columns)
 
         counts = rows.groupBy(*self._on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
         hot = F.broadcast(checkpoint(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
@@ -64,7 +66,7 @@ class Lookup:
 
         spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
         repeated = salted(self._table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(repeated.hint("merge"), [*self._on, "_salt"], how).drop("_salt")
+        return spread.join(repeated.hint("merge"), [*self._on, "_salt"], how).select(*columns)
 
 
 def lookup_join(

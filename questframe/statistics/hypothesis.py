@@ -77,22 +77,33 @@ def sample_sizes(
     return rates.withColumns({"effect_size": effect, "sample_size": size})
 
 
-def shapiro_wilk(df: DataFrame, columns: Sequence[str], level: float = 0.05) -> DataFrame:
-    """Each column's Shapiro-Wilk test of normality over all its finite values, after Royston (1992).
+def shapiro_wilk_by_group(df: DataFrame, keys: Sequence[str], value: str, level: float = 0.05) -> DataFrame:
+    """Each group's Shapiro-Wilk test of normality over all its finite values, after Royston (1992).
 
-    The p-value's approximation was fitted for 3 to 5,000 values, which ``p_reliable`` marks.
+    The p-value's approximation was fitted for 3 to 5,000 values, which ``p_reliable`` marks. With fewer, or
+    with all values equal, there is no result.
     """
-    sums = _order_statistic_sums(stack_finite_values(df, columns))
-    tested = _with_p_value(_with_statistic(sums)).select("feature", "n", "w", "p_value")
-    return one_row_per_feature(tested, columns).withColumns(
-        {"p_reliable": F.col("n").between(*_RELIABLE_SIZES), "looks_gaussian": F.col("p_value") > level}
+    sums = _order_statistic_sums(df.select(*keys, finite(column(value)).alias("value")), keys)
+    return _with_p_value(_with_statistic(sums)).select(
+        *keys,
+        "n",
+        "w",
+        "p_value",
+        F.col("n").between(*_RELIABLE_SIZES).alias("p_reliable"),
+        (F.col("p_value") > level).alias("looks_gaussian"),
     )
 
 
-def _order_statistic_sums(values: DataFrame) -> DataFrame:
+def shapiro_wilk(df: DataFrame, columns: Sequence[str], level: float = 0.05) -> DataFrame:
+    """:func:`shapiro_wilk_by_group` with one row per column, named in ``feature``."""
+    tested = shapiro_wilk_by_group(stack_finite_values(df, columns), ["feature"], "value", level)
+    return one_row_per_feature(tested, columns).fillna({"p_reliable": False})
+
+
+def _order_statistic_sums(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sums over the sorted values and the normal scores of their positions, and the two outermost pairs."""
-    placed = repeat_rows(rank_values(values, ["feature"], "value"), F.col("ties"), "tie").select(
-        "feature", "value", "total", (F.col("below") + F.col("tie") + 1).alias("position")
+    placed = repeat_rows(rank_values(values, keys, "value"), F.col("ties"), "tie").select(
+        *keys, "value", "total", (F.col("below") + F.col("tie") + 1).alias("position")
     )
     value, position, n, score = F.col("value"), F.col("position"), F.col("total"), F.col("score")
     scored = placed.withColumn("share", (position - 0.375) / (n + 0.25))
@@ -101,7 +112,7 @@ def _order_statistic_sums(values: DataFrame) -> DataFrame:
     def at(place: Column | int, measure: Column) -> Column:
         return F.max(F.when(position == place, measure))
 
-    return scored.groupBy("feature").agg(
+    return scored.groupBy(*keys).agg(
         F.count("*").alias("n"),
         (F.var_pop(value) * F.count("*")).alias("value_squares"),
         (F.covar_pop(score, value) * F.count("*")).alias("products"),
