@@ -5,8 +5,10 @@ a thousand times. Here the restarts happen on a small weighted sample, and then
 over all rows serves all values of k together. Only per-cluster sums leave the tasks.
 """
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from questframe.functions.columns import column
 from questframe.functions.numeric import add_up, seeded_uniform
 from questframe.models.seeding import best_centres, cluster_sums, nearest_centres
-from questframe.models.training import cached_for_training
+from questframe.models.training import cached_for_training, sum_arrays
 
 # Lloyd's algorithm stops once a pass would move no more than this share of the rows to another cluster.
 SETTLED_SHARE = 0.005
@@ -47,6 +49,18 @@ class Clustering:
         return F.sqrt(add_up(gap * gap for gap in gaps))
 
 
+class _Move(NamedTuple):
+    """One step of Lloyd's algorithm: from ``centres`` to the ``means`` of the clusters of these ``sizes``."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray | None
+
+    @classmethod
+    def starting_at(cls, centres: np.ndarray) -> Self:
+        return cls(centres, centres, None)
+
+
 def fit_kmeans(
     df: DataFrame, id_column: str, features: Sequence[str], ks: Sequence[int], max_iterations: int = 1000, seed: int = 17
 ) -> dict[int, Clustering]:
@@ -55,25 +69,23 @@ def fit_kmeans(
         sample, weights = _weighted_sample(points, id_column, features, max(ks), seed)
         if not len(sample):
             return {k: Clustering(features, sample, sample, np.zeros(0, dtype=np.int64), 0.0) for k in ks}
-        starts = {k: best_centres(sample, weights, k, seed) for k in ks}
-        moving = {k: (centres, centres, np.zeros(0)) for k, centres in starts.items()}
+        moving = {k: _Move.starting_at(best_centres(sample, weights, k, seed)) for k in ks}
         fitted = {}
-        for iteration in range(max_iterations + 1):
-            for k, totals in _lloyd_pass(points, features, {k: state[:2] for k, state in moving.items()}).items():
-                centres, means, sizes = moving.pop(k)
-                counts, moved, inertia = totals[:, 0], totals[:, -2].sum(), float(totals[:, -1].sum())
-                filled = counts > 0
-                following = totals[filled, 1:-2] / counts[filled, None]
-                spare = _farthest_points(points, features, following, k) if iteration < max_iterations - 1 else following[:0]
-                if len(spare):
-                    moving[k] = (np.vstack([following, spare]),) * 2 + (np.zeros(0),)
-                elif len(sizes) and (moved <= SETTLED_SHARE * counts.sum() or iteration == max_iterations):
-                    fitted[k] = Clustering(features, centres, means, sizes, inertia)
+        for iteration in itertools.count():
+            for k, totals in _lloyd_pass(points, features, moving).items():
+                move = moving.pop(k)
+                filled = totals[:, 0] > 0
+                sizes, moved, inertia = totals[filled, 0], totals[:, -2].sum(), float(totals[:, -1].sum())
+                means = totals[filled, 1:-2] / sizes[:, None]
+                in_time = iteration < max_iterations
+                if in_time and len(spare := _farthest_points(points, features, means, k)):
+                    moving[k] = _Move.starting_at(np.vstack([means, spare]))
+                elif move.sizes is None or (in_time and moved > SETTLED_SHARE * sizes.sum()):
+                    moving[k] = _Move(move.means[filled], means, sizes.astype(np.int64))
                 else:
-                    moving[k] = (means[filled], following, counts[filled].astype(np.int64))
+                    fitted[k] = Clustering(features, *move, inertia)
             if not moving:
-                break
-    return {k: fitted[k] for k in ks}
+                return {k: fitted[k] for k in ks}
 
 
 def number_by_lowest_id(df: DataFrame, id_column: str, cluster: str = "cluster") -> DataFrame:
@@ -82,29 +94,23 @@ def number_by_lowest_id(df: DataFrame, id_column: str, cluster: str = "cluster")
     return df.replace({row[cluster]: number for number, row in enumerate(in_order)}, subset=cluster) if in_order else df
 
 
-def _lloyd_pass(
-    points: DataFrame, features: Sequence[str], candidates: Mapping[int, Sequence[np.ndarray]]
-) -> dict[int, np.ndarray]:
-    """For each k and its ``(earlier, current)`` centres, a row of totals per current cluster.
+def _lloyd_pass(points: DataFrame, features: Sequence[str], moves: Mapping[int, _Move]) -> dict[int, np.ndarray]:
+    """For each k, assign all rows to the nearest of the means, and return a row of totals per cluster.
 
-    The totals are the count, the sum of each feature, the rows that were in another cluster, and the squared
+    The totals are the count, each feature's sum, the rows that came from another cluster, and the squared
     distances.
     """
 
-    def partial_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {k: np.zeros((len(current), len(features) + 3)) for k, (_, current) in candidates.items()}
+    def batch_totals(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
             rows = batch.to_numpy(np.float64)
-            for k, (earlier, current) in candidates.items():
-                labels, squares = nearest_centres(rows, current)
-                moved = labels != nearest_centres(rows, earlier)[0]
-                totals[k] += cluster_sums(labels, [np.ones(len(rows)), *rows.T, moved, squares], len(current))
-        for k, table in totals.items():
-            yield pd.DataFrame({"k": k, "cell": np.arange(table.size), "total": table.ravel()})
-
-    partial = points.select(*map(column, features)).mapInPandas(partial_totals, "k int, cell int, total double")
-    summed = partial.groupBy("k", "cell").agg(F.sum("total").alias("total")).toArrow().to_pandas().sort_values("cell")
-    return {k: cells["total"].to_numpy().reshape(-1, len(features) + 3) for k, cells in summed.groupby("k")}
+            for k, move in moves.items():
+                labels, squares = nearest_centres(rows, move.means)
+                moved = labels != nearest_centres(rows, move.centres)[0]
+                yield k, cluster_sums(labels, [np.ones(len(rows)), *rows.T, moved, squares], len(move.means))
+
+    totals = sum_arrays(points.select(*map(column, features)), batch_totals)
+    return {k: flat.reshape(-1, len(features) + 3) for k, flat in totals.items()}
 
 
 def _weighted_sample(

@@ -1,0 +1,107 @@
+"""What one task does to one shard of rows during a boosting stage, under log loss.
+
+A tree of depth d is two arrays over its inner nodes 1 to 2^d - 1: the feature, and the bin above which a row
+goes from node i to 2i + 1 instead of 2i.
+"""
+
+from typing import NamedTuple, Self
+
+import numpy as np
+
+BINS = 32
+MAX_LEAF_STEP = 10.0
+
+
+class Booster(NamedTuple):
+    """One ensemble under construction: its parameters, the fold that it never sees, and its starting margin."""
+
+    max_depth: int
+    learning_rate: float
+    subsample: float
+    held_out: int
+    log_odds: float
+    shards: int
+    seed: int
+
+
+class Shard(NamedTuple):
+    """A shard under one booster. ``rows`` has a line per feature, then one of flags and one of folds."""
+
+    booster: Booster
+    number: int
+    rows: np.ndarray
+    margins: np.ndarray
+
+    @classmethod
+    def unpack(cls, booster: Booster, number: int, size: int, rows: bytes, margins: bytes) -> Self:
+        """The inverse of :meth:`pack`. Empty ``margins`` stand for the start."""
+        current = np.frombuffer(margins, np.float32) if margins else np.full(size, booster.log_odds, np.float32)
+        return cls(booster, number, np.frombuffer(rows, np.uint8).reshape(-1, size), current)
+
+    def pack(self) -> tuple[int, int, bytes, bytes]:
+        """The shard as the values of a table row."""
+        return self.number, len(self.margins), self.rows.tobytes(), self.margins.astype(np.float32).tobytes()
+
+    def boost(self, trees: range, given: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Boost on the training rows, with the ``given`` splits or else the best ones.
+
+        Returns each tree's splits, and its leaves' sums of gradients and of curvatures.
+        """
+        depth, rate, subsample, held_out, _, shards, seed = self.booster
+        trains = self.rows[-1] != held_out
+        bins, flags, margins = self.rows[:-2, trains].copy("C"), self.rows[-2, trains], self.margins[trains].astype(float)
+        random = np.random.default_rng([seed, self.number, trees.start])
+        splits, sums = [], []
+        for tree in range(len(trees)):
+            draws, chances = random.random(len(flags)), 1 / (1 + np.exp(-margins))
+            gradients, curvatures = flags - chances, chances * (1 - chances)
+            if given is None:
+                # This shard stands in for the subsample of all shards, so it takes as many rows as it can of that.
+                seen = np.flatnonzero(draws < subsample * shards)
+                splits.append(_best_splits(bins.take(seen, axis=1), gradients[seen], depth))
+            else:
+                splits.append(given[tree])
+            leaves, drawn = _leaves(bins, splits[-1]), np.flatnonzero(draws < subsample)
+            sums.append([np.bincount(leaves[drawn], values[drawn], 2**depth) for values in (gradients, curvatures)])
+            margins += rate * leaf_steps(np.array(sums[-1]))[leaves]
+        return np.array(splits), np.array(sums, float)
+
+    def after(self, splits: np.ndarray, steps: np.ndarray) -> Self:
+        """The shard with finished trees added to the margins of all its rows."""
+        gained = sum(values[_leaves(self.rows, tree)] for tree, values in zip(splits, steps))
+        return self._replace(margins=self.margins + self.booster.learning_rate * gained)
+
+    def recall_counts(self) -> list[int]:
+        """The positives predicted as such and all positives: in the training rows, then in the held-out fold."""
+        positive, tested = self.rows[-2] == 1, self.rows[-1] == self.booster.held_out
+        return [int((part & kind).sum()) for part in (~tested, tested) for kind in (positive & (self.margins > 0), positive)]
+
+
+def leaf_steps(sums: np.ndarray) -> np.ndarray:
+    """Each leaf's Newton step, from its sums of gradients and curvatures."""
+    return np.clip(sums[..., 0, :] / (sums[..., 1, :] + 1e-12), -MAX_LEAF_STEP, MAX_LEAF_STEP)
+
+
+def _leaves(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    size, leaves = bins.shape[1], splits.shape[1]
+    starts, cuts, row, node = splits[0].astype(np.intp) * size, splits[1].astype(np.uint8), np.arange(size), np.ones(size, np.intp)
+    for _ in range(leaves.bit_length() - 1):
+        node += node + (bins.take(starts.take(node) + row) > cuts.take(node))
+    return node - leaves
+
+
+def _best_splits(bins: np.ndarray, gradients: np.ndarray, depth: int) -> np.ndarray:
+    """Level by level, each node's split that most reduces the squared error of its gradients."""
+    width, size = bins.shape
+    splits = np.zeros((2, 2**depth), np.int16)
+    cells, weights = bins + BINS * np.arange(width)[:, None], np.tile(gradients, width)
+    row, node = np.arange(size), np.ones(size, np.intp)
+    for _ in range(depth if size else 0):
+        occupied = np.bincount(node) > 0
+        index, shape = (cells + (np.cumsum(occupied) - 1)[node] * width * BINS).ravel(), (occupied.sum(), width, BINS)
+        count, total = (np.bincount(index, values, np.prod(shape)).reshape(shape).cumsum(axis=2) for values in (None, weights))
+        n = count[:, :1, -1:]
+        gain = np.square(total - count * (total[:, :, -1:] / n)) / np.maximum(count * (n - count), 1)
+        splits[:, np.flatnonzero(occupied)] = np.divmod(gain.reshape(len(gain), -1).argmax(axis=1), BINS)
+        node += node + (bins[splits[0, node], row] > splits[1, node])
+    return splits

@@ -1,14 +1,17 @@
 """Getting rows ready for algorithms that read them many times, and fitting MLlib estimators on them."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from questframe.functions.columns import column
 from questframe.session import task_count
@@ -25,6 +28,13 @@ def as_examples(df: DataFrame, features: Sequence[str], label: str, classes: int
     return assembled.withColumn("label", column(label).cast("double")).withMetadata("label", metadata)
 
 
+def with_balanced_weights(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` under which each of a few classes has the same total."""
+    sizes = dict(examples.groupBy("label").count().collect())
+    weights = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
+    return examples.withColumn("weight", F.col("label")).replace(weights, subset="weight")
+
+
 @contextmanager
 def cached_for_training(df: DataFrame, *order: str) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a ``with`` block, partitioned and sorted by the ``order`` columns.
@@ -49,3 +59,22 @@ def fit(estimator: Estimator, examples: DataFrame, setting: Mapping[str, Any] |
         # that has ever used an Observation cannot be serialised.
         model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     return model
+
+
+def sum_arrays(
+    df: DataFrame, measure: Callable[[Iterator[pd.DataFrame]], Iterator[tuple[int, np.ndarray]]]
+) -> dict[int, np.ndarray]:
+    """Sum, per key, the model-sized arrays that ``measure`` yields for batches of rows; the sums come back flat.
+
+    Each task adds up its own arrays and Spark adds up the tasks', so one array per key is collected.
+    """
+
+    def task_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {}
+        for key, values in measure(batches):
+            totals[key] = totals.get(key, 0) + values.ravel()
+        yield from (pd.DataFrame({"key": key, "cell": np.arange(len(total)), "total": total}) for key, total in totals.items())
+
+    partial = df.mapInPandas(task_totals, "key int, cell int, total double")
+    summed = partial.groupBy("key", "cell").agg(F.sum("total").alias("total")).toArrow().to_pandas()
+    return {key: cells["total"].to_numpy() for key, cells in summed.sort_values("cell").groupby("key")}
