@@ -1,10 +1,11 @@
 """Enrich the achievement leaderboard with character profiles and publish both for a dashboard."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from questframe.concurrency import run_concurrently
 from questframe.payloads import profiles
-from questframe.payloads.responses import rejected
+from questframe.payloads.responses import OK
 from questframe.sources.catalog import publish_table
 from questframe.sources.csv_files import read_csv, write_csv
 from questframe.sources.tables import SCHEMAS, deliver
@@ -20,12 +21,20 @@ def enrich_profiles(
     ``profile_chunks``, ``quarantine``, ``leaderboard_csv`` and ``joined_csv``. A rerun replaces them all.
     """
     board = profiles.clean_leaderboard(read_csv(spark, leaderboard, SCHEMAS["leaderboard"]))
-    landed = spark.read.schema(SCHEMAS["profile_responses"]).parquet(responses)
+    classified = profiles.classify(spark.read.schema(SCHEMAS["profile_responses"]).parquet(responses))
+    # One parse yields both the chunk files of flat profiles and the rejected responses.
+    is_usable = F.col("status") == OK
+    parsed = classified.select(
+        "status",
+        F.when(is_usable, F.struct(*profiles.profile_columns())).alias("profile"),
+        F.when(~is_usable, F.struct(*classified.drop("body").columns)).alias("response"),
+    )
+    chunks = deliver(parsed, output, "profile_chunks", partition_by=["status"])
     profile_table, joined_table = f"{table_prefix}_profiles", f"{table_prefix}_joined"
 
     def publish() -> None:
-        chunks = deliver(profiles.character_profiles(landed), output, "profile_chunks")
-        publish_table(profiles.normalise_profiles(chunks.distinct()), profile_table, f"{output}/profiles")
+        merged = chunks.where(is_usable).select("profile.*").distinct()
+        publish_table(profiles.normalise_profiles(merged), profile_table, f"{output}/profiles")
         publish_table(profiles.enrich_leaderboard(spark.table(profile_table), board), joined_table, f"{output}/joined")
         write_csv(spark.table(joined_table), f"{output}/joined_csv")
 
@@ -33,6 +42,6 @@ def enrich_profiles(
         spark,
         publish,
         lambda: write_csv(board, f"{output}/leaderboard_csv"),
-        lambda: deliver(rejected(profiles.classify(landed)).distinct(), output, "quarantine"),
+        lambda: deliver(chunks.where(~is_usable).select("response.*").distinct(), output, "quarantine"),
     )
     return spark.table(joined_table)

@@ -8,7 +8,7 @@ from questframe.operators.combining import union_by_name
 from questframe.operators.ordering import drop_copies
 from questframe.payloads import achievements, game_platform, profiles, raids
 from questframe.payloads.responses import OK
-from questframe.sources.tables import read_table
+from questframe.sources.tables import deliver, read_table
 
 CLASSIFIERS = {
     "profile_responses": profiles.classify,
@@ -28,10 +28,7 @@ def quarantine_responses(spark: SparkSession, data_dir: str, output: str) -> Dat
     def sort_out(source: str) -> DataFrame:
         classified = CLASSIFIERS[source](drop_copies(read_table(spark, data_dir, source), "response_id"))
         outcome = F.when(F.col("status") == OK, "accepted").otherwise("rejected")
-        sorted_out = classified.drop("body").withColumn("outcome", outcome)
-        path = f"{output}/{source}"
-        sorted_out.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "outcome")
-        stored = spark.read.schema(sorted_out.schema).parquet(path)
+        stored = deliver(classified.drop("body").withColumn("outcome", outcome), output, source, ["outcome"])
         return stored.select(F.lit(source).alias("source"), "response_id", "status")
 
     return union_by_name(map_concurrently(spark, sort_out, CLASSIFIERS))

@@ -7,19 +7,20 @@ that it has responses for while the others stay.
 
 import math
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questframe.concurrency import map_concurrently, run_concurrently
-from questframe.operators.combining import union_by_name
+from questframe.concurrency import run_concurrently
+from questframe.operators.combining import Lookup, union_by_name
 from questframe.operators.ordering import latest_per_key
 from questframe.payloads import raids
-from questframe.payloads.responses import FETCH_ORDER, accepted, answers_of, rejected
-from questframe.scratch import checkpoint
+from questframe.payloads.responses import FETCH_ORDER, OK
+from questframe.scratch import checkpoint, checkpoint_partitioned
 from questframe.sources import files
-from questframe.sources.csv_files import nested_as_json, read_csv, write_csv
+from questframe.sources.csv_files import nested_as_json, write_csv
 from questframe.sources.keyed_folder import CSV, KeyedFolder, hash_buckets
 from questframe.sources.tables import SCHEMAS, deliver
 
@@ -51,29 +52,26 @@ def extract_raid_logs(spark: SparkSession, responses: str, output: str, buckets:
     run's ``reports`` list and ``quarantine``. ``buckets`` is the number of partitions of a new dataset; by
     default it follows the size of the input.
     """
-    landed = spark.read.schema(SCHEMAS["raid_responses"]).parquet(responses)
-    classified = raids.classify(landed)
-    reports = raids.guild_reports(answers_of(landed, "reports"))
-    buckets = buckets or max(MIN_BUCKETS, math.ceil(files.size_in_bytes(spark, responses) / INPUT_BYTES_PER_BUCKET))
-    run_concurrently(
-        spark,
-        lambda: write_csv(reports, f"{output}/reports"),
-        lambda: deliver(rejected(classified).distinct(), output, "quarantine"),
-    )
-    listed = read_csv(spark, f"{output}/reports", reports.schema).select("report_id").distinct()
+    current = _current_responses(spark.read.schema(SCHEMAS["raid_responses"]).parquet(responses))
 
-    def latest_listed(endpoint: str) -> DataFrame:
-        keys = ENDPOINT_KEYS[endpoint]
-        candidates = accepted(classified).where(F.col("endpoint") == endpoint).dropna(subset=keys)
-        latest = latest_per_key(candidates.select(*keys, *FETCH_ORDER, "status_code", "payload"), keys, FETCH_ORDER)
-        return checkpoint(latest.join(listed, "report_id", "left_semi"))
+    def shelf(name: str) -> DataFrame:
+        return current.where(F.col("shelf") == name).drop("shelf")
 
-    current = dict(zip(ENDPOINT_KEYS, map_concurrently(spark, latest_listed, ENDPOINT_KEYS)))
+    reports = checkpoint(raids.guild_reports(shelf("reports")))
+    listed = Lookup(reports.select("report_id").distinct(), ["report_id"])
+    buckets = buckets or max(MIN_BUCKETS, math.ceil(files.size_in_bytes(spark, responses) / INPUT_BYTES_PER_BUCKET))
 
     def save(name: str) -> DataFrame:
-        return _save(current[DATASETS[name].endpoint], name, saved_dataset(spark, output, name, buckets))
+        wanted = listed.join(shelf(DATASETS[name].endpoint), spread_by=["response_id"])
+        return _save(wanted, name, saved_dataset(spark, output, name, buckets))
 
-    return union_by_name(map_concurrently(spark, save, DATASETS))
+    _, _, *counts = run_concurrently(
+        spark,
+        lambda: write_csv(reports, f"{output}/reports"),
+        lambda: deliver(shelf("rejected"), output, "quarantine"),
+        *[partial(save, name) for name in DATASETS],
+    )
+    return union_by_name(counts)
 
 
 def saved_dataset(spark: SparkSession, output: str, name: str, buckets: int = MIN_BUCKETS) -> KeyedFolder:
@@ -85,6 +83,26 @@ def saved_dataset(spark: SparkSession, output: str, name: str, buckets: int = MI
     return KeyedFolder(spark, path, _rows(nothing, dataset).schema, keys, partitioning, CSV)
 
 
+def _current_responses(landed: DataFrame) -> DataFrame:
+    """Validate and shuffle all payloads once, and file them on a ``shelf``: their endpoint, or ``'rejected'``.
+
+    Of the usable responses about one report and kind only the latest is kept; of all others, one copy.
+    """
+    endpoint, shelf = F.col("endpoint"), F.col("shelf")
+    is_keyed = F.col("report_id").isNotNull() & ((endpoint == "fights") | F.col("event_kind").isNotNull())
+    is_wanted = (endpoint == "reports") | (endpoint.isin(*ENDPOINT_KEYS) & is_keyed)
+    shelved = raids.classify(landed).drop("body").withColumn(
+        "shelf", F.when(F.col("status") != OK, "rejected").when(is_wanted, endpoint)
+    )
+    subjects = {
+        "_kind": F.when(shelf == "events", F.col("event_kind")),
+        "_response": F.when(~shelf.isin(*ENDPOINT_KEYS), F.col("response_id")),
+    }
+    keyed = shelved.where(shelf.isNotNull()).withColumns(subjects)
+    latest = latest_per_key(keyed, ["shelf", "report_id", *subjects], FETCH_ORDER)
+    return checkpoint_partitioned(latest.select(*shelved.columns), "shelf")
+
+
 def _rows(responses: DataFrame, dataset: Dataset) -> DataFrame:
     """A row per element, and for an empty list one row without a ``pos``."""
     keys = ENDPOINT_KEYS[dataset.endpoint]

@@ -47,14 +47,14 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str], entries: Column | None = None) -> None:
-        self._table, self._size = checkpoint_counting(table, entries)
+        self._table, self.size = checkpoint_counting(table, entries)
         self._on = list(on)
 
     def join(self, rows: DataFrame, spread_by: Sequence[str], keep_unmatched: bool = False) -> DataFrame:
         """Add the table's columns to ``rows``. A hash of their ``spread_by`` columns splits a frequent key."""
         how = "left" if keep_unmatched else "inner"
         columns = [column(name) for name in (*rows.columns, *self._table.drop(*self._on).columns)]
-        if self._size <= BROADCAST_ENTRIES:
+        if self.size <= BROADCAST_ENTRIES:
             return rows.join(F.broadcast(self._table), self._on, how).select(*columns)
 
         counts = rows.groupBy(*self._on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from questframe.functions.columns import column
 from questframe.functions.numeric import seeded_uniform
+from questframe.operators.combining import lookup_join
 from questframe.scratch import checkpoint
 from questframe.session import task_count
 
@@ -43,13 +44,16 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, keys: S
     return numbered.where(F.col("place") <= count)
 
 
-def slice_by_range(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut ``df`` into slices along ``order``.
+def slice_by_range(df: DataFrame, order: Sequence[str], line: str | None = None) -> DataFrame:
+    """Cut ``df`` into slices along ``order``. A ``line`` column, if named, counts up by one inside each slice.
 
     The boundaries come from a sample, so the result is checkpointed: every reader, and every retry after
     a lost executor, must see the same ones.
     """
-    return checkpoint(df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    arranged = df.repartitionByRange(*order)
+    if line:
+        arranged = arranged.sortWithinPartitions(*order).withColumn(line, F.monotonically_increasing_id())
+    return checkpoint(arranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def slice_at_random(df: DataFrame, id_column: str, seed: int) -> DataFrame:
@@ -72,18 +76,7 @@ def with_running_total(
     ``sliced`` must have been cut along ``order``, or along ``keys`` and then ``order``. ``totals_from`` may
     give the same rows in a form that is cheaper to count.
     """
-    group = Window.partitionBy(*keys or [F.lit(0)])
-    earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
-        (sliced if totals_from is None else totals_from)
-        .groupBy(SLICE, *keys)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            _part(keys),
-            (F.sum("_weight").over(earlier) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(group).alias(total),
-        )
-    )
+    offsets = _offsets(sliced if totals_from is None else totals_from, keys, weight, total)
     inside = Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         sliced.select("*", _part(keys))
@@ -97,8 +90,11 @@ def with_position(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], position: str = "position", size: str = "group_size"
 ) -> DataFrame:
     """Number each group's rows from 0 along ``order``, which should have no ties, and add the group's size."""
-    sliced = slice_by_range(df, [*keys, *order])
-    return with_running_total(sliced, keys, order, F.lit(1), position, size).drop(SLICE)
+    sliced = slice_by_range(df, [*keys, *order], line=position)
+    offsets = _offsets(sliced, keys, F.lit(1), size, F.min(position).alias("_first_line"))
+    joined = lookup_join(sliced.select("*", _part(keys)), offsets, [_PART], [position])
+    numbered = joined.withColumn(position, F.col(position) - F.col("_first_line") + F.col("_offset"))
+    return numbered.drop(SLICE, _PART, "_first_line", "_offset")
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, previous: str) -> DataFrame:
@@ -118,6 +114,19 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return joined.withColumn(previous, before).drop(SLICE, _PART, "_carried")
 
 
+def _offsets(sliced: DataFrame, keys: Sequence[str], weight: Column, total: str, *aggregates: Column) -> DataFrame:
+    """Per group and slice, the group's weight in earlier slices as ``_offset`` and in all of them as ``total``."""
+    group = Window.partitionBy(*keys or [F.lit(0)])
+    so_far = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = sliced.groupBy(SLICE, *keys).agg(F.sum(weight).alias("_weight"), *aggregates)
+    return parts.select(
+        "*",
+        _part(keys),
+        (F.sum("_weight").over(so_far) - F.col("_weight")).alias("_offset"),
+        F.sum("_weight").over(group).alias(total),
+    ).drop(SLICE, *keys, "_weight")
+
+
 def _part(keys: Sequence[str]) -> Column:
     """One group's share of one slice. As a struct it also joins on null keys."""
     return F.struct(SLICE, *keys).alias(_PART)

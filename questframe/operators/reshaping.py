@@ -1,5 +1,6 @@
 """Moving values between rows and columns."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -24,8 +25,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``(*keep, feature, value)`` per row and column; ``value`` is null unless it is finite."""
-    cells = [F.struct(F.lit(name).alias("feature"), finite(column(name)).alias("value")) for name in columns]
-    return df.select(*keep, F.inline(F.array(*cells)))
+    cells = df.select(*keep, F.posexplode(_numbers(columns)).alias("_index", "value"))
+    return cells.select(*keep, name_at(columns, "_index").alias("feature"), finite(F.col("value")).alias("value"))
 
 
 def stack_finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -39,13 +40,17 @@ def one_row_per_feature(measured: DataFrame, columns: Sequence[str]) -> DataFram
     return features.join(measured, "feature", "left").fillna({"n": 0})
 
 
-def stack_pairs(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+def stack_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row of ``(pair, x, y)`` per row and pair of columns that are both finite; ``pair`` counts from 0."""
-    cells = [
-        F.struct(F.lit(number).alias("pair"), finite(column(x)).alias("x"), finite(column(y)).alias("y"))
-        for number, (x, y) in enumerate(pairs)
-    ]
-    return df.select(F.inline(F.array(*cells))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    columns = sorted({name for pair in pairs for name in pair})
+    paired = df.select(_numbers(columns).alias("numbers")).withColumn("pair", F.explode(F.lit(list(range(len(pairs))))))
+    x, y = (F.col("numbers")[F.lit(list(map(columns.index, side)))[F.col("pair")]] for side in zip(*pairs))
+    return paired.select("pair", x.alias("x"), y.alias("y")).where((F.abs("x") < math.inf) & (F.abs("y") < math.inf))
+
+
+def name_at(names: Sequence[str], index: str) -> Column:
+    """The name at the position that the column ``index`` holds."""
+    return F.lit(list(names))[F.col(index)]
 
 
 def transpose_attributes(df: DataFrame, ids: Sequence[str]) -> DataFrame:
@@ -76,3 +81,8 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     packed = F.struct(*[value.alias(name) for name, value in columns.items()])
     generated = df.withColumn("_evaluated", F.explode(F.array(packed)))
     return generated.withColumns({name: F.col("_evaluated")[name] for name in columns}).drop("_evaluated")
+
+
+def _numbers(columns: Sequence[str]) -> Column:
+    """Columns as one flat array. A struct for each would generate a loop too long for the JVM to compile."""
+    return F.array(*[F.coalesce(column(name).cast("double"), F.lit(math.nan)) for name in columns])

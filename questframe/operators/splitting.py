@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questframe.operators.ordering import DRAW, SLICE, slice_at_random, slice_by_range, with_running_total
+from questframe.operators.ordering import DRAW, SLICE, slice_at_random, with_position, with_running_total
 from questframe.scratch import checkpoint
 
 TRAIN, TEST = "train", "test"
@@ -22,11 +22,12 @@ def with_places(df: DataFrame, id_column: str, seed: int | None = None, **groupi
     The keyword's value lists the columns to group by, possibly none. Rows are ordered by id, or with a
     ``seed`` pseudo-randomly.
     """
-    order = [id_column] if seed is None else [DRAW, id_column]
-    sliced = slice_by_range(df, order) if seed is None else slice_at_random(df, id_column, seed)
-    placed = sliced
+    placed = sliced = df if seed is None else slice_at_random(df, id_column, seed)
     for name, keys in groupings.items():
-        placed = with_running_total(placed, keys, order, F.lit(1), "_position", "_size", totals_from=sliced)
+        if seed is None:
+            placed = with_position(placed, keys, [id_column], "_position", "_size")
+        else:
+            placed = with_running_total(placed, keys, [DRAW, id_column], F.lit(1), "_position", "_size", sliced)
         place = F.struct(F.col("_position").alias("position"), F.col("_size").alias("size"))
         placed = placed.withColumn(name, place).drop("_position", "_size")
     return placed.drop(SLICE, DRAW)

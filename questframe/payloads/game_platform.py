@@ -56,8 +56,8 @@ NEWS_HEADER_LINES = {
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add each response's ``status``. Any object that has members is complete."""
-    private = F.try_element_at("body", F.lit("playerstats"))["error"].isNotNull()
-    return classify_responses(responses, "map<string, struct<error: string>>", F.size("body") > 0, private)
+    has_members, private = F.col("payload").rlike(r'\A\s*\{\s*"'), F.col("body.playerstats.error").isNotNull()
+    return classify_responses(responses, "struct<playerstats: struct<error: string>>", has_members, private)
 
 
 def game_news(responses: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questframe.functions.text import character_key, realm_key
@@ -37,16 +37,20 @@ PROFILE_FIELDS = {
 }
 
 
+def profile_columns() -> list[Column]:
+    """The columns of a flat profile, taken from a parsed ``body``."""
+    return [F.col(f"body.{path}").alias(name) for name, path in PROFILE_FIELDS.items()]
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add each response's ``status``. A profile is complete only with all its fields, a guild included."""
-    complete = reduce(operator.and_, (F.col(f"body.{path}").isNotNull() for path in PROFILE_FIELDS.values()))
+    complete = reduce(operator.and_, (field.isNotNull() for field in profile_columns()))
     return classify_responses(responses, PROFILE_BODY, complete)
 
 
 def character_profiles(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One flat profile per complete response, followed by the response's ``keep`` columns."""
-    fields = [F.col(f"body.{path}").alias(name) for name, path in PROFILE_FIELDS.items()]
-    return parse_bodies(responses, PROFILE_BODY).select(*fields, *keep).dropna(subset=list(PROFILE_FIELDS))
+    return parse_bodies(responses, PROFILE_BODY).select(*profile_columns(), *keep).dropna(subset=list(PROFILE_FIELDS))
 
 
 def normalise_profiles(profiles: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The game tables: their declared schemas, and reading and writing them as Parquet."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,8 +40,8 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
     return path
 
 
-def deliver(df: DataFrame, output: str | None, name: str) -> DataFrame:
+def deliver(df: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` at its :func:`output_path`, replacing an earlier version, and return the stored rows."""
     path = output_path(df.sparkSession, output, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

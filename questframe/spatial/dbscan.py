@@ -93,42 +93,40 @@ def _confirmed_links(pairs: DataFrame, core: DataFrame, side: float, reach: floa
     Most pairs are settled by their bounds or by one witness from each box. Crowded pairs that stay in doubt
     are split into smaller boxes, and only those along the facing sides survive the next test.
     """
-    a, b = F.col("a"), F.col("b")
+    a, b, point = F.col("a"), F.col("b"), F.col("point")
+    possible = sphere.squared_gap(a["bounds"], b["bounds"]) <= reach**2
     witnessed = sphere.squared_distance(a["witness"], b["witness"]) <= reach**2
     crowded = F.least(a["size"], b["size"]) > _FEW_POINTS
     links = []
     while True:
-        possible = pairs.where(sphere.squared_gap(a["bounds"], b["bounds"]) <= reach**2)
-        pairs, to_split = checkpoint_counting(possible, (crowded & ~witnessed).cast("int"))
+        pairs = checkpoint(pairs.where(possible))
         settled = pairs.where(witnessed).select("link").distinct()
         in_doubt = pairs.join(settled, "link", "left_anti")
-        links += [settled, _compare_points(in_doubt.where(~crowded), core, side, reach)]
-        if not to_split:
+        core = core.withColumn("cube", sphere.cube_of(point, side))
+        links += [settled, _compare_points(in_doubt.where(~crowded), core, reach)]
+
+        pairs = in_doubt.where(crowded)
+        to_split = Lookup(pairs.select(F.explode(F.array(a["cube"], b["cube"])).alias("cube")).distinct(), ["cube"])
+        if not to_split.size:
             return union_by_name(links)
-        parts = _boxes(core, side / _SPLITS_PER_AXIS)
-        parts = Lookup(parts.select(F.struct("*").alias("part"), sphere.cube_of(F.col("witness"), side).alias("cube")), ["cube"])
-        pairs, side = in_doubt.where(crowded), side / _SPLITS_PER_AXIS
+        core = checkpoint(to_split.join(core, ["site"]))
+        parent = sphere.cube_of(F.col("witness"), side).alias("cube")
+        side /= _SPLITS_PER_AXIS
+        parts = Lookup(_boxes(core, side).select(F.struct("*").alias("part"), parent), ["cube"])
         for end in "ab":
-            split = parts.join(pairs.withColumn("cube", F.col(end)["cube"]), ["link"]).withColumn(end, F.col("part"))
-            pairs = split.select("link", "a", "b").where(sphere.squared_gap(a["bounds"], b["bounds"]) <= reach**2)
+            split = parts.join(pairs.withColumn("cube", F.col(end)["cube"]), ["link"])
+            pairs = split.withColumn(end, F.col("part")).select("link", "a", "b").where(possible)
 
 
-def _compare_points(pairs: DataFrame, core: DataFrame, side: float, reach: float) -> DataFrame:
+def _compare_points(pairs: DataFrame, core: DataFrame, reach: float) -> DataFrame:
     """The links confirmed by sending the few points of each pair's smaller box to the larger one."""
-    a, b = F.col("a"), F.col("b")
-    a_is_smaller = a["size"] <= b["size"]
-    points = core.select("site", "point", sphere.cube_of(F.col("point"), side).alias("cube"))
-    oriented = pairs.select(
-        "link", F.when(a_is_smaller, a).otherwise(b)["cube"].alias("cube"), F.when(a_is_smaller, b).otherwise(a).alias("larger")
-    )
-    as_box = F.struct(F.col("point").alias("low"), F.col("point").alias("high"))
-    probes = (
-        oriented.join(points, "cube")
-        .where(sphere.squared_gap(as_box, F.col("larger.bounds")) <= reach**2)
-        .select("link", "larger.cube", F.col("point").alias("probe"))
-    )
-    met = lookup_join(points, probes, ["cube"], ["site"])
-    return met.where(sphere.squared_distance(F.col("point"), F.col("probe")) <= reach**2).select("link")
+    a, b, point = F.col("a"), F.col("b"), F.col("point")
+    ordered = F.when(a["size"] <= b["size"], F.array(a, b)).otherwise(F.array(b, a))
+    oriented = pairs.select("link", ordered[0]["cube"].alias("cube"), ordered[1].alias("larger"))
+    facing = sphere.squared_gap(F.struct(point.alias("low"), point.alias("high")), F.col("larger.bounds")) <= reach**2
+    smaller = lookup_join(core, oriented, ["cube"], ["site"]).where(facing)
+    met = lookup_join(core, smaller.select("link", "larger.cube", point.alias("probe")), ["cube"], ["site"])
+    return met.where(sphere.squared_distance(point, F.col("probe")) <= reach**2).select("link")
 
 
 def _boxes(core: DataFrame, side: float) -> DataFrame:

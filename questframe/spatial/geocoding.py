@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from questframe.operators.combining import Lookup, lookup_join
 from questframe.spatial import sphere
 
-_BAND_DEGREES = 1.0
+_BAND_DEGREES = 0.5
 _TILE_DEGREES = 10.0
 _ROUNDING_KM = 1e-6
 
 
 def with_nearest_place(
-    rows: DataFrame, places: DataFrame, id_column: str, radius_km: float = 25.0, cell_km: float = 2.0
+    rows: DataFrame, places: DataFrame, id_column: str, radius_km: float = 25.0, cell_km: float = 0.5
 ) -> DataFrame:
     """Add the columns of the nearest place within ``radius_km``; null if there is none.
 

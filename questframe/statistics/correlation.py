@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from questframe.operators.combining import lookup_join
 from questframe.operators.ordering import first_rows
 from questframe.operators.quantiles import rank_values
-from questframe.operators.reshaping import literal_table, one_row_per_feature, stack_pairs
+from questframe.operators.reshaping import literal_table, name_at, one_row_per_feature, stack_pairs
 from questframe.scratch import checkpoint
 
 
@@ -33,7 +33,7 @@ def target_correlations(df: DataFrame, features: Sequence[str], target: str) ->
     """Each feature's ``pearson`` and ``spearman`` correlation with ``target``. Ties share their mean rank."""
     rows = stack_pairs(df, [(feature, target) for feature in features])
     linear = rows.groupBy("pair").agg(F.count("*").alias("n"), pearson("x", "y").alias("pearson"))
-    measured = linear.join(_spearman(rows), "pair").withColumn("feature", F.lit(list(features))[F.col("pair")])
+    measured = linear.join(_spearman(rows), "pair").withColumn("feature", name_at(features, "pair"))
     return one_row_per_feature(measured.drop("pair"), features)
 
 

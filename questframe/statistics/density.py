@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questframe.functions.numeric import equal_width_bin, widened_range
-from questframe.operators.reshaping import stack_finite_values, stack_pairs
+from questframe.operators.reshaping import name_at, stack_finite_values, stack_pairs
 
 # In bandwidths: where a Gaussian kernel stops mattering, and where it underflows to zero.
 _KERNEL_REACH = 8
@@ -66,7 +66,7 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
         .groupBy("pair", *cell)
         .agg(F.count("*").alias("row_count"), F.first("slope").alias("slope"), F.first("intercept").alias("intercept"))
     )
-    names = [F.lit(list(side))[F.col("pair")].alias(f"feature_{axis}") for axis, side in zip("xy", zip(*pairs))]
+    names = [name_at(side, "pair").alias(f"feature_{axis}") for axis, side in zip("xy", zip(*pairs))]
     return cells.select(*names, "*").drop("pair")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from questframe.functions.numeric import pair_count
 from questframe.operators.combining import union_by_name
 from questframe.operators.ordering import with_position
-from questframe.operators.reshaping import one_row_per_feature, stack_pairs
+from questframe.operators.reshaping import name_at, one_row_per_feature, stack_pairs
 from questframe.scratch import checkpoint
 from questframe.session import task_count
 
@@ -41,7 +41,7 @@ def kendall_tau(
     concordant = pairs - F.col("tied_x") - F.col("tied_y") + F.col("tied_both") - discordant
     scale = F.sqrt((pairs - F.col("tied_x")).cast("double") * (pairs - F.col("tied_y")).cast("double"))
     measured = counts.select(
-        F.lit(list(features))[F.col("pair")].alias("feature"),
+        name_at(features, "pair").alias("feature"),
         "n",
         concordant.alias("concordant"),
         "discordant",
