@@ -34,8 +34,8 @@ JOBS = (
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the query modules, by name."""
-    names = [module.name for module in pkgutil.iter_modules(plans.__path__)]
-    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names if not name.endswith(("_sql", "accounts"))]
+    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if not module.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules

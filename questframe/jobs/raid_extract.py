@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from questframe.concurrency import run_concurrently
 from questframe.operators.combining import Lookup, union_by_name
 from questframe.operators.ordering import latest_per_key
+from questframe.operators.reshaping import empty_table
 from questframe.payloads import raids
 from questframe.payloads.responses import FETCH_ORDER, OK
 from questframe.scratch import checkpoint, checkpoint_partitioned
@@ -78,7 +79,7 @@ def saved_dataset(spark: SparkSession, output: str, name: str, buckets: int = MI
     """One of the saved datasets, to ``read()`` whole or to ``lookup(report_id=...)``."""
     dataset, path = DATASETS[name], f"{output}/{name}"
     keys = ENDPOINT_KEYS[dataset.endpoint]
-    nothing = spark.createDataFrame([], SCHEMAS["raid_responses"])
+    nothing = empty_table(spark, SCHEMAS["raid_responses"])
     partitioning = hash_buckets(spark, path, "report_id", buckets)
     return KeyedFolder(spark, path, _rows(nothing, dataset).schema, keys, partitioning, CSV)
 

@@ -78,7 +78,9 @@ def _merge(centres: np.ndarray, sizes: np.ndarray, linkage: Linkage) -> list[Nod
         size = nodes[a].size + nodes[b].size
         centre = (nodes[a].size * nodes[a].centre + nodes[b].size * nodes[b].centre) / size
         merged = len(nodes)
-        nodes.append(Node(a, b, open_pairs[a, b], size, centre))
+        # Only centroid linkage can truly fall from one merge to the next; elsewhere a fall is float error.
+        height = open_pairs[a, b] if linkage == "centroid" else max(open_pairs[a, b], nodes[-1].distance)
+        nodes.append(Node(a, b, height, size, centre))
         for other in members:
             for gone in (a, b):
                 open_pairs.pop((min(gone, other), max(gone, other)), None)

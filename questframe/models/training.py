@@ -28,11 +28,17 @@ def as_examples(df: DataFrame, features: Sequence[str], label: str, classes: int
     return assembled.withColumn("label", column(label).cast("double")).withMetadata("label", metadata)
 
 
+def with_weights(examples: DataFrame, weights: Mapping[float, float]) -> DataFrame:
+    """Add each example's class ``weight``."""
+    by_label = F.create_map(*[F.lit(float(number)) for entry in weights.items() for number in entry])
+    return examples.withColumn("weight", by_label[F.col("label")])
+
+
 def with_balanced_weights(examples: DataFrame) -> DataFrame:
     """Add a ``weight`` under which each of a few classes has the same total."""
     sizes = dict(examples.groupBy("label").count().collect())
     weights = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
-    return examples.withColumn("weight", F.col("label")).replace(weights, subset="weight")
+    return with_weights(examples, weights)
 
 
 @contextmanager

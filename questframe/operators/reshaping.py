@@ -23,6 +23,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table with the given columns and no rows."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+
+
 def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``(*keep, feature, value)`` per row and column; ``value`` is null unless it is finite."""
     cells = df.select(*keep, F.posexplode(_numbers(columns)).alias("_index", "value"))

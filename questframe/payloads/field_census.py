@@ -45,7 +45,8 @@ def _summarise_leaves(payload: str) -> list[tuple]:
         elif isinstance(value, list):
             pending.extend((f"{path}[]", inner) for inner in value)
         else:
-            leaves[path, _TYPE_NAMES[type(value)]].append(value)
+            # JSON may escape half of a surrogate pair, which no Spark string can hold.
+            leaves[path.encode(errors="replace").decode(), _TYPE_NAMES[type(value)]].append(value)
     return [
         (path, kind, len(values), *((min(values), max(values)) if kind == "number" else (None, None)))
         for (path, kind), values in leaves.items()

@@ -8,11 +8,12 @@ from questframe.functions.temporal import parse_date, parse_instant
 from questframe.functions.text import character_key
 from questframe.jobs.achievement_matrix import build_achievement_matrix
 from questframe.operators.cleaning import drop_incomplete_rows
-from questframe.operators.combining import align_columns, union_distinct
+from questframe.operators.combining import align_columns, lookup_join, union_distinct
 from questframe.operators.json_parsing import with_parsed_json
 from questframe.operators.ordering import first_rows, latest_per_key
 from questframe.payloads import achievements, profiles
 from questframe.payloads.responses import FETCH_ORDER
+from questframe.scratch import checkpoint
 from questframe.sources.tables import output_path, read_table, table_path
 
 TOP_PLACES = 500
@@ -57,12 +58,11 @@ def character_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_class_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard characters by faction, class and specialisation, each by its latest profile."""
-    fetched = profiles.character_profiles(read_table(spark, data_dir, "profile_responses"), keep=FETCH_ORDER)
     used = ["faction", "character_class", "active_spec", "guild", "achievement_points", "equipped_item_level"]
-    current = latest_per_key(profiles.normalise_profiles(fetched).select("id", *FETCH_ORDER, *used), ["id"], FETCH_ORDER)
     listed = leaderboard_clean(spark, data_dir).select("id").distinct()
     return (
-        current.join(listed, "id")
+        _current_profiles(spark, data_dir, used)
+        .join(listed, "id")
         .groupBy("faction", "character_class", "active_spec")
         .agg(
             F.count("*").alias("characters"),
@@ -73,6 +73,16 @@ def leaderboard_class_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def leaderboard_guildmates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone whose guild has a leaderboard character, by latest profile, with how many it has."""
+    guild = ["realm", "guild"]
+    listed = leaderboard_clean(spark, data_dir).select("id", F.lit(True).alias("on_leaderboard")).distinct()
+    current = _current_profiles(spark, data_dir, [*guild, "character_class", "achievement_points"])
+    marked = checkpoint(current.join(listed, "id", "left").fillna({"on_leaderboard": False}))
+    leaders = marked.where("on_leaderboard").groupBy(*guild).agg(F.count("*").alias("listed_members"))
+    return lookup_join(marked, leaders, guild, spread_by=["id"])
+
+
 def character_source_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each character's achievement points from the three sources side by side, null where one has none."""
 
@@ -100,6 +110,12 @@ def character_achievements_wide(spark: SparkSession, data_dir: str, output: str
     return build_achievement_matrix(spark, responses, output_path(spark, output, "achievements"))
 
 
+def _current_profiles(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    fetched = profiles.character_profiles(read_table(spark, data_dir, "profile_responses"), keep=FETCH_ORDER)
+    keyed = profiles.normalise_profiles(fetched).select("id", *FETCH_ORDER, *columns)
+    return latest_per_key(keyed, ["id"], FETCH_ORDER).drop(*FETCH_ORDER)
+
+
 def _keyed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     rows = read_table(spark, data_dir, table).dropna(subset=["player", "realm"])
     return rows.withColumn("id", character_key(F.col("player"), F.col("realm")))

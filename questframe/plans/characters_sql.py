@@ -42,11 +42,20 @@ FROM (SELECT player, realm FROM leaderboard UNION SELECT player, realm FROM prof
       UNION SELECT player, realm FROM achievement_responses)
 WHERE id IS NOT NULL"""
 
+_KEYED_PROFILES = f"""(
+    SELECT *, replace(lower(realm), ' ', '_') AS realm_key, lower(name) || '_' || realm_key AS key,
+           key IN (SELECT id FROM ({LEADERBOARD_CLEAN})) AS on_leaderboard
+    FROM {FETCHED_PROFILES})"""
+
+LEADERBOARD_GUILDMATES = f"""
+SELECT key AS id, realm_key AS realm, guild, character_class, achievement_points, on_leaderboard,
+       count(*) FILTER (on_leaderboard) OVER (PARTITION BY realm_key, guild) AS listed_members
+FROM {latest(_KEYED_PROFILES, "key")} QUALIFY listed_members > 0"""
+
 LEADERBOARD_CLASS_DASHBOARD = f"""
-WITH keyed AS (SELECT *, lower(name) || '_' || replace(lower(realm), ' ', '_') AS key FROM {FETCHED_PROFILES})
 SELECT faction, character_class, active_spec, count(*) AS characters, count(DISTINCT guild) AS guilds,
        avg(achievement_points) AS mean_achievement_points, avg(equipped_item_level) AS mean_equipped_item_level
-FROM {latest("keyed", "key")} WHERE key IN (SELECT id FROM ({LEADERBOARD_CLEAN})) GROUP BY ALL"""
+FROM {latest(_KEYED_PROFILES, "key")} WHERE on_leaderboard GROUP BY ALL"""
 
 CHARACTER_SOURCE_ALIGNMENT = f"""
 WITH board AS (SELECT {_KEY} AS id, max(achievement_points) AS board_points FROM leaderboard GROUP BY 1),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questframe.plans.accounts import HOURS_NEXT, LAPSED, MEASURES, all_accounts
+from questframe.sources.accounts import HOURS_NEXT, LAPSED, MEASURES, all_accounts
 from questframe.statistics import correlation, hypothesis
 from questframe.statistics.kendall import kendall_tau
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.operators.ordering import drop_copies
+from questframe.scratch import checkpoint
 from questframe.sources.tables import deliver, read_table
 from questframe.spatial.dbscan import cluster_counts, dbscan
 from questframe.spatial.geocoding import with_containing_shape, with_nearest_place
@@ -15,7 +16,8 @@ POSTCODE_LENGTH = 5
 
 def geo_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every login with the address of the nearest place within 25 km, and its time zone."""
-    addressed = with_nearest_place(_logins(spark, data_dir), read_table(spark, data_dir, "gazetteer"), LOGIN)
+    logins = checkpoint(_logins(spark, data_dir).select(LOGIN, "lat", "lon"))
+    addressed = with_nearest_place(logins, read_table(spark, data_dir, "gazetteer"), LOGIN)
     zoned = with_containing_shape(addressed, read_table(spark, data_dir, "zone_shapes"), LOGIN, "time_zone")
     postcode = F.left("postcode", F.lit(POSTCODE_LENGTH)).alias("postcode")
     return zoned.select(LOGIN, "lat", "lon", "building_type", postcode, "city", "state", "time_zone")
@@ -36,4 +38,4 @@ def dbscan_logins(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_positions(drop_copies(read_table(spark, data_dir, "login_points"), LOGIN))
+    return drop_copies(parse_positions(read_table(spark, data_dir, "login_points")), LOGIN)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.operators.combining import union_by_name
-from questframe.plans.accounts import ACCOUNT, MEASURES, all_accounts
+from questframe.sources.accounts import ACCOUNT, MEASURES, all_accounts
 from questframe.sources.tables import deliver, read_table
 from questframe.statistics import density, profiling
 

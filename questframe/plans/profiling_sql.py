@@ -1,6 +1,6 @@
 """What the profiling queries return, as DuckDB SQL."""
 
-from questframe.plans.accounts import MEASURES
+from questframe.sources.accounts import MEASURES
 from questframe.plans.shared_sql import MEASURE_VALUES
 
 _IS_MISSING = "COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan')"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from questframe.models.linear import Regression, summarise_scores
 from questframe.operators.cleaning import keep_finite_rows
 from questframe.operators.reshaping import literal_table
-from questframe.plans.accounts import ACCOUNT, HOURS_NEXT, MEASURES, measured_accounts
+from questframe.sources.accounts import ACCOUNT, HOURS_NEXT, MEASURES, measured_accounts
 from questframe.sources.tables import deliver
 
 

@@ -4,7 +4,7 @@ Each of those modules states, in plain single-machine SQL over views named like
 the module beside it return. The tests compare the two. The SQL expects the UTC time zone.
 """
 
-from questframe.plans.accounts import MEASURES
+from questframe.sources.accounts import MEASURES
 
 NEWEST_FIRST = "ORDER BY fetched_at DESC, response_id DESC"
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from questframe.functions.columns import column, quoted
 from questframe.functions.numeric import add_up
+from questframe.operators.reshaping import empty_table
 from questframe.scratch import checkpoint, unique_name
 from questframe.session import session_settings
 
@@ -33,7 +34,7 @@ def publish_table(df: DataFrame, name: str, path: str | None = None, partition_b
 
 def create_table(spark: SparkSession, name: str, schema: StructType, path: str | None = None) -> None:
     """Create the table ``name`` without rows, or replace it by an empty one."""
-    publish_table(_no_rows(spark, schema), name, path)
+    publish_table(empty_table(spark, schema), name, path)
 
 
 def read_range(
@@ -57,7 +58,7 @@ def append_rows(df: DataFrame, name: str) -> Appended:
 def clear_table(spark: SparkSession, name: str) -> None:
     """Remove every row. The table and its columns stay."""
     with session_settings(spark, _REPLACE_ALL_PARTITIONS):
-        _no_rows(spark, spark.table(name).schema).write.insertInto(name, overwrite=True)
+        empty_table(spark, spark.table(name).schema).write.insertInto(name, overwrite=True)
 
 
 def clear_range(spark: SparkSession, name: str, key: str, low: Any, high: Any) -> None:
@@ -89,7 +90,3 @@ def _overwrite_partition(rows: DataFrame, name: str, partition: Mapping[str, str
         spark.sql(f"INSERT OVERWRITE IDENTIFIER(:name) {spec} SELECT * FROM {view}", {"name": name})
     finally:
         spark.catalog.dropTempView(view)
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -16,9 +16,9 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
+    """The size of a file, or of everything under a folder; 0 if there is neither."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
 def first_name_starting(spark: SparkSession, folder: str, prefix: str) -> str | None:

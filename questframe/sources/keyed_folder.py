@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from questframe.operators.reshaping import empty_table
 from questframe.session import task_count
 from questframe.sources import csv_files, files
 
@@ -46,6 +47,13 @@ def hash_buckets(spark: SparkSession, path: str, key: str, buckets: int | None =
     return Partitioning(f"{_BUCKET_PREFIX}{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
 
 
+def newest_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Per key, all rows of the side with the greater ``version``, or of ``incoming`` if neither is."""
+    both = stored.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*version, "_new"]))
+    return both.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_new", "_rank")
+
+
 @dataclass(frozen=True)
 class KeyedFolder:
     """A stored table in which new rows take the place of all stored rows with the same ``keys``.
@@ -86,7 +94,7 @@ class KeyedFolder:
         incoming = incoming.withColumn("_deleted", F.lit(False) if deletion is None else deletion)
         if self._journal_is_pending():
             self._apply_journal(may_empty=True)
-        if files.first_name_starting(self.spark, self.path, f"{partition}=") is None:
+        if not self.has_partitions():
             self._overwrite_partitions(incoming)
             return
 
@@ -94,12 +102,21 @@ class KeyedFolder:
         if not touched:
             return
         stored = self._stored().where(F.col(partition).isin(touched)).withColumn("_deleted", F.lit(False))
-        both = stored.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
-        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*version, "_new"]))
-        merged = both.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
-        merged.drop("_new", "_rank").write.mode("overwrite").parquet(self._journal)
+        newest_rows(stored, incoming, self.keys, version).write.mode("overwrite").parquet(self._journal)
         self._apply_journal(may_empty=deletion is not None)
 
+    def clear(self) -> None:
+        """Replace the contents by no rows."""
+        self._write_nothing(self.path)
+
+    def has_partitions(self) -> bool:
+        """Whether any rows were stored since the folder was made or cleared."""
+        return files.first_name_starting(self.spark, self.path, f"{self.partitioning.name}=") is not None
+
+    def size_in_bytes(self) -> int:
+        """The size of the stored rows, without the journal."""
+        return files.size_in_bytes(self.spark, self.path) - files.size_in_bytes(self.spark, self._journal)
+
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal/partitions"
@@ -109,8 +126,8 @@ class KeyedFolder:
         return StructType([*self.schema, StructField(self.partitioning.name, IntegerType())])
 
     def _stored(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self._stored_schema)
+        if not self.has_partitions():
+            return empty_table(self.spark, self._stored_schema)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
         return reader.schema(self._stored_schema).load(self.path)
 
@@ -126,7 +143,7 @@ class KeyedFolder:
             # A dynamic overwrite leaves alone the partitions that get no rows.
             emptied = journal.groupBy(partition).agg(F.bool_and("_deleted").alias("_empty")).where("_empty")
             for row in emptied.collect():
-                self._writer(journal.select(*self.schema.names).limit(0)).save(f"{self.path}/{partition}={row[0]}")
+                self._write_nothing(f"{self.path}/{partition}={row[0]}")
         files.touch(self.spark, f"{self._journal}/_APPLIED")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
@@ -134,5 +151,8 @@ class KeyedFolder:
         kept = rows.where(~F.col("_deleted")).drop("_deleted").hint("rebalance", partition)
         self._writer(kept).option("partitionOverwriteMode", "dynamic").partitionBy(partition).save(self.path)
 
+    def _write_nothing(self, path: str) -> None:
+        self._writer(empty_table(self.spark, self.schema)).save(path)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format.name).options(**self.file_format.write_options).mode("overwrite")

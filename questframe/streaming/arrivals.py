@@ -5,14 +5,14 @@ so that a later call resumes where the last one stopped. By default a job works
 and returns; given an ``interval`` such as ``"1 minute"`` it keeps running. ``files_per_batch`` bounds a batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from questframe.session import session_settings
-from questframe.sources.keyed_folder import KeyedFolder
 from questframe.sources.tables import SCHEMAS
+from questframe.streaming.current_table import CurrentTable
 
 FILES_PER_BATCH = 1000
 
@@ -35,21 +35,15 @@ def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def upsert_into(
-    stream: DataFrame,
-    folder: KeyedFolder,
-    version: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+def merge_into(
+    stream: DataFrame, table: CurrentTable, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> DataStreamWriter:
-    """A writer that merges each batch into ``folder``, after ``prepare`` has left one version of each key.
-
-    The greatest ``version`` wins, so late and replayed batches do no harm.
-    """
+    """A writer that merges each batch into ``table``, after ``prepare`` has left one version of each key."""
 
     def merge(batch: DataFrame, _: int) -> None:
         rows = prepare(batch).persist()
         try:
-            folder.upsert(rows, version)
+            table.merge(rows)
         finally:
             rows.unpersist()
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from questframe.operators.ordering import latest_per_key
 from questframe.payloads.responses import FETCH_ORDER, parse_bodies
 from questframe.sources.keyed_folder import KeyedFolder, hash_buckets
-from questframe.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run_streams, upsert_into
+from questframe.streaming.arrivals import FILES_PER_BATCH, merge_into, read_arrivals, run_streams
+from questframe.streaming.current_table import CurrentTable
 
 _KEYS = ("report_id", "event_kind")
 _BODY = """struct<events: array<struct<
@@ -29,8 +30,9 @@ def maintain_report_events(
     responses = read_arrivals(spark, inbox, "raid_responses", files_per_batch).where(F.col("endpoint") == "events")
     lists = parse_bodies(responses, _BODY).select(*_KEYS, *FETCH_ORDER, "body.events").dropna()
     path = f"{output}/current_events"
-    table = KeyedFolder(spark, path, _latest_events(lists).schema, _KEYS, hash_buckets(spark, path, "report_id", buckets))
-    run_streams(spark, output, interval, current_events=upsert_into(lists, table, FETCH_ORDER, _latest_events))
+    by_report = hash_buckets(spark, path, "report_id", buckets)
+    table = CurrentTable(KeyedFolder(spark, path, _latest_events(lists).schema, _KEYS, by_report), FETCH_ORDER)
+    run_streams(spark, output, interval, current_events=merge_into(lists, table, _latest_events))
     return table.read().where(F.col("pos").isNotNull()).drop("fetched_at")
 
 

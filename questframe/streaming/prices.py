@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.sources.keyed_folder import KeyedFolder, Partitioning
-from questframe.streaming.arrivals import FILES_PER_BATCH, read_arrivals, run_streams, upsert_into
+from questframe.streaming.arrivals import FILES_PER_BATCH, merge_into, read_arrivals, run_streams
+from questframe.streaming.current_table import CurrentTable
 from questframe.timeseries.monthly import monthly_means
 
 
@@ -21,7 +22,8 @@ def maintain_monthly_prices(
         {"rows": "quotes", "finite_rows": "priced", "mean": "mean_price"}
     )
     by_year = Partitioning("year", F.year("month_end"))
-    table = KeyedFolder(spark, f"{output}/monthly_prices", months.schema, ["item_id", "month_end"], by_year)
+    folder = KeyedFolder(spark, f"{output}/monthly_prices", months.schema, ["item_id", "month_end"], by_year)
     # A month's count of quotes only grows, which makes it the row's version.
-    run_streams(spark, output, interval, monthly_prices=upsert_into(months, table, version=["quotes"]))
+    table = CurrentTable(folder, version=["quotes"])
+    run_streams(spark, output, interval, monthly_prices=merge_into(months, table))
     return table.read()

@@ -6,7 +6,8 @@ from questframe.operators.ordering import latest_per_key
 from questframe.payloads.profiles import character_profiles, classify
 from questframe.payloads.responses import FETCH_ORDER, rejected
 from questframe.sources.keyed_folder import KeyedFolder, hash_buckets
-from questframe.streaming.arrivals import FILES_PER_BATCH, append_to, read_arrivals, run_streams, upsert_into
+from questframe.streaming.arrivals import FILES_PER_BATCH, append_to, merge_into, read_arrivals, run_streams
+from questframe.streaming.current_table import CurrentTable
 
 
 def ingest_profiles(
@@ -44,7 +45,8 @@ def upsert_profiles(
     responses = read_arrivals(spark, inbox, "profile_responses", files_per_batch)
     fetched = character_profiles(responses, keep=FETCH_ORDER)
     path = f"{output}/current_profiles"
-    table = KeyedFolder(spark, path, fetched.schema, ["id"], hash_buckets(spark, path, "id", buckets))
-    writer = upsert_into(fetched, table, FETCH_ORDER, lambda batch: latest_per_key(batch, ["id"], FETCH_ORDER))
+    folder = KeyedFolder(spark, path, fetched.schema, ["id"], hash_buckets(spark, path, "id", buckets))
+    table = CurrentTable(folder, FETCH_ORDER)
+    writer = merge_into(fetched, table, lambda batch: latest_per_key(batch, ["id"], FETCH_ORDER))
     run_streams(spark, output, interval, current_profiles=writer)
     return table.read()

@@ -17,6 +17,7 @@ from questframe.timeseries.sarima import forecast, search_orders
 MIN_AR_MONTHS = 24
 MIN_SARIMA_MONTHS = 40
 
+_FITTING_ERRORS = (np.linalg.LinAlgError, ArithmeticError, ValueError, MemoryError)
 _MODEL_FIELDS = {
     "p": "int",
     "q": "int",
@@ -130,7 +131,7 @@ def _describe_model(values: np.ndarray | None) -> tuple:
         return nothing
     try:
         fit, tried = search_orders(values)
-    except (np.linalg.LinAlgError, ArithmeticError, ValueError):
+    except _FITTING_ERRORS:
         return nothing
     return *fit.orders, *fit.coefficients, fit.variance, fit.aic, tried
 
@@ -140,5 +141,5 @@ def _search_and_forecast(values: np.ndarray | None, months: int) -> np.ndarray |
         return None
     try:
         return forecast(values, search_orders(values)[0], months)
-    except (np.linalg.LinAlgError, ArithmeticError, ValueError):
+    except _FITTING_ERRORS:
         return np.full(months, np.nan)

@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import OneVsRest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from questframe.models import classifiers
 from questframe.models.logistic import fit_logistic, with_probability
 from questframe.plans import classification
-from questframe.plans.accounts import MEASURES, measured_accounts
+from questframe.sources.accounts import MEASURES, measured_accounts
 from tests.helpers import frame, from_columns, tuples
 
 
@@ -74,7 +75,7 @@ def test_balanced_boosting_finds_most_of_the_rare_class(spark, small_tables):
 
 def test_neither_test_rows_nor_row_order_influence_a_model(spark):
     def predictions(df):
-        return classifiers.classify_with_holdout(df, "id", ["x"], "flag", classifiers.random_forest(5), balanced=True).rows
+        return classifiers.classify_with_holdout(df, "id", ["x"], "flag", classifiers.random_forest(5), "balanced").rows
 
     x = np.random.default_rng(15).normal(size=(2, 200))
     first = predictions(from_columns(spark, id=np.arange(200), x=x[0], flag=(x.sum(axis=0) > 1).astype(int)))
@@ -83,6 +84,19 @@ def test_neither_test_rows_nor_row_order_influence_a_model(spark):
     assert tuples(first.where("split = 'train'")) == tuples(second.where("split = 'train'"))
 
 
+def test_class_weights_shift_the_probability(spark):
+    df = from_columns(spark, id=np.arange(400), x=np.ones(400), flag=np.arange(400) % 2)
+    fitted = classifiers.classify_with_holdout(df, "id", ["x"], "flag", classifiers.random_forest(20), {0: 1, 1: 3})
+    np.testing.assert_allclose(frame(fitted.rows)["probability"], 0.75, atol=0.02)
+
+
+def test_boosted_trees_tell_three_classes_apart(spark):
+    df = from_columns(spark, id=np.arange(60), x=np.arange(60) % 3, kind=["a", "A", "b"] * 20)
+    boosted = OneVsRest(classifier=classifiers.boosted_trees(trees=2))
+    rows = frame(classifiers.classify_labels_with_holdout(df, "id", ["x"], "kind", lambda _: boosted).rows)
+    assert rows["prediction"].tolist() == rows["kind"].tolist()
+
+
 def test_models_apply_in_a_session_that_has_used_an_observation(spark):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()

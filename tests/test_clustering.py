@@ -6,7 +6,7 @@ import pytest
 from questframe.models.hierarchy import Dendrogram
 from questframe.models.kmeans import fit_kmeans
 from questframe.plans import segmentation
-from questframe.plans.accounts import MEASURES, all_accounts, measured_accounts
+from questframe.sources.accounts import MEASURES, all_accounts, measured_accounts
 from tests.helpers import frame, from_columns, tuples
 
 

@@ -6,7 +6,7 @@ import pytest
 from questframe.models.linear import LinearModel, Regression
 from questframe.models.pca import PrincipalComponents
 from questframe.plans import regression, segmentation
-from questframe.plans.accounts import MEASURES, measured_accounts
+from questframe.sources.accounts import MEASURES, measured_accounts
 from tests.helpers import frame, from_columns, tuples
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from questframe.operators.oversampling import smote, synthetic_rows
 from questframe.plans import features
-from questframe.plans.accounts import MEASURES, measured_accounts
+from questframe.sources.accounts import MEASURES, measured_accounts
 from questframe.spatial.neighbours import nearest_neighbours
 from tests.helpers import frame, from_columns, tuples
 

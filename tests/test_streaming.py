@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from questframe.sources.keyed_folder import KeyedFolder
+from questframe.streaming import current_table
 from questframe.streaming.events import maintain_report_events
 from questframe.streaming.prices import maintain_monthly_prices
 from questframe.streaming.profiles import ingest_profiles, upsert_profiles
@@ -23,6 +24,13 @@ def arrive(spark, tmp_path):
     return deliver_and_run
 
 
+@pytest.fixture(params=["small table", "changes pending", "changes folded in"])
+def any_table_size(request, monkeypatch):
+    if request.param != "small table":
+        monkeypatch.setattr(current_table, "SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr(current_table, "RECENT_SHARE", 1000 if request.param == "changes pending" else 0)
+
+
 def test_ingest_saves_each_distinct_profile_once_across_restarts(spark, arrive, tmp_path):
     def levels(*chunks):
         return tuples(arrive(ingest_profiles, "profile_responses", *chunks).select("level"))
@@ -34,7 +42,7 @@ def test_ingest_saves_each_distinct_profile_once_across_restarts(spark, arrive,
     assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine").select("response_id", "status")) == [(1, "http_error")]
 
 
-def test_upsert_ignores_late_and_failed_responses(arrive):
+def test_upsert_ignores_late_and_failed_responses(arrive, any_table_size):
     def current(*chunks):
         return tuples(arrive(upsert_profiles, "profile_responses", *chunks).select("id", "response_id"))
 
@@ -43,7 +51,7 @@ def test_upsert_ignores_late_and_failed_responses(arrive):
     assert current([response(8, profile(1), hour=5)], [response(9, profile(2))]) == [(1, 8), (2, 9)]
 
 
-def test_an_empty_refetch_removes_events_for_good(arrive):
+def test_an_empty_refetch_removes_events_for_good(arrive, any_table_size):
     def current(*fetches):
         keys = {"endpoint": "events", "report_id": "r"}
         chunk = [response(hour, body, hour=hour, event_kind=kind, **keys) for hour, kind, body in fetches]
