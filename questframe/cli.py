@@ -11,7 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from questframe import plans
-from questframe.jobs import achievement_matrix, csv_merge, platform_extract, profile_enrichment, quarantine, raid_extract
+from questframe.jobs import (
+    achievement_matrix,
+    csv_merge,
+    platform_extract,
+    profile_enrichment,
+    quarantine,
+    raid_extract,
+)
 from questframe.session import build_session
 from questframe.sources.tables import deliver
 from questframe.streaming import events, prices, profiles
@@ -74,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
     for function in (run_query, *JOBS):
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=_summary(function), description=function.__doc__)
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"), help=_summary(function), description=function.__doc__
+        )
         command.set_defaults(command=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_argument(command, parameter)

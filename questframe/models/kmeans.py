@@ -62,7 +62,12 @@ class _Move(NamedTuple):
 
 
 def fit_kmeans(
-    df: DataFrame, id_column: str, features: Sequence[str], ks: Sequence[int], max_iterations: int = 1000, seed: int = 17
+    df: DataFrame,
+    id_column: str,
+    features: Sequence[str],
+    ks: Sequence[int],
+    max_iterations: int = 1000,
+    seed: int = 17,
 ) -> dict[int, Clustering]:
     """Cluster rows with finite ``features`` for each of ``ks``. Fewer clusters result only from fewer points."""
     with cached_for_training(df.select(id_column, *map(column, features)), id_column) as points:
@@ -122,7 +127,9 @@ def _weighted_sample(
     remoteness = add_up((value - mean) ** 2 for value, mean in zip(values, means)) / variance if variance else F.lit(1)
     wanted = max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CLUSTER * k)
     chance = F.least((1 + remoteness) * (wanted / max(2 * n, 1)), F.lit(1.0))
-    chosen = points.where(seeded_uniform(seed, id_column) < chance).select(id_column, (1 / chance).alias("weight"), *values)
+    chosen = points.where(seeded_uniform(seed, id_column) < chance).select(
+        id_column, (1 / chance).alias("weight"), *values
+    )
     table = chosen.toArrow().to_pandas().sort_values(id_column)
     return table.iloc[:, 2:].to_numpy(np.float64), table["weight"].to_numpy()
 

@@ -19,7 +19,9 @@ from questframe.models.training import cached_for_training, sum_arrays
 _MAX_PASSES = 100
 
 
-def fit_logistic(df: DataFrame, id_column: str, features: Sequence[str], flag: str, c: float = 1.0) -> LinearModel | None:
+def fit_logistic(
+    df: DataFrame, id_column: str, features: Sequence[str], flag: str, c: float = 1.0
+) -> LinearModel | None:
     """The log-odds of ``flag``, fitted on the rows where it is 0 or 1; None unless both occur.
 
     The model minimises the summed log loss plus ``sum(w^2) / (2c)`` over the unscaled, finite ``features``.

@@ -73,7 +73,11 @@ def classification_report(df: DataFrame, keys: Sequence[str], actual: str, predi
     label, cases = F.col("label"), F.col("cases")
     is_actual, is_predicted = F.col("actual") == label, F.col("predicted") == label
     hits, support, claims = (
-        F.sum(F.when(condition, cases).otherwise(0)) for condition in (is_actual & is_predicted, is_actual, is_predicted)
+        F.sum(F.when(condition, cases).otherwise(0)) for condition in (
+            is_actual & is_predicted,
+            is_actual,
+            is_predicted,
+        )
     )
     classes = (
         _confusion_counts(df, keys, actual, predicted)

@@ -34,7 +34,9 @@ class PrincipalComponents:
     def transform(self, df: DataFrame, components: int = 3) -> DataFrame:
         """Add each row's scores ``pc0``, ``pc1`` and so on."""
         centred = [column(name) - mean for name, mean in zip(self.features, self.mean.tolist())]
-        scores = (add_up(value * loading for value, loading in zip(centred, axis)) for axis in self.axes[:components].tolist())
+        scores = (
+            add_up(value * loading for value, loading in zip(centred, axis)) for axis in self.axes[:components].tolist()
+        )
         return df.withColumns({f"pc{number}": score for number, score in enumerate(scores)})
 
     def loadings(self, spark: SparkSession, components: int = 3) -> DataFrame:

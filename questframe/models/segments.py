@@ -14,7 +14,9 @@ from questframe.statistics.profiling import segment_means
 MAX_COMBINATIONS = 100_000
 
 
-def score_segments(df: DataFrame, columns: Sequence[str], bins: int = 4, segments: int = 4, seed: int = 17) -> DataFrame:
+def score_segments(
+    df: DataFrame, columns: Sequence[str], bins: int = 4, segments: int = 4, seed: int = 17
+) -> DataFrame:
     """Score finite ``columns`` by quantile, and cluster all rows' scores by k-means.
 
     Returns one row per combination of scores with its ``rows``, its ``segment``, and the segment's ``size`` and

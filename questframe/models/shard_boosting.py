@@ -49,7 +49,8 @@ class Shard(NamedTuple):
         """
         depth, rate, subsample, held_out, _, shards, seed = self.booster
         trains = self.rows[-1] != held_out
-        bins, flags, margins = self.rows[:-2, trains].copy("C"), self.rows[-2, trains], self.margins[trains].astype(float)
+        bins, flags = np.ascontiguousarray(self.rows[:-2, trains]), self.rows[-2, trains]
+        margins = self.margins[trains].astype(np.float64)
         random = np.random.default_rng([seed, self.number, trees.start])
         splits, sums = [], []
         for tree in range(len(trees)):
@@ -74,7 +75,8 @@ class Shard(NamedTuple):
     def recall_counts(self) -> list[int]:
         """The positives predicted as such and all positives: in the training rows, then in the held-out fold."""
         positive, tested = self.rows[-2] == 1, self.rows[-1] == self.booster.held_out
-        return [int((part & kind).sum()) for part in (~tested, tested) for kind in (positive & (self.margins > 0), positive)]
+        hit = positive & (self.margins > 0)
+        return [int((part & kind).sum()) for part in (~tested, tested) for kind in (hit, positive)]
 
 
 def leaf_steps(sums: np.ndarray) -> np.ndarray:
@@ -83,10 +85,12 @@ def leaf_steps(sums: np.ndarray) -> np.ndarray:
 
 
 def _leaves(bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The leaf of one tree that each row ends in."""
     size, leaves = bins.shape[1], splits.shape[1]
-    starts, cuts, row, node = splits[0].astype(np.intp) * size, splits[1].astype(np.uint8), np.arange(size), np.ones(size, np.intp)
+    line_starts, cuts = splits[0].astype(np.intp) * size, splits[1].astype(np.uint8)
+    row, node = np.arange(size), np.ones(size, np.intp)
     for _ in range(leaves.bit_length() - 1):
-        node += node + (bins.take(starts.take(node) + row) > cuts.take(node))
+        node = 2 * node + (bins.take(line_starts.take(node) + row) > cuts.take(node))
     return node - leaves
 
 
@@ -98,10 +102,13 @@ def _best_splits(bins: np.ndarray, gradients: np.ndarray, depth: int) -> np.ndar
     row, node = np.arange(size), np.ones(size, np.intp)
     for _ in range(depth if size else 0):
         occupied = np.bincount(node) > 0
-        index, shape = (cells + (np.cumsum(occupied) - 1)[node] * width * BINS).ravel(), (occupied.sum(), width, BINS)
-        count, total = (np.bincount(index, values, np.prod(shape)).reshape(shape).cumsum(axis=2) for values in (None, weights))
-        n = count[:, :1, -1:]
-        gain = np.square(total - count * (total[:, :, -1:] / n)) / np.maximum(count * (n - count), 1)
+        shape = (occupied.sum(), width, BINS)
+        index = (cells + (np.cumsum(occupied) - 1)[node] * width * BINS).ravel()
+        left_rows = np.bincount(index, minlength=np.prod(shape)).reshape(shape).cumsum(axis=2)
+        left_sums = np.bincount(index, weights, np.prod(shape)).reshape(shape).cumsum(axis=2)
+        node_rows, node_sums = left_rows[:, :, -1:], left_sums[:, :, -1:]
+        excess = left_sums - left_rows * (node_sums / node_rows)
+        gain = np.square(excess) / np.maximum(left_rows * (node_rows - left_rows), 1)
         splits[:, np.flatnonzero(occupied)] = np.divmod(gain.reshape(len(gain), -1).argmax(axis=1), BINS)
-        node += node + (bins[splits[0, node], row] > splits[1, node])
+        node = 2 * node + (bins[splits[0, node], row] > splits[1, node])
     return splits

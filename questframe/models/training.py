@@ -79,7 +79,9 @@ def sum_arrays(
         totals = {}
         for key, values in measure(batches):
             totals[key] = totals.get(key, 0) + values.ravel()
-        yield from (pd.DataFrame({"key": key, "cell": np.arange(len(total)), "total": total}) for key, total in totals.items())
+        yield from (
+            pd.DataFrame({"key": key, "cell": np.arange(len(total)), "total": total}) for key, total in totals.items()
+        )
 
     partial = df.mapInPandas(task_totals, "key int, cell int, total double")
     summed = partial.groupBy("key", "cell").agg(F.sum("total").alias("total")).toArrow().to_pandas()

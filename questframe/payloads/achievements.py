@@ -54,9 +54,8 @@ def character_achievements(responses: DataFrame) -> DataFrame:
 
 def achievement_rows(characters: DataFrame) -> DataFrame:
     """The long form of :func:`character_achievements`; ``completed_on`` is null until completion."""
-    return characters.select("realm", "player", F.inline("achievements")).select(
-        "realm", "player", F.col("id").alias("achievement_id"), F.col("completed").try_cast("date").alias("completed_on")
-    )
+    rows = characters.select("realm", "player", F.inline("achievements").alias("achievement_id", "completed_on"))
+    return rows.withColumn("completed_on", F.col("completed_on").try_cast("date"))
 
 
 def achievement_columns(characters: DataFrame, ids: Sequence[int] | None = None) -> DataFrame:

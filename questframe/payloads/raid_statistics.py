@@ -31,7 +31,9 @@ def fight_player_performance(responses: DataFrame) -> DataFrame:
         players=F.filter("body.friendlies", lambda actor: actor["server"].isNotNull()),
     ).select("report_id", "fights", F.col("players.id").alias("ids"), F.col("players.name").alias("names"))
     logs = latest_members(
-        parse_bodies(responses.where((F.col("endpoint") == "events") & F.col("event_kind").isin(_DAMAGE, _HEALING)), _HITS),
+        parse_bodies(
+            responses.where((F.col("endpoint") == "events") & F.col("event_kind").isin(_DAMAGE, _HEALING)), _HITS
+        ),
         ["report_id", "event_kind"],
         events=F.col("body.events"),
     )

@@ -90,7 +90,9 @@ def character_source_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         answer = F.when(F.col("status_code") == 200, F.col("payload"))
         parsed = with_parsed_json(_keyed(spark, data_dir, table), answer, f"struct<{member}: bigint>")
         points = F.col(f"body.{member}")
-        return parsed.groupBy("id").agg(F.max_by(points, F.when(points.isNotNull(), F.struct(*FETCH_ORDER))).alias(name))
+        return parsed.groupBy("id").agg(
+            F.max_by(points, F.when(points.isNotNull(), F.struct(*FETCH_ORDER))).alias(name)
+        )
 
     board = _keyed(spark, data_dir, "leaderboard").groupBy("id").agg(F.max("achievement_points").alias("board_points"))
     profile = latest_points("profile_responses", "achievement_points", "profile_points")

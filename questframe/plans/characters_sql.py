@@ -82,7 +82,8 @@ WITH lists AS (
                AS entries
     FROM ({CHARACTER_ACHIEVEMENTS}) GROUP BY ALL)
 SELECT realm, player, CASE WHEN doc IS NULL THEN 'error' ELSE 'ok' END AS status,
-       (doc->>'total_quantity')::BIGINT AS total_achievements, (doc->>'total_points')::BIGINT AS total_achievement_points,
+       (doc->>'total_quantity')::BIGINT AS total_achievements,
+       (doc->>'total_points')::BIGINT AS total_achievement_points,
        CASE WHEN doc IS NOT NULL THEN coalesce(entries, []) END AS achievements
 FROM (SELECT DISTINCT realm, player FROM achievement_responses)
 LEFT JOIN {_CURRENT_ACHIEVEMENTS} USING (realm, player) LEFT JOIN lists USING (realm, player)"""

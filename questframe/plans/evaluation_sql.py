@@ -38,7 +38,8 @@ FROM classes GROUP BY model_name"""
 CLASSIFICATION_SCORES = f"""
 WITH cases AS (
     SELECT model_name, actual_flag AS y, flag_score AS p,
-           rank() OVER (PARTITION BY model_name ORDER BY p) + (count(*) OVER (PARTITION BY model_name, p) - 1) / 2 AS place
+           rank() OVER (PARTITION BY model_name ORDER BY p)
+               + (count(*) OVER (PARTITION BY model_name, p) - 1) / 2 AS place
     FROM prediction_log WHERE y IN (0, 1) AND isfinite(p) AND p BETWEEN 0 AND 1),
 counts AS (
     SELECT model_name, count(*) AS cases, count(*) FILTER (y = 1 AND p > 0.5) AS tp,
@@ -63,7 +64,8 @@ CLUSTERING_SCORES = """
 WITH cells AS (
     SELECT model_name, actual_class, cluster_no, count(*) AS size FROM prediction_log
     WHERE actual_class IS NOT NULL AND cluster_no IS NOT NULL GROUP BY ALL),
-classes AS (SELECT model_name, actual_class, sum(size)::BIGINT AS a, (sum(a) OVER (PARTITION BY model_name))::BIGINT AS n
+classes AS (SELECT model_name, actual_class, sum(size)::BIGINT AS a,
+                   (sum(a) OVER (PARTITION BY model_name))::BIGINT AS n
             FROM cells GROUP BY 1, 2),
 clusters AS (SELECT model_name, cluster_no, sum(size)::BIGINT AS b, (sum(b) OVER (PARTITION BY model_name))::BIGINT AS n
              FROM cells GROUP BY 1, 2),
@@ -71,7 +73,8 @@ by_class AS (SELECT model_name, sum(a / n * ln(n / a)) AS ha, sum(a * (a - 1) /
 by_cluster AS (SELECT model_name, sum(b / n * ln(n / b)) AS hb, sum(b * (b - 1) / 2) AS pb FROM clusters GROUP BY 1),
 joint AS (
     SELECT model_name, n, sum(size / n * ln(n * size / (a * b))) AS mi, sum(size * (size - 1) / 2) AS shared
-    FROM cells JOIN classes USING (model_name, actual_class) JOIN clusters USING (model_name, cluster_no, n) GROUP BY ALL),
+    FROM cells JOIN classes USING (model_name, actual_class) JOIN clusters USING (model_name, cluster_no, n)
+    GROUP BY ALL),
 chance AS (
     SELECT model_name, sum(k / n * ln(n * k / (a * b)) * exp(
         lgamma(a + 1) + lgamma(b + 1) + lgamma(n - a + 1) + lgamma(n - b + 1) - lgamma(n + 1) - lgamma(k + 1)
@@ -94,7 +97,8 @@ SELECT model_name, count(*) AS n, CASE WHEN min(y) < max(y) THEN 1 - var_pop(e)
        -avg(abs(e)) AS neg_mean_absolute_error, -avg(e * e) AS neg_mean_squared_error,
        -sqrt(avg(e * e)) AS neg_root_mean_squared_error, -median(abs(e)) AS neg_median_absolute_error,
        CASE WHEN min(y) >= 0 AND min(p) > 0
-            THEN -2 * avg(CASE WHEN y > 0 AND p > 0 THEN y * ln(y / p) ELSE 0 END - y + p) END AS neg_mean_poisson_deviance,
+            THEN -2 * avg(CASE WHEN y > 0 AND p > 0 THEN y * ln(y / p) ELSE 0 END - y + p) END
+           AS neg_mean_poisson_deviance,
        CASE WHEN min(y) > 0 AND min(p) > 0
             THEN -2 * avg(CASE WHEN y > 0 AND p > 0 THEN ln(p / y) + y / p - 1 END) END AS neg_mean_gamma_deviance
 FROM (SELECT model_name, actual_hours AS y, predicted_hours AS p, y - p AS e FROM prediction_log

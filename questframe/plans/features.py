@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from questframe.operators import cleaning, scaling, splitting
 from questframe.operators.oversampling import smote
 from questframe.operators.reshaping import literal_table
-from questframe.sources.accounts import ACCOUNT, ENGAGEMENT, LAPSED, MEASURES, all_accounts, lapse_examples, measured_accounts
+from questframe.sources.accounts import (
+    ACCOUNT,
+    ENGAGEMENT,
+    LAPSED,
+    MEASURES,
+    all_accounts,
+    lapse_examples,
+    measured_accounts,
+)
 from questframe.sources.tables import deliver
 from questframe.spatial.neighbours import nearest_neighbours
 

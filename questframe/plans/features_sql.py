@@ -20,7 +20,8 @@ IMPUTE_MEDIAN = f"SELECT account_id, {for_measures(_IMPUTED)} FROM player_activi
 
 FILL_CONSTANT = f"SELECT account_id, {for_measures('coalesce({value}, 0) AS {name}')} FROM player_activity"
 
-QUANTILE_SCORES = f"SELECT account_id, {for_measures(_SCORE)} FROM (SELECT *, {for_measures(_EDGES)} FROM player_activity)"
+QUANTILE_SCORES = f"""
+SELECT account_id, {for_measures(_SCORE)} FROM (SELECT *, {for_measures(_EDGES)} FROM player_activity)"""
 
 CLASS_WEIGHTS = """
 SELECT *, row_count / sum(row_count) OVER () AS share, sum(row_count) OVER () / (count(*) OVER () * row_count) AS weight

@@ -57,7 +57,8 @@ SELECT response_id, pos, user_id, {_integer("(e->>'steamid')")} AS friend_id, e-
        to_timestamp((e->>'friend_since')::BIGINT) AS friend_since
 FROM {elements(_answers("friends"), "$.friendslist.friends")}"""
 
-PRIVATE_PROFILES = f"SELECT response_id, app_id, user_id, fetched_at FROM {_answers('achievements')} WHERE {_IS_PRIVATE}"
+PRIVATE_PROFILES = f"""
+SELECT response_id, app_id, user_id, fetched_at FROM {_answers("achievements")} WHERE {_IS_PRIVATE}"""
 
 PLAYER_ACHIEVEMENTS = f"""
 SELECT response_id, pos, user_id, app_id, e->>'apiname' AS apiname, (e->>'achieved')::BIGINT AS achieved,

@@ -23,7 +23,8 @@ CORR_KENDALL = f"""
 SELECT feature, count(*) FILTER (a.account_id = b.account_id) AS n,
        count(*) FILTER ((a.x - b.x) * (a.y - b.y) > 0) AS concordant,
        count(*) FILTER ((a.x - b.x) * (a.y - b.y) < 0) AS discordant,
-       (concordant - discordant) / nullif(sqrt(count(*) FILTER (a.x <> b.x)) * sqrt(count(*) FILTER (a.y <> b.y)), 0) AS tau
+       (concordant - discordant)
+           / nullif(sqrt(count(*) FILTER (a.x <> b.x)) * sqrt(count(*) FILTER (a.y <> b.y)), 0) AS tau
 FROM {_POINTS} a JOIN {_POINTS} b USING (feature) WHERE a.account_id <= b.account_id GROUP BY feature"""
 
 SAMPLE_SIZE_BY_REALM = """

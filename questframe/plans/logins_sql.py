@@ -7,5 +7,6 @@ SELECT * FROM (SELECT DISTINCT login_id, account_id, {number("lat")} AS lat, {nu
 WHERE abs(lat) <= 90 AND abs(lon) <= 180"""
 
 LOGIN_MAP_DENSITY = f"""
-SELECT floor(lat)::INT AS lat_cell, floor(lon)::INT AS lon_cell, count(*) AS logins, count(DISTINCT account_id) AS accounts
+SELECT floor(lat)::INT AS lat_cell, floor(lon)::INT AS lon_cell, count(*) AS logins,
+       count(DISTINCT account_id) AS accounts
 FROM ({LOGIN_POSITIONS}) WHERE lon < 0 GROUP BY ALL"""

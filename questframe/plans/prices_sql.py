@@ -13,7 +13,8 @@ SELECT quote_id, item_id, row_number() OVER (PARTITION BY item_id ORDER BY quote
 FROM {QUOTES} WHERE price IS NOT NULL"""
 
 MONTHLY_PRICE_SERIES = f"""
-WITH means AS (SELECT item_id, last_day(quoted_at::DATE) AS month_end, avg(price) AS downsampled FROM {QUOTES} GROUP BY ALL),
+WITH means AS (SELECT item_id, last_day(quoted_at::DATE) AS month_end, avg(price) AS downsampled
+               FROM {QUOTES} GROUP BY ALL),
 spans AS (SELECT item_id, min(month_end) FILTER (downsampled IS NOT NULL) AS opening, max(month_end) AS closing
           FROM means GROUP BY item_id),
 months AS (SELECT item_id, last_day(unnest(generate_series(date_trunc('month', opening), closing, INTERVAL 1 MONTH)))
@@ -24,7 +25,8 @@ flanked AS (
     FROM (SELECT *, CASE WHEN downsampled IS NOT NULL THEN {{'day': month_end, 'price': downsampled}} END AS known
           FROM months LEFT JOIN means USING (item_id, month_end)))
 SELECT item_id, month_end, downsampled,
-       coalesce(downsampled, a.price + (b.price - a.price) * (month_end - a.day) / (b.day - a.day), a.price) AS interpolated
+       coalesce(downsampled, a.price + (b.price - a.price) * (month_end - a.day) / (b.day - a.day), a.price)
+           AS interpolated
 FROM flanked"""
 
 MONTHLY_SERIES = f"""

@@ -1,7 +1,7 @@
 """What the profiling queries return, as DuckDB SQL."""
 
-from questframe.sources.accounts import MEASURES
 from questframe.plans.shared_sql import MEASURE_VALUES
+from questframe.sources.accounts import MEASURES
 
 _IS_MISSING = "COLUMNS(*) IS NULL OR (typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan')"
 
@@ -16,7 +16,8 @@ def _bin(value: str) -> str:
 
 
 DUPLICATE_REPORT = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, count(*) AS row_count, (SELECT count(*)::INT FROM (DESCRIBE {table})) AS column_count,
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count,
+               (SELECT count(*)::INT FROM (DESCRIBE {table})) AS column_count,
                count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows FROM {table}"""
     for table in ("leaderboard", "profile_responses", "player_activity", "price_quotes", "login_points")
 )
@@ -52,7 +53,8 @@ COLUMN_HISTOGRAMS = f"""
 WITH spanned AS (SELECT feature, value, {_extent("value", "(PARTITION BY feature)")} FROM {MEASURE_VALUES}
                  WHERE value IS NOT NULL)
 SELECT feature, bin::INT AS bin, value_lo + bin * (value_hi - value_lo) / 10 AS bin_start,
-       value_lo + (bin + 1) * (value_hi - value_lo) / 10 AS bin_end, count(*) FILTER ({_bin("value")} = bin) AS row_count
+       value_lo + (bin + 1) * (value_hi - value_lo) / 10 AS bin_end,
+       count(*) FILTER ({_bin("value")} = bin) AS row_count
 FROM (SELECT *, unnest(range(10)) AS bin FROM spanned) GROUP BY ALL"""
 
 BAR_SUMMARY = f"""
@@ -63,7 +65,8 @@ PAIR_DENSITY = f"""
 WITH points AS (
     SELECT a.feature AS feature_x, b.feature AS feature_y, a.value AS x, b.value AS y
     FROM {MEASURE_VALUES} a JOIN {MEASURE_VALUES} b USING (account_id)
-    WHERE list_position({list(MEASURES)}, a.feature) < list_position({list(MEASURES)}, b.feature) AND x + y IS NOT NULL),
+    WHERE list_position({list(MEASURES)}, a.feature) < list_position({list(MEASURES)}, b.feature)
+      AND x + y IS NOT NULL),
 fitted AS (
     SELECT *, {_extent("x", "pair")}, {_extent("y", "pair")},
            regr_slope(y, x) OVER pair AS slope, regr_intercept(y, x) OVER pair AS intercept

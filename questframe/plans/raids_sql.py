@@ -5,6 +5,7 @@ from questframe.plans.shared_sql import answers, elements, is_list, latest
 _FIGHTS = answers("raid_responses", "endpoint = 'fights'")
 _EVENTS = answers("raid_responses", "endpoint = 'events'")
 _HAS_FIGHTS = f"report_id IS NOT NULL AND {is_list('$.fights')}"
+_HAS_ROSTER = f"{_HAS_FIGHTS} AND {is_list('$.friendlies')}"
 
 CURRENT_EVENT_LISTS = latest(
     _EVENTS, "report_id, event_kind", f"report_id IS NOT NULL AND event_kind IS NOT NULL AND {is_list('$.events')}"
@@ -71,7 +72,7 @@ SELECT response_id, pos, report_id, event_kind, (e->>'timestamp')::BIGINT AS tim
 FROM {elements(_EVENTS, "$.events")}"""
 
 FIGHT_PLAYER_PERFORMANCE = f"""
-WITH rosters AS {latest(_FIGHTS, "report_id", f"{_HAS_FIGHTS} AND {is_list('$.friendlies')}")},
+WITH rosters AS {latest(_FIGHTS, "report_id", _HAS_ROSTER)},
 fights AS (
     SELECT report_id, pos AS fight_pos, e->>'name' AS fight_name, (e->>'start_time')::BIGINT AS began,
            (e->>'end_time')::BIGINT AS ended
@@ -101,7 +102,7 @@ WHERE response_id IN (SELECT response_id FROM {latest(_FIGHTS, "report_id", _HAS
 GROUP BY ALL"""
 
 RAID_LOG_EXTRACT = f"""
-WITH rosters AS {latest(_FIGHTS, "report_id", f"{_HAS_FIGHTS} AND {is_list('$.friendlies')} AND {is_list('$.enemies')}")}
+WITH rosters AS {latest(_FIGHTS, "report_id", f"{_HAS_ROSTER} AND {is_list('$.enemies')}")}
 SELECT report_id, dataset, json_array_length(list)::BIGINT AS row_count
 FROM (SELECT report_id, 'fights' AS dataset, doc->'fights' AS list FROM rosters
       UNION ALL SELECT report_id, 'players', doc->'friendlies' FROM rosters

@@ -15,7 +15,9 @@ def linear_regression(spark: SparkSession, data_dir: str, output: str | None = N
     problem = Regression.of(_examples(spark, data_dir), MEASURES, HOURS_NEXT)
     model = problem.fit()
     terms = deliver(model.to_table(spark), output, "linear_model")
-    return terms.withColumns({"r2": F.lit(problem.r2(model)).cast("double"), "n": F.lit(problem.rows().n).cast("bigint")})
+    return terms.withColumns(
+        {"r2": F.lit(problem.r2(model)).cast("double"), "n": F.lit(problem.rows().n).cast("bigint")}
+    )
 
 
 def regression_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +26,9 @@ def regression_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for kind in ("linear", "lasso", "ridge"):
         scores = problem.cross_validate(kind)
-        rows += [(kind, fold, problem.folds[fold].n, score, *summarise_scores(scores)) for fold, score in enumerate(scores)]
+        rows += [
+            (kind, fold, problem.folds[fold].n, score, *summarise_scores(scores)) for fold, score in enumerate(scores)
+        ]
     schema = "model string, fold int, test_rows bigint, test_score double, mean_score double, std_score double"
     return literal_table(spark, rows, schema)
 

@@ -17,7 +17,8 @@ def answers(table: str, condition: str = "true") -> str:
 
 def latest(source: str, keys: str, condition: str = "true") -> str:
     """Per key, the newest of the responses that meet the condition."""
-    return f"(SELECT * FROM {source} WHERE {condition} QUALIFY row_number() OVER (PARTITION BY {keys} {NEWEST_FIRST}) = 1)"
+    return f"""(SELECT * FROM {source} WHERE {condition}
+        QUALIFY row_number() OVER (PARTITION BY {keys} {NEWEST_FIRST}) = 1)"""
 
 
 def elements(source: str, path: str, document: str = "doc") -> str:
@@ -29,7 +30,8 @@ def elements(source: str, path: str, document: str = "doc") -> str:
 def members(source: str, value: str) -> str:
     """One row per member of the JSON object ``value``, as ``key`` and ``member``."""
     entries = f"map_entries(try_cast({value} AS MAP(VARCHAR, JSON)))"
-    return f"(SELECT *, entry.key AS key, entry.value AS member FROM (SELECT *, unnest({entries}) AS entry FROM {source}))"
+    return f"""(SELECT *, entry.key AS key, entry.value AS member
+        FROM (SELECT *, unnest({entries}) AS entry FROM {source}))"""
 
 
 def is_list(path: str) -> str:

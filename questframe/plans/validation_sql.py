@@ -7,15 +7,18 @@ _COMPLETE = {
     "profile_responses": f"response_id IN (SELECT response_id FROM {FETCHED_PROFILES})",
     "achievement_responses": f"response_id IN (SELECT response_id FROM {COMPLETE_ACHIEVEMENTS})",
     "raid_responses": f"""CASE endpoint WHEN 'reports' THEN {is_list("$")} WHEN 'events' THEN {is_list("$.events")}
-        WHEN 'fights' THEN {is_list("$.fights")} AND {is_list("$.friendlies")} AND {is_list("$.enemies")} ELSE true END""",
+        WHEN 'fights' THEN {is_list("$.fights")} AND {is_list("$.friendlies")} AND {is_list("$.enemies")}
+        ELSE true END""",
     "platform_responses": "len(json_keys(doc)) > 0",
 }
 
 RESPONSE_QUARANTINE = " UNION ALL ".join(
     f"""SELECT '{table}' AS source, response_id,
-               CASE WHEN code IS NULL THEN 'no_response' WHEN code <> 200 THEN 'http_error' WHEN doc IS NULL THEN 'malformed'
+               CASE WHEN code IS NULL THEN 'no_response' WHEN code <> 200 THEN 'http_error'
+                    WHEN doc IS NULL THEN 'malformed'
                     WHEN '{table}' = 'platform_responses' AND (doc->>'$.playerstats.error') IS NOT NULL THEN 'private'
                     WHEN {complete} THEN 'ok' ELSE 'incomplete' END AS status
-        FROM (SELECT DISTINCT response_id, status_code AS code FROM {table}) LEFT JOIN {answers(table)} USING (response_id)"""
+        FROM (SELECT DISTINCT response_id, status_code AS code FROM {table})
+        LEFT JOIN {answers(table)} USING (response_id)"""
     for table, complete in _COMPLETE.items()
 )

@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merges = Lookup(neighbours.groupBy("node").agg(F.min("choice")["node"].alias("component")), ["node"])
         labels = checkpoint(_follow(labels, merges, "node"))
         moved = _follow(_follow(edges, merges, "a"), merges, "b").where(a != b)
-        edges, size = checkpoint_counting(moved.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+        edges, size = checkpoint_counting(
+            moved.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+        )
         if size <= edges_per_task:
             break
     labels = checkpoint(_follow(labels, Lookup(_finish(edges), ["node"]), "node"))

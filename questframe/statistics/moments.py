@@ -44,21 +44,28 @@ class Moments:
 
 
 def moments_by(df: DataFrame, columns: Sequence[str], key: Column) -> dict[Any, Moments]:
-    """The moments of finite ``columns`` for each of a few values of ``key``, such as folds, in one pass."""
-    values = [column(name) for name in columns]
-    upper = np.triu_indices(len(values))
-    summaries = df.groupBy(key.alias("key")).agg(
-        F.count("*").alias("n"),
-        F.array(*map(F.avg, values)).alias("mean"),
-        F.array(*[F.covar_pop(values[i], values[j]) for i, j in zip(*upper)]).alias("covariances"),
-        F.array(*map(F.min, values)).alias("low"),
-        F.array(*map(F.max, values)).alias("high"),
+    """The moments of finite ``columns`` for each of a few values of ``key``, such as folds, in one pass.
+
+    Plain sums of products compile to a much tighter loop than Spark's covariance aggregates. They stay
+    accurate because all values are first measured from one of the rows.
+    """
+    some_row = df.select(*[column(name).cast("double") for name in columns]).first()
+    if some_row is None:
+        return {}
+    offsets = [f"offset_{index}" for index in range(len(columns))]
+    shifted = df.select(key, *[column(name) - origin for name, origin in zip(columns, some_row)]).toDF("key", *offsets)
+    upper = np.triu_indices(len(columns))
+    summaries = shifted.groupBy("key").agg(
+        F.count("*"),
+        F.array(*[F.sum(F.col(offsets[i]) * F.col(offsets[j])) for i, j in zip(*upper)]),
+        *[F.array(*map(aggregate, offsets)) for aggregate in (F.sum, F.min, F.max)],
     )
-    found = {}
-    for row in summaries.collect():
-        scatter = np.zeros((len(values), len(values)))
-        scatter[upper] = scatter.T[upper] = np.array(row["covariances"]) * row["n"]
-        found[row["key"]] = Moments(row["n"], np.array(row["mean"]), scatter, np.array(row["low"]), np.array(row["high"]))
+    origin, found = np.array(some_row), {}
+    for group, n, products, sums, low, high in summaries.collect():
+        scatter = np.zeros((len(columns), len(columns)))
+        scatter[upper] = scatter.T[upper] = products
+        scatter -= np.outer(sums, sums) / n
+        found[group] = Moments(n, origin + np.array(sums) / n, scatter, origin + low, origin + high)
     return found
 
 

@@ -11,7 +11,8 @@ from questframe.streaming.current_table import CurrentTable
 
 _KEYS = ("report_id", "event_kind")
 _BODY = """struct<events: array<struct<
-    timestamp: bigint, type: string, sourceID: bigint, targetID: bigint, ability: struct<guid: bigint>, amount: bigint>>>"""
+    timestamp: bigint, type: string, sourceID: bigint, targetID: bigint,
+    ability: struct<guid: bigint>, amount: bigint>>>"""
 
 
 def maintain_report_events(

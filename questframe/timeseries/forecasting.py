@@ -94,7 +94,9 @@ def sarima_forecasts(series: DataFrame, keys: Sequence[str], horizon: int = 6) -
 
     backtest = predict(_if_long_enough("training"), F.col("n") - F.size("training"))
     future = predict(_if_long_enough("values"), F.lit(horizon))
-    predicted = _with_training(series, keys).withColumn("predictions", F.transform(F.concat(backtest, future), labelled))
+    predicted = _with_training(series, keys).withColumn(
+        "predictions", F.transform(F.concat(backtest, future), labelled)
+    )
     succeeded = F.forall("predictions", lambda prediction: prediction["yhat"].isNotNull())
     return predicted.select(*keys, "n", _status(succeeded), "predictions")
 

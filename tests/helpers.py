@@ -60,14 +60,18 @@ def assert_same_table(df, expected, tolerance=1e-8):
     assert actual.num_rows == expected.num_rows
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [name for name in actual.column_names if name not in floats] + floats
-    ours, theirs = (sorted(table.select(order).to_pylist(), key=lambda row: _sort_key(row.values())) for table in (actual, expected))
+    ours, theirs = (
+        sorted(table.select(order).to_pylist(), key=lambda row: _sort_key(row.values())) for table in (actual, expected)
+    )
     for field in actual.schema:
         if not pa.types.is_nested(field.type):
             assert field.type == expected.schema.field(field.name).type, field.name
         got, wanted = ([row[field.name] for row in rows] for rows in (ours, theirs))
         if field.name in floats:
             assert [value is None for value in got] == [value is None for value in wanted], field.name
-            np.testing.assert_allclose(np.array(got, float), np.array(wanted, float), tolerance, tolerance, err_msg=field.name)
+            np.testing.assert_allclose(
+                np.array(got, float), np.array(wanted, float), tolerance, tolerance, err_msg=field.name
+            )
         else:
             assert got == wanted, field.name
 

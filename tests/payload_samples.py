@@ -3,8 +3,21 @@
 
 def profile(character_id=1, name="Ána", realm="Old Fen", **changes):
     """A complete profile, with any members changed."""
-    named = {"gender": "Female", "faction": "Dawn", "race": "Elf", "character_class": "Mage", "active_spec": "Ice", "guild": "Moths"}
-    numbers = {"level": 60, "achievement_points": 100, "last_login_timestamp": 5, "average_item_level": 9, "equipped_item_level": 8}
+    named = {
+        "gender": "Female",
+        "faction": "Dawn",
+        "race": "Elf",
+        "character_class": "Mage",
+        "active_spec": "Ice",
+        "guild": "Moths",
+    }
+    numbers = {
+        "level": 60,
+        "achievement_points": 100,
+        "last_login_timestamp": 5,
+        "average_item_level": 9,
+        "equipped_item_level": 8,
+    }
     nested = {member: {"name": value} for member, value in named.items()}
     return {"id": character_id, "name": name, "realm": {"slug": realm}, **nested, **numbers, **changes}
 

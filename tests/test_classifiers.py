@@ -38,7 +38,8 @@ def test_logistic_regression_reaches_the_optimum_of_newtons_method(spark, small_
 
 def test_logistic_regression_needs_both_classes(spark):
     df = from_columns(spark, id=[1, 2, 3], x=[1.0, 2.0, 3.0], flag=[0, None, 2])
-    assert [row[-2:] for row in tuples(with_probability(df, fit_logistic(df, "id", ["x"], "flag")))] == [(None, None)] * 3
+    scored = with_probability(df, fit_logistic(df, "id", ["x"], "flag"))
+    assert [row[-2:] for row in tuples(scored)] == [(None, None)] * 3
 
 
 def test_logistic_regression_converges_on_separable_classes(spark):
@@ -57,7 +58,8 @@ def test_the_forest_ranks_unseen_accounts_and_its_features(spark, small_tables,
 
 def test_the_network_beats_the_largest_class(spark, small_tables):
     rows = held_out(classification.mlp_classifier(spark, small_tables), "engagement")
-    assert (rows["prediction"] == rows["engagement"]).mean() >= rows["engagement"].value_counts(normalize=True).max() + 0.1
+    largest_share = rows["engagement"].value_counts(normalize=True).max()
+    assert (rows["prediction"] == rows["engagement"]).mean() >= largest_share + 0.1
 
 
 def test_boosted_trees_are_accurate_on_unseen_accounts(spark, small_tables):
@@ -101,4 +103,5 @@ def test_models_apply_in_a_session_that_has_used_an_observation(spark):
     session = spark.newSession()
     session.range(1).observe(Observation(), F.count("*")).collect()
     df = session.range(40).withColumn("flag", (F.col("id") > 19).cast("int"))
-    assert len(tuples(classifiers.classify_with_holdout(df, "id", ["id"], "flag", classifiers.random_forest(2)).rows)) == 40
+    fitted = classifiers.classify_with_holdout(df, "id", ["id"], "flag", classifiers.random_forest(2))
+    assert len(tuples(fitted.rows)) == 40

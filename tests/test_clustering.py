@@ -116,7 +116,9 @@ def test_other_linkages_are_exact_on_few_points(spark, linkage, combine):
     tree = Dendrogram.fit(from_columns(spark, id=np.arange(12), x=x), "id", ["x"], linkage)
     clusters, heights = [(value,) for value in x], []
     while len(clusters) > 1:
-        height, a, b = min((combine(np.abs(np.subtract.outer(a, b))), a, b) for a, b in itertools.combinations(clusters, 2))
+        height, a, b = min(
+            (combine(np.abs(np.subtract.outer(a, b))), a, b) for a, b in itertools.combinations(clusters, 2)
+        )
         clusters = [other for other in clusters if other not in (a, b)] + [a + b]
         heights.append(height)
     np.testing.assert_allclose([node.distance for node in tree.nodes[12:]], heights)

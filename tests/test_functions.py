@@ -35,7 +35,12 @@ CASES = {
         "2024-03-01 23:59:59": datetime(2024, 3, 1, 23, 59, 59, tzinfo=UTC),
         **dict.fromkeys(["2024-03-01 24:00:00", "2024-03-01 23:59:60", "2024-03-01T10:00:00", "2024-02-30 10:00:00"]),
     },
-    temporal.epoch_millis_to_date: {0: date(1970, 1, 1), -1: date(1969, 12, 31), 86_399_999: date(1970, 1, 1), 2**62: None},
+    temporal.epoch_millis_to_date: {
+        0: date(1970, 1, 1),
+        -1: date(1969, 12, 31),
+        86_399_999: date(1970, 1, 1),
+        2**62: None,
+    },
     temporal.epoch_seconds_to_instant: {0: datetime(1970, 1, 1, tzinfo=UTC), 2**62: None, None: None},
     temporal.format_clock: {361_999: "00:06:01", 90_000_000: "01:00:00", -1: "23:59:59", None: None},
     temporal.format_duration: {361_999: "00H:06M:01S", -1500: "23H:59M:58S", 0: "00H:00M:00S"},
@@ -62,7 +67,12 @@ def test_character_key_ignores_case_but_not_accents_or_padding(spark):
 
 
 def test_snake_case():
-    assert list(map(text.snake_case, ["mapID", "hitPoints", "VACBanned", "x"])) == ["map_id", "hit_points", "vac_banned", "x"]
+    assert list(map(text.snake_case, ["mapID", "hitPoints", "VACBanned", "x"])) == [
+        "map_id",
+        "hit_points",
+        "vac_banned",
+        "x",
+    ]
 
 
 def test_pair_count_is_exact_beyond_64_bits(spark):
@@ -79,7 +89,8 @@ def test_normal_quantile(spark):
 def test_student_tail_matches_the_integral_of_its_density(spark, degrees):
     def by_integration(t):
         x = np.linspace(0, abs(t), 200_001)
-        log_scale = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2) if degrees < 1e6 else math.log(degrees / 2) / 2
+        log_ratio = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
+        log_scale = log_ratio if degrees < 1e6 else math.log(degrees / 2) / 2
         density = np.exp(log_scale - (degrees + 1) / 2 * np.log1p(x * x / degrees)) / math.sqrt(degrees * math.pi)
         return 1 - 2 * np.trapezoid(density, x)
 

@@ -23,21 +23,31 @@ def test_enrichment_publishes_everything_and_a_rerun_replaces_it(spark, tmp_path
     lines = [",player,realm,achievement_points,hours_played,first_seen,last_active,Unnamed: 0"]
     lines += ['0,ÁNA,old fen,5,"1,204",x,"",0'] * 2 + ["1,Ana,Old_Fen,6,1,x,y,1", "2,Ána,Old Fen,7,1,x,y,"]
     board.write_bytes("\r\n".join(lines).encode())
-    records = [response(1, profile()), response(2, profile()), response(3, profile(level=61)), response(4, profile(guild=None))]
+    records = [
+        response(1, profile()),
+        response(2, profile()),
+        response(3, profile(level=61)),
+        response(4, profile(guild=None)),
+    ]
     responses, prefix = store(spark, tmp_path / "in", "profile_responses", records * 2), unique_name("dashboard")
     for _ in range(2):
         joined = enrich_profiles(spark, str(board), responses, str(tmp_path / "out"), prefix)
         pairs = joined.select("id", "realm_x", "realm_y", "hours_played", "last_active", "level")
-        assert tuples(pairs) == [("ána_old_fen", "old_fen", "old fen", "1,204", "", level) for level in (60, 60, 61, 61)]
+        assert tuples(pairs) == [
+            ("ána_old_fen", "old_fen", "old fen", "1,204", "", level) for level in (60, 60, 61, 61)
+        ]
         assert spark.table(f"{prefix}_profiles").count() == 2
         assert read_csv(spark, f"{tmp_path}/out/leaderboard_csv").count() == 3
         assert tuples(read_csv(spark, f"{tmp_path}/out/joined_csv", joined.schema)) == tuples(joined)
-        assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine").select("response_id", "status")) == [(4, "incomplete")]
+        quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine")
+        assert tuples(quarantined.select("response_id", "status")) == [(4, "incomplete")]
 
 
 def test_a_later_raid_extract_replaces_its_reports_and_keeps_the_others(spark, tmp_path):
     def run(name, *records):
-        return tuples(raid_extract.extract_raid_logs(spark, store(spark, tmp_path / name, "raid_responses", records * 2), output))
+        return tuples(
+            raid_extract.extract_raid_logs(spark, store(spark, tmp_path / name, "raid_responses", records * 2), output)
+        )
 
     def saved(name):
         return raid_extract.saved_dataset(spark, output, name)
@@ -52,7 +62,13 @@ def test_a_later_raid_extract_replaces_its_reports_and_keeps_the_others(spark, t
         response(5, events((1, 1, 5), (2, 1, 6)), endpoint="events", report_id="R", event_kind="healing"),
         response(6, events((3, 1, 7)), endpoint="events", report_id="R", event_kind="casts"),
     )
-    assert first == [("R", "events_casts", 1), ("R", "events_healing", 2), ("r", "enemies", 0), ("r", "fights", 2), ("r", "players", 2)]
+    assert first == [
+        ("R", "events_casts", 1),
+        ("R", "events_healing", 2),
+        ("r", "enemies", 0),
+        ("r", "fights", 2),
+        ("r", "players", 2),
+    ]
     assert tuples(spark.read.parquet(f"{output}/quarantine").select("response_id")) == [(4,)]
 
     second = run(
@@ -62,7 +78,8 @@ def test_a_later_raid_extract_replaces_its_reports_and_keeps_the_others(spark, t
     )
     assert second == [("R", "events_healing", 0)]
     assert tuples(saved("events").lookup(report_id="R").select("event_kind", "amount")) == [("casts", 7)]
-    assert tuples(saved("fights").lookup(report_id="r").select("name", "time_to_kill")) == [(awkward, "00H:01M:01S")] * 2
+    kept_fights = saved("fights").lookup(report_id="r")
+    assert tuples(kept_fights.select("name", "time_to_kill")) == [(awkward, "00H:01M:01S")] * 2
 
 
 def test_platform_extract_counts_what_it_stored(spark, tmp_path):

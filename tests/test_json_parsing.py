@@ -30,7 +30,20 @@ def test_well_formedness_agrees_with_the_standard_library(spark):
     cut = [DOCUMENT[:end] for end in range(len(DOCUMENT) + 1)] + [DOCUMENT[start:] for start in range(len(DOCUMENT))]
     dropped = [DOCUMENT[:at] + DOCUMENT[at + 1 :] for at in range(len(DOCUMENT))]
     inserted = [DOCUMENT[:at] + extra + DOCUMENT[at:] for at in range(len(DOCUMENT) + 1) for extra in ',]}"x0\n']
-    others = [None, " ", "null", "12", '"x"', "{'a': 1}", '{"a": NaN}', "{} {}", "{},{}", "<html></html>", "[1,]", "/**/{}"]
+    others = [
+        None,
+        " ",
+        "null",
+        "12",
+        '"x"',
+        "{'a': 1}",
+        '{"a": NaN}',
+        "{} {}",
+        "{},{}",
+        "<html></html>",
+        "[1,]",
+        "/**/{}",
+    ]
     parsed = parse(spark, cut + dropped + inserted + others)
     assert [text for text, (well_formed, _) in parsed.items() if well_formed != is_json(text)] == []
     assert all(body is None for well_formed, body in parsed.values() if not well_formed)
@@ -43,7 +56,10 @@ def test_members_are_parsed_with_their_declared_types(spark):
 
 def test_a_member_of_the_wrong_shape_leaves_the_others_alone(spark):
     expected = {
-        '{"a": [], "items": [{"b": "x"}, 3, {"b": "y"}]}': {"a": None, "items": [{"b": "x", "c": None}, None, {"b": "y", "c": None}]},
+        '{"a": [], "items": [{"b": "x"}, 3, {"b": "y"}]}': {
+            "a": None,
+            "items": [{"b": "x", "c": None}, None, {"b": "y", "c": None}],
+        },
         '{"items": {"b": "x"}, "a": 9007199254740993}': {"a": 9007199254740993, "items": None},
         '{"A": 1, "_trouble": "x", "_end": false}': {"a": None, "items": None},
         '[{"a": 1}]': None,

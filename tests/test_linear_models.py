@@ -67,7 +67,9 @@ def test_the_best_penalty_is_marked_and_refitted(spark, tiny_tables, examples, t
         best = rows["mean_score"].idxmax()
         assert rows.index[rows["is_best"]].tolist() == [best]
         model = LinearModel.from_table(spark.read.parquet(f"{tmp_path}/{kind}_model"))
-        np.testing.assert_allclose([model.coefficients[name] for name in MEASURES], plain_fit(*examples, kind, best)[1], atol=1e-8)
+        np.testing.assert_allclose(
+            [model.coefficients[name] for name in MEASURES], plain_fit(*examples, kind, best)[1], atol=1e-8
+        )
 
 
 def test_collinear_constant_and_far_off_columns(spark):

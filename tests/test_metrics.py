@@ -28,7 +28,8 @@ def test_roc_auc_matches_a_count_over_all_pairs(spark, either_size):
     flag = random.integers(0, 2, 300)
     score = (random.random(300) + 0.3 * flag).round(1)
     expected = (np.sign(score[flag == 1][:, None] - score[flag == 0]).mean() + 1) / 2
-    assert tuples(metrics.roc_auc(from_columns(spark, flag=flag, score=score), [], "flag", "score")) == [(pytest.approx(expected),)]
+    df = from_columns(spark, flag=flag, score=score)
+    assert tuples(metrics.roc_auc(df, [], "flag", "score")) == [(pytest.approx(expected),)]
 
 
 def test_classification_scores_with_odd_cases(spark):
@@ -69,12 +70,20 @@ def test_adjusted_mutual_information_matches_all_reassignments(spark):
     expected = np.mean([information(classes, other) for other in set(itertools.permutations(clusters))])
     entropy = (information(classes, classes) + information(clusters, clusters)) / 2
     found = frame(clustering_scores(from_columns(spark, a=classes, b=clusters), [], "a", "b"))
-    assert found["adjusted_mutual_info"][0] == pytest.approx((information(classes, clusters) - expected) / (entropy - expected))
+    assert found["adjusted_mutual_info"][0] == pytest.approx(
+        (information(classes, clusters) - expected) / (entropy - expected)
+    )
 
 
 def test_clustering_scores_with_zero_denominators(spark):
-    cases = {"alone": ([1, 2, 3], [4, 5, 6]), "together": ([1, 1, 1], [-1, -1, -1]), "unrelated": ([0, 0, 1, 1], [0, 1, 0, 1])}
-    rows = pd.DataFrame([(name, *pair) for name, sides in cases.items() for pair in zip(*sides)], columns=["name", "a", "b"])
+    cases = {
+        "alone": ([1, 2, 3], [4, 5, 6]),
+        "together": ([1, 1, 1], [-1, -1, -1]),
+        "unrelated": ([0, 0, 1, 1], [0, 1, 0, 1]),
+    }
+    rows = pd.DataFrame(
+        [(name, *pair) for name, sides in cases.items() for pair in zip(*sides)], columns=["name", "a", "b"]
+    )
     alone, together, unrelated = tuples(clustering_scores(spark.createDataFrame(rows), ["name"], "a", "b"))
     assert alone[1:] == pytest.approx((3, math.log(3), 1, None, 1, 1, 1, None, None))
     assert together[1:] == (3, 0, None, None, None, None, None, None, 1)

@@ -77,7 +77,9 @@ def test_smote_grows_only_classes_that_have_a_pair(spark, sizes, expected):
 
 
 def test_smote_is_repeatable_and_keeps_groups_apart(spark):
-    df = from_columns(spark, id=[*range(8)] * 2, part=[0] * 8 + [1] * 8, label=[0, 0, *[1] * 6] * 2, x=[*range(8), *range(50, 58)])
+    df = from_columns(
+        spark, id=[*range(8)] * 2, part=[0] * 8 + [1] * 8, label=[0, 0, *[1] * 6] * 2, x=[*range(8), *range(50, 58)]
+    )
     made = tuples(synthetic_rows(df, "id", ["x"], "label", within=["part"]))
     assert [(part, int(x)) for part, *_, x in made] == [(0, 0)] * 4 + [(1, 50)] * 4
     assert made == tuples(synthetic_rows(df.repartition(3), "id", ["x"], "label", within=["part"]))

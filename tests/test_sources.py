@@ -40,7 +40,9 @@ def test_folder_reader_agrees_with_the_csv_module(spark, tmp_path, either_size):
         text = line_end * (number % 5 == 0) + buffer.getvalue()
         (tmp_path / f"part {number}.csv").write_bytes(text.removesuffix(line_end * (number % 2)).encode())
         named = [dict(zip(header, record)) for record in records]
-        expected += [[None if row.get(name) in ("", "NA") else row.get(name) for name in ("a", "b", "c, d")] for row in named]
+        expected += [
+            [None if row.get(name) in ("", "NA") else row.get(name) for name in ("a", "b", "c, d")] for row in named
+        ]
     found = read_csv_folder(spark, str(tmp_path), ["a", "b", "c, d"])
     assert tuples(found) == tuples(spark.createDataFrame(expected, found.schema))
 
@@ -48,8 +50,15 @@ def test_folder_reader_agrees_with_the_csv_module(spark, tmp_path, either_size):
 def test_folder_reader_takes_only_csv_names_directly_inside(spark, tmp_path):
     (tmp_path / "old").mkdir()
     (tmp_path / "day=1").mkdir()
-    contents = {"1.csv": ",a,b\n0,1,2\n", "2_csv": "c,a\n30,10\n", "empty.csv": "", "blank.csv": "\n", "bare.csv": "a,d\n"}
-    for name, text in {**contents, **dict.fromkeys(["3.CSV", "4.csv.bak", "old/5.csv", "day=1/1.csv"], "a\nskipped\n")}.items():
+    contents = {
+        "1.csv": ",a,b\n0,1,2\n",
+        "2_csv": "c,a\n30,10\n",
+        "empty.csv": "",
+        "blank.csv": "\n",
+        "bare.csv": "a,d\n",
+    }
+    skipped = dict.fromkeys(["3.CSV", "4.csv.bak", "old/5.csv", "day=1/1.csv"], "a\nskipped\n")
+    for name, text in {**contents, **skipped}.items():
         (tmp_path / name).write_text(text)
     stacked = read_csv_folder(spark, str(tmp_path))
     assert sorted(stacked.columns) == ["a", "b", "c", "d"]

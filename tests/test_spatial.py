@@ -44,7 +44,9 @@ def test_positions_need_two_numbers_in_range(spark):
 
 
 def test_nearest_place_across_the_date_line_and_the_pole(spark, either_size):
-    places = from_columns(spark, place_id=[5, 2, 3, 4], lat=[10.0, 10.0, 10.0, 89.95], lon=[-179.99, -179.99, 179.8, 0.0])
+    places = from_columns(
+        spark, place_id=[5, 2, 3, 4], lat=[10.0, 10.0, 10.0, 89.95], lon=[-179.99, -179.99, 179.8, 0.0]
+    )
     positions = [(10.0, 179.99), (89.95, 180.0), (10.224, 179.8), (10.226, 179.8), (None, None)]
     rows = from_columns(spark, id=list(range(5)), lat=[lat for lat, _ in positions], lon=[lon for _, lon in positions])
     assert [row[-1] for row in tuples(with_nearest_place(rows, places, "id"))] == [2, 4, 3, None, None]
@@ -52,7 +54,9 @@ def test_nearest_place_across_the_date_line_and_the_pole(spark, either_size):
 
 def test_shapes_have_holes_and_the_lowest_id_wins(spark, either_size):
     def square(low, high):
-        return [{"lon": lon, "lat": lat} for lon, lat in [(low, low), (high, low), (high, high), (low, high), (low, low)]]
+        return [
+            {"lon": lon, "lat": lat} for lon, lat in [(low, low), (high, low), (high, high), (low, high), (low, low)]
+        ]
 
     rings = [[square(-20.0, 20.0), square(1.0, 4.0), square(3.0, 6.0)], [square(4.5, 30.0)], []]
     shapes = from_columns(spark, shape_id=[1, 2, 0], zone=["holed", "corner", "void"], rings=rings)
@@ -123,4 +127,6 @@ def test_login_clusters_match_a_comparison_of_all_pairs(spark, small_tables, tmp
     expected = plain_dbscan(run_sql(small_tables, LOGIN_POSITIONS).to_pandas())
     assert tuples(logins.dbscan_logins(spark, small_tables, str(tmp_path))) == expected
     clusters = [cluster for *_, cluster in expected]
-    assert tuples(spark.read.parquet(f"{tmp_path}/login_cluster_counts")) == [(len(set(clusters)) - 1, clusters.count(-1))]
+    assert tuples(spark.read.parquet(f"{tmp_path}/login_cluster_counts")) == [
+        (len(set(clusters)) - 1, clusters.count(-1))
+    ]

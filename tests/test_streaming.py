@@ -37,9 +37,11 @@ def test_ingest_saves_each_distinct_profile_once_across_restarts(spark, arrive,
 
     assert levels([response(1, None, 404)]) == []
     assert levels([response(2, profile())] * 2, [response(3, profile(level=61))]) == [(60,), (61,)]
-    assert levels([response(4, profile(), hour=9000), response(5, profile(level=1), hour=-9000)]) == [(1,), (60,), (61,)]
+    far_apart = [response(4, profile(), hour=9000), response(5, profile(level=1), hour=-9000)]
+    assert levels(far_apart) == [(1,), (60,), (61,)]
     assert levels() == [(1,), (60,), (61,)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine").select("response_id", "status")) == [(1, "http_error")]
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert tuples(quarantined.select("response_id", "status")) == [(1, "http_error")]
 
 
 def test_upsert_ignores_late_and_failed_responses(arrive, any_table_size):
@@ -70,7 +72,13 @@ def test_an_empty_refetch_removes_events_for_good(arrive, any_table_size):
 def test_prices_count_each_quote_once_even_when_a_batch_is_replayed(arrive, monkeypatch):
     def months(*quotes):
         chunk = [
-            {"quote_id": number, "item_id": 1, "quoted_at": at.replace(tzinfo=UTC), "price": price, "received_at": START}
+            {
+                "quote_id": number,
+                "item_id": 1,
+                "quoted_at": at.replace(tzinfo=UTC),
+                "price": price,
+                "received_at": START,
+            }
             for number, at, price in quotes
         ]
         return tuples(arrive(maintain_monthly_prices, "price_quotes", chunk).drop("item_id"))

@@ -52,7 +52,9 @@ def test_differences_and_splits_stay_within_their_series(spark, either_size):
 
 def test_short_constant_and_non_positive_series_are_left_out(spark):
     wave = 10 + np.sin(np.arange(24.0) ** 2)
-    series = as_series(spark, {"good": wave, "short": wave[:23], "three": wave[:3], "flat": [2] * 30, "zero": [0, *wave]})
+    series = as_series(
+        spark, {"good": wave, "short": wave[:23], "three": wave[:3], "flat": [2] * 30, "zero": [0, *wave]}
+    )
 
     def keys(result):
         return {key for (key,) in tuples(result.select("key").distinct())}
@@ -71,13 +73,17 @@ def test_partial_autocorrelation_solves_the_yule_walker_equations(spark, small_t
         centred = price_series[item] - price_series[item].mean()
         gamma = np.correlate(centred, centred, "full")[len(centred) - 1 :]
         orders = range(1, min(50, len(centred) // 2 - 1) + 1)
-        solved = [np.linalg.solve(gamma[abs(np.arange(k)[:, None] - np.arange(k))], gamma[1 : k + 1])[-1] for k in orders]
+        solved = [
+            np.linalg.solve(gamma[abs(np.arange(k)[:, None] - np.arange(k))], gamma[1 : k + 1])[-1] for k in orders
+        ]
         np.testing.assert_allclose(rows["pacf"], solved, atol=1e-8)
 
 
 def test_adf_matches_plain_regressions(spark, small_tables, price_series):
     def regress(x, lags, first):
-        design = np.array([[x[t - 1], 1, *[x[t - j] - x[t - j - 1] for j in range(1, lags + 1)]] for t in range(first, len(x))])
+        design = np.array(
+            [[x[t - 1], 1, *[x[t - j] - x[t - j - 1] for j in range(1, lags + 1)]] for t in range(first, len(x))]
+        )
         fit, (squares,), *_ = np.linalg.lstsq(design, np.diff(x)[first - 1 :])
         variance = squares / (len(design) - lags - 2) * np.linalg.inv(design.T @ design)[0, 0]
         return len(design) * math.log(squares) + 2 * lags, fit[0] / math.sqrt(variance)
@@ -88,12 +94,18 @@ def test_adf_matches_plain_regressions(spark, small_tables, price_series):
         x = price_series[row.item_id]
         most = min(math.ceil(12 * (len(x) / 100) ** 0.25), len(x) // 2 - 2)
         lags = np.argmin([regress(x, lags, most + 1)[0] for lags in range(most + 1)])
-        assert (row.used_lag, row.nobs, row.statistic) == (lags, len(x) - lags - 1, pytest.approx(regress(x, lags, lags + 1)[1]))
+        assert (row.used_lag, row.nobs, row.statistic) == (
+            lags,
+            len(x) - lags - 1,
+            pytest.approx(regress(x, lags, lags + 1)[1]),
+        )
 
 
 def test_adf_is_calibrated_on_random_walks_and_undefined_on_a_line(spark):
     walks = np.random.default_rng(7).normal(size=(1500, 200)).cumsum(axis=1)
-    found = frame(diagnostics.adf_test(as_series(spark, dict(enumerate([np.arange(50) * 0.1, *walks]))), ["key"]), "key")
+    found = frame(
+        diagnostics.adf_test(as_series(spark, dict(enumerate([np.arange(50) * 0.1, *walks]))), ["key"]), "key"
+    )
     assert found.loc[0, ["statistic", "p_value"]].isna().all()
     np.testing.assert_allclose(np.sort(found["p_value"][1:]), np.linspace(0, 1, 1500), atol=0.05)
     for percent in (1, 5, 10):
