@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from questframe.payloads.achievements import achievement_columns, character_achievements
-from questframe.sources.tables import SCHEMAS, deliver
+from questframe.sources.tables import deliver, read_landed
 
 
 def build_achievement_matrix(spark: SparkSession, responses: str, output: str) -> DataFrame:
     """Store each character's achievements as a list and as one column per id, and return the lists.
 
-    ``responses`` holds landed achievement responses as Parquet. The two tables go to ``characters`` and
+    ``responses`` holds landed achievement responses. The two tables go to ``characters`` and
     ``matrix`` under ``output``.
     """
-    landed = spark.read.schema(SCHEMAS["achievement_responses"]).parquet(responses)
+    landed = read_landed(spark, responses, "achievement_responses")
     characters = deliver(character_achievements(landed), output, "characters")
     deliver(achievement_columns(characters), output, "matrix")
     return characters

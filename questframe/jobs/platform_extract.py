@@ -9,17 +9,17 @@ from questframe.operators.ordering import drop_copies
 from questframe.payloads import game_platform
 from questframe.payloads.responses import OK
 from questframe.scratch import checkpoint_partitioned
-from questframe.sources.tables import SCHEMAS, deliver
+from questframe.sources.tables import deliver, read_landed
 
 
 def extract_platform(spark: SparkSession, responses: str, output: str) -> DataFrame:
     """Store a table per endpoint, and return each endpoint's counts of responses, rejections and records.
 
-    ``responses`` holds landed platform responses as Parquet. ``output`` gets a folder per endpoint and a
+    ``responses`` holds landed platform responses. ``output`` gets a folder per endpoint and a
     ``quarantine`` whose ``status`` marks private profiles. A rerun replaces them. A well-formed response that
     merely holds no records is not rejected.
     """
-    landed = drop_copies(spark.read.schema(SCHEMAS["platform_responses"]).parquet(responses), "response_id")
+    landed = drop_copies(read_landed(spark, responses, "platform_responses"), "response_id")
     is_rejected = ~F.col("status").isin(OK, "incomplete")
     classified = game_platform.classify(landed).drop("body").withColumn("rejected", is_rejected)
     # Payloads are shuffled once and filed by endpoint, so that each table reads only its own.

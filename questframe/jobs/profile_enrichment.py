@@ -8,7 +8,7 @@ from questframe.payloads import profiles
 from questframe.payloads.responses import OK
 from questframe.sources.catalog import publish_table
 from questframe.sources.csv_files import read_csv, write_csv
-from questframe.sources.tables import SCHEMAS, deliver
+from questframe.sources.tables import SCHEMAS, deliver, read_landed
 
 
 def enrich_profiles(
@@ -16,12 +16,12 @@ def enrich_profiles(
 ) -> DataFrame:
     """Join the leaderboard to the parsed profiles, publish both, and return the published join.
 
-    ``leaderboard`` is a CSV file or folder and ``responses`` holds landed profile responses as Parquet. The
+    ``leaderboard`` is a CSV file or folder and ``responses`` holds landed profile responses. The
     tables ``<table_prefix>_profiles`` and ``<table_prefix>_joined`` are stored under ``output``, beside
     ``profile_chunks``, ``quarantine``, ``leaderboard_csv`` and ``joined_csv``. A rerun replaces them all.
     """
     board = profiles.clean_leaderboard(read_csv(spark, leaderboard, SCHEMAS["leaderboard"]))
-    classified = profiles.classify(spark.read.schema(SCHEMAS["profile_responses"]).parquet(responses))
+    classified = profiles.classify(read_landed(spark, responses, "profile_responses"))
     # One parse yields both the chunk files of flat profiles and the rejected responses.
     is_usable = F.col("status") == OK
     parsed = classified.select(

@@ -23,7 +23,7 @@ from questframe.scratch import checkpoint, checkpoint_partitioned
 from questframe.sources import files
 from questframe.sources.csv_files import nested_as_json, write_csv
 from questframe.sources.keyed_folder import CSV, KeyedFolder, hash_buckets
-from questframe.sources.tables import SCHEMAS, deliver
+from questframe.sources.tables import SCHEMAS, deliver, read_landed
 
 INPUT_BYTES_PER_BUCKET = 1 << 30
 MIN_BUCKETS = 8
@@ -46,14 +46,14 @@ DATASETS = {
 }
 
 
-def extract_raid_logs(spark: SparkSession, responses: str, output: str, buckets: int = 0) -> DataFrame:
+def extract_raid_logs(spark: SparkSession, responses: str, output: str, buckets: int | None = None) -> DataFrame:
     """Save each listed report's latest datasets, and return how many rows were saved of each.
 
-    ``responses`` holds landed raid responses as Parquet. ``output`` gets a folder per dataset, plus this
+    ``responses`` holds landed raid responses. ``output`` gets a folder per dataset, plus this
     run's ``reports`` list and ``quarantine``. ``buckets`` is the number of partitions of a new dataset; by
     default it follows the size of the input.
     """
-    current = _current_responses(spark.read.schema(SCHEMAS["raid_responses"]).parquet(responses))
+    current = _current_responses(read_landed(spark, responses, "raid_responses"))
 
     def shelf(name: str) -> DataFrame:
         return current.where(F.col("shelf") == name).drop("shelf")

@@ -17,7 +17,7 @@ from questframe.functions.columns import column
 from questframe.functions.numeric import add_up
 from questframe.operators.reshaping import literal_table
 from questframe.operators.splitting import assign_folds
-from questframe.statistics.moments import Moments, moments_by, moments_of
+from questframe.stats.moments import Moments, moments_by, moments_of
 
 Kind = Literal["linear", "ridge", "lasso"]
 

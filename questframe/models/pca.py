@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from questframe.functions.columns import column
 from questframe.functions.numeric import add_up
 from questframe.operators.reshaping import literal_table
-from questframe.statistics.moments import moments_of
+from questframe.stats.moments import moments_of
 
 
 @dataclass(frozen=True)

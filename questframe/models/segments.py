@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from questframe.models.seeding import best_centres, nearest_centres
 from questframe.operators.reshaping import literal_table
 from questframe.operators.scaling import QuantileScorer
-from questframe.statistics.profiling import segment_means
+from questframe.stats.profiling import segment_means
 
 MAX_COMBINATIONS = 100_000
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from questframe.sources.accounts import HOURS_NEXT, LAPSED, MEASURES, all_accounts
-from questframe.statistics import correlation, hypothesis
-from questframe.statistics.kendall import kendall_tau
+from questframe.stats import correlation, hypothesis
+from questframe.stats.kendall import kendall_tau
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

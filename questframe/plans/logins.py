@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from questframe.operators.ordering import drop_copies
 from questframe.scratch import checkpoint
 from questframe.sources.tables import deliver, read_table
-from questframe.spatial.dbscan import cluster_counts, dbscan
+from questframe.spatial.dbscan import cluster_counts, dbscan_on_globe
 from questframe.spatial.geocoding import with_containing_shape, with_nearest_place
 from questframe.spatial.sphere import parse_positions
 
@@ -32,7 +32,7 @@ def login_map_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_logins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dense clusters of login positions, with each login's role; the numbers of clusters and noise are stored."""
-    clustered = deliver(dbscan(_logins(spark, data_dir), LOGIN), output, "login_clusters")
+    clustered = deliver(dbscan_on_globe(_logins(spark, data_dir), LOGIN), output, "login_clusters")
     deliver(cluster_counts(clustered), output, "login_cluster_counts")
     return clustered
 

@@ -7,7 +7,7 @@ from questframe.functions.numeric import finite
 from questframe.operators.ordering import drop_copies
 from questframe.operators.splitting import TRAIN
 from questframe.sources.tables import deliver, read_table
-from questframe.statistics.profiling import describe_groups
+from questframe.stats.profiling import describe_groups
 from questframe.timeseries import diagnostics, forecasting, monthly, observations
 
 ITEM = ("item_id",)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from questframe.operators.combining import union_by_name
 from questframe.sources.accounts import ACCOUNT, MEASURES, all_accounts
 from questframe.sources.tables import deliver, read_table
-from questframe.statistics import density, profiling
+from questframe.stats import density, profiling
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_landed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Landed rows with the declared schema of ``table``: JSON lines if ``path`` ends in ``.jsonl``, else Parquet."""
+    reader = spark.read.schema(SCHEMAS[table])
+    if path.endswith(".jsonl"):
+        return reader.option("timeZone", "UTC").json(path, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies inside the data folder."""
     return f"{data_dir}/{name}.parquet"

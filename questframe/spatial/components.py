@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     more than ``edges_per_task`` edges are left, one task finishes it.
     """
     a, b = F.col("a"), F.col("b")
-    edges, size = checkpoint_counting(edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
+    edges, size = checkpoint_counting(_distinct_edges(edges))
     if size <= edges_per_task:
         return _finish(edges)
 
@@ -32,9 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merges = Lookup(neighbours.groupBy("node").agg(F.min("choice")["node"].alias("component")), ["node"])
         labels = checkpoint(_follow(labels, merges, "node"))
         moved = _follow(_follow(edges, merges, "a"), merges, "b").where(a != b)
-        edges, size = checkpoint_counting(
-            moved.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
-        )
+        edges, size = checkpoint_counting(_distinct_edges(moved))
         if size <= edges_per_task:
             break
     labels = checkpoint(_follow(labels, Lookup(_finish(edges), ["node"]), "node"))
@@ -42,6 +40,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return lookup_join(labels, lowest, ["node"], ["origin"]).select(F.col("origin").alias("node"), "component")
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _preferred(seed: int) -> Column:
     """The end of an edge that has the lower random priority, with that priority."""
     return F.least(*[F.struct(seeded_hash(seed, end).alias("priority"), F.col(end).alias("node")) for end in "ab"])

@@ -1,4 +1,4 @@
-"""Exact DBSCAN on the globe, without comparing all pairs of points in a crowded area.
+"""Exact DBSCAN, without comparing all pairs of points in a crowded area.
 
 After Gan and Tao (2015), points go into cells so small that all points of a cell are neighbours. A cell with
 enough points is core throughout, and the core points of any cell belong to one cluster. Distances are needed
@@ -6,10 +6,13 @@ only around the points of sparse cells, and to find one close pair between two c
 """
 
 import math
+from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from questframe.operators.cleaning import keep_finite_rows
 from questframe.operators.combining import Lookup, lookup_join, union_by_name
 from questframe.scratch import checkpoint
 from questframe.spatial import sphere
@@ -22,19 +25,48 @@ _FEW_POINTS = 64
 _SPLITS_PER_AXIS = 4
 
 
-def dbscan(rows: DataFrame, id_column: str, eps_km: float = 5.0, min_samples: int = 10) -> DataFrame:
-    """Give each row with a ``lat`` and ``lon`` a ``role`` (core, border or noise) and a ``cluster_id``.
+def dbscan(
+    rows: DataFrame, id_column: str, features: Sequence[str], eps: float = 5.0, min_samples: int = 10
+) -> DataFrame:
+    """Give each row with finite ``features`` a ``role`` (core, border or noise) and a ``cluster_id``.
 
-    A row is core if at least ``min_samples`` rows, itself included, lie within ``eps_km``. A cluster's id is
-    the lowest id among its core rows; a border row joins the lowest cluster in reach, and noise gets -1.
+    A row is core if at least ``min_samples`` rows, itself included, lie within the Euclidean distance ``eps``.
+    A cluster's id is the lowest of its core rows' integer ids; a border row joins the lowest cluster in reach,
+    and noise gets -1. Grids suit few dimensions: for more than three features, cluster their principal components.
     """
-    reach = sphere.chord(eps_km)
+    if not 0 < len(features) <= len(sphere.AXES):
+        raise ValueError(f"DBSCAN takes one to {len(sphere.AXES)} features.")
+    values = zip_longest(map(F.col, features), sphere.AXES, fillvalue=F.lit(0.0))
+    point = F.struct(*[value.alias(axis) for value, axis in values])
+    return _cluster(keep_finite_rows(rows, features), id_column, features, point, eps, min_samples)
+
+
+def dbscan_on_globe(rows: DataFrame, id_column: str, eps_km: float = 5.0, min_samples: int = 10) -> DataFrame:
+    """:func:`dbscan` for the rows with a ``lat`` and ``lon`` in degrees, by great-circle distance."""
+    position = ["lat", "lon"]
+    located = rows.dropna(subset=position)
+    return _cluster(located, id_column, position, sphere.to_point(), sphere.chord(eps_km), min_samples)
+
+
+def cluster_counts(clustered: DataFrame) -> DataFrame:
+    """One row with the number of ``clusters`` and of ``noise_points`` in a :func:`dbscan` result."""
+    is_noise = F.col("role") == "noise"
+    return clustered.agg(
+        F.count_distinct(F.when(~is_noise, F.col("cluster_id"))).alias("clusters"),
+        F.count_if(is_noise).alias("noise_points"),
+    )
+
+
+def _cluster(
+    rows: DataFrame, id_column: str, position: Sequence[str], point: Column, reach: float, min_samples: int
+) -> DataFrame:
+    """Rows at one ``position`` become one weighted *site*, named by their lowest id, and share its fate."""
     side = reach / math.sqrt(3) * (1 - 1e-9)
-    located = rows.dropna(subset=["lat", "lon"]).select(id_column, "lat", "lon")
+    located = rows.select(id_column, *position)
     sites = checkpoint(
-        located.groupBy("lat", "lon")
+        located.groupBy(*position)
         .agg(F.count("*").alias("weight"), F.min(id_column).alias("site"))
-        .withColumn("point", sphere.to_point())
+        .withColumn("point", point)
         .withColumn("cell", sphere.cube_of(F.col("point"), side))
     )
     loose = checkpoint(_loose_sites(sites, reach, min_samples))
@@ -45,17 +77,8 @@ def dbscan(rows: DataFrame, id_column: str, eps_km: float = 5.0, min_samples: in
     outer = loose.join(reached, F.col("site") == F.col("other"), "left").withColumns(
         {"role": F.when(cluster.isNull(), "noise").otherwise("border"), "cluster_id": F.coalesce(cluster, F.lit(NOISE))}
     )
-    roles = union_by_name([core.withColumn("role", F.lit("core")), outer]).select("lat", "lon", "role", "cluster_id")
-    return lookup_join(located, roles, ["lat", "lon"], [id_column]).select(id_column, "role", "cluster_id")
-
-
-def cluster_counts(clustered: DataFrame) -> DataFrame:
-    """One row with the number of ``clusters`` and of ``noise_points`` in a :func:`dbscan` result."""
-    is_noise = F.col("role") == "noise"
-    return clustered.agg(
-        F.count_distinct(F.when(~is_noise, F.col("cluster_id"))).alias("clusters"),
-        F.count_if(is_noise).alias("noise_points"),
-    )
+    roles = union_by_name([core.withColumn("role", F.lit("core")), outer]).select(*position, "role", "cluster_id")
+    return lookup_join(located, roles, position, [id_column]).select(id_column, "role", "cluster_id")
 
 
 def _loose_sites(sites: DataFrame, reach: float, min_samples: int) -> DataFrame:

@@ -15,6 +15,9 @@ from questframe.operators.reshaping import evaluate_once
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
+# In units of the reach. A little over two, so that rounding loses no point that is exactly in reach.
+_BLOCK_SIDE = 2.0001
+
 
 def parse_positions(df: DataFrame) -> DataFrame:
     """Turn the texts ``lat`` and ``lon`` into degrees. Both are null unless both are numbers in range."""
@@ -50,14 +53,14 @@ def cube_of(point: Column, side: float) -> Column:
 
 def block_of(point: Column, reach: float) -> Column:
     """The key on which ``point`` meets the rows of :func:`with_nearby_blocks` that may be within ``reach``."""
-    return cube_of(point, 2 * reach)
+    return cube_of(point, _BLOCK_SIDE * reach)
 
 
 def with_nearby_blocks(df: DataFrame, point: Column, reach: float) -> DataFrame:
     """Repeat each row for the eight values of ``block`` that cover everything within ``reach`` of its point."""
     corners = df.withColumn("block", F.explode(F.lit(list(range(8)))))
     indices = [
-        (F.floor(point[axis] / (2 * reach) - 0.5) + F.getbit("block", F.lit(bit))).alias(axis)
+        (F.floor(point[axis] / (_BLOCK_SIDE * reach) - 0.5) + F.getbit("block", F.lit(bit))).alias(axis)
         for bit, axis in enumerate(AXES)
     ]
     return corners.withColumn("block", F.struct(*indices))

@@ -10,6 +10,7 @@ from questframe.session import session_settings
 from questframe.sources import catalog
 from questframe.sources.csv_files import read_csv, read_csv_folder, write_csv
 from questframe.sources.keyed_folder import CSV, PARQUET, KeyedFolder, hash_buckets
+from questframe.sources.tables import read_landed
 from tests.helpers import NAN, from_columns, plan_of, tuples
 
 AWKWARD_TEXTS = ["", " ", " a ", "a,b", "a\nb", "a\r\nb", '"', 'a"b', "\\", "a\\", '\\"', "#x", "é😀", "1.0", "NA", None]
@@ -69,6 +70,12 @@ def test_folder_reader_accepts_an_empty_folder(spark, tmp_path):
     assert tuples(read_csv_folder(spark, str(tmp_path), ["a"])) == []
 
 
+def test_landed_responses_read_the_same_from_json_lines(spark, tiny_tables, tmp_path):
+    responses = read_landed(spark, f"{tiny_tables}/platform_responses.parquet", "platform_responses")
+    responses.write.json(f"{tmp_path}/landed.jsonl")
+    assert tuples(read_landed(spark, f"{tmp_path}/landed.jsonl", "platform_responses")) == tuples(responses)
+
+
 def test_publishing_replaces_and_appending_adds(spark, tmp_path):
     name, path = unique_name("scores"), str(tmp_path / "scores")
     catalog.publish_table(from_columns(spark, old=[1]), name, path)

@@ -6,7 +6,7 @@ from questframe.plans import logins
 from questframe.plans.logins_sql import LOGIN_POSITIONS
 from questframe.spatial import sphere
 from questframe.spatial.components import connected_components
-from questframe.spatial.dbscan import dbscan
+from questframe.spatial.dbscan import dbscan, dbscan_on_globe
 from questframe.spatial.geocoding import with_containing_shape, with_nearest_place
 from tests.helpers import frame, from_columns, run_sql, tuples
 
@@ -28,10 +28,10 @@ def flood(linked):
     return labels
 
 
-def plain_dbscan(points):
+def plain_dbscan(points, distances=lambda row, others: kilometres(row.lat, row.lon, others)):
     points = points.sort_values("login_id")
     ids = points["login_id"].to_numpy()
-    near = np.array([kilometres(row.lat, row.lon, points) <= 5 for row in points.itertuples()])
+    near = np.array([distances(row, points) <= 5 for row in points.itertuples()])
     core = near.sum(axis=1) >= 10
     clusters = ids[flood(near & core & core[:, None])]
     roles = np.where(core, "core", np.where((near & core).any(axis=1), "border", "noise"))
@@ -116,11 +116,19 @@ def test_dbscan_on_crowds_that_barely_touch(spark, either_size):
     others = [town(-35, 180, 150, 0.08), town(50, 8, 300, 0.2), town(20, 20, 500, 0), town(21, 21, 9, 0), pole]
     points = pd.DataFrame(np.vstack(streets + others), columns=["lat", "lon"])
     points["login_id"] = random.permutation(len(points))
-    assert tuples(dbscan(spark.createDataFrame(points), "login_id")) == plain_dbscan(points)
+    assert tuples(dbscan_on_globe(spark.createDataFrame(points), "login_id")) == plain_dbscan(points)
 
 
 def test_dbscan_without_any_core_point(spark):
-    assert tuples(dbscan(from_columns(spark, id=[1, 2], lat=[1.0, None], lon=[1.0, 2.0]), "id")) == [(1, "noise", -1)]
+    points = from_columns(spark, id=[1, 2], lat=[1.0, None], lon=[1.0, 2.0])
+    assert tuples(dbscan_on_globe(points, "id")) == [(1, "noise", -1)]
+
+
+def test_dbscan_on_a_lattice_counts_points_exactly_in_reach(spark):
+    lattice = np.random.default_rng(18).integers(-45, 45, (800, 2))
+    points = pd.DataFrame(lattice, columns=["a", "b"]).assign(login_id=range(800))
+    expected = plain_dbscan(points, lambda row, others: np.hypot(others["a"] - row.a, others["b"] - row.b))
+    assert tuples(dbscan(spark.createDataFrame(points), "login_id", ["a", "b"])) == expected
 
 
 def test_login_clusters_match_a_comparison_of_all_pairs(spark, small_tables, tmp_path):
