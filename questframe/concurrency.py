@@ -17,9 +17,12 @@ def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Run a Spark action per item, ``limit`` at a time, so that one job's tail does not idle the cluster."""
-    with ThreadPoolExecutor(limit) as pool:
+    pool = ThreadPoolExecutor(limit)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

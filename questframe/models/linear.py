@@ -5,6 +5,7 @@ every held-out score follows from them: searching seven penalties of two models
 once instead of seventy times.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
@@ -125,7 +126,7 @@ def _lasso(gram: np.ndarray, towards: np.ndarray, threshold: float) -> np.ndarra
         before = weights.copy()
         for index, row in enumerate(gram):
             pull = towards[index] - row @ weights + row[index] * weights[index]
-            weights[index] = np.sign(pull) * max(abs(pull) - threshold, 0) / row[index]
-        if np.allclose(weights, before, rtol=1e-11, atol=1e-14):
+            weights[index] = math.copysign(max(abs(pull) - threshold, 0), pull) / row[index]
+        if (np.abs(weights - before) <= 1e-11 * np.abs(weights) + 1e-14).all():
             break
     return weights

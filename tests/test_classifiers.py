@@ -86,6 +86,13 @@ def test_neither_test_rows_nor_row_order_influence_a_model(spark):
     assert tuples(first.where("split = 'train'")) == tuples(second.where("split = 'train'"))
 
 
+def test_no_rows_give_no_model_and_no_predictions(spark):
+    df, forest = from_columns(spark, id=[1], x=[1.0], flag=[1]), classifiers.random_forest(2)
+    fitted, unfitted = (classifiers.classify_with_holdout(df.limit(n), "id", ["x"], "flag", forest) for n in (1, 0))
+    assert (unfitted.model, tuples(unfitted.rows), unfitted.rows.dtypes) == (None, [], fitted.rows.dtypes)
+    assert classifiers.classify_labels_with_holdout(df.limit(0), "id", ["x"], "flag", lambda _: forest).model is None
+
+
 def test_class_weights_shift_the_probability(spark):
     df = from_columns(spark, id=np.arange(400), x=np.ones(400), flag=np.arange(400) % 2)
     fitted = classifiers.classify_with_holdout(df, "id", ["x"], "flag", classifiers.random_forest(20), {0: 1, 1: 3})
