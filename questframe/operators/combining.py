@@ -50,11 +50,16 @@ class Lookup:
         self._table, self.size = checkpoint_counting(table, entries)
         self._on = list(on)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table will be broadcast, so that the other side is not shuffled."""
+        return self.size <= BROADCAST_ENTRIES
+
     def join(self, rows: DataFrame, spread_by: Sequence[str], keep_unmatched: bool = False) -> DataFrame:
         """Add the table's columns to ``rows``. A hash of their ``spread_by`` columns splits a frequent key."""
         how = "left" if keep_unmatched else "inner"
         columns = [column(name) for name in (*rows.columns, *self._table.drop(*self._on).columns)]
-        if self.size <= BROADCAST_ENTRIES:
+        if self.is_small:
             return rows.join(F.broadcast(self._table), self._on, how).select(*columns)
 
         counts = rows.groupBy(*self._on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))

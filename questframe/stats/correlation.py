@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questframe.operators.combining import lookup_join
+from questframe.operators.combining import Lookup
 from questframe.operators.ordering import first_rows
 from questframe.operators.quantiles import rank_values
 from questframe.operators.reshaping import literal_table, name_at, one_row_per_feature, stack_pairs
@@ -43,17 +43,31 @@ def rank_by_correlation(df: DataFrame, features: Sequence[str], target: str) ->
     return first_rows(target_correlations(df, features, target), order, len(features))
 
 
+def rank_axes(points: DataFrame, **aggregates: Column) -> DataFrame:
+    """The :func:`rank_values` of each ``pair``'s ``x`` (``side`` 0) and of its ``y`` (``side`` 1)."""
+    sides = points.select("*", F.posexplode(F.array("x", "y")).alias("side", "value"))
+    return checkpoint(rank_values(sides, ["pair", "side"], "value", **aggregates))
+
+
+def axis_lookups(ranks: DataFrame, name: str, measure: Column) -> list[Lookup]:
+    """Two lookups that give points a ``measure`` over :func:`rank_axes`, as ``x_<name>`` and ``y_<name>``."""
+
+    def lookup(side: int, axis: str) -> Lookup:
+        measured = ranks.where(F.col("side") == side).select("pair", "value", measure)
+        return Lookup(measured.toDF("pair", axis, f"{axis}_{name}"), ["pair", axis])
+
+    return [lookup(side, axis) for side, axis in enumerate("xy")]
+
+
 def _spearman(rows: DataFrame) -> DataFrame:
-    """Rank each side's distinct values, centred on 0, and look the ranks up for the distinct points."""
-    points = checkpoint(rows.groupBy("pair", "x", "y").agg(F.count("*").alias("weight")))
-    weight = F.col("weight")
-    sides = points.select("pair", weight, F.posexplode(F.array("x", "y")).alias("side", "value"))
-    centred_rank = F.col("below") + (F.col("ties") - F.col("total")) / 2
-    ranked = rank_values(sides, ["pair", "side"], "value", weight)
-    ranks = checkpoint(ranked.select("pair", "side", "value", centred_rank.alias("rank")))
-    for side, axis in enumerate("xy"):
-        lookup = ranks.where(F.col("side") == side).drop("side").toDF("pair", axis, f"{axis}_rank")
-        points = lookup_join(points, lookup, ["pair", axis], spread_by=["x", "y"])
-    x, y = F.col("x_rank"), F.col("y_rank")
+    """Rank each side's distinct values, centred on 0, and correlate the ranks that the rows look up."""
+    lookups = axis_lookups(rank_axes(rows), "rank", F.col("below") + (F.col("ties") - F.col("total")) / 2)
+    points = rows.withColumn("weight", F.lit(1))
+    if not all(lookup.is_small for lookup in lookups):
+        # Salting cannot split copies of one point, so they are counted before the rows have to be shuffled.
+        points = checkpoint(rows.groupBy("pair", "x", "y").agg(F.count("*").alias("weight")))
+    for lookup in lookups:
+        points = lookup.join(points, spread_by=["x", "y"])
+    x, y, weight = F.col("x_rank"), F.col("y_rank"), F.col("weight")
     spread = F.sqrt(F.sum(weight * x * x) * F.sum(weight * y * y))
     return points.groupBy("pair").agg(F.try_divide(F.sum(weight * x * y), spread).alias("spearman"))

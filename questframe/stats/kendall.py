@@ -1,7 +1,7 @@
 """Kendall's tau-b, exactly, without forming pairs of rows.
 
 Tied pairs follow from counts of equal values, so only discordant pairs need counting. The distinct points are
-cut into strips of equally many points along each axis. A pair then lies in one x-strip, or in one y-strip but
+cut into strips of similar size along each axis. A pair then lies in one x-strip, or in one y-strip but
 different x-strips, or in different strips on both axes. The first two kinds are counted strip by strip. The
 third depends only on the number of rows in each cell of the grid of strips, which is the same problem on far
 fewer points, so the step repeats until a single strip holds them all.
@@ -18,25 +18,24 @@ from pyspark.sql import functions as F
 
 from questframe.functions.numeric import pair_count
 from questframe.operators.combining import union_by_name
-from questframe.operators.ordering import with_position
 from questframe.operators.reshaping import name_at, one_row_per_feature, stack_pairs
 from questframe.scratch import checkpoint
 from questframe.session import task_count
+from questframe.stats.correlation import axis_lookups, rank_axes
 
-MAX_STRIP_POINTS = 1 << 22
-_MIN_STRIP_POINTS = 1 << 11
+STRIP_POINTS = 1 << 21
+_MIN_STRIP_POINTS = 1 << 10
 
 
-def kendall_tau(
-    df: DataFrame, features: Sequence[str], target: str, max_strip_points: int = MAX_STRIP_POINTS
-) -> DataFrame:
+def kendall_tau(df: DataFrame, features: Sequence[str], target: str, strip_points: int = STRIP_POINTS) -> DataFrame:
     """Each feature's ``concordant`` and ``discordant`` pairs with ``target``, and ``tau``.
 
-    No task holds more than ``max_strip_points`` points. A count beyond 64 bits is null; ``tau`` stays right.
+    No task holds over twice ``strip_points`` points. A count beyond 64 bits is null; ``tau`` stays right.
     """
     rows = stack_pairs(df, [(feature, target) for feature in features])
     points = checkpoint(rows.groupBy("pair", "x", "y").agg(F.count("*").alias("weight")))
-    counts = _tied_pairs(points).join(_discordant_pairs(points, max_strip_points), "pair")
+    ranks = rank_axes(points, rows=F.sum("weight"))
+    counts = _tied_pairs(points, ranks).join(_discordant_pairs(points, ranks, strip_points), "pair")
     pairs, discordant = pair_count(F.col("n")), F.col("discordant")
     concordant = pairs - F.col("tied_x") - F.col("tied_y") + F.col("tied_both") - discordant
     scale = F.sqrt((pairs - F.col("tied_x")).cast("double") * (pairs - F.col("tied_y")).cast("double"))
@@ -52,46 +51,58 @@ def kendall_tau(
     )
 
 
-def _tied_pairs(points: DataFrame) -> DataFrame:
-    sets = [("pair", "x", "y"), ("pair", "x"), ("pair", "y")]
-    groups = points.groupingSets(sets, "pair", "x", "y").agg(F.sum("weight").alias("size"))
-    has_x, has_y = F.col("x").isNotNull(), F.col("y").isNotNull()
+def _tied_pairs(points: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Per pair of columns, its ``n`` rows and how many pairs of them tie in x, in y and in both."""
+    side, rows = F.col("side"), F.col("rows")
+    repeated = points.where(F.col("weight") > 1).select("pair", F.col("weight").alias("rows"))
 
-    def tied(grouping: Column) -> Column:
-        return F.sum(F.when(grouping & (F.col("size") > 1), pair_count(F.col("size"))).otherwise(0))
+    def tied(kind: Column) -> Column:
+        return F.sum(F.when(kind, pair_count(rows)).otherwise(0))
 
-    return groups.groupBy("pair").agg(
-        F.sum(F.when(~has_y, F.col("size"))).alias("n"),
-        tied(~has_y).alias("tied_x"),
-        tied(~has_x).alias("tied_y"),
-        tied(has_x & has_y).alias("tied_both"),
+    return union_by_name([ranks, repeated]).groupBy("pair").agg(
+        F.sum(F.when(side == 0, rows)).alias("n"),
+        tied(side == 0).alias("tied_x"),
+        tied(side == 1).alias("tied_y"),
+        tied(side.isNull()).alias("tied_both"),
     )
 
 
-def _discordant_pairs(points: DataFrame, max_strip_points: int) -> DataFrame:
+def _with_strips(points: DataFrame, ranks: DataFrame, width: int) -> DataFrame:
+    """Add ``x_strip`` and ``y_strip``, which rise with the coordinate and never part equal values.
+
+    Even strips have fewer than twice ``width`` points. A value with more points than ``width`` gets an odd
+    strip to itself, in which all pairs tie and so need no counting.
+    """
+    strip = 2 * F.floor(F.col("below") / width) + (F.col("ties") > width).cast("int")
+    for lookup in axis_lookups(ranks, "strip", strip):
+        points = lookup.join(points, spread_by=["x", "y"])
+    return points
+
+
+def _most_points(points: DataFrame) -> int:
+    return points.groupBy("pair").count().agg(F.max("count")).first()[0] or 0
+
+
+def _discordant_pairs(points: DataFrame, ranks: DataFrame, strip_points: int) -> DataFrame:
     strips = []
 
-    def add_strips(source: DataFrame, strip: Column, x: Column, y: Column) -> None:
+    def add_strips(source: DataFrame, strip: Column, x: str, y: str) -> None:
         family = F.lit(len(strips)).alias("family")
-        coordinates = [x.cast("double").alias("x"), y.cast("double").alias("y")]
-        strips.append(source.select("pair", family, strip.alias("strip"), *coordinates, "weight"))
-
-    remaining = points.groupBy("pair").count().agg(F.max("count")).first()[0] or 0
-    size = min(max_strip_points, max(_MIN_STRIP_POINTS, math.ceil(2 * remaining ** (2 / 3))))
-    while remaining > size:
-        cells = math.ceil(remaining / size) ** 2
-        if cells >= remaining:
-            raise ValueError(f"Strips of {size} points are too narrow for {remaining} distinct points.")
-        # Breaking ties on each axis by the other one makes no pair discordant that was not.
-        placed = with_position(points, ["pair"], ["x", "y"], "px").drop("group_size")
-        placed = checkpoint(with_position(placed, ["pair"], ["y", "x"], "py").select("pair", "px", "py", "weight"))
-        px, py = F.col("px"), F.col("py")
-        x_strip, y_strip = F.floor(px / size), F.floor(py / size)
-        add_strips(placed, x_strip, px, py)
-        add_strips(placed, y_strip, x_strip, py)
-        points = placed.groupBy("pair", x_strip.alias("x"), y_strip.alias("y")).agg(F.sum("weight").alias("weight"))
-        remaining = cells
-    add_strips(points, F.lit(0), F.col("x"), F.col("y"))
+        coordinates = [F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")]
+        untied = source.where(strip.bitwiseAND(1) == 0)
+        strips.append(untied.select("pair", family, strip.alias("strip"), *coordinates, "weight"))
+
+    remaining = _most_points(points)
+    width = min(strip_points, max(_MIN_STRIP_POINTS, math.ceil(2 * remaining ** (2 / 3))))
+    while remaining > 2 * width:
+        placed = _with_strips(points, rank_axes(points) if strips else ranks, width)
+        add_strips(placed, F.col("x_strip"), "x", "y")
+        add_strips(placed, F.col("y_strip"), "x_strip", "y")
+        points = checkpoint(placed.groupBy("pair", "x_strip", "y_strip").sum("weight").toDF("pair", "x", "y", "weight"))
+        before, remaining = remaining, _most_points(points)
+        if remaining == before:
+            raise ValueError(f"Strips of {width} points are too narrow for {remaining} distinct points.")
+    add_strips(points, F.lit(0), "x", "y")
 
     keys = ["pair", "family", "strip"]
     spread = union_by_name(strips).repartition(task_count(points.sparkSession), *keys)
@@ -100,13 +111,13 @@ def _discordant_pairs(points: DataFrame, max_strip_points: int) -> DataFrame:
 
 
 def _count_strip(strip: pd.DataFrame) -> pd.DataFrame:
-    """Weighted inversions of y in the order of x, in O(n log n).
+    """Weighted inversions of x in the order of y, in one pass per bit of the number of distinct x.
 
     Two ranks first differ at one bit. Going down the bits, rows that agree on all higher ones stay adjacent
     and in order, and each row with a 0 is inverted against the rows with a 1 before it.
     """
-    order = np.lexsort((strip["y"], strip["x"]))
-    ranks = np.unique(strip["y"].to_numpy()[order], return_inverse=True)[1]
+    order = np.lexsort((strip["x"], strip["y"]))
+    ranks = np.unique(strip["x"].to_numpy()[order], return_inverse=True)[1]
     weights = strip["weight"].to_numpy()[order]
     exact = object if weights.sum() > 2**31 else np.int64
     total = 0

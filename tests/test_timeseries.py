@@ -167,6 +167,15 @@ def test_odd_series_get_a_status_instead_of_stopping_the_job(spark):
     assert rows.get_group("huge")["yhat"].isna().all()
 
 
+def test_the_search_ends_where_no_neighbouring_order_is_better(spark, small_tables, price_series):
+    found = frame(prices.sarima_order_search(spark, small_tables), "item_id")
+    assert found["status"].tolist() == ["ok" if len(x) >= 40 else "short" for x in price_series.values()]
+    for row in found.dropna(subset="aic").itertuples():
+        x, orders = price_series[row.item_id], np.array([row.p, row.q, row.seasonal_p, row.seasonal_q], int)
+        nearby = np.clip(orders + np.vstack([np.eye(4), -np.eye(4), np.zeros(4)]).astype(int), 0, sarima.MAX_ORDERS)
+        assert row.aic == pytest.approx(min(sarima.fit_orders(np.diff(x[12:] - x[:-12]), each).aic for each in nearby))
+
+
 def test_backtests_beat_repeating_the_last_year(spark, small_tables, price_series, tmp_path):
     found = frame(prices.price_backtest_forecast(spark, small_tables, str(tmp_path)), "month_end")
     assert set(found["item_id"]) == {item for item, x in price_series.items() if len(x) >= 40}
