@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questframe.functions.columns import column
+from questframe.functions.numeric import seeded_uniform
 from questframe.scratch import checkpoint, checkpoint_counting
 
 BROADCAST_ENTRIES = 500_000
 ROWS_PER_SALT = 2_000_000
 # Only this many keys are salted. Any other key holds at most a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
+_PROBES_PER_SALT = 200
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -62,7 +64,10 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self._table), self._on, how).select(*columns)
 
-        counts = rows.groupBy(*self._on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        # An estimate is enough to choose the salts, and spares shuffling every key just to count it.
+        share = min(1.0, _PROBES_PER_SALT / ROWS_PER_SALT)
+        probes = rows.where(seeded_uniform(0, *spread_by) < share)
+        counts = probes.groupBy(*self._on).agg(F.ceil(F.count("*") / (share * ROWS_PER_SALT)).alias("_salts"))
         hot = F.broadcast(checkpoint(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
         salts = F.coalesce("_salts", F.lit(1))
 

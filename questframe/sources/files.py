@@ -1,18 +1,24 @@
-"""Questions about folders on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
     file_system, location = _resolve(spark, path)
-    return file_system.exists(location)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file unless there is one."""
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The contents of a small text file, if there is one."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

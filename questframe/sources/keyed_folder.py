@@ -13,6 +13,7 @@ from questframe.session import task_count
 from questframe.sources import csv_files, files
 
 _BUCKET_PREFIX = "bucket_of_"
+_PENDING, _APPLIED = "pending", "applied"
 
 
 class FileFormat(NamedTuple):
@@ -92,7 +93,7 @@ class KeyedFolder:
         partition = self.partitioning.name
         incoming = rows.select(*self.schema.names).withColumn(partition, self.partitioning.value)
         incoming = incoming.withColumn("_deleted", F.lit(False) if deletion is None else deletion)
-        if self._journal_is_pending():
+        if files.read_note(self.spark, self._journal_state) == _PENDING:
             self._apply_journal(may_empty=True)
         if not self.has_partitions():
             self._overwrite_partitions(incoming)
@@ -103,6 +104,7 @@ class KeyedFolder:
             return
         stored = self._stored().where(F.col(partition).isin(touched)).withColumn("_deleted", F.lit(False))
         newest_rows(stored, incoming, self.keys, version).write.mode("overwrite").parquet(self._journal)
+        files.write_note(self.spark, self._journal_state, _PENDING)
         self._apply_journal(may_empty=deletion is not None)
 
     def clear(self) -> None:
@@ -121,6 +123,10 @@ class KeyedFolder:
     def _journal(self) -> str:
         return f"{self.path}/_journal/partitions"
 
+    @property
+    def _journal_state(self) -> str:
+        return f"{self.path}/_journal/state"
+
     @property
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(self.partitioning.name, IntegerType())])
@@ -131,10 +137,6 @@ class KeyedFolder:
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
         return reader.schema(self._stored_schema).load(self.path)
 
-    def _journal_is_pending(self) -> bool:
-        written, applied = (files.exists(self.spark, f"{self._journal}/{mark}") for mark in ("_SUCCESS", "_APPLIED"))
-        return written and not applied
-
     def _apply_journal(self, may_empty: bool) -> None:
         partition = self.partitioning.name
         journal = self.spark.read.schema(self._stored_schema.add("_deleted", "boolean")).parquet(self._journal)
@@ -144,7 +146,7 @@ class KeyedFolder:
             emptied = journal.groupBy(partition).agg(F.bool_and("_deleted").alias("_empty")).where("_empty")
             for row in emptied.collect():
                 self._write_nothing(f"{self.path}/{partition}={row[0]}")
-        files.touch(self.spark, f"{self._journal}/_APPLIED")
+        files.write_note(self.spark, self._journal_state, _APPLIED)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         partition = self.partitioning.name
