@@ -5,13 +5,16 @@ import pytest
 from questframe.operators import combining
 from questframe.session import build_session, session_settings
 
+# The tests are thousands of tiny jobs that generate much code and keep little data.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any result that depends on the session's zone fails a test.

@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 import pytest
@@ -44,6 +46,23 @@ def test_ingest_saves_each_distinct_profile_once_across_restarts(spark, arrive,
     assert tuples(quarantined.select("response_id", "status")) == [(1, "http_error")]
 
 
+def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(upsert_profiles, spark, f"{tmp_path}/inbox", f"{tmp_path}/out", "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            landed(spark, "profile_responses", [response(1, profile())]).write.parquet(f"{tmp_path}/inbox", "append")
+            while not sum(progress.numInputRows for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert tuples(job.result().select("response_id")) == [(1,)]
+
+
 def test_upsert_ignores_late_and_failed_responses(arrive, any_table_size):
     def current(*chunks):
         return tuples(arrive(upsert_profiles, "profile_responses", *chunks).select("id", "response_id"))
