@@ -1,6 +1,6 @@
 """K-means for several numbers of clusters at once, from well-chosen starting centres.
 
-MLlib's k-means cannot be started from given centres, so an elbow curve with restarts would scan the data about
+The k-means of ``pyspark.ml`` takes no starting centres, so an elbow curve with restarts would scan the data about
 a thousand times. Here the restarts happen on a small weighted sample, and then every pass of Lloyd's algorithm
 over all rows serves all values of k together. Only per-cluster sums leave the tasks.
 """
@@ -127,10 +127,8 @@ def _weighted_sample(
     remoteness = add_up((value - mean) ** 2 for value, mean in zip(values, means)) / variance if variance else F.lit(1)
     wanted = max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_CLUSTER * k)
     chance = F.least((1 + remoteness) * (wanted / max(2 * n, 1)), F.lit(1.0))
-    chosen = points.where(seeded_uniform(seed, id_column) < chance).select(
-        id_column, (1 / chance).alias("weight"), *values
-    )
-    table = chosen.toArrow().to_pandas().sort_values(id_column)
+    chosen = points.where(seeded_uniform(seed, id_column) < chance)
+    table = chosen.select(id_column, (1 / chance).alias("weight"), *values).toArrow().to_pandas().sort_values(id_column)
     return table.iloc[:, 2:].to_numpy(np.float64), table["weight"].to_numpy()
 
 

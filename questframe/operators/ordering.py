@@ -36,7 +36,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, keys: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows of the table, or of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit inside every task before it shuffles, so no group is sorted whole.
+    Spark applies a limit of up to 1,000 inside every task before it shuffles, so no group is sorted whole.
     """
     if not keys:
         df = df.orderBy(*order).limit(count)

@@ -25,6 +25,7 @@ _FEW_LOG_DEVIATION = (-0.0020322, 0.062767, -0.77857, 1.3822)
 _MANY_MEAN = (0.0038915, -0.083751, -0.31082, -1.5861)
 _MANY_LOG_DEVIATION = (0.0030302, -0.082676, -0.4803)
 _RELIABLE_SIZES = (3, 5000)
+_LARGEST_EXTRAPOLATED_SIZE = 100_000
 
 
 def two_sample_tests(df: DataFrame, keys: Sequence[str], first: str, second: str, level: float = 0.05) -> DataFrame:
@@ -84,7 +85,8 @@ def shapiro_wilk_by_group(df: DataFrame, keys: Sequence[str], value: str, level:
     with all values equal, there is no result.
     """
     sums = _order_statistic_sums(df.select(*keys, finite(column(value)).alias("value")), keys)
-    return _with_p_value(_with_statistic(sums)).select(
+    tested = _with_statistic(sums).withColumn("p_value", shapiro_wilk_p_value(F.col("w"), F.col("n")))
+    return tested.select(
         *keys,
         "n",
         "w",
@@ -100,6 +102,25 @@ def shapiro_wilk(df: DataFrame, columns: Sequence[str], level: float = 0.05) ->
     return one_row_per_feature(tested, columns).fillna({"p_reliable": False})
 
 
+def shapiro_wilk_p_value(w: Column, size: Column) -> Column:
+    """The p-value of the statistic ``w`` for a sample of that ``size``.
+
+    Royston's polynomials turn around for very large samples and would call anything normal. There 1 - W shrinks
+    like 1 / n, so such a sample is judged like an equivalent one of a size where they still behave.
+    """
+    n = F.least(size, F.lit(_LARGEST_EXTRAPOLATED_SIZE)).cast("double")
+    log_gap = F.ln((1 - w) * size / n)
+    room = polynomial(n, _FEW_BOUND) - log_gap
+    few = (-F.ln(room) - polynomial(n, _FEW_MEAN)) / F.exp(polynomial(n, _FEW_LOG_DEVIATION))
+    many = (log_gap - polynomial(F.ln(n), _MANY_MEAN)) / F.exp(polynomial(F.ln(n), _MANY_LOG_DEVIATION))
+    return (
+        F.when(w == 1, 1.0)
+        .when((n == 3) & w.isNotNull(), F.greatest(6 / math.pi * F.asin(F.sqrt(w)) - 2, F.lit(0.0)))
+        .when((n <= 11) & (room <= 0), 0.0)
+        .otherwise(normal_upper_tail(F.when(n <= 11, few).otherwise(many)))
+    )
+
+
 def _order_statistic_sums(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sums over the sorted values and the normal scores of their positions, and the two outermost pairs."""
     placed = repeat_rows(rank_values(values, keys, "value"), F.col("ties"), "tie").select(
@@ -137,18 +158,3 @@ def _with_statistic(sums: DataFrame) -> DataFrame:
     numerator = F.when(n == 3, F.col("outer_gap") ** 2 / 2).otherwise(weighted**2)
     testable = (n >= 3) & (F.col("outer_gap") > 0)
     return sums.withColumn("w", F.when(testable, F.least(numerator / F.col("value_squares"), F.lit(1.0))))
-
-
-def _with_p_value(tested: DataFrame) -> DataFrame:
-    n, w = F.col("n").cast("double"), F.col("w")
-    log_gap = F.ln(1 - w)
-    room = polynomial(n, _FEW_BOUND) - log_gap
-    few = (-F.ln(room) - polynomial(n, _FEW_MEAN)) / F.exp(polynomial(n, _FEW_LOG_DEVIATION))
-    many = (log_gap - polynomial(F.ln(n), _MANY_MEAN)) / F.exp(polynomial(F.ln(n), _MANY_LOG_DEVIATION))
-    p_value = (
-        F.when(w == 1, 1.0)
-        .when((n == 3) & w.isNotNull(), F.greatest(6 / math.pi * F.asin(F.sqrt(w)) - 2, F.lit(0.0)))
-        .when((n <= 11) & (room <= 0), 0.0)
-        .otherwise(normal_upper_tail(F.when(n <= 11, few).otherwise(many)))
-    )
-    return tested.withColumn("p_value", p_value)
