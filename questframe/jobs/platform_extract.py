@@ -8,7 +8,7 @@ from questframe.operators.combining import union_by_name
 from questframe.operators.ordering import drop_copies
 from questframe.payloads import game_platform
 from questframe.payloads.responses import OK
-from questframe.scratch import checkpoint_partitioned
+from questframe.scratch import materialize
 from questframe.sources.tables import deliver, read_landed
 
 
@@ -24,7 +24,7 @@ def extract_platform(spark: SparkSession, responses: str, output: str) -> DataFr
     classified = game_platform.classify(landed).drop("body").withColumn("rejected", is_rejected)
     # Payloads are shuffled once and filed by endpoint, so that each table reads only its own.
     shelf = F.when(~F.col("rejected") & F.col("endpoint").isin(*game_platform.FLATTENERS), F.col("endpoint"))
-    stored = checkpoint_partitioned(classified.withColumn("shelf", shelf), "shelf")
+    stored = materialize(classified.withColumn("shelf", shelf), "shelves", ["shelf"])
 
     def store(endpoint: str) -> DataFrame:
         table = deliver(game_platform.FLATTENERS[endpoint](stored.where(F.col("shelf") == endpoint)), output, endpoint)

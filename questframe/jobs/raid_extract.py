@@ -19,7 +19,7 @@ from questframe.operators.ordering import latest_per_key
 from questframe.operators.reshaping import empty_table
 from questframe.payloads import raids
 from questframe.payloads.responses import FETCH_ORDER, OK
-from questframe.scratch import checkpoint, checkpoint_partitioned
+from questframe.scratch import checkpoint, materialize
 from questframe.sources import files
 from questframe.sources.csv_files import nested_as_json, write_csv
 from questframe.sources.keyed_folder import CSV, KeyedFolder, hash_buckets
@@ -101,7 +101,7 @@ def _current_responses(landed: DataFrame) -> DataFrame:
     }
     keyed = shelved.where(shelf.isNotNull()).withColumns(subjects)
     latest = latest_per_key(keyed, ["shelf", "report_id", *subjects], FETCH_ORDER)
-    return checkpoint_partitioned(latest.select(*shelved.columns), "shelf")
+    return materialize(latest.select(*shelved.columns), "shelves", ["shelf"])
 
 
 def _rows(responses: DataFrame, dataset: Dataset) -> DataFrame:

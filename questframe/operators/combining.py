@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from questframe.functions.columns import column
 from questframe.functions.numeric import seeded_uniform
-from questframe.scratch import checkpoint, checkpoint_counting
+from questframe.scratch import checkpoint, measure
 
 BROADCAST_ENTRIES = 500_000
 ROWS_PER_SALT = 2_000_000
@@ -45,11 +45,14 @@ class Lookup:
 
     The table is measured first, counting ``entries`` for each row (default 1; pass the length of nested lists).
     A small one is broadcast. Otherwise the frequent keys of the other side are salted, and only their lookup
-    rows are repeated.
+    rows are repeated. The table is checkpointed unless it is already ``stored``.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], entries: Column | None = None) -> None:
-        self._table, self.size = checkpoint_counting(table, entries)
+    def __init__(
+        self, table: DataFrame, on: Sequence[str], entries: Column | None = None, stored: bool = False
+    ) -> None:
+        self._table = table if stored else checkpoint(table)
+        self.size = measure(self._table, entries)
         self._on = list(on)
 
     @property

@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questframe.session import session_settings
+from questframe.sources.files import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A stored table replaces the shuffles that led to it, so their files need not wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,11 +50,43 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def checkpoint_counting(df: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
     """:func:`checkpoint`, together with the number of rows or the sum of their ``weight``."""
     stored = checkpoint(df)
-    return stored, stored.count() if weight is None else stored.agg(F.sum(weight)).first()[0] or 0
+    return stored, measure(stored, weight)
+
+
+def measure(df: DataFrame, weight: Column | None = None) -> int:
+    """The number of rows, or the sum of their ``weight``."""
+    return df.count() if weight is None else df.agg(F.sum(weight)).first()[0] or 0
+
+
+def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`checkpoint`, but as compressed Parquet: readers skip the columns and partitions they don't need."""
+    return _store(df, scratch_folder(df.sparkSession, purpose), partition_by)
+
+
+class Scratch:
+    """The working tables of one job. Leaving the ``with`` block removes them, so no result may refer to them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._root = scratch_folder(spark, "working")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        file_system, location = resolve(self._spark, self._root)
+        file_system.delete(location, True)
+
+    def folder(self, purpose: str) -> str:
+        """A new path that lasts as long as the block."""
+        return f"{self._root}/{unique_name(purpose)}"
+
+    def store(self, df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """:func:`materialize` ``df`` until the block ends."""
+        return _store(df, self.folder(purpose), partition_by)
 
 
-def checkpoint_partitioned(df: DataFrame, partition_column: str) -> DataFrame:
-    """Like :func:`checkpoint`, but a filter on ``partition_column`` then reads only the matching files."""
-    path = scratch_folder(df.sparkSession, partition_column)
-    df.write.partitionBy(partition_column).parquet(path)
+def _store(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.partitionBy(*partition_by).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

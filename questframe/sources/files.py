@@ -7,14 +7,14 @@ from pyspark.sql import SparkSession
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The contents of a small text file, if there is one."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     with closing(file_system.open(location)) as stream:
@@ -23,13 +23,13 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder; 0 if there is neither."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
 def first_name_starting(spark: SparkSession, folder: str, prefix: str) -> str | None:
     """The name of some entry of ``folder`` that starts with ``prefix``, if there is one."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return None
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -44,10 +44,11 @@ def require_outside(spark: SparkSession, source: str, output: str) -> None:
 
 def folder_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI that ends in a slash."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
