@@ -28,19 +28,12 @@ def text_entries(name: str) -> Column:
 
 
 def crowded_candidates(lines: DataFrame, max_edits: int, group_size: int, scratch: Scratch) -> DataFrame:
-    """Pairs ``(line_id, other_id)`` that include every line's earliest neighbour within ``max_edits``.
+    """Pairs ``(line_id, other_id)`` that include every line's earliest neighbour in its ``group``.
 
     Like quicksort's, the expected number of passes is logarithmic in the size of the largest group.
     """
-    members = lines.select(
-        "line_id",
-        "place",
-        "copies",
-        F.col("line").alias("variant"),
-        F.lit(0).alias("edits"),
-        F.lit(0).alias("cost"),
-        F.lit(0).cast("bigint").alias("group"),
-    )
+    unedited = {"edits": F.lit(0), "cost": F.lit(0)}
+    members = lines.select("line_id", "place", "copies", "group", F.col("line").alias("variant")).withColumns(unedited)
     variants, settled = [], []
     while True:
         pivots = _pivots(members, group_size, scratch)

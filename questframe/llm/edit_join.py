@@ -10,6 +10,9 @@ from questframe.llm.edit_distance import bounded_edit_distance
 from questframe.operators.combining import Lookup
 from questframe.scratch import Scratch
 
+# A crowded line has about this many variants in a group, most of which cannot afford a partner.
+_VARIANTS_PER_LINE = 4
+
 
 def earliest_neighbours(lines: DataFrame, max_edits: int, bucket_size: int, scratch: Scratch) -> DataFrame:
     """For each line within ``max_edits`` of an earlier one: its ``place``, and the earliest such as ``original``.
@@ -30,14 +33,13 @@ def earliest_neighbours(lines: DataFrame, max_edits: int, bucket_size: int, scra
 
     probes = _keys(lines, _selections(max_edits), max_edits)
     hits = probes.join(entries, "bucket").where(~F.col("line_id").eqNullSafe(F.col("other_id")))
-    hits = scratch.store(hits.select("line_id", "other_id"), "hits")
+    hits = scratch.store(_distinct_pairs(hits), "hits")
 
     candidates = hits.where(F.col("other_id").isNotNull())
     involved = _involved_lines(lines, hits, scratch)
-    crowded = involved.where("crowded")
-    if not crowded.isEmpty():
-        candidates = candidates.union(crowded_candidates(crowded, max_edits, bucket_size, scratch))
-    return _verify(candidates, involved, max_edits)
+    crowded = involved.where(F.col("group").isNotNull())
+    candidates = candidates.union(crowded_candidates(crowded, max_edits, _VARIANTS_PER_LINE * bucket_size, scratch))
+    return _verify(_distinct_pairs(candidates), involved, max_edits)
 
 
 def _selections(max_edits: int) -> list[tuple[int, int, int]]:
@@ -64,17 +66,22 @@ def _keys(lines: DataFrame, selections: Iterable[tuple[int, int, int]], max_edit
     return lines.select("line_id", F.explode(buckets).alias("bucket"))
 
 
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair once, however many segments it shares and whichever line probed. A null ``other_id`` stays."""
+    lower = F.when(F.col("other_id").isNotNull(), F.least("line_id", "other_id"))
+    return pairs.select(F.greatest("line_id", "other_id").alias("line_id"), lower.alias("other_id")).distinct()
+
+
 def _involved_lines(lines: DataFrame, hits: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines that have a hit, and whether they are ``crowded``: whether they probed a full bucket."""
+    """The lines that have a hit. Those that probed a full bucket, a hit without a partner, get a ``group``."""
     ends = hits.select(F.explode(F.array_compact(F.array("line_id", "other_id"))).alias("line_id"), "other_id")
-    flags = scratch.store(ends.groupBy("line_id").agg(F.bool_or(F.isnull("other_id")).alias("crowded")), "hit_lines")
+    group = F.max(F.when(F.isnull("other_id"), 0)).cast("bigint")
+    flags = scratch.store(ends.groupBy("line_id").agg(group.alias("group")), "hit_lines")
     return scratch.store(Lookup(flags, ["line_id"], stored=True).join(lines, ["line_id"]), "involved_lines")
 
 
-def _verify(candidates: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _verify(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     texts = Lookup(lines.select("line_id", "line", "place"), ["line_id"], text_entries("line"), stored=True)
-    ends = ("line_id", "other_id")
-    pairs = candidates.select(F.least(*ends).alias("line_id"), F.greatest(*ends).alias("other_id")).distinct()
     half = texts.join(pairs, ["other_id"]).select(
         F.col("other_id").alias("line_id"), F.col("line").alias("other"), F.col("place").alias("other_place")
     )

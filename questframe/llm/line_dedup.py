@@ -15,7 +15,7 @@ def drop_repeated_lines(
     docs: DataFrame,
     max_edits: int = 2,
     min_chars: int = 20,
-    bucket_size: int = 32,
+    bucket_size: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
