@@ -1,7 +1,5 @@
 """An exact edit-distance self-join of lines by segment partitioning (Pass-Join; Li, Deng, Wang and Feng, 2011)."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,31 +10,48 @@ from questframe.scratch import Scratch
 
 # A crowded line has about this many variants in a group, most of which cannot afford a partner.
 _VARIANTS_PER_LINE = 4
+_BYTES_PER_CHARACTER = 4
+
+
+def with_buckets(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Add each ``line``'s ``length`` and the ``buckets`` of the segment index that it has to probe."""
+
+    def bucket(shorter: int, segment: int, shift: int) -> Column:
+        length = F.col("length") - shorter
+        start, end = (F.floor(length * edge / (max_edits + 1)) + shift for edge in (segment, segment + 1))
+        substring = F.substring("wide", start * _BYTES_PER_CHARACTER + 1, (end - start) * _BYTES_PER_CHARACTER)
+        return F.xxhash64(length, F.lit(segment), substring)
+
+    # With characters of one width, a substring is found without walking through the line.
+    wide = lines.withColumn("wide", F.encode("line", "UTF-32"))
+    measured = wide.withColumn("length", F.floor(F.length("wide") / _BYTES_PER_CHARACTER))
+    buckets = F.array(*[bucket(*selection) for selection in _selections(max_edits)])
+    return measured.withColumn("buckets", buckets).drop("wide")
 
 
 def earliest_neighbours(lines: DataFrame, max_edits: int, bucket_size: int, scratch: Scratch) -> DataFrame:
     """For each line within ``max_edits`` of an earlier one: its ``place``, and the earliest such as ``original``.
 
     ``lines`` is a stored table of distinct texts longer than ``max_edits``: a unique ``line_id``, the ``line``, its
-    ``length``, its unique ``place`` in the corpus and its number of ``copies``.
+    unique ``place`` in the corpus, its number of ``copies``, and what :func:`with_buckets` adds.
 
     Of a line's ``max_edits + 1`` segments, one is untouched in any neighbour. So the segments are indexed by
     length and number, and each line probes with the substrings that could be such a segment. A probe meets at most
     ``bucket_size`` lines. The lines of fuller buckets lose nothing: :func:`crowded_candidates` takes them over.
     """
-    index = _keys(lines, [(0, segment, 0) for segment in range(max_edits + 1)], max_edits)
-    index = scratch.store(index.withColumnRenamed("line_id", "other_id"), "segments")
+    segments = [F.col("buckets")[_selections(max_edits).index((0, number, 0))] for number in range(max_edits + 1)]
+    index = lines.select(F.col("line_id").alias("other_id"), F.explode(F.array(*segments)).alias("bucket"))
     full = index.groupBy("bucket").count().where(F.col("count") > bucket_size)
     full = scratch.store(full, "full_buckets")
     marked = Lookup(full, ["bucket"], stored=True).join(index, ["other_id"], keep_unmatched=True)
     entries = marked.where(F.col("count").isNull()).unionByName(full, allowMissingColumns=True).drop("count")
 
-    probes = _keys(lines, _selections(max_edits), max_edits)
-    hits = probes.join(entries, "bucket").where(~F.col("line_id").eqNullSafe(F.col("other_id")))
+    probes = lines.select("line_id", F.explode("buckets").alias("bucket"))
+    hits = probes.join(entries.hint("shuffle_hash"), "bucket").where(~F.col("line_id").eqNullSafe(F.col("other_id")))
     hits = scratch.store(_distinct_pairs(hits), "hits")
 
     candidates = hits.where(F.col("other_id").isNotNull())
-    involved = _involved_lines(lines, hits, scratch)
+    involved = _involved_lines(lines.drop("buckets"), hits, scratch)
     crowded = involved.where(F.col("group").isNotNull())
     candidates = candidates.union(crowded_candidates(crowded, max_edits, _VARIANTS_PER_LINE * bucket_size, scratch))
     return _verify(_distinct_pairs(candidates), involved, max_edits)
@@ -56,16 +71,6 @@ def _selections(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _keys(lines: DataFrame, selections: Iterable[tuple[int, int, int]], max_edits: int) -> DataFrame:
-    def bucket(shorter: int, segment: int, shift: int) -> Column:
-        length = F.col("length") - shorter
-        start, end = (F.floor(length * edge / (max_edits + 1)).cast("int") for edge in (segment, segment + 1))
-        return F.xxhash64(length, F.lit(segment), F.substring("line", start + (shift + 1), end - start))
-
-    buckets = F.array(*[bucket(*selection) for selection in selections])
-    return lines.select("line_id", F.explode(buckets).alias("bucket"))
-
-
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Each pair once, however many segments it shares and whichever line probed. A null ``other_id`` stays."""
     lower = F.when(F.col("other_id").isNotNull(), F.least("line_id", "other_id"))

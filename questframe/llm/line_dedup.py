@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questframe.llm.corpus import KEY, ROW, keyed, original_rows
-from questframe.llm.edit_join import earliest_neighbours
-from questframe.llm.expressions import bind
+from questframe.llm.edit_join import earliest_neighbours, with_buckets
+from questframe.llm.expressions import bind, record
 from questframe.scratch import Scratch, materialize
 
 _PADDING = " \t\x0b\x0c\r"
@@ -24,27 +24,24 @@ def drop_repeated_lines(
     Lines end at line feeds and are compared without the white space around them. Earlier means in an earlier
     document or further up in the same one, whether or not that line stays itself. Lines of fewer than ``min_chars``
     are a few edits apart by chance, so they only match exactly. ``bucket_size`` bounds how many lines are compared
-    with one another and does not affect the result.
+    with one another and does not affect the result. ``n_lines`` and ``n_removed`` are added.
 
-    Blank lines always stay, a text that loses all its lines becomes empty, and a null text stays null. Repeated
-    rows are one document and get the same text. Rows without an id come last. An empty table gives an empty one.
+    Blank lines stay and are not counted. A text that loses all its lines becomes empty, and a null text stays null.
+    Repeated rows are one document and get the same text. Rows without an id come last. No rows give no rows.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
     documents = keyed(docs, id_column, text_column)
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.store(_distinct_lines(documents), "lines")
+        lines = scratch.store(with_buckets(_distinct_lines(documents), max_edits), "lines")
         near = earliest_neighbours(lines.where(F.col("length") >= min_chars), max_edits, bucket_size, scratch)
         firsts = lines.select("place").join(near, "place", "anti").select("place.*")
         kept = materialize(firsts.groupBy(*KEY).agg(F.collect_list("number").alias("kept")), "kept_lines")
 
-    text = bind(F.split(F.col(ROW)[text_column], "\n"), lambda own: _join_kept(own, F.col("kept")))
-    return original_rows(documents.select(*KEY, ROW).join(kept, KEY, "left"), {text_column: text})
-
-
-def count_lines(text: Column) -> Column:
-    """How many of a text's lines are not blank."""
-    return F.zeroifnull(F.array_size(F.filter(F.split(text, "\n"), lambda line: _trimmed(line) != ""))).cast("bigint")
+    rewritten = bind(F.split(F.col(ROW)[text_column], "\n"), lambda own: _rewrite(own, F.coalesce("kept", F.array())))
+    joined = documents.select(*KEY, ROW).join(kept, KEY, "left").select(ROW, rewritten.alias("new"))
+    counts = {name: F.zeroifnull(F.col("new")[name]).cast("bigint") for name in ("n_lines", "n_removed")}
+    return original_rows(joined, {text_column: F.col("new.text"), **counts})
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
@@ -53,14 +50,17 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     lines = occurrences.groupBy(_trimmed(F.col("line")).alias("line")).agg(
         F.min(F.struct(*KEY, "number")).alias("place"), F.count("*").alias("copies")
     )
-    identifiers = {"line_id": F.monotonically_increasing_id(), "length": F.length("line").cast("bigint")}
-    return lines.where(F.col("line") != "").withColumns(identifiers)
+    return lines.where(F.col("line") != "").withColumn("line_id", F.monotonically_increasing_id())
+
 
+def _rewrite(lines: Column, kept: Column) -> Column:
+    def with_blank_lines(blank: Column) -> Column:
+        text = F.array_join(F.transform(F.sort_array(F.concat(kept, blank)), lambda number: lines[number]), "\n")
+        written = F.size(lines) - F.size(blank)
+        return record(text=text, n_lines=written, n_removed=written - F.size(kept))
 
-def _join_kept(lines: Column, kept: Column) -> Column:
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number)))
-    numbers = F.sort_array(F.concat(F.coalesce(kept, F.array()), blank))
-    return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    blank = F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number))
+    return bind(F.array_compact(blank), with_blank_lines)
 
 
 def _trimmed(line: Column) -> Column:

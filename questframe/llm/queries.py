@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from questframe.llm.captures import assemble_captures, metadata_field, with_originals
 from questframe.llm.corpus import fold_of
 from questframe.llm.decontamination import find_overlaps
-from questframe.llm.line_dedup import count_lines, drop_repeated_lines
+from questframe.llm.line_dedup import drop_repeated_lines
 from questframe.llm.lm_scoring import score_documents
 from questframe.llm.packing import pack_documents
 from questframe.llm.pseudonyms import pseudonymise
@@ -43,10 +43,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within two edits of an earlier line, and how many those were."""
-    documents = read_table(spark, data_dir, "documents")
-    cleaned = drop_repeated_lines(documents.select("doc_id", "text", count_lines(F.col("text")).alias("n_lines")))
-    removed = F.col("n_lines") - count_lines(F.col("text"))
-    return cleaned.select("doc_id", "n_lines", removed.alias("n_removed"), "text")
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), max_edits=2)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

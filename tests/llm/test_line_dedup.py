@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from questframe.llm import queries
 from questframe.llm.edit_distance import bounded_edit_distance
-from questframe.llm.edit_join import earliest_neighbours
+from questframe.llm.edit_join import earliest_neighbours, with_buckets
 from questframe.llm.line_dedup import drop_repeated_lines
 from questframe.scratch import Scratch
 from tests.helpers import from_columns, plan_of, tuples
@@ -29,7 +29,7 @@ def test_the_band_agrees_with_the_full_distance(spark, max_edits):
     assert tuples(pairs.where(~banded.eqNullSafe(F.when(full <= max_edits, full)))) == []
 
 
-@pytest.mark.parametrize(("max_edits", "bucket_size"), [(1, 8), (2, 1000), (2, 16), (3, 40)])
+@pytest.mark.parametrize(("max_edits", "bucket_size"), [(1, 8), (2, 1000), (2, 8), (3, 40)])
 def test_every_line_finds_its_earliest_neighbour(spark, max_edits, bucket_size):
     draw = random.Random(bucket_size)
     bases = ["abababababababababab", "posted by someone at noon", "aaaaaaaaaaaabbbbaaaaaaaa"]
@@ -40,7 +40,7 @@ def test_every_line_finds_its_earliest_neighbour(spark, max_edits, bucket_size):
     close = (F.col("original") < F.col("place")) & (F.levenshtein("line", "other") <= max_edits)
     expected = tuples(lines.join(earlier, close).groupBy("place").agg(F.min("original")))
     with Scratch(spark) as scratch:
-        found = earliest_neighbours(lines.withColumn("length", F.length("line")), max_edits, bucket_size, scratch)
+        found = earliest_neighbours(with_buckets(lines, max_edits), max_edits, bucket_size, scratch)
         assert tuples(found) == expected
     assert 50 < len(expected) < len(texts) - 10
 
@@ -56,7 +56,8 @@ def test_later_copies_and_near_copies_of_a_line_go(spark, either_size):
     ]
     cleaned = drop_repeated_lines(corpus(spark, [*rows, *odd_rows()]))
     expected = [(5, f"\nYes.\n{body}"), (7, f"Yet.\n{notice[:-4]}1875"), (8, ""), (None, "new"), rows[4], *odd_rows()]
-    assert in_order(tuples(cleaned)) == in_order((*row, *CLASHING) for row in expected)
+    assert in_order(row[:-2] for row in tuples(cleaned)) == in_order((*row, *CLASHING) for row in expected)
+    assert [row[-2:] for row in in_order(tuples(cleaned))[:5]] == [(1, 0), (4, 2), (5, 3), (1, 1), (0, 0)]
     assert "Python" not in plan_of(cleaned)
 
 
