@@ -6,9 +6,10 @@ Each stage takes the session, the documents that the stage before kept, and the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from questframe.functions.columns import column
 from questframe.llm.corpus import ROW, original_rows
 from questframe.llm.decontamination import drop_contaminated
-from questframe.llm.line_dedup import count_lines, drop_repeated_lines
+from questframe.llm.line_dedup import drop_repeated_lines
 from questframe.llm.packing import pack_documents
 from questframe.llm.quality import QualityModel
 from questframe.llm.queries import END_OF_DOCUMENT, QUALITY_THRESHOLD, SEQUENCE_TOKENS, tokenizer_file
@@ -26,8 +27,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines within two edits of an earlier one, update ``n_chars``, and drop documents with no line left."""
-    cleaned = drop_repeated_lines(docs)
-    return cleaned.where(count_lines(F.col("text")) > 0).withColumn("n_chars", F.length("text").cast("bigint"))
+    cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(ROW)))
+    remaining = cleaned.where(F.col("n_removed") < F.col("n_lines"))
+    rewritten = original_rows(remaining, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")})
+    return rewritten.select(*map(column, docs.columns))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
