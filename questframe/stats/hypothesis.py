@@ -25,7 +25,6 @@ _FEW_LOG_DEVIATION = (-0.0020322, 0.062767, -0.77857, 1.3822)
 _MANY_MEAN = (0.0038915, -0.083751, -0.31082, -1.5861)
 _MANY_LOG_DEVIATION = (0.0030302, -0.082676, -0.4803)
 _RELIABLE_SIZES = (3, 5000)
-_LARGEST_EXTRAPOLATED_SIZE = 100_000
 
 
 def two_sample_tests(df: DataFrame, keys: Sequence[str], first: str, second: str, level: float = 0.05) -> DataFrame:
@@ -102,13 +101,13 @@ def shapiro_wilk(df: DataFrame, columns: Sequence[str], level: float = 0.05) ->
     return one_row_per_feature(tested, columns).fillna({"p_reliable": False})
 
 
-def shapiro_wilk_p_value(w: Column, size: Column) -> Column:
-    """The p-value of the statistic ``w`` for a sample of that ``size``.
+def shapiro_wilk_p_value(w: Column, size: Column, as_if_size: int | None = None) -> Column:
+    """Royston's p-value of the statistic ``w`` for a sample of that ``size``.
 
-    Royston's polynomials turn around for very large samples and would call anything normal. There 1 - W shrinks
-    like 1 / n, so such a sample is judged like an equivalent one of a size where they still behave.
+    The polynomials turn around at millions of values and then call almost anything normal. As 1 - W shrinks like
+    1 / n, a caller may instead judge the sample like an equivalent one of ``as_if_size`` values.
     """
-    n = F.least(size, F.lit(_LARGEST_EXTRAPOLATED_SIZE)).cast("double")
+    n = (size if as_if_size is None else F.lit(as_if_size)).cast("double")
     log_gap = F.ln((1 - w) * size / n)
     room = polynomial(n, _FEW_BOUND) - log_gap
     few = (-F.ln(room) - polynomial(n, _FEW_MEAN)) / F.exp(polynomial(n, _FEW_LOG_DEVIATION))
