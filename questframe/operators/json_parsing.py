@@ -1,32 +1,61 @@
 """JSON parsing that is strict about syntax and forgiving about shape."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from questframe.operators.reshaping import evaluate_once
+from questframe.session import set_default
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_trouble"}
+# The names of the frame's two members, which no text can know.
+_VALUES, _END = (f"{name}_{secrets.token_hex(8)}" for name in ("values", "end"))
 
 
 def with_parsed_json(df: DataFrame, text: Column, schema: str) -> DataFrame:
     """Parse ``text`` once, adding its value as ``body`` and whether it was ``well_formed``.
 
-    ``schema`` is the body's type in DDL; names match case-sensitively. Members that are absent or cannot take
-    their declared type are null and leave the others alone. Malformed text has a null body.
+    ``schema`` is the body's type in DDL; names match case-sensitively, and a repeated name takes its last value.
+    Members that are absent or of another JSON type are null and leave the others alone; only a string takes any
+    value, as its JSON text. Malformed text has a null body.
 
-    ``from_json`` alone falls short twice. It stops after the first value, and so accepts ``{} <html>``;
-    the text is therefore put in a frame whose end is only reached after exactly one value. And it reports
-    bad syntax and a member of the wrong type alike; those few texts are parsed again as variants, which is
-    slower but tells the two apart.
+    ``from_json`` alone falls short twice. It stops after the first value, and so accepts ``{} <html>``. The text is
+    therefore put into a list in a frame of two secretly named members. Text that holds a second value lengthens
+    that list, and text that closes the list adds a member or loses one. And ``from_json`` reports bad syntax and a
+    member of the wrong type alike; those few texts are parsed again as variants, which tells the two apart.
     """
-    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_end":true}'))
-    frame = f"struct<_values: array<{schema}>, _end: boolean, _trouble: string>"
-    quick = F.col("_quick")
-    careful = F.try_variant_get(F.try_parse_json(quick["_trouble"]), "$", frame)
+    set_default(df.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.concat(F.lit(f'{{"_frame":{{"{_VALUES}":['), text, F.lit(f'],"{_END}":[]}}}}'))
+    frame = f"map<string, array<{schema}>>"
+    variant = "try_variant_get(try_parse_json(_quick._trouble), '$._frame', 'variant')"
+    careful = F.expr(f"transform(array({variant}), v -> {_strict_cast('v', DataType.fromDDL(frame))})[0]")
     parsed = evaluate_once(
-        df.withColumn("_quick", F.from_json(framed, frame, _STRICT)),
-        _frame=F.when(quick["_trouble"].isNull(), quick).otherwise(careful),
+        df.withColumn("_quick", F.from_json(framed, f"struct<_frame: {frame}, _trouble: string>", _STRICT)),
+        _frame=F.when(F.col("_quick._trouble").isNull(), F.col("_quick._frame")).otherwise(careful),
     )
-    well_formed = (F.col("_frame._end") & (F.size("_frame._values") == 1)).eqNullSafe(True)
-    body = F.when(well_formed, F.get("_frame._values", 0))
+    values, end = F.col("_frame")[_VALUES], F.col("_frame")[_END]
+    well_formed = ((F.size("_frame") == 2) & (F.size(values) == 1) & end.isNotNull()).eqNullSafe(True)
+    body = F.when(well_formed, F.get(values, 0))
     return parsed.withColumns({"well_formed": well_formed, "body": body}).drop("_quick", "_frame")
+
+
+def _strict_cast(variant: str, kind: DataType, depth: int = 0) -> str:
+    """SQL that gives a variant the type ``kind``. Spark's own cast would turn 2.7 into 2, and 7 into true."""
+    inner = f"v{depth}"
+    members = f"try_cast({variant} AS map<string, variant>)"
+    if isinstance(kind, StructType):
+        values = [_strict_cast(f"{inner}['{field.name}']", field.dataType, depth + 1) for field in kind]
+        struct = ", ".join(f"{value} AS `{name}`" for name, value in zip(kind.names, values, strict=True))
+        return f"transform(array({members}), {inner} -> if({inner} IS NULL, NULL, struct({struct})))[0]"
+    if isinstance(kind, ArrayType):
+        element = _strict_cast(inner, kind.elementType, depth + 1)
+        return f"transform(try_cast({variant} AS array<variant>), {inner} -> {element})"
+    if isinstance(kind, MapType):
+        return f"transform_values({members}, (k{depth}, {inner}) -> {_strict_cast(inner, kind.valueType, depth + 1)})"
+    if isinstance(kind, (StringType, VariantType)):
+        return f"try_cast({variant} AS {kind.simpleString()})"
+    if kind.typeName() == "boolean":
+        return f"map('true', true, 'false', false)[to_json({variant})]"
+    return f"try_cast(to_json({variant}) AS {kind.simpleString()})"

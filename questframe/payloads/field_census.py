@@ -15,7 +15,7 @@ _TYPE_NAMES = {str: "string", float: "number", bool: "boolean", type(None): "nul
 def field_census(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, leaf path and type: how many leaves, in how many responses, and the extremes of numbers.
 
-    ``responses`` must have well-formed payloads. A path looks like ``$.playerstats.stats[].value``.
+    A payload that is not JSON has no leaves. A path looks like ``$.playerstats.stats[].value``.
     Expressions cannot recurse to an unknown depth, so each payload is summarised in Python, in one pass.
     """
 
@@ -37,7 +37,10 @@ def field_census(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _summarise_leaves(payload: str) -> list[tuple]:
     leaves = defaultdict(list)
-    pending = [("$", json.loads(payload, parse_int=float))]
+    try:
+        pending = [("$", json.loads(payload, parse_int=float))]
+    except (TypeError, ValueError, RecursionError):
+        return []
     while pending:
         path, value = pending.pop()
         if isinstance(value, dict):

@@ -38,6 +38,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Apply an SQL setting that a lazy result depends on, unless the session has chosen a value itself."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which Spark would merge if it went by bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

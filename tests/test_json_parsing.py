@@ -3,6 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from questframe.operators.json_parsing import with_parsed_json
+from questframe.payloads.field_census import field_census
 from tests.helpers import from_columns, plan_of, tuples
 
 SCHEMA = "struct<a: bigint, items: array<struct<b: string, c: double>>>"
@@ -43,6 +44,11 @@ def test_well_formedness_agrees_with_the_standard_library(spark):
         "<html></html>",
         "[1,]",
         "/**/{}",
+        '{"a":7}],"x":[2',
+        '{"a":7}]},"x":{"y":[2',
+        '{"a":7}]},"_frame":{"y":[2',
+        '{"a":7}],"x":[]}}',
+        '{"a":"mistyped"}],"x":[2',
     ]
     parsed = parse(spark, cut + dropped + inserted + others)
     assert [text for text, (well_formed, _) in parsed.items() if well_formed != is_json(text)] == []
@@ -63,6 +69,9 @@ def test_a_member_of_the_wrong_shape_leaves_the_others_alone(spark):
         '{"items": {"b": "x"}, "a": 9007199254740993}': {"a": 9007199254740993, "items": None},
         '{"A": 1, "_trouble": "x", "_end": false}': {"a": None, "items": None},
         '[{"a": 1}]': None,
+        '{"a": 1, "a": 2, "items": 3}': {"a": 2, "items": None},
+        '{"a": 2.7, "items": [{"c": "1.5"}, {"c": true}]}': {"a": None, "items": [{"b": None, "c": None}] * 2},
+        '{"a": "12", "items": [{"b": "x", "c": 1e300}]}': {"a": None, "items": [{"b": "x", "c": 1e300}]},
     }
     assert parse(spark, list(expected)) == {text: (True, body) for text, body in expected.items()}
 
@@ -70,3 +79,14 @@ def test_a_member_of_the_wrong_shape_leaves_the_others_alone(spark):
 def test_filters_do_not_repeat_the_parse(spark):
     parsed = with_parsed_json(spark.range(3), F.col("id").cast("string"), SCHEMA)
     assert plan_of(parsed.where("well_formed AND body.a > 0 AND size(body.items) > 0")).count("from_json") == 1
+
+
+def test_only_true_and_false_are_booleans(spark):
+    texts = from_columns(spark, text=['[true, 7, "true", false, 0]'])
+    parsed = with_parsed_json(texts, F.col("text"), "array<boolean>")
+    assert tuples(parsed.select("body")) == [([True, None, None, False, None],)]
+
+
+def test_the_field_census_survives_any_payload(spark):
+    payloads = from_columns(spark, payload=['{"a":1}],"x":[2', None, "[" * 100_000, '{"a": 1}'])
+    assert tuples(field_census(payloads, [])) == [("$.a", "number", 1, 1, 1.0, 1.0)]
