@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from questframe.concurrency import map_concurrently
 from questframe.operators.combining import union_by_name
-from questframe.operators.ordering import drop_copies
+from questframe.operators.ordering import drop_rare_copies
 from questframe.payloads import game_platform
 from questframe.payloads.responses import OK
-from questframe.scratch import materialize
+from questframe.scratch import Scratch, checkpoint
 from questframe.sources.tables import deliver, read_landed
 
 
@@ -19,18 +19,23 @@ def extract_platform(spark: SparkSession, responses: str, output: str) -> DataFr
     ``quarantine`` whose ``status`` marks private profiles. A rerun replaces them. A well-formed response that
     merely holds no records is not rejected.
     """
-    landed = drop_copies(read_landed(spark, responses, "platform_responses"), "response_id")
+    landed = drop_rare_copies(read_landed(spark, responses, "platform_responses"), "response_id")
     is_rejected = ~F.col("status").isin(OK, "incomplete")
     classified = game_platform.classify(landed).drop("body").withColumn("rejected", is_rejected)
-    # Payloads are shuffled once and filed by endpoint, so that each table reads only its own.
+    # Payloads are filed by endpoint, so that each table reads only its own.
     shelf = F.when(~F.col("rejected") & F.col("endpoint").isin(*game_platform.FLATTENERS), F.col("endpoint"))
-    stored = materialize(classified.withColumn("shelf", shelf), "shelves", ["shelf"])
+    with Scratch(spark) as scratch:
+        shelved = scratch.store(classified.withColumn("shelf", shelf), "shelves", ["shelf"])
+        return checkpoint(_store_tables(shelved, output))
 
+
+def _store_tables(shelved: DataFrame, output: str) -> DataFrame:
     def store(endpoint: str) -> DataFrame:
-        table = deliver(game_platform.FLATTENERS[endpoint](stored.where(F.col("shelf") == endpoint)), output, endpoint)
+        table = deliver(game_platform.FLATTENERS[endpoint](shelved.where(F.col("shelf") == endpoint)), output, endpoint)
         return table.select(F.lit(endpoint).alias("endpoint"))
 
-    deliver(stored.where(F.col("shelf").isNull() & F.col("rejected")).drop("shelf", "rejected"), output, "quarantine")
-    records = union_by_name(map_concurrently(spark, store, game_platform.FLATTENERS)).groupBy("endpoint").count()
-    calls = stored.groupBy("endpoint").agg(F.count("*").alias("responses"), F.count_if("rejected").alias("rejected"))
+    deliver(shelved.where(F.col("shelf").isNull() & F.col("rejected")).drop("shelf", "rejected"), output, "quarantine")
+    tables = map_concurrently(shelved.sparkSession, store, game_platform.FLATTENERS)
+    records = union_by_name(tables).groupBy("endpoint").count()
+    calls = shelved.groupBy("endpoint").agg(F.count("*").alias("responses"), F.count_if("rejected").alias("rejected"))
     return calls.join(records, "endpoint", "left").withColumn("records", F.coalesce("count", F.lit(0))).drop("count")

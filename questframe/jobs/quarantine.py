@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from questframe.concurrency import map_concurrently
 from questframe.operators.combining import union_by_name
-from questframe.operators.ordering import drop_copies
+from questframe.operators.ordering import drop_rare_copies
 from questframe.payloads import achievements, game_platform, profiles, raids
 from questframe.payloads.responses import OK
 from questframe.sources.tables import deliver, read_table
@@ -26,7 +26,7 @@ def quarantine_responses(spark: SparkSession, data_dir: str, output: str) -> Dat
     """
 
     def sort_out(source: str) -> DataFrame:
-        classified = CLASSIFIERS[source](drop_copies(read_table(spark, data_dir, source), "response_id"))
+        classified = CLASSIFIERS[source](drop_rare_copies(read_table(spark, data_dir, source), "response_id"))
         outcome = F.when(F.col("status") == OK, "accepted").otherwise("rejected")
         stored = deliver(classified.drop("body").withColumn("outcome", outcome), output, source, ["outcome"])
         return stored.select(F.lit(source).alias("source"), "response_id", "status")

@@ -26,6 +26,21 @@ def drop_copies(df: DataFrame, id_column: str) -> DataFrame:
     return df.dropDuplicates([id_column])
 
 
+def drop_rare_copies(df: DataFrame, id_column: str, filter_bits: int = 26) -> DataFrame:
+    """:func:`drop_copies` for wide rows of which few repeat: only those that may have a copy are shuffled.
+
+    A scan of the ids alone marks the repeated ones in a bitmap of ``2**filter_bits`` bits, which bounds its broadcast.
+    """
+    hashed = F.xxhash64(id_column)
+    word, place = F.shiftrightunsigned(hashed, 70 - filter_bits).alias("_word"), hashed.bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    repeated = df.groupBy(id_column).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    bitmap = repeated.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = df.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    suspect = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(~suspect).unionByName(drop_copies(marked.where(suspect), id_column)).drop("_word", "_bits")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version``. Every task reduces its own rows before the shuffle."""
     values = [column(name) for name in df.columns if name not in keys]

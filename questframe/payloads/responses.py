@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questframe.operators.json_parsing import with_parsed_json
-from questframe.operators.ordering import drop_copies, latest_per_key
+from questframe.operators.ordering import drop_rare_copies, latest_per_key
 
 OK = "ok"
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -18,7 +18,8 @@ FETCH_ORDER = ("fetched_at", "response_id")
 
 def answers_of(responses: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's responses with status 200, each once."""
-    return drop_copies(responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200)), "response_id")
+    answers = responses.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))
+    return drop_rare_copies(answers, "response_id")
 
 
 def parse_bodies(responses: DataFrame, schema: str) -> DataFrame:
@@ -45,13 +46,8 @@ def classify_responses(responses: DataFrame, schema: str, complete: Column, priv
     return with_parsed_json(responses, answer, schema).withColumn("status", status).drop("well_formed")
 
 
-def accepted(classified: DataFrame) -> DataFrame:
-    """The classified responses that can be used."""
-    return classified.where(F.col("status") == OK)
-
-
 def rejected(classified: DataFrame) -> DataFrame:
-    """The other classified responses, with status, request keys and raw payload, ready to be quarantined."""
+    """The unusable classified responses, with status, request keys and raw payload, ready to be quarantined."""
     return classified.where(F.col("status") != OK).drop("body")
 
 

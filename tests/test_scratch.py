@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from questframe.operators.ordering import with_position
-from questframe.scratch import checkpoint, scratch_folder, shared_folder
+from questframe.scratch import Scratch, checkpoint, materialize, scratch_folder, shared_folder
 from questframe.session import session_settings
+from questframe.sources.files import size_in_bytes
 
 
 def session_with(master, setting):
@@ -56,3 +57,12 @@ def test_settings_are_restored_even_after_an_error(spark):
     with pytest.raises(KeyError), session_settings(spark, changed):
         raise KeyError
     assert [spark.conf.get(name, None) for name in changed] == ["8", None]
+
+
+def test_working_tables_go_when_their_block_ends_and_results_stay(spark):
+    with Scratch(spark) as scratch:
+        working = scratch.store(spark.range(5), "numbers")
+        files, result = working.inputFiles(), materialize(working, "numbers")
+        assert all(size_in_bytes(spark, path) for path in files)
+    assert not any(size_in_bytes(spark, path) for path in files)
+    assert result.count() == 5
