@@ -19,9 +19,9 @@ from questframe.operators.ordering import latest_per_key
 from questframe.operators.reshaping import empty_table
 from questframe.payloads import raids
 from questframe.payloads.responses import FETCH_ORDER, OK
-from questframe.scratch import checkpoint, materialize
+from questframe.scratch import Scratch, checkpoint
 from questframe.sources import files
-from questframe.sources.csv_files import nested_as_json, write_csv
+from questframe.sources.csv_files import nested_as_json
 from questframe.sources.keyed_folder import CSV, KeyedFolder, hash_buckets
 from questframe.sources.tables import SCHEMAS, deliver, read_landed
 
@@ -30,49 +30,58 @@ MIN_BUCKETS = 8
 
 
 class Dataset(NamedTuple):
-    """One saved table: the list that it comes from, and how an element becomes a row."""
+    """One saved table: its list, how an element becomes a row, and whether undeclared members are saved too."""
 
     endpoint: str
     member: str
     columns: Callable[[Column], list[Column]]
+    lossless: bool = False
 
 
 ENDPOINT_KEYS = {"fights": ["report_id"], "events": ["report_id", "event_kind"]}
 DATASETS = {
-    "fights": Dataset("fights", "fights", raids.fight_columns),
+    "fights": Dataset("fights", "fights", raids.fight_columns, lossless=True),
     "players": Dataset("fights", "friendlies", raids.friendly_columns),
     "enemies": Dataset("fights", "enemies", raids.enemy_columns),
-    "events": Dataset("events", "events", raids.event_columns),
+    "events": Dataset("events", "events", raids.event_columns, lossless=True),
 }
 
 
 def extract_raid_logs(spark: SparkSession, responses: str, output: str, buckets: int | None = None) -> DataFrame:
     """Save each listed report's latest datasets, and return how many rows were saved of each.
 
-    ``responses`` holds landed raid responses. ``output`` gets a folder per dataset, plus this
-    run's ``reports`` list and ``quarantine``. ``buckets`` is the number of partitions of a new dataset; by
-    default it follows the size of the input.
+    ``responses`` holds landed raid responses. ``output`` gets a folder per dataset, the list of ``reports`` and this
+    run's ``quarantine``. A fight or event that has more than the declared columns hold is also saved whole, in
+    ``as_received``. ``buckets`` is the number of partitions of a new dataset; by default it follows the input's size.
     """
-    current = _current_responses(read_landed(spark, responses, "raid_responses"))
+    buckets = buckets or max(MIN_BUCKETS, math.ceil(files.size_in_bytes(spark, responses) / INPUT_BYTES_PER_BUCKET))
+    with Scratch(spark) as scratch:
+        landed = read_landed(spark, responses, "raid_responses")
+        current = scratch.store(_current_responses(landed), "shelves", ["shelf"])
 
-    def shelf(name: str) -> DataFrame:
-        return current.where(F.col("shelf") == name).drop("shelf")
+        def shelf(name: str) -> DataFrame:
+            return current.where(F.col("shelf") == name).drop("shelf")
 
-    reports = checkpoint(raids.guild_reports(shelf("reports")))
-    listed = Lookup(reports.select("report_id").distinct(), ["report_id"])
-    buckets = buckets or max(MIN_BUCKETS, math.ceil(files.size_in_bytes(spark, responses) / INPUT_BYTES_PER_BUCKET))
+        reports = scratch.store(raids.guild_reports(shelf("reports")), "reports")
+        listed = Lookup(reports.select("report_id").distinct(), ["report_id"])
 
-    def save(name: str) -> DataFrame:
-        wanted = listed.join(shelf(DATASETS[name].endpoint), spread_by=["response_id"])
-        return _save(wanted, name, saved_dataset(spark, output, name, buckets))
+        def save(name: str) -> DataFrame:
+            wanted = listed.join(shelf(DATASETS[name].endpoint), spread_by=["response_id"])
+            return _save(wanted, name, saved_dataset(spark, output, name, buckets), scratch)
 
-    _, _, *counts = run_concurrently(
-        spark,
-        lambda: write_csv(reports, f"{output}/reports"),
-        lambda: deliver(shelf("rejected"), output, "quarantine"),
-        *[partial(save, name) for name in DATASETS],
-    )
-    return union_by_name(counts)
+        _, _, *counts = run_concurrently(
+            spark,
+            lambda: saved_reports(spark, output, buckets).upsert(reports),
+            lambda: deliver(shelf("rejected"), output, "quarantine"),
+            *[partial(save, name) for name in DATASETS],
+        )
+        return checkpoint(union_by_name(counts))
+
+
+def saved_reports(spark: SparkSession, output: str, buckets: int = MIN_BUCKETS) -> KeyedFolder:
+    """The list of all reports that any run has seen, each as the latest such run listed it."""
+    path, schema = f"{output}/reports", raids.guild_reports(empty_table(spark, SCHEMAS["raid_responses"])).schema
+    return KeyedFolder(spark, path, schema, ["report_id"], hash_buckets(spark, path, "report_id", buckets), CSV)
 
 
 def saved_dataset(spark: SparkSession, output: str, name: str, buckets: int = MIN_BUCKETS) -> KeyedFolder:
@@ -101,20 +110,26 @@ def _current_responses(landed: DataFrame) -> DataFrame:
     }
     keyed = shelved.where(shelf.isNotNull()).withColumns(subjects)
     latest = latest_per_key(keyed, ["shelf", "report_id", *subjects], FETCH_ORDER)
-    return materialize(latest.select(*shelved.columns), "shelves", ["shelf"])
+    return latest.select(*shelved.columns)
 
 
 def _rows(responses: DataFrame, dataset: Dataset) -> DataFrame:
     """A row per element, and for an empty list one row without a ``pos``."""
     keys = ENDPOINT_KEYS[dataset.endpoint]
+    columns = dataset.columns(F.col("element"))
+    if dataset.lossless:
+        elements = raids.lossless_elements(responses, dataset.member, keys)
+        return nested_as_json(elements.select(*keys, "pos", *columns, "as_received"))
     parsed = raids.parse_list(responses, dataset.member)
     elements = parsed.select(*keys, F.posexplode_outer("elements").alias("pos", "element"))
-    return nested_as_json(elements.select(*keys, "pos", *dataset.columns(F.col("element"))))
+    return nested_as_json(elements.select(*keys, "pos", *columns))
 
 
-def _save(current: DataFrame, name: str, folder: KeyedFolder) -> DataFrame:
+def _save(current: DataFrame, name: str, folder: KeyedFolder, scratch: Scratch) -> DataFrame:
     """Store one dataset of the current responses and count its rows as they read back."""
-    folder.upsert(_rows(current, DATASETS[name]), deletion=F.col("pos").isNull())
+    rows = _rows(current, DATASETS[name])
+    # Merging into earlier rows reads the new ones twice.
+    folder.upsert(scratch.store(rows, name) if folder.has_partitions() else rows, deletion=F.col("pos").isNull())
     counts = folder.read().groupBy(*folder.keys).count()
     return current.join(counts, list(folder.keys), "left").select(
         "report_id",

@@ -1,3 +1,7 @@
+import csv
+import io
+import json
+
 import pytest
 
 from questframe import cli
@@ -53,6 +57,7 @@ def test_a_later_raid_extract_replaces_its_reports_and_keeps_the_others(spark, t
         return raid_extract.saved_dataset(spark, output, name)
 
     output, awkward = str(tmp_path / "out"), 'The "Keeper",\nof Keys'
+    unforeseen = {"amount": 7, "overheal": 12, "target": {"name": awkward}}
     first = run(
         "first",
         response(1, [{"id": "r", "start": 0}, {"id": "R"}, {"id": None}], endpoint="reports"),
@@ -60,7 +65,7 @@ def test_a_later_raid_extract_replaces_its_reports_and_keeps_the_others(spark, t
         response(3, roster([fight(0, 1)]), endpoint="fights", report_id="unlisted"),
         response(4, {"fights": []}, hour=9, endpoint="fights", report_id="r"),
         response(5, events((1, 1, 5), (2, 1, 6)), endpoint="events", report_id="R", event_kind="healing"),
-        response(6, events((3, 1, 7)), endpoint="events", report_id="R", event_kind="casts"),
+        response(6, {"events": [unforeseen]}, endpoint="events", report_id="R", event_kind="casts"),
     )
     assert first == [
         ("R", "events_casts", 1),
@@ -70,6 +75,8 @@ def test_a_later_raid_extract_replaces_its_reports_and_keeps_the_others(spark, t
         ("r", "players", 2),
     ]
     assert tuples(spark.read.parquet(f"{output}/quarantine").select("response_id")) == [(4,)]
+    saved_whole = [text and json.loads(text) for (text,) in tuples(saved("events").read().select("as_received"))]
+    assert saved_whole == [None, None, unforeseen]
 
     second = run(
         "second",
@@ -78,6 +85,7 @@ def test_a_later_raid_extract_replaces_its_reports_and_keeps_the_others(spark, t
     )
     assert second == [("R", "events_healing", 0)]
     assert tuples(saved("events").lookup(report_id="R").select("event_kind", "amount")) == [("casts", 7)]
+    assert tuples(raid_extract.saved_reports(spark, output).read().select("report_id")) == [(None,), ("R",), ("r",)]
     kept_fights = saved("fights").lookup(report_id="r")
     assert tuples(kept_fights.select("name", "time_to_kill")) == [(awkward, "00H:01M:01S")] * 2
 
@@ -138,6 +146,22 @@ def test_fight_files_are_typed_and_keep_their_duplicates(spark, tmp_path):
     assert found == [(1, 20, True, " x ", None)] * 2 + [(2, None, None, None, None)]
 
 
+def test_no_file_record_or_carriage_return_is_lost(spark, tmp_path):
+    files = {
+        "a.csv": 'name,id\r\n"\r",1\r\n"x\r",2\nx,2\r\n',
+        "_b.csv": "\r\nname,id\r\nname,id\r\n",
+        ".c.csv": 'id,name\n3,"y\r"\r\n4\n5,z,surplus',
+    }
+    folder = tmp_path / "in 100%"
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    records = [record for text in files.values() for record in csv.DictReader(io.StringIO(text.lstrip(), newline=""))]
+    for job in (csv_merge.merge_profile_chunks, csv_merge.stack_fight_files):
+        names = tuples(job(spark, str(folder), str(tmp_path / "out")).select("name"))
+        assert sorted(name or "" for (name,) in names) == sorted(record["name"] or "" for record in records)
+
+
 def test_command_line(spark, tiny_tables, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["list"])
