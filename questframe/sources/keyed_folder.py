@@ -107,18 +107,10 @@ class KeyedFolder:
         files.write_note(self.spark, self._journal_state, _PENDING)
         self._apply_journal(may_empty=deletion is not None)
 
-    def clear(self) -> None:
-        """Replace the contents by no rows."""
-        self._write_nothing(self.path)
-
     def has_partitions(self) -> bool:
-        """Whether any rows were stored since the folder was made or cleared."""
+        """Whether any rows were stored since the folder was made."""
         return files.first_name_starting(self.spark, self.path, f"{self.partitioning.name}=") is not None
 
-    def size_in_bytes(self) -> int:
-        """The size of the stored rows, without the journal."""
-        return files.size_in_bytes(self.spark, self.path) - files.size_in_bytes(self.spark, self._journal)
-
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal/partitions"

@@ -36,19 +36,27 @@ def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def merge_into(
-    stream: DataFrame, table: CurrentTable, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
-) -> DataStreamWriter:
-    """A writer that merges each batch into ``table``, after ``prepare`` has left one version of each key."""
-
-    def merge(batch: DataFrame, _: int) -> None:
-        rows = prepare(batch).persist()
-        try:
-            table.merge(rows)
-        finally:
-            rows.unpersist()
-
-    return stream.writeStream.outputMode("update").foreachBatch(merge)
+def keep_current(
+    stream: DataFrame,
+    table: CurrentTable,
+    output: str,
+    interval: str | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Merge a stream into ``table``, after ``prepare`` has left one version of each key in a batch.
+
+    When this returns, the table's folder holds all that was read, and its rows are the result.
+    """
+
+    def merge(batch: DataFrame, number: int) -> None:
+        table.record(prepare(batch), number)
+        if (number + 1) % table.batches_per_compaction == 0:
+            table.compact()
+
+    name, writer = table.main.path.rpartition("/")[2], stream.writeStream.outputMode("update").foreachBatch(merge)
+    run_streams(table.main.spark, output, interval, **{name: writer})
+    table.compact()
+    return table.main.read()
 
 
 def run_streams(spark: SparkSession, output: str, interval: str | None, **writers: DataStreamWriter) -> None:

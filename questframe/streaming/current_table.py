@@ -1,49 +1,49 @@
-"""The table that a stream keeps current, at a cost per batch that does not grow with the whole table."""
+"""The table that a stream keeps current, at a cost per batch that does not grow with the table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from questframe.sources.keyed_folder import KeyedFolder, newest_rows
+from questframe.operators.reshaping import empty_table
+from questframe.sources import files
+from questframe.sources.keyed_folder import KeyedFolder
 
-SMALL_TABLE_BYTES = 1 << 30
-RECENT_SHARE = 0.02
+_BATCH = "batch_"
 
 
 @dataclass(frozen=True)
 class CurrentTable:
     """The rows of each key's greatest ``version``, so that late and replayed batches do no harm.
 
-    A batch's keys fall in nearly every partition, so merging it rewrites nearly the whole folder. That is fine
-    for a small table. For a large one, batches are merged into a second folder of recent changes, which is
-    folded in only when it reaches a share of the main one. :meth:`read` combines the two.
+    A batch's keys fall in nearly every partition, so merging each would rewrite nearly the whole folder. Batches are
+    therefore only recorded, and compacted into the ``main`` folder together: after every ``batches_per_compaction``,
+    and before the job returns. This is the same for tables of any size.
     """
 
     main: KeyedFolder
     version: Sequence[str]
+    batches_per_compaction: int = 20
 
-    def merge(self, rows: DataFrame) -> None:
-        """Store ``rows``, which hold one version of each key, unless a greater one is already there."""
-        recent, size = self._recent, self.main.size_in_bytes()
-        if size <= SMALL_TABLE_BYTES:
-            self.main.upsert(rows, self.version)
+    def record(self, rows: DataFrame, batch: int) -> None:
+        """Keep ``rows``, which hold one version of each key. A replayed batch replaces its earlier attempt."""
+        changes = rows.select(*self.main.schema.names, F.lit(batch).cast("bigint").alias("_batch"))
+        changes.write.mode("overwrite").parquet(f"{self._changes}/{_BATCH}{batch}")
+
+    def compact(self) -> None:
+        """Merge the recorded batches into the main folder. If this is interrupted, the next call completes it."""
+        spark = self.main.spark
+        if files.first_name_starting(spark, self._changes, _BATCH) is None:
             return
-        recent.upsert(rows, self.version)
-        if recent.size_in_bytes() > RECENT_SHARE * size:
-            self.main.upsert(recent.read(), self.version)
-            recent.clear()
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        settled, keys = self.main.read(), list(self.main.keys)
-        if not self._recent.has_partitions():
-            return settled
-        recent = self._recent.read()
-        changed = recent.select(*keys).distinct()
-        contested = newest_rows(settled.join(changed, keys, "left_semi"), recent, keys, self.version)
-        return settled.join(changed, keys, "left_anti").unionByName(contested).select(*settled.columns)
+        schema = StructType([*self.main.schema, StructField("_batch", LongType())])
+        changes = spark.read.schema(schema).parquet(self._changes, recursiveFileLookup=True)
+        newest_first = Window.partitionBy(*self.main.keys).orderBy(*map(F.desc, [*self.version, "_batch"]))
+        newest = changes.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
+        self.main.upsert(newest, self.version)
+        empty_table(spark, schema).write.mode("overwrite").parquet(self._changes)
 
     @property
-    def _recent(self) -> KeyedFolder:
-        return replace(self.main, path=f"{self.main.path}_recent")
+    def _changes(self) -> str:
+        return f"{self.main.path}/_journal/changes"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from questframe.operators.ordering import latest_per_key
 from questframe.payloads.responses import FETCH_ORDER, parse_bodies
 from questframe.sources.keyed_folder import KeyedFolder, hash_buckets
-from questframe.streaming.arrivals import FILES_PER_BATCH, merge_into, read_arrivals, run_streams
+from questframe.streaming.arrivals import FILES_PER_BATCH, keep_current, read_arrivals
 from questframe.streaming.current_table import CurrentTable
 
 _KEYS = ("report_id", "event_kind")
@@ -33,8 +33,8 @@ def maintain_report_events(
     path = f"{output}/current_events"
     by_report = hash_buckets(spark, path, "report_id", buckets)
     table = CurrentTable(KeyedFolder(spark, path, _latest_events(lists).schema, _KEYS, by_report), FETCH_ORDER)
-    run_streams(spark, output, interval, current_events=merge_into(lists, table, _latest_events))
-    return table.read().where(F.col("pos").isNotNull()).drop("fetched_at")
+    current = keep_current(lists, table, output, interval, _latest_events)
+    return current.where(F.col("pos").isNotNull()).drop("fetched_at")
 
 
 def _latest_events(lists: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.sources.keyed_folder import KeyedFolder, Partitioning
-from questframe.streaming.arrivals import FILES_PER_BATCH, merge_into, read_arrivals, run_streams
+from questframe.streaming.arrivals import FILES_PER_BATCH, keep_current, read_arrivals
 from questframe.streaming.current_table import CurrentTable
 from questframe.timeseries.monthly import monthly_means
 
@@ -24,6 +24,4 @@ def maintain_monthly_prices(
     by_year = Partitioning("year", F.year("month_end"))
     folder = KeyedFolder(spark, f"{output}/monthly_prices", months.schema, ["item_id", "month_end"], by_year)
     # A month's count of quotes only grows, which makes it the row's version.
-    table = CurrentTable(folder, version=["quotes"])
-    run_streams(spark, output, interval, monthly_prices=merge_into(months, table))
-    return table.read()
+    return keep_current(months, CurrentTable(folder, version=["quotes"]), output, interval)

@@ -6,7 +6,7 @@ from questframe.operators.ordering import latest_per_key
 from questframe.payloads.profiles import character_profiles, classify
 from questframe.payloads.responses import FETCH_ORDER, rejected
 from questframe.sources.keyed_folder import KeyedFolder, hash_buckets
-from questframe.streaming.arrivals import FILES_PER_BATCH, append_to, merge_into, read_arrivals, run_streams
+from questframe.streaming.arrivals import FILES_PER_BATCH, append_to, keep_current, read_arrivals, run_streams
 from questframe.streaming.current_table import CurrentTable
 
 
@@ -47,6 +47,4 @@ def upsert_profiles(
     path = f"{output}/current_profiles"
     folder = KeyedFolder(spark, path, fetched.schema, ["id"], hash_buckets(spark, path, "id", buckets))
     table = CurrentTable(folder, FETCH_ORDER)
-    writer = merge_into(fetched, table, lambda batch: latest_per_key(batch, ["id"], FETCH_ORDER))
-    run_streams(spark, output, interval, current_profiles=writer)
-    return table.read()
+    return keep_current(fetched, table, output, interval, lambda batch: latest_per_key(batch, ["id"], FETCH_ORDER))

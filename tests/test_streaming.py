@@ -5,12 +5,12 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from questframe.sources.keyed_folder import KeyedFolder
-from questframe.streaming import current_table
+from questframe.sources.keyed_folder import KeyedFolder, hash_buckets
+from questframe.streaming.current_table import CurrentTable
 from questframe.streaming.events import maintain_report_events
 from questframe.streaming.prices import maintain_monthly_prices
 from questframe.streaming.profiles import ingest_profiles, upsert_profiles
-from tests.helpers import NAN, START, landed, response, tuples
+from tests.helpers import NAN, START, from_columns, landed, response, tuples
 from tests.payload_samples import events, profile
 
 
@@ -26,13 +26,6 @@ def arrive(spark, tmp_path):
     return deliver_and_run
 
 
-@pytest.fixture(params=["small table", "changes pending", "changes folded in"])
-def any_table_size(request, monkeypatch):
-    if request.param != "small table":
-        monkeypatch.setattr(current_table, "SMALL_TABLE_BYTES", 0)
-        monkeypatch.setattr(current_table, "RECENT_SHARE", 1000 if request.param == "changes pending" else 0)
-
-
 def test_ingest_saves_each_distinct_profile_once_across_restarts(spark, arrive, tmp_path):
     def levels(*chunks):
         return tuples(arrive(ingest_profiles, "profile_responses", *chunks).select("level"))
@@ -63,16 +56,34 @@ def test_a_job_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_pat
         assert tuples(job.result().select("response_id")) == [(1,)]
 
 
-def test_upsert_ignores_late_and_failed_responses(arrive, any_table_size):
+def test_upsert_ignores_late_and_failed_responses(spark, arrive, tmp_path):
     def current(*chunks):
         return tuples(arrive(upsert_profiles, "profile_responses", *chunks).select("id", "response_id"))
 
     assert current([response(5, profile(1), hour=5), response(4, profile(1), hour=5)]) == [(1, 5)]
     assert current([response(6, profile(1), hour=1), response(7, profile(1), 500, hour=9)]) == [(1, 5)]
     assert current([response(8, profile(1), hour=5)], [response(9, profile(2))]) == [(1, 8), (2, 9)]
+    read_directly = spark.read.parquet(f"{tmp_path}/out/current_profiles")
+    assert tuples(read_directly.select("id", "response_id")) == [(1, 8), (2, 9)]
+
+
+def test_a_batch_leaves_the_stored_files_alone_until_compaction(spark, tmp_path):
+    def rows(*values):
+        return from_columns(spark, **dict(zip(["key", "version"], zip(*values))))
+
+    folder = KeyedFolder(spark, str(tmp_path), rows((1, 1)).schema, ["key"], hash_buckets(spark, str(tmp_path), "key"))
+    table = CurrentTable(folder, ["version"])
+    table.record(rows((1, 5), (2, 5)), batch=0)
+    table.compact()
+    files = set(tmp_path.glob("bucket*/*"))
+    for batch, values in [(1, (1, 7)), (1, (1, 7)), (2, (1, 7)), (3, (1, 6)), (4, (2, 4))]:
+        table.record(rows(values), batch)
+    assert set(tmp_path.glob("bucket*/*")) == files
+    table.compact()
+    assert tuples(folder.read()) == [(1, 7), (2, 5)]
 
 
-def test_an_empty_refetch_removes_events_for_good(arrive, any_table_size):
+def test_an_empty_refetch_removes_events_for_good(arrive):
     def current(*fetches):
         keys = {"endpoint": "events", "report_id": "r"}
         chunk = [response(hour, body, hour=hour, event_kind=kind, **keys) for hour, kind, body in fetches]
@@ -106,13 +117,13 @@ def test_prices_count_each_quote_once_even_when_a_batch_is_replayed(arrive, monk
     unpriced = (date(2020, 1, 31), 1, 0, None)
     assert months((1, old_year, 10.0), (2, new_year, NAN)) == [(date(2019, 12, 31), 1, 1, 10.0), unpriced]
 
-    upsert = KeyedFolder.upsert
+    record = CurrentTable.record
 
     def die_after_writing(*arguments):
-        upsert(*arguments)
+        record(*arguments)
         raise OSError("a failure made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedFolder, "upsert", die_after_writing)
+        patch.setattr(CurrentTable, "record", die_after_writing)
         months((1, old_year, 10.0), (3, old_year, 20.0))
     assert months((3, old_year, 20.0)) == [(date(2019, 12, 31), 2, 2, 15.0), unpriced]
