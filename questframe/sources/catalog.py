@@ -1,5 +1,6 @@
 """Named tables for dashboards: publish, read a range, append and clear."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -10,10 +11,11 @@ from pyspark.sql.types import StructType
 from questframe.functions.columns import column, quoted
 from questframe.functions.numeric import add_up
 from questframe.operators.reshaping import empty_table
-from questframe.scratch import checkpoint, unique_name
+from questframe.scratch import Scratch, checkpoint, unique_name
 from questframe.session import session_settings
 
 _REPLACE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
+_REPLACE_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 
 
 class Appended(NamedTuple):
@@ -64,16 +66,33 @@ def clear_table(spark: SparkSession, name: str) -> None:
 def clear_range(spark: SparkSession, name: str, key: str, low: Any, high: Any) -> None:
     """Remove the rows whose ``key`` lies from ``low`` to ``high`` inclusive.
 
-    Of a partitioned table only the partitions that hold such rows are rewritten.
+    Of a partitioned table only the partitions that hold such rows are rewritten, all in one write. Such a write
+    leaves alone a partition for which it has no rows, so each that loses them all is then emptied by name.
     """
-    in_range = column(key).between(low, high)
+    table, in_range = spark.table(name), column(key).between(low, high).eqNullSafe(True)
     partition_columns = [field.name for field in spark.catalog.listColumns(name) if field.isPartition]
-    values = [column(field).cast("string").alias(field) for field in partition_columns]
-    for partition in spark.table(name).where(in_range).select(*values).distinct().collect():
-        kept = spark.table(name).where(~in_range | column(key).isNull())
-        for field, value in partition.asDict().items():
-            kept = kept.where(column(field).cast("string").eqNullSafe(value))
-        _overwrite_partition(checkpoint(kept.drop(*partition_columns)), name, partition.asDict())
+    partition = F.struct(*[column(field).cast("string").alias(field) for field in partition_columns])
+    hits = table.groupBy(partition.alias("_partition")).agg(
+        F.bool_or(in_range).alias("_some"), F.bool_and(in_range).alias("_all")
+    )
+    touched = checkpoint(hits.where("_some"))
+    thinned = touched.where(~F.col("_all"))
+    if not thinned.isEmpty():
+        if partition_columns and _insists_on_static_overwrites(spark, name):
+            raise ValueError(f"{name} has the option partitionOverwriteMode=static, so a write would replace it whole.")
+        with Scratch(spark) as scratch, session_settings(spark, _REPLACE_WRITTEN_PARTITIONS):
+            kept = table.where(~in_range).join(thinned, partition == F.col("_partition"), "semi")
+            scratch.store(kept, "kept_rows").write.insertInto(name, overwrite=True)
+    nothing = empty_table(spark, table.drop(*partition_columns).schema)
+    for emptied in touched.where("_all").toLocalIterator():
+        _overwrite_partition(nothing, name, emptied["_partition"].asDict())
+
+
+def _insists_on_static_overwrites(spark: SparkSession, name: str) -> bool:
+    """A table's own option outranks the session's setting."""
+    details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0])
+    options = {option.lower(): value.lower() for option, value in details.get("storage_properties", {}).items()}
+    return options.get("partitionoverwritemode") == "static"
 
 
 def _overwrite_partition(rows: DataFrame, name: str, partition: Mapping[str, str | None]) -> None:

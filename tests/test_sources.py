@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from questframe.scratch import unique_name
 from questframe.session import session_settings
 from questframe.sources import catalog
-from questframe.sources.csv_files import read_csv, read_csv_folder, write_csv
+from questframe.sources.csv_files import read_csv, write_csv
+from questframe.sources.csv_folder import read_csv_folder
 from questframe.sources.keyed_folder import CSV, PARQUET, KeyedFolder, hash_buckets
 from questframe.sources.tables import read_landed
 from tests.helpers import NAN, from_columns, plan_of, tuples
@@ -30,7 +31,7 @@ def test_csv_is_written_in_partitions_and_chunks(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("out/kind=b/*.csv")] == ['tags\n"[1,2]"\n']
 
 
-def test_folder_reader_agrees_with_the_csv_module(spark, tmp_path, either_size):
+def test_folder_reader_agrees_with_the_csv_module(spark, tmp_path):
     choose, expected = random.Random(3), []
     for number in range(40):
         header = choose.sample(["", "a", "b", "c, d", "other", "A"], choose.randint(2, 6))
@@ -103,6 +104,14 @@ def test_clearing_leaves_other_rows_and_the_table(spark, tmp_path, partition_by,
         assert tuples(spark.table(name)) == tuples(rows)
 
 
+def test_a_table_that_only_allows_whole_overwrites_keeps_its_rows(spark, tmp_path):
+    name, rows = unique_name("stock"), from_columns(spark, key=[1, 2, 3], shelf=["a", "a", "b"])
+    rows.write.partitionBy("shelf").saveAsTable(name, path=str(tmp_path / "stock"), partitionOverwriteMode="static")
+    with pytest.raises(ValueError, match="replace it whole"):
+        catalog.clear_range(spark, name, "key", 1, 1)
+    assert tuples(spark.table(name)) == tuples(rows)
+
+
 def keyed_folder(spark, tmp_path, file_format=PARQUET, buckets=3):
     schema = from_columns(spark, key=["a"], version=[1], value=[1]).schema
     path = str(tmp_path / "table")
