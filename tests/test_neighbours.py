@@ -5,6 +5,7 @@ import pytest
 from questframe.operators.oversampling import smote, synthetic_rows
 from questframe.plans import features
 from questframe.sources.accounts import MEASURES, measured_accounts
+from questframe.spatial import neighbours
 from questframe.spatial.neighbours import nearest_neighbours
 from tests.helpers import frame, from_columns, tuples
 
@@ -19,7 +20,27 @@ def plain_neighbours(points, k=5):
     return found
 
 
-def test_neighbours_are_exact_with_ties_copies_and_tiny_groups(spark, either_size):
+@pytest.fixture
+def small_tiles(monkeypatch):
+    """Leave the cells far larger than a tile may be, and check the size of every group that a task gets."""
+    deal, largest = neighbours._deal, []
+
+    def measured(rows, **shares):
+        dealt = deal(rows, **shares)
+        largest.append(max(size for *_, size in tuples(dealt.groupBy("_group", "cell", *shares).count())))
+        return dealt
+
+    monkeypatch.setattr(neighbours, "_deal", measured)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 200)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 30)
+    yield
+    assert 200 < max(largest) < 2.4 * 200
+
+
+@pytest.mark.parametrize("limits", [None, "as_if_large", "small_tiles"])
+def test_neighbours_are_exact_with_ties_copies_and_tiny_groups(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
     random = np.random.default_rng(13)
     groups = {
         "cloud": random.lognormal(size=(2500, 3)) * [1, 50, 0.01],
@@ -83,3 +104,14 @@ def test_smote_is_repeatable_and_keeps_groups_apart(spark):
     made = tuples(synthetic_rows(df, "id", ["x"], "label", within=["part"]))
     assert [(part, int(x)) for part, *_, x in made] == [(0, 0)] * 4 + [(1, 50)] * 4
     assert made == tuples(synthetic_rows(df.repartition(3), "id", ["x"], "label", within=["part"]))
+
+
+def test_one_search_serves_overlapping_groups_like_one_search_each(spark):
+    ids = np.arange(300)
+    # Fold 3 is one stretch of the line, so without it the rows at its ends lose most of their spare neighbours.
+    rows = pd.DataFrame({"id": ids, "x": np.where(ids == 0, -50, ids**1.1), "label": ids < 100})
+    fold = np.where((ids > 0) & (ids < 40), 3, ids % 3)
+    df = spark.createDataFrame(pd.concat([rows[fold != held_out].assign(part=held_out) for held_out in range(4)]))
+    flags = (False, True)
+    apart, shared = (tuples(synthetic_rows(df, "id", ["x"], "label", ["part"], overlapping=flag)) for flag in flags)
+    assert shared == apart
