@@ -62,7 +62,7 @@ def _cluster(
 ) -> DataFrame:
     """Rows at one ``position`` become one weighted *site*, named by their lowest id, and share its fate."""
     side = reach / math.sqrt(3) * (1 - 1e-9)
-    located = rows.select(id_column, *position)
+    located = checkpoint(rows.select(id_column, *position))
     sites = checkpoint(
         located.groupBy(*position)
         .agg(F.count("*").alias("weight"), F.min(id_column).alias("site"))
@@ -71,7 +71,7 @@ def _cluster(
     )
     loose = checkpoint(_loose_sites(sites, reach, min_samples))
     core = checkpoint(sites.join(loose, "site", "left_anti"))
-    core = lookup_join(core, _cell_clusters(core, side, reach), ["cell"], ["site"])
+    core = checkpoint(lookup_join(core, _cell_clusters(core, side, reach), ["cell"], ["site"]))
     reached = _close_pairs(loose, core, reach).groupBy("other").agg(F.min("cluster_id").alias("cluster_id"))
     cluster = F.col("cluster_id")
     outer = loose.join(reached, F.col("site") == F.col("other"), "left").withColumns(

@@ -95,7 +95,7 @@ def _discordant_pairs(points: DataFrame, ranks: DataFrame, strip_points: int) ->
     remaining = _most_points(points)
     width = min(strip_points, max(_MIN_STRIP_POINTS, math.ceil(2 * remaining ** (2 / 3))))
     while remaining > 2 * width:
-        placed = _with_strips(points, rank_axes(points) if strips else ranks, width)
+        placed = checkpoint(_with_strips(points, rank_axes(points) if strips else ranks, width))
         add_strips(placed, F.col("x_strip"), "x", "y")
         add_strips(placed, F.col("y_strip"), "x_strip", "y")
         points = checkpoint(placed.groupBy("pair", "x_strip", "y_strip").sum("weight").toDF("pair", "x", "y", "weight"))
