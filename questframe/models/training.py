@@ -34,21 +34,25 @@ def with_weights(examples: DataFrame, weights: Mapping[float, float]) -> DataFra
     return examples.withColumn("weight", by_label[F.col("label")])
 
 
-def with_balanced_weights(examples: DataFrame) -> DataFrame:
-    """Add a ``weight`` under which each of a few classes has the same total."""
-    sizes = dict(examples.groupBy("label").count().collect())
-    weights = {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()}
-    return with_weights(examples, weights)
+def class_sizes(examples: DataFrame) -> dict[float, int]:
+    """The number of examples with each of a few labels."""
+    return dict(examples.groupBy("label").count().collect())
+
+
+def with_balanced_weights(examples: DataFrame, sizes: Mapping[float, int] | None = None) -> DataFrame:
+    """Add a ``weight`` under which each class has the same total. Known :func:`class_sizes` save a pass."""
+    sizes = sizes or class_sizes(examples)
+    return with_weights(examples, {label: sum(sizes.values()) / (len(sizes) * size) for label, size in sizes.items()})
 
 
 @contextmanager
-def cached_for_training(df: DataFrame, *order: str) -> Iterator[DataFrame]:
+def cached_for_training(df: DataFrame, *order: str, rows: int | None = None) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a ``with`` block, partitioned and sorted by the ``order`` columns.
 
     MLlib seeds its random draws per partition. The fixed layout makes them independent of how the input was
-    stored, and the same again when a lost partition is recomputed.
+    stored, and the same again when a lost partition is recomputed. A known number of ``rows`` saves a pass.
     """
-    rows = df.count()
+    rows = rows or df.count()
     busy = min(task_count(df.sparkSession), math.ceil(rows / _MIN_TASK_ROWS))
     arranged = df.repartition(max(2, busy, math.ceil(rows / _MAX_TASK_ROWS)), *order).sortWithinPartitions(*order)
     try:
