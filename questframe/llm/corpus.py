@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.functions.columns import column, quoted
+from questframe.session import set_default
 
 KEY = ["key", "version"]
 ROW = "row"
 MISSING_ID = 2**63 - 1
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 << 20
-
 
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Each row's ``doc_id`` and ``text``, the two ``KEY`` columns, which are never null, and the whole ``ROW``."""
@@ -54,5 +52,4 @@ def fold_of(id_column: str, folds: int) -> Column:
 
 def use_small_batches(spark: SparkSession) -> None:
     """Hand Python 8 MB of documents at a time, unless the session sets a size. Spark's 64 MB crowd an executor."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))

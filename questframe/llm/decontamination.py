@@ -107,7 +107,8 @@ def _overlap_spans(documents: DataFrame, benchmark: DataFrame, family: SeedFamil
 
         training_seeds = _seeds(documents.select(*KEY, "text"), family, wanted).drop("tokens")
         lookup = Lookup(test_seeds, ["seed"], F.lit(_ENTRIES_PER_SEED), stored=True)
-        windows = lookup.join(training_seeds, [*KEY, "position"]).mapInArrow(
+        hits = scratch.store(lookup.join(training_seeds, [*KEY, "position"]), "seed_hits")
+        windows = hits.mapInArrow(
             partial(_verify, family=family), "key bigint, version int, item_id bigint, start bigint, end bigint"
         )
         spans = materialize(_merge_windows(windows.distinct()), "benchmark_overlaps")
