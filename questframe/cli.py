@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from questframe import plans
 from questframe.jobs import (
     achievement_matrix,
+    csv_inference,
     csv_merge,
+    lapse_scoring,
     platform_extract,
     profile_enrichment,
     quarantine,
     raid_extract,
+    raid_schema,
 )
 from questframe.session import build_session
 from questframe.sources.tables import deliver
@@ -27,11 +30,15 @@ JOBS = (
     profile_enrichment.enrich_profiles,
     achievement_matrix.build_achievement_matrix,
     raid_extract.extract_raid_logs,
+    raid_schema.discover_raid_tables,
     platform_extract.extract_platform,
     quarantine.quarantine_responses,
     csv_merge.concatenate_folder,
     csv_merge.merge_profile_chunks,
     csv_merge.stack_fight_files,
+    csv_inference.stack_typed_folders,
+    lapse_scoring.train_lapse_model,
+    lapse_scoring.score_accounts,
     profiles.ingest_profiles,
     profiles.upsert_profiles,
     events.maintain_report_events,

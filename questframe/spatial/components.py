@@ -56,10 +56,10 @@ def _follow(df: DataFrame, merges: Lookup, name: str) -> DataFrame:
 
 
 def _finish(edges: DataFrame) -> DataFrame:
-    return edges.groupBy().applyInPandas(_label_graph, "node bigint, component bigint")
+    return edges.groupBy().applyInPandas(label_graph, "node bigint, component bigint")
 
 
-def _label_graph(edges: pd.DataFrame) -> pd.DataFrame:
+def label_graph(edges: pd.DataFrame) -> pd.DataFrame:
     """Hook each edge's higher root under its lower one and shortcut the paths, until all edges agree."""
     nodes, ends = np.unique(edges[["a", "b"]].to_numpy(), return_inverse=True)
     parent = np.arange(len(nodes))

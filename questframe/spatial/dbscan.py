@@ -32,7 +32,7 @@ def dbscan(
 
     A row is core if at least ``min_samples`` rows, itself included, lie within the Euclidean distance ``eps``.
     A cluster's id is the lowest of its core rows' integer ids; a border row joins the lowest cluster in reach,
-    and noise gets -1. Grids suit few dimensions: for more than three features, cluster their principal components.
+    and noise gets -1. Grids suit few dimensions: for more than three features, see :mod:`.feature_dbscan`.
     """
     if not 0 < len(features) <= len(sphere.AXES):
         raise ValueError(f"DBSCAN takes one to {len(sphere.AXES)} features.")

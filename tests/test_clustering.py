@@ -122,3 +122,25 @@ def test_other_linkages_are_exact_on_few_points(spark, linkage, combine):
         clusters = [other for other in clusters if other not in (a, b)] + [a + b]
         heights.append(height)
     np.testing.assert_allclose([node.distance for node in tree.nodes[12:]], heights)
+
+
+def test_two_stage_ward_holds_up_where_accounts_far_outnumber_leaves(spark, small_tables):
+    x = standardised(spark, small_tables)
+    centres, sizes, chain, merges = x.copy(), np.ones(len(x)), [], []
+    # Exact Ward by following chains of nearest neighbours.
+    while len(merges) < len(x) - 1:
+        chain = chain or [sizes.argmax()]
+        costs = np.square(centres - centres[chain[-1]]).sum(axis=1) * sizes / (1 + sizes / sizes[chain[-1]])
+        costs[sizes == 0] = costs[chain[-1]] = np.inf
+        if len(chain) == 1 or costs[chain[-2]] > costs.min():
+            chain.append(costs.argmin())
+            continue
+        pair = [chain.pop(), chain.pop()]
+        merges.append((costs.min(), *pair))
+        centres[pair[0]], sizes[pair] = np.average(centres[pair], 0, sizes[pair]), (sizes[pair].sum(), 0)
+    exact = np.arange(len(x))
+    for _, kept, gone in sorted(merges)[:-6]:
+        exact[exact == exact[gone]] = exact[kept]
+    found = frame(segmentation.agglomerative_assign(spark, small_tables), "account_id")["cluster"]
+    assert len(x) > 20 * 200
+    assert inertia_of(x, found.to_numpy()) <= 1.1 * inertia_of(x, exact)

@@ -129,5 +129,5 @@ def test_only_repeated_payloads_are_shuffled(spark, monkeypatch):
     monkeypatch.setattr(ordering, "drop_copies", shuffle)
     rows = from_columns(spark, id=[*range(1000), *range(10)], payload=["text"] * 1010)
     assert tuples(ordering.drop_rare_copies(rows, "id")) == [(number, "text") for number in range(1000)]
-    assert tuples(shuffle.call_args.args[0].select("id")) == [(number,) for number in range(10)]
+    assert tuples(shuffle.call_args.args[0].select("id")) == [(number // 2,) for number in range(20)]
     assert ordering.drop_rare_copies(rows, "id", filter_bits=7).count() == 1000
