@@ -25,6 +25,9 @@ ORDERS = (1, 2, 3, 4, 5)
 
 _END_OF_TEXT = ord("\n")
 _PORTION_BYTES = 4 << 20
+_GRAMS_PER_TASK = 1_000_000
+_SLOTS_PER_SLICE = 1 << 16
+_SPREAD = 0x9E3779B97F4A7C15
 # A counter is two bytes: its zeros and its ones on a logarithmic scale, exact up to 8 and reaching 2**51.
 _LEVELS_PER_DOUBLING = 5
 _PRIOR_COUNT = 0.15
@@ -38,7 +41,7 @@ _GRAMS_PER_UPDATE = 512
 _WEIGHT_RATE, _MAP_RATE = 0.05, 0.02
 _BYTES_PER_UPDATE = 256
 _DOCUMENT_RATE = 1e-4
-_DOCUMENTS_ABREAST = 48
+_DOCUMENTS_ABREAST = 24
 
 Integers = TypeVar("Integers", np.ndarray, Column)
 
@@ -127,8 +130,7 @@ class Mixer:
 
     def code_lengths(self, texts: pa.Array) -> pa.Array:
         """The ``bits`` that each text costs, and its ``bytes``."""
-        grams, starts = text_grams(texts)
-        rows, distinct = pd.factorize(grams, size_hint=len(grams) // 8)
+        distinct, rows, starts = _distinct_grams(texts)
         evidence, lengths = self._evidence(distinct), np.diff(starts)
         bits = np.zeros(len(texts))
         longest_first = np.argsort(-lengths)
@@ -212,10 +214,28 @@ def _context_slot(history: Integers, order: int, slots: int) -> Integers:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in portions(batch["text"], _PORTION_BYTES):
-            counted = np.unique(text_grams(batch["text"][part])[0], return_counts=True)
-            yield pa.record_batch(list(counted), ["gram", "count"])
+    """Most grams recur in every portion, so a task adds up its counts until it holds too many."""
+    grams = counts = nothing = np.zeros(0, np.int64)
+    for texts in (batch["text"][part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES)):
+        if len(grams) > _GRAMS_PER_TASK:
+            yield pa.record_batch({"gram": grams, "count": counts})
+            grams = counts = nothing
+        fresh, fresh_counts = np.unique(text_grams(texts)[0], return_counts=True)
+        grams, counts = np.concatenate([grams, fresh]), np.concatenate([counts, fresh_counts])
+        merged = np.argsort(grams, kind="stable")
+        firsts = np.flatnonzero(np.diff(grams[merged], prepend=-1))
+        grams, counts = grams[merged[firsts]], np.add.reduceat(counts[merged], firsts)
+    yield pa.record_batch({"gram": grams, "count": counts})
+
+
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct :func:`text_grams`, which of them stands at each byte, and where each text's bytes start."""
+    grams, starts = text_grams(texts)
+    # The hash table is quicker if keys differ in all their bits. Multiplying by an odd number can be undone.
+    spread = grams.view(np.uint64)
+    spread *= np.uint64(_SPREAD)
+    rows, distinct = pd.factorize(spread, size_hint=len(grams) // 8)
+    return (distinct * np.uint64(pow(_SPREAD, -1, 2**64))).view(np.int64), rows, starts
 
 
 def _fill_counters(grams: DataFrame, slots: int) -> np.ndarray:
@@ -232,12 +252,19 @@ def _fill_counters(grams: DataFrame, slots: int) -> np.ndarray:
         return F.least(F.rint(_LEVELS_PER_DOUBLING * F.log2(count + 1)), F.lit(255)).cast("bigint")
 
     by_slot = contexts.select(F.inline(F.array(*decisions)), "count").groupBy("slot")
-    filled = by_slot.agg(((F.col("slot") * 256 + level(0)) * 256 + level(1)).alias("entry")).select("entry")
-    counters = np.zeros(slots, np.uint16)
-    for entries in filled.toArrow()["entry"].chunks:
-        slot, state = np.divmod(entries.to_numpy(), 1 << 16)
-        counters[slot] = state
-    return counters
+    states = by_slot.agg((level(0) * 256 + level(1)).alias("state"))
+    width = min(slots, _SLOTS_PER_SLICE)
+
+    def lay_out(key: tuple[pa.Scalar], filled: pa.Table) -> pa.Table:
+        dense = np.zeros(width, np.uint16)
+        dense[filled["slot"].to_numpy() % width] = filled["state"].to_numpy()
+        return pa.table({"number": [key[0].as_py()], "states": [dense.tobytes()]})
+
+    slices = states.groupBy(F.floor(F.col("slot") / width)).applyInArrow(lay_out, "number bigint, states binary")
+    counters = np.zeros((slots // width, width), np.uint16)
+    for number, dense in slices.collect():
+        counters[number] = np.frombuffer(dense, np.uint16)
+    return counters.ravel()
 
 
 def _train_mixer(shard: pa.Table, counters: np.ndarray) -> pa.Table:
@@ -256,15 +283,14 @@ def _code_online(evidence: np.ndarray, rows: np.ndarray, starts: np.ndarray, len
     """
     weights = np.zeros((len(starts), 1, evidence.shape[1]), np.float32)
     weights[:, 0, 0] = 1
-    bits = np.zeros(len(starts))
+    saved = np.zeros(len(starts))
     for done in range(0, lengths[0], _BYTES_PER_UPDATE):
         active = np.count_nonzero(lengths > done)
         ahead = np.arange(done, done + _BYTES_PER_UPDATE)
         stretch = np.where(ahead < lengths[:active, None], rows.take(starts[:active, None] + ahead, mode="clip"), -1)
         inputs = evidence.take(stretch, axis=0).swapaxes(1, 2).copy().view(np.int8).astype(np.float32)
-        logit = (weights[:active] / _UNIT @ inputs).clip(-10, 10)
-        probability = 0.5 + 0.5 * np.tanh(logit / 2)
-        bits[:active] -= np.log2(probability.reshape(active, 8, -1).prod(axis=1)).sum(axis=1, dtype=float)
-        weights[:active, 0] += np.vecdot(inputs, 1 - probability) * (_DOCUMENT_RATE / _UNIT)
-    # A place beyond the end had even odds and so was charged eight bits.
-    return bits - 8 * (-lengths % _BYTES_PER_UPDATE)
+        # Each bit had the probability (1 + lead) / 2. A place beyond the end has no lead and saves nothing.
+        lead = np.tanh((weights[:active] / (2 * _UNIT) @ inputs).clip(-5, 5))
+        saved[:active] += np.log2((1 + lead).reshape(active, 8, -1).prod(axis=1)).sum(axis=1, dtype=float)
+        weights[:active, 0] += np.vecdot(inputs, 1 - lead) * (_DOCUMENT_RATE / (2 * _UNIT))
+    return 8 * lengths - saved

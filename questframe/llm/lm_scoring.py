@@ -18,6 +18,7 @@ from questframe.scratch import Scratch, materialize
 # No word holds white space, so this can stand for the end of a text.
 _END = b" "
 _BYTES_PER_WORD = 16
+_LOG_UNITS = 2.0**34
 
 
 def score_documents(
@@ -119,8 +120,8 @@ def _tally_rare(scored: DataFrame, rare_words: DataFrame, smoothing: float) -> D
     tokens = scored.select(*KEY, "rare").dropDuplicates(KEY).select(*KEY, F.explode("rare").alias("token"))
     weight = 1 + F.floor(F.octet_length("token") / _BYTES_PER_WORD)
     counted = Lookup(rare_words, ["token"], weight, stored=True).join(tokens, KEY, keep_unmatched=True)
-    # Decimals add up to the same total in any order.
-    log_count = F.log10(F.zeroifnull("count") + smoothing).cast("decimal(16, 12)")
+    # Integers add up to the same total in any order.
+    log_count = F.rint(F.log10(F.zeroifnull("count") + smoothing) * _LOG_UNITS).cast("bigint")
     return counted.groupBy(*KEY).agg(
-        F.count("count").alias("rare_known"), F.sum(log_count).cast("double").alias("rare_log_sum")
+        F.count("count").alias("rare_known"), (F.sum(log_count) / _LOG_UNITS).alias("rare_log_sum")
     )

@@ -24,11 +24,12 @@ def baseline(rows, training):
     for doc_id, text in rows:
         own = [counts[token] for token in tokens(text)]
         score = sum(math.log10((count + 0.1) / total) for count in own)
-        yield doc_id, len(own), sum(count > 0 for count in own), counts.total(), round(score, 5)
+        yield doc_id, len(own), sum(count > 0 for count in own), counts.total(), score
 
 
-def rounded(scores):
-    return [(row.doc_id, row.n_tokens, row.n_known, row.train_tokens, round(row.base_score, 5)) for row in scores]
+def assert_baseline(scores, rows, training):
+    found = in_order((row.doc_id, row.n_tokens, row.n_known, row.train_tokens, row.base_score) for row in scores)
+    assert found == [(*row[:-1], pytest.approx(row[-1], rel=1e-10)) for row in in_order(baseline(rows, training))]
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +81,7 @@ def test_odd_rows_get_exact_baselines_however_many_words_are_joined(spark, as_if
     rows = [*training, (50, "never seen WORDS"), (51, prose(51, 100, vocabulary=50))]
     tables = corpus(spark, rows), corpus(spark, training)
     found = score_documents(*tables, slot_bits=16, broadcast_bytes=broadcast_bytes).collect()
-    assert in_order(rounded(found)) == in_order(baseline(rows, training))
+    assert_baseline(found, rows, training)
     assert all(-math.inf < row.score < 0 for row in found)
 
 
@@ -95,6 +96,6 @@ def test_the_query_learns_from_nine_tenths(spark, tiny_tables):
     rows = table_rows(tiny_tables, "documents", "doc_id", "text")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 10 == 0}
     scores = queries.language_model_scores(spark, tiny_tables).collect()
-    assert in_order(rounded(scores)) == in_order(baseline(rows, [row for row in rows if row[0] not in held_out]))
+    assert_baseline(scores, rows, [row for row in rows if row[0] not in held_out])
     assert {row.doc_id for row in scores if row.held_out} == held_out
     assert np.median([row.bits_per_byte for row in scores if row.held_out]) < 2.6
