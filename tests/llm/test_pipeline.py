@@ -49,7 +49,7 @@ def test_every_stage_takes_effect(spark, tables):
     assert texts == {**dict(labelled[1::2]), 31: prose(31, 40), 33: original}
 
 
-@pytest.mark.parametrize(("number", "kept"), enumerate([10, 7, 7, 10]))
+@pytest.mark.parametrize(("number", "kept"), [(0, 10), (1, 7), (2, 7), (3, 10)])
 def test_a_filtering_stage_keeps_the_columns_of_odd_and_empty_tables(spark, tables, number, kept):
     docs, (_, stage) = documents(spark, odd_rows()), corpus_pipeline.STAGES[number]
     filtered = stage(spark, docs, tables)
