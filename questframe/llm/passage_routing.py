@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questframe.llm.corpus import KEY
@@ -21,6 +21,9 @@ from questframe.scratch import Scratch
 SECTION_WORDS = 1024
 PLACE = [*KEY, "start"]
 
+_RUNS = "key bigint, version int, start int, skip int, windows int, section int, anchor bigint, copies int"
+_PASSAGES = "key bigint, version int, start int, text binary, words int, home bigint, reference boolean"
+
 
 def route_passages(
     documents: DataFrame, window: int, anchor_words: int, max_copies: int, scratch: Scratch
@@ -34,26 +37,29 @@ def route_passages(
     references stay bounded however often a text is copied or varied.
     """
     texts = documents.select(*KEY, F.lit(0).alias("start"), F.col("text").cast("binary"))
-    is_rare = F.col("total") <= max_copies
-    runs = _repeated_runs(texts, window, anchor_words, scratch)
-    runs = runs.withColumns({"reference": is_rare, "home": F.when(is_rare, F.xxhash64("first")).otherwise(0)})
-    passages = _cut_passages(texts, runs, window, scratch)
+    is_rare, first_section = F.col("total") <= max_copies, F.xxhash64("first")
+    by_anchor = {"reference": is_rare, "home": F.when(is_rare, first_section).otherwise(0)}
+    passages = _passages(texts, window, anchor_words, by_anchor, scratch)
 
     frequent = passages.where(~F.col("reference")).select(*PLACE, "text")
-    runs = _repeated_runs(frequent, window, window, scratch)
-    runs = runs.withColumns({"reference": F.col("first") == F.struct(*KEY, "section"), "home": F.xxhash64("first")})
-    return passages.where("reference").unionByName(_cut_passages(frequent, runs, window, scratch))
+    by_window = {"reference": F.col("first") == F.struct(*KEY, "section"), "home": first_section}
+    return passages.where("reference").unionByName(_passages(frequent, window, window, by_window, scratch))
+
 
+def _passages(texts: DataFrame, window: int, anchor_words: int, roles: dict[str, Column], into: Scratch) -> DataFrame:
+    """The passages whose anchors occur repeatedly. ``roles`` may use an anchor's ``total`` and ``first`` section."""
+    with Scratch(texts.sparkSession) as scratch:
+        runs = texts.mapInArrow(partial(_anchor_runs, window=window, anchor_words=anchor_words), _RUNS)
+        runs = scratch.store(runs, "anchor_runs")
+        section = F.struct(*KEY, "section")
+        anchors = runs.groupBy("anchor").agg(F.sum("copies").alias("total"), F.min(section).alias("first"))
+        repeated = Lookup(scratch.store(anchors.where(F.col("total") > 1), "repeated"), ["anchor"], stored=True)
 
-def _repeated_runs(texts: DataFrame, window: int, anchor_words: int, scratch: Scratch) -> DataFrame:
-    """The runs of windows whose anchor occurs more than once, with its ``total`` and its ``first`` section."""
-    schema = "key bigint, version int, start int, skip int, windows int, section int, anchor bigint, copies int"
-    runs = texts.mapInArrow(partial(_anchor_runs, window=window, anchor_words=anchor_words), schema)
-    runs = scratch.store(runs, "anchor_runs")
-    section = F.struct(*KEY, "section")
-    anchors = runs.groupBy("anchor").agg(F.sum("copies").alias("total"), F.min(section).alias("first"))
-    repeated = scratch.store(anchors.where(F.col("total") > 1), "repeated_anchors")
-    return Lookup(repeated, ["anchor"], stored=True).join(runs, [*PLACE, "skip"])
+        routed = repeated.join(runs, [*PLACE, "skip"]).withColumns(roles)
+        run = F.struct("skip", "windows", "section", "home", "reference")
+        listed = scratch.store(routed.groupBy(*PLACE).agg(F.sort_array(F.collect_set(run)).alias("runs")), "listed")
+        passages = texts.join(listed, PLACE).mapInArrow(partial(_merge_runs, window=window), _PASSAGES)
+        return into.store(passages, "passages")
 
 
 def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
@@ -93,13 +99,6 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _cut_passages(texts: DataFrame, runs: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    run = F.struct("skip", "windows", "section", "home", "reference")
-    listed = scratch.store(runs.groupBy(*PLACE).agg(F.sort_array(F.collect_set(run)).alias("runs")), "listed_runs")
-    schema = "key bigint, version int, start int, text binary, words int, home bigint, reference boolean"
-    return scratch.store(texts.join(listed, PLACE).mapInArrow(partial(_merge_runs, window=window), schema), "passages")
-
-
 def _merge_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in portions(batch["text"])):
         runs = rows["runs"].flatten()

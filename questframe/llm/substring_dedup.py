@@ -93,9 +93,9 @@ def _streams_with_automata(passages: DataFrame, sharding: Sharding, scratch: Scr
     laned = loads.join(passages, PLACE).withColumn("lane", F.pmod(F.xxhash64(*PLACE), "lanes"))
     streams = laned.groupBy("shard", "lane").agg(F.collect_list(F.struct(*PLACE, "text")).alias("passages"))
     if measure(automata, F.col("bytes")) <= sharding.broadcast_bytes:
-        return streams.join(F.broadcast(automata), "shard").select("passages", "automaton")
+        return streams.join(F.broadcast(automata), "shard")
     copies = loads.join(automata, ["shard"]).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    return streams.join(copies.hint("merge"), ["shard", "lane"]).select("passages", "automaton")
+    return streams.join(copies.hint("merge"), ["shard", "lane"])
 
 
 def _build(shard: pa.Table) -> pa.Table:
@@ -104,13 +104,14 @@ def _build(shard: pa.Table) -> pa.Table:
         first_places.setdefault(text, tuple(place))
     automaton = SuffixAutomaton.of((place, text.split()) for text, place in first_places.items())
     packed = pickle.dumps(tuple(automaton))
-    return pa.table({"shard": shard["shard"][:1], "automaton": [packed], "bytes": [len(packed)]})
+    compressed = pa.compress(packed, "zstd", asbytes=True)
+    return pa.table({"shard": shard["shard"][:1], "automaton": [compressed], "bytes": [len(packed)]})
 
 
 def _match(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for passages, packed in zip(batch["passages"], batch["automaton"], strict=True):
-            automaton = SuffixAutomaton(*pickle.loads(packed.as_buffer()))
+        for passages, compressed, size in zip(batch["passages"], batch["automaton"], batch["bytes"], strict=True):
+            automaton = SuffixAutomaton(*pickle.loads(pa.decompress(compressed.as_buffer(), size.as_py(), "zstd")))
             spans = []
             for key, version, start, text in zip(*[field.to_pylist() for field in passages.values.flatten()]):
                 statistics = automaton.matching_statistics((key, version, start), text.split())
