@@ -7,14 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questframe.llm.corpus import KEY, keyed, use_small_batches
 from questframe.llm.tokenizing import Encoder
 from questframe.llm.words import binary_array, ranges
-from questframe.operators.combining import lookup_join
+from questframe.operators.combining import Lookup, union_by_name
 from questframe.operators.ordering import slice_by_range, with_running_total
+from questframe.scratch import checkpoint
 
 PIECES = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,
     ids binary"""
@@ -54,6 +56,7 @@ def pack_documents(
 
     The corpus is divided into blocks of about ``block_bytes`` of consecutive documents. Within a block, padding
     plus ``penalties`` is minimal; a block's end costs less than one sequence. The blocks depend on the data alone.
+    Rows that share an id, have none or are copies are spread over blocks like any others.
 
     Every document ends in ``end_id``, which is all that a null or empty text has. A long text runs over as many
     sequences as it needs. A repeated row is packed each time, rows without an id come last, and an empty table
@@ -68,7 +71,8 @@ def pack_documents(
         # A worker keeps a broadcast value between tasks, and with it the words that the encoder has met.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        ordered = block.sort_by([(name, "ascending") for name in KEY])
+        order = pc.sort_indices(block, [(name, "ascending") for name in (*KEY, "text")]).to_numpy()
+        ordered = block.take(np.repeat(order, block["copies"].to_numpy()[order]))
         return _pack_block(ordered, shared.value["encoder"], end_id, window, penalties)
 
     documents = keyed(docs, id_column, text_column).select("doc_id", *KEY, F.make_valid_utf8("text").alias("text"))
@@ -101,13 +105,47 @@ def choose_cuts(positions: Sequence[int], penalties: Sequence[int], window: int)
 
 
 def _with_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
-    """Add each document's ``block``, from a running total of the bytes in small ranges of ids."""
-    without_id = F.when(F.col("doc_id").isNull(), F.col("version").cast("bigint") + 2**31).otherwise(0)
-    ranged = documents.withColumn("id_range", F.shiftright("key", _IDS_PER_RANGE_BITS) + without_id)
-    sizes = ranged.groupBy("id_range").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    """The documents with their ``block``, and the number of their ``copies`` that it holds.
+
+    A running total of the bytes in small ranges of ids places each range as a whole, so that few rows have to be
+    sorted. A range that would overfill a block is placed row by row instead.
+    """
+    ranged = documents.withColumn("id_range", F.shiftright("key", _IDS_PER_RANGE_BITS))
+    sizes = ranged.groupBy("id_range").agg(F.sum(_row_bytes()).alias("bytes"))
     totals = with_running_total(slice_by_range(sizes, ["id_range"]), [], ["id_range"], F.col("bytes"))
-    blocks = totals.select("id_range", F.floor(F.col("before") / block_bytes).alias("block"))
-    return lookup_join(ranged, blocks, ["id_range"], KEY).drop("id_range")
+    totals = checkpoint(totals.select("id_range", "before", (F.col("bytes") > block_bytes).alias("crowded")))
+    crowded = Lookup(totals.where("crowded").drop("crowded"), ["id_range"], stored=True)
+    ordinary = Lookup(totals.where(~F.col("crowded")).drop("crowded"), ["id_range"], stored=True)
+
+    placed = []
+    if crowded.size:
+        marked = crowded.join(ranged, KEY, keep_unmatched=True)
+        placed.append(_place_rows(marked.where(F.col("before").isNotNull()), block_bytes))
+        ranged = marked.where(F.col("before").isNull()).drop("before")
+    placed.append(ordinary.join(ranged, KEY).withColumn("copies", F.lit(1)))
+    block = F.floor(F.col("before") / block_bytes)
+    return union_by_name(placed).select(*documents.columns, "copies", block.alias("block"))
+
+
+def _place_rows(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """Move ``before`` from the start of each row's range to the row itself.
+
+    Equal rows are counted before they are shuffled, and come back as runs of ``copies`` that each fit a block.
+    """
+    size, copies, order = _row_bytes(), F.col("copies"), [*KEY, "text_hash"]
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).withColumn("text_hash", F.xxhash64("text"))
+    totals = with_running_total(slice_by_range(counted, order), ["id_range"], order, size * copies, before="in_range")
+    run_length = F.greatest(F.floor(block_bytes / size), F.lit(1))
+    runs = totals.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, run_length)))
+    return runs.select(
+        *rows.drop("before").columns,
+        (F.col("before") + F.col("in_range") + F.col("first") * size).alias("before"),
+        F.least(run_length, copies - F.col("first")).alias("copies"),
+    )
+
+
+def _row_bytes() -> Column:
+    return F.octet_length("text").cast("bigint") + 1
 
 
 def _pack_block(block: pa.Table, encoder: Encoder, end_id: int, window: int, penalties: Penalties) -> pa.Table:

@@ -77,6 +77,27 @@ def test_odd_rows_are_packed_whole_and_in_order(spark, either_size):
     assert in_order(documents) == expected
 
 
+def test_a_dominant_id_and_a_run_of_long_texts_are_spread_over_blocks(spark, either_size):
+    rows = [(7, "The same row again.")] * 600 + [(8, prose(number, 5)) for number in range(200)]
+    rows += [(None, prose(number, 5)) for number in range(200)] + [(None, None)] * 2500
+    rows += [(128 + number, prose(number, 100)) for number in range(20)] + [(6, "before"), (9, "after"), (999, "far")]
+    packed = pack_documents(corpus(spark, rows), queries.tokenizer_file(), end_id=1, window=64, block_bytes=1000)
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    assert max(sequence_lengths(pieces)) <= 64
+
+    documents, block_bytes = [], defaultdict(int)
+    for piece in pieces:
+        ids = np.frombuffer(piece.ids, "<u4").tolist()
+        if piece.start == 0:
+            documents.append((piece.doc_id, []))
+        documents[-1][1].extend(ids)
+        block_bytes[piece.sequence_id >> 32] += len(TOKENIZER.decode(ids))
+    expected = in_order((doc_id, ids_of(text)) for doc_id, text in rows)
+    assert [row[0] for row in documents] == [row[0] for row in expected]
+    assert in_order(documents) == expected
+    assert max(block_bytes.values()) <= 2000
+
+
 def test_a_document_is_cut_between_sentences(spark):
     text = "The cat sat on the mat. " * 40
     pieces = pack_documents(corpus(spark, [text]), queries.tokenizer_file(), end_id=1, window=64).collect()
