@@ -12,17 +12,23 @@ _COMPANION_FIELDS = ["warc_date", "record_id", "http_head", "payload"]
 _RESPONSE_FIELDS = [*_COMPANION_FIELDS, "record_type", "refers_to", "payload_bytes", "payload_digest"]
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, records_per_row: int = 10_000) -> DataFrame:
     """One row per capture: its ``capture_id``, ``target_uri``, ``response``, ``requests`` and ``metadata``.
 
     A capture is a response, resource or revisit record, whose id it takes, with the request and metadata records that
     ``WARC-Concurrent-To`` ties to it. Crawlers differ in who names whom, so a link counts in both directions, and may
     lead through one other request or metadata record. The records may lie in different files.
 
+    No task could hold a capture to which much of a crawl is tied. One with more than ``records_per_row`` records is
+    therefore dealt into rows of about that many, numbered by ``part``. Part 0, the only one of any ordinary capture,
+    has the response.
+
     A record that is tied to several responses joins the nearest, then that with the least id. One that is tied to
     none is a capture of its own with a null ``response``. Records that share an id count once, and one without an id
     is named after its contents. Other types of record are left out. No records give no captures.
     """
+    if records_per_row < 1:
+        raise ValueError("records_per_row must be positive.")
     relevant = records.where(F.col("record_type").isin(*CONTENT_TYPES, *_COMPANION_TYPES))
     relevant = relevant.select("target_uri", "concurrent_to", *_RESPONSE_FIELDS)
     named = relevant.withColumn("record_id", F.coalesce("record_id", F.md5(F.to_json(F.struct("*")))))
@@ -35,10 +41,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     with Scratch(records.sparkSession) as scratch:
         stored = scratch.store(named, "records")
         responses = stored.where(is_response).withColumn("capture_id", F.col("record_id"))
-        others = stored.where(~is_response).dropDuplicates(["record_id"])
-        others = others.join(scratch.store(_owners(stored, responses), "owners"), "record_id", "left")
-        members = responses.unionByName(others.withColumn("capture_id", F.coalesce("capture_id", "record_id")))
-        captures = members.groupBy("capture_id").agg(
+        owners = _with_parts(scratch.store(_owners(stored, responses), "owners"), records_per_row, scratch)
+        others = stored.where(~is_response).dropDuplicates(["record_id"]).join(owners, "record_id", "left")
+        others = others.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
+        members = responses.unionByName(others, allowMissingColumns=True)
+        captures = members.groupBy("capture_id", F.zeroifnull("part").alias("part")).agg(
             F.coalesce(F.min(F.when(is_response, F.col("target_uri"))), F.min("target_uri")).alias("target_uri"),
             F.min(F.when(is_response, F.struct(*_RESPONSE_FIELDS))).alias("response"),
             companions("request").alias("requests"),
@@ -50,7 +57,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def with_originals(captures: DataFrame, fields: Column) -> DataFrame:
     """Add to each revisit, as ``original``, some ``fields`` of the capture that it refers to; null for all others."""
     wanted = captures.select(F.col("response.refers_to").alias("refers_to")).dropna().distinct()
-    originals = captures.select(F.col("capture_id").alias("refers_to"), fields.alias("original"))
+    answered = captures.where(F.col("response").isNotNull())
+    originals = answered.select(F.col("capture_id").alias("refers_to"), fields.alias("original"))
     originals = materialize(originals.join(wanted, "refers_to", "semi"), "revisited")
     weight = 2 + F.floor(F.length(F.to_json(F.struct("original"))) / 32)
     referring = captures.withColumn("refers_to", F.col("response.refers_to"))
@@ -66,6 +74,14 @@ def metadata_field(name: str) -> Column:
     return F.nullif(F.regexp_extract(blocks, rf"(?im)^\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def _with_parts(owners: DataFrame, records_per_row: int, scratch: Scratch) -> DataFrame:
+    """Add each record's ``part``, which is null unless its capture is too large for one row."""
+    sizes = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+    large = Lookup(scratch.store(sizes.where(F.col("parts") > 1), "large_captures"), ["capture_id"], stored=True)
+    marked = large.join(owners, ["record_id"], keep_unmatched=True)
+    return marked.select(*owners.columns, F.pmod(F.xxhash64("record_id"), "parts").alias("part"))
+
+
 def _owners(records: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``capture_id`` of each ``record_id`` that is one or two links away from a response."""
     stated = records.select("record_id", F.explode("concurrent_to").alias("other"))

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import functions as F
 
 from questframe.llm import queries, queries_sql
-from questframe.llm.captures import assemble_captures, metadata_field
+from questframe.llm.captures import assemble_captures, metadata_field, with_originals
 from questframe.llm.warc import UNREADABLE, read_records, write_archives
 from questframe.operators.reshaping import literal_table
 from tests.helpers import assert_same_table, run_sql, tuples
@@ -77,6 +77,21 @@ def test_links_count_in_both_directions_and_across_files(spark, tmp_path):
     assert list(found.values()) == [("response", [], [])] * 2
 
 
+def test_a_capture_with_very_many_records_is_dealt_into_bounded_rows(spark, tmp_path, either_size):
+    notes = [f"m{number}" for number in range(400)]
+    revisit = record("revisit", "again").replace(b"Content-Length", b"WARC-Refers-To: <hot>\r\nContent-Length")
+    records = [record("response", "hot"), *(record("metadata", note, "hot") for note in notes)]
+    (tmp_path / "crawl.warc").write_bytes(b"".join([*records, revisit, record("request", "q", "again")]))
+    captures = assemble_captures(read_records(spark, str(tmp_path)), records_per_row=50)
+    ordinary, *parts = with_originals(captures, F.col("part")).orderBy("capture_id", "part").collect()
+
+    assert (ordinary.capture_id, ordinary.part, len(ordinary.requests), ordinary.original) == ("<again>", 0, 1, 0)
+    assert {row.capture_id for row in parts} == {"<hot>"}
+    assert [row.part for row in parts if row.response] == [0]
+    assert sorted(note.record_id for row in parts for note in row.metadata) == sorted(f"<{note}>" for note in notes)
+    assert max(len(row.metadata) for row in parts) <= 75
+
+
 def test_a_damaged_file_gives_its_sound_records_and_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("response", "r1") + record("response", "r2", block="x" * 50)[:-20])
     (tmp_path / "noise.warc.gz").write_bytes(b"\x1f\x8b not gzip")
