@@ -5,15 +5,20 @@ row within its list. Rows are never multiplied, and while the lists are small en
 shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questframe.operators.combining import Lookup, lookup_join
+from questframe.scratch import checkpoint
 from questframe.spatial import sphere
 
 _BAND_DEGREES = 0.5
 _TILE_DEGREES = 10.0
 _ROUNDING_KM = 1e-6
+# How many cell sides the first search for a nearest place reaches.
+_NEAR_CELLS = 3
 
 
 def with_nearest_place(
@@ -66,26 +71,38 @@ def _candidate_places(cells: DataFrame, places: DataFrame, radius: float, cell_k
     """Per cell, the places that can be nearest to some point in its box.
 
     Such a point is at most half the box's diagonal from the centre, so its nearest place is no further from
-    the centre than the centre's own nearest place plus one diagonal.
+    the centre than the centre's own nearest place plus one diagonal. Where places are dense, a search of the close
+    surroundings settles that bound; only the other cells are held against all places within the radius.
     """
-    reach = radius + cell_km
     sites = places.groupBy("lat", "lon").agg(F.min("place_id").alias("place_id"))
-    sites = sites.select("place_id", sphere.to_point().alias("site"))
-    by_block = Lookup(sphere.with_nearby_blocks(sites, F.col("site"), reach), ["block"])
-    box, centre, diagonal = F.col("box"), F.col("centre"), F.col("diagonal")
+    sites = checkpoint(sites.select("place_id", sphere.to_point().alias("site")))
+    box, centre, diagonal, bound = F.col("box"), F.col("centre"), F.col("diagonal"), F.col("bound")
     centres = cells.select(
         "_cell",
         sphere.box_centre(box).alias("centre"),
         (F.sqrt(sphere.squared_distance(box["low"], box["high"])) + _ROUNDING_KM).alias("diagonal"),
-    ).withColumn("block", sphere.block_of(centre, reach))
-
+    )
     distance = F.sqrt(sphere.squared_distance(centre, F.col("site")))
-    close = by_block.join(centres, ["_cell"]).where(distance <= radius + diagonal / 2)
-    bounds = close.groupBy("_cell").agg(F.min(distance + diagonal).alias("bound"))
-    candidates = by_block.join(centres.join(bounds, "_cell"), ["_cell"]).where(distance <= F.col("bound"))
+
+    def bounds(pairs: DataFrame) -> DataFrame:
+        in_radius = pairs.where(distance <= radius + diagonal / 2)
+        return in_radius.groupBy("_cell").agg(F.min(distance + diagonal).alias("bound"))
+
+    near_reach = _NEAR_CELLS * cell_km
+    with_near_sites, with_all_sites = _site_search(sites, near_reach), _site_search(sites, radius + cell_km)
+    tried = checkpoint(centres.join(bounds(with_near_sites(centres)).where(bound <= near_reach), "_cell", "left"))
+    settled, remote = tried.where(bound.isNotNull()), tried.where(bound.isNull()).drop("bound")
+    pairs = with_near_sites(settled).unionByName(with_all_sites(remote.join(bounds(with_all_sites(remote)), "_cell")))
+    candidates = pairs.where(distance <= bound)
     return candidates.groupBy("_cell").agg(F.collect_list(F.struct("place_id", "site")).alias("_sites"))
 
 
+def _site_search(sites: DataFrame, reach: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that pairs cells with the sites of their block, which include all within ``reach`` of the centre."""
+    by_block = Lookup(sphere.with_nearby_blocks(sites, F.col("site"), reach), ["block"], stored=True)
+    return lambda cells: by_block.join(cells.withColumn("block", sphere.block_of(F.col("centre"), reach)), ["_cell"])
+
+
 def _shapes_by_tile(shapes: DataFrame, label: str) -> DataFrame:
     """Per band of latitude and tile of longitude, the shapes that reach it, with their edges in that band."""
     rings = shapes.select("shape_id", label, F.posexplode("rings").alias("ring", "corners"))

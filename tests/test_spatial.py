@@ -52,6 +52,21 @@ def test_nearest_place_across_the_date_line_and_the_pole(spark, either_size):
     assert [row[-1] for row in tuples(with_nearest_place(rows, places, "id"))] == [2, 4, 3, None, None]
 
 
+def test_nearest_places_in_a_dense_town_and_its_empty_surroundings(spark, either_size):
+    draw = np.random.default_rng(5)
+
+    def scattered(name, spreads):
+        lat, lon = draw.normal([[48.0], [11.0]], np.repeat(spreads, 150))
+        return pd.DataFrame({name: range(len(lat)), "lat": lat, "lon": lon})
+
+    places, rows = scattered("place_id", [0.01, 0.1]), scattered("id", [0.01, 0.1, 0.5])
+    distances = [kilometres(row.lat, row.lon, places) for row in rows.itertuples()]
+    found = with_nearest_place(spark.createDataFrame(rows), spark.createDataFrame(places), "id")
+    assert [row.place_id for row in found.orderBy("id").collect()] == [
+        own.argmin() if own.min() <= 25 else None for own in distances
+    ]
+
+
 def test_shapes_have_holes_and_the_lowest_id_wins(spark, either_size):
     def square(low, high):
         return [
