@@ -6,7 +6,7 @@ that it has responses for while the others stay.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -65,15 +65,16 @@ def extract_raid_logs(spark: SparkSession, responses: str, output: str, buckets:
         reports = scratch.store(raids.guild_reports(shelf("reports")), "reports")
         listed = Lookup(reports.select("report_id").distinct(), ["report_id"])
 
-        def save(name: str) -> DataFrame:
-            wanted = listed.join(shelf(DATASETS[name].endpoint), spread_by=["response_id"])
-            return _save(wanted, name, saved_dataset(spark, output, name, buckets), scratch)
+        def save(endpoint: str) -> DataFrame:
+            names = [name for name, dataset in DATASETS.items() if dataset.endpoint == endpoint]
+            folders = {name: saved_dataset(spark, output, name, buckets) for name in names}
+            return _save(listed.join(shelf(endpoint), spread_by=["response_id"]), folders, scratch)
 
         _, _, *counts = run_concurrently(
             spark,
             lambda: saved_reports(spark, output, buckets).upsert(reports),
             lambda: deliver(shelf("rejected"), output, "quarantine"),
-            *[partial(save, name) for name in DATASETS],
+            *[partial(save, endpoint) for endpoint in ENDPOINT_KEYS],
         )
         return checkpoint(union_by_name(counts))
 
@@ -88,7 +89,7 @@ def saved_dataset(spark: SparkSession, output: str, name: str, buckets: int = MI
     """One of the saved datasets, to ``read()`` whole or to ``lookup(report_id=...)``."""
     dataset, path = DATASETS[name], f"{output}/{name}"
     keys = ENDPOINT_KEYS[dataset.endpoint]
-    nothing = empty_table(spark, SCHEMAS["raid_responses"])
+    nothing = _lists(empty_table(spark, SCHEMAS["raid_responses"]), [dataset])
     partitioning = hash_buckets(spark, path, "report_id", buckets)
     return KeyedFolder(spark, path, _rows(nothing, dataset).schema, keys, partitioning, CSV)
 
@@ -113,26 +114,37 @@ def _current_responses(landed: DataFrame) -> DataFrame:
     return latest.select(*shelved.columns)
 
 
-def _rows(responses: DataFrame, dataset: Dataset) -> DataFrame:
+def _lists(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The typed lists of some datasets of one endpoint."""
+    members = [dataset.member for dataset in datasets]
+    lossless = [dataset.member for dataset in datasets if dataset.lossless]
+    return raids.parse_lists(responses, members, lossless, ENDPOINT_KEYS[datasets[0].endpoint])
+
+
+def _rows(lists: DataFrame, dataset: Dataset) -> DataFrame:
     """A row per element, and for an empty list one row without a ``pos``."""
     keys = ENDPOINT_KEYS[dataset.endpoint]
-    columns = dataset.columns(F.col("element"))
-    if dataset.lossless:
-        elements = raids.lossless_elements(responses, dataset.member, keys)
-        return nested_as_json(elements.select(*keys, "pos", *columns, "as_received"))
-    parsed = raids.parse_list(responses, dataset.member)
-    elements = parsed.select(*keys, F.posexplode_outer("elements").alias("pos", "element"))
-    return nested_as_json(elements.select(*keys, "pos", *columns))
-
-
-def _save(current: DataFrame, name: str, folder: KeyedFolder, scratch: Scratch) -> DataFrame:
-    """Store one dataset of the current responses and count its rows as they read back."""
-    rows = _rows(current, DATASETS[name])
-    # Merging into earlier rows reads the new ones twice.
-    folder.upsert(scratch.store(rows, name) if folder.has_partitions() else rows, deletion=F.col("pos").isNull())
-    counts = folder.read().groupBy(*folder.keys).count()
-    return current.join(counts, list(folder.keys), "left").select(
-        "report_id",
-        F.concat_ws("_", F.lit(name), *folder.keys[1:]).alias("dataset"),
-        F.coalesce("count", F.lit(0)).alias("row_count"),
-    )
+    columns = dataset.columns(F.col("element")) + [F.col("as_received")] * dataset.lossless
+    return nested_as_json(raids.elements_of(lists, dataset.member, keys).select(*keys, "pos", *columns))
+
+
+def _save(current: DataFrame, folders: Mapping[str, KeyedFolder], scratch: Scratch) -> DataFrame:
+    """Store the datasets of one endpoint's current responses and count their rows as they read back."""
+    lists, shared = _lists(current, [DATASETS[name] for name in folders]), len(folders) > 1
+    if shared:
+        lists = scratch.store(lists, "lists")
+
+    def save(name: str, folder: KeyedFolder) -> DataFrame:
+        rows = _rows(lists, DATASETS[name])
+        # Merging into earlier rows reads the new ones twice.
+        if folder.has_partitions() and not shared:
+            rows = scratch.store(rows, name)
+        folder.upsert(rows, deletion=F.col("pos").isNull())
+        counts = folder.read().groupBy(*folder.keys).count()
+        return current.join(counts, list(folder.keys), "left").select(
+            "report_id",
+            F.concat_ws("_", F.lit(name), *folder.keys[1:]).alias("dataset"),
+            F.coalesce("count", F.lit(0)).alias("row_count"),
+        )
+
+    return union_by_name(run_concurrently(current.sparkSession, *[partial(save, *named) for named in folders.items()]))
