@@ -18,8 +18,8 @@ _MONTH_NAME = "|".join(_MONTHS)
 _DATE_LAYOUTS = {
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}": "ymd",
     r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}": "dmy",
-    r"(?:1[3-9]|2[0-9]|3[01])/[0-9]{1,2}/[0-9]{4}": "dmy",
-    r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}": "mdy",
+    r"(?:1[3-9]|2[0-9]|3[01])(?:/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{4}": "dmy",
+    r"[0-9]{1,2}(?:/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{4}": "mdy",
     rf"[0-9]{{1,2}} (?:{_MONTH_NAME}) [0-9]{{4}}": "dmy",
     rf"(?:{_MONTH_NAME}) [0-9]{{1,2}}, [0-9]{{4}}": "mdy",
 }
@@ -91,7 +91,7 @@ def _ip_address(match: str, cipher: Feistel) -> str | None:
 
 
 def _date(match: str, cipher: Feistel) -> str | None:
-    """A day gets the same pseudonym in every layout, except day-first with slashes.
+    """A day gets the same pseudonym in every layout, except day-first with slashes or hyphens.
 
     That layout is only recognised by a day above 12, so its pseudonyms must have one too.
     """
@@ -106,7 +106,7 @@ def _date(match: str, cipher: Feistel) -> str | None:
     if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
 
-    least_day = 13 if order == "dmy" and "/" in match else 1
+    least_day = 13 if order == "dmy" and re.search("[/-]", match) else 1
     while True:
         elapsed = cipher.permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
         day = date.fromordinal(FIRST_DAY + elapsed)
@@ -147,7 +147,7 @@ def _permute_digits(digits: str, cipher: Feistel, tweak: str, valid: Callable[[s
 KINDS = {
     "email": Kind(r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}", _email),
     "iban": Kind(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    "card": Kind(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}", _card),
+    "card": Kind(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
     "ssn": Kind(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     "phone": Kind(
         r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"

@@ -1,11 +1,15 @@
 """Replacing personal data by keyed pseudonyms of the same format."""
 
-from collections.abc import Sequence
+# The helpers are pickled with their annotations, and the class of a compiled pattern cannot be.
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from questframe.functions.columns import column
 from questframe.llm.corpus import ROW, original_rows
@@ -15,6 +19,8 @@ from questframe.llm.personal_data import KINDS
 # A value is not part of a longer word or number. Only a time of day may follow it directly.
 _BEFORE = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
 _AFTER = r"(?:(?=T[0-9]{2}:)|(?![A-Za-z0-9]|\.[0-9]))"
+_PSEUDONYMS = pa.list_(pa.struct({"kind": pa.string(), "pseudonym": pa.string()}))
+_REWRITTEN = pa.list_(pa.struct({"text": pa.string(), "pseudonyms": _PSEUDONYMS}))
 
 
 def pseudonymise(
@@ -24,7 +30,8 @@ def pseudonymise(
 
     Under one ``secret``, equal values get equal pseudonyms in every document and run, and different values never
     share one, so they stay linked without any table of values or shuffle. A value that fails its checksum or is no
-    real date stays as it is. ``pseudonyms`` is added: the ``kind`` and ``pseudonym`` of each replacement, in order.
+    real date stays as it is. A valid one is also found among other numbers, such as a card number after a year.
+    ``pseudonyms`` is added: the ``kind`` and ``pseudonym`` of each replacement, in order.
 
     A null text stays null and, like an empty one, has no pseudonyms. Rows are treated one by one, so ids, repeats
     and other columns make no difference, and an empty table gives an empty one.
@@ -35,36 +42,59 @@ def pseudonymise(
 def restore(
     docs: DataFrame, secret: bytes, kinds: Sequence[str] = tuple(KINDS), text_column: str = "text"
 ) -> DataFrame:
-    """Undo :func:`pseudonymise`. A date that was written without leading zeros may come back with them."""
+    """Undo :func:`pseudonymise`. A date that was written without leading zeros may come back with them.
+
+    A pseudonym that happens to pass a checksum together with a number right beside it is misread. Restoring the entry
+    of ``pseudonyms`` on its own gives the value then.
+    """
     return _replace(docs, Feistel(secret, inverse=True), kinds, text_column).drop("pseudonyms")
 
 
 def _replace(docs: DataFrame, cipher: Feistel, kinds: Sequence[str], text_column: str) -> DataFrame:
-    """Spark finds the candidates and splices their pseudonyms in. Only the candidates travel to Python."""
+    """Spark cuts out each candidate with the numbers that follow it. Only these stretches travel to Python."""
     if not cipher.secret or not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Pass a secret, and some of the kinds {', '.join(KINDS)}.")
-    chosen = {name: kind for name, kind in KINDS.items() if name in kinds}
-    pattern = F.lit(f"{_BEFORE}(?:{'|'.join(kind.pattern for kind in chosen.values())}){_AFTER}")
-    recognisers = {name: regex.compile(kind.pattern) for name, kind in chosen.items()}
-
-    def replace(match: str) -> dict:
-        name = next(name for name, recogniser in recognisers.items() if recogniser.fullmatch(match))
-        pseudonym = chosen[name].pseudonym(match, cipher)
-        return {"kind": pseudonym and name, "pseudonym": pseudonym or match}
+    patterns = {name: kind.pattern for name, kind in KINDS.items() if name in kinds}
+    candidate = "|".join(patterns.values())
+    stretch = F.lit(f"{_BEFORE}(?:{candidate}){_AFTER}(?:[ -](?:{candidate}|[0-9]++){_AFTER})*+")
+    by_kind = "|".join(f"(?P<{name}>{pattern})" for name, pattern in patterns.items())
+    finder = regex.compile(f"{_BEFORE}(?:{by_kind}){_AFTER}")
 
-    def replace_all(candidates: pa.Array) -> pa.Array:
-        replaced = [[replace(match) for match in matches or ()] for matches in candidates.to_pylist()]
-        return pa.array(replaced, pa.list_(pa.struct({"kind": pa.string(), "pseudonym": pa.string()})))
+    def rewrite_all(stretches: pa.Array) -> pa.Array:
+        rewritten = [[_rewrite(one, finder, cipher) for one in own or ()] for own in stretches.to_pylist()]
+        return pa.array(rewritten, _REWRITTEN)
 
     def splice(gap: Column, found: Column) -> Column:
-        return F.concat_ws("", gap, found["pseudonym"])
+        return F.concat_ws("", gap, found["text"])
 
     original = column(text_column).cast("string")
-    candidates = F.when(original.rlike("[0-9@]"), F.regexp_extract_all(original, pattern, 0))
-    replacer = F.arrow_udf(replace_all, "array<struct<kind: string, pseudonym: string>>")
-    replaced = docs.select(F.struct("*").alias(ROW), replacer(candidates).alias("found"))
+    stretches = F.when(original.rlike("[0-9@]"), F.regexp_extract_all(original, stretch, 0))
+    rewriter = F.arrow_udf(rewrite_all, from_arrow_type(_REWRITTEN))
+    replaced = docs.select(F.struct("*").alias(ROW), rewriter(stretches).alias("found"))
 
     text, found = F.col(ROW)[text_column].cast("string"), F.col("found")
-    rewritten = F.when(F.size(found) > 0, F.array_join(F.zip_with(F.split(text, pattern), found, splice), ""))
-    pseudonyms = F.filter(found, lambda one: one["kind"].isNotNull())
-    return original_rows(replaced, {text_column: rewritten.otherwise(text), "pseudonyms": pseudonyms})
+    spliced = F.when(F.size(found) > 0, F.array_join(F.zip_with(F.split(text, stretch), found, splice), ""))
+    return original_rows(replaced, {text_column: spliced.otherwise(text), "pseudonyms": F.flatten(found["pseudonyms"])})
+
+
+def _rewrite(stretch: str, finder: regex.Pattern, cipher: Feistel) -> dict:
+    """Replace a stretch's valid values from left to right. One may start inside a candidate that proved invalid."""
+    pieces, pseudonyms, done = [], [], 0
+    for candidate in finder.finditer(stretch, overlapped=True):
+        if candidate.start() < done:
+            continue
+        for kind, value in _readings(candidate[0], finder):
+            if pseudonym := KINDS[kind].pseudonym(value, cipher):
+                pieces += [stretch[done : candidate.start()], pseudonym]
+                pseudonyms.append({"kind": kind, "pseudonym": pseudonym})
+                done = candidate.start() + len(value)
+                break
+    return {"text": "".join(pieces) + stretch[done:], "pseudonyms": pseudonyms}
+
+
+def _readings(candidate: str, finder: regex.Pattern) -> Iterator[tuple[str, str]]:
+    """The kinds and values that a candidate may start with, longest first: its last groups may be a sum or a year."""
+    while candidate:
+        if match := finder.fullmatch(candidate):
+            yield match.lastgroup, candidate
+        candidate = candidate.rpartition(" ")[0]

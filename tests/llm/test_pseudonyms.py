@@ -29,6 +29,9 @@ VALID = [
     ("date", "February 29, 2024"),
     ("date", "02/29/2024"),
     ("date", "29/02/2024"),
+    ("date", "29-02-2024"),
+    ("date", "02-29-2024"),
+    ("card", "3056 930902 5904"),
     ("email", "Añya.doe42@mail.example.com"),
 ]
 INVALID = "4111111111111112 DE88370400440532013000 666-05-1120 112-555-0147 1.2.3.256 1.2.3.4.5 2023-02-29 3.14 a@b x42"
@@ -78,6 +81,29 @@ def test_valid_values_keep_their_format_stay_linked_and_can_be_restored(spark):
     assert tuples(restore(rewritten, SECRET)) == tuples(docs)
 
 
+def test_numbers_beside_a_value_do_not_hide_it(spark):
+    cases = [
+        ("since 2023 {}", "4111 1111 1111 1111"),
+        ("order 0042 1999 {} 12/27", "5555-5555-5555-4444"),
+        ("voucher AB12 {}", "4111 1111 1111 1111"),
+        ("{} 250 euros", "BE68 5390 0754 7034"),
+        ("{} BANK 2024", "ES91 2100 0418 4502 0005 1332"),
+        ("1.2.3.256 17 {}", "29 February 2024"),
+    ]
+    texts = [text for sentence, value in cases for text in (value, sentence.format(value))]
+    rewritten = [row.text for row in pseudonymise(corpus(spark, texts), SECRET).orderBy("doc_id").collect()]
+    for (sentence, value), alone, among_numbers in zip(cases, rewritten[::2], rewritten[1::2], strict=True):
+        assert alone != value
+        assert among_numbers == sentence.format(alone)
+
+
+def test_a_very_long_run_of_numbers_is_read_to_its_end(spark):
+    numbers = " 0000" * 50_000
+    (row,) = pseudonymise(corpus(spark, [f"2024-02-29{numbers} 078-05-1120"]), SECRET).collect()
+    day, ssn = row.pseudonyms
+    assert (day.kind, ssn.kind, row.text) == ("date", "ssn", f"{day.pseudonym}{numbers} {ssn.pseudonym}")
+
+
 def test_odd_rows_pass_unchanged(spark):
     rewritten = tuples(pseudonymise(corpus(spark, odd_rows()), SECRET))
     assert in_order(rewritten) == in_order((*row, *CLASHING, []) for row in odd_rows())
