@@ -10,6 +10,7 @@ from questframe.functions.columns import column
 from questframe.functions.numeric import seeded_uniform
 from questframe.scratch import checkpoint, measure
 
+SALT = "_salt"
 BROADCAST_ENTRIES = 500_000
 ROWS_PER_SALT = 2_000_000
 # Only this many keys are salted. Any other key holds at most a ten-thousandth of the rows.
@@ -66,20 +67,29 @@ class Lookup:
         columns = [column(name) for name in (*rows.columns, *self._table.drop(*self._on).columns)]
         if self.is_small:
             return rows.join(F.broadcast(self._table), self._on, how).select(*columns)
+        spread, repeated = salt_frequent_keys(rows, self._table, self._on, spread_by)
+        return spread.join(repeated.hint("merge"), [*self._on, SALT], how).select(*columns)
 
-        # An estimate is enough to choose the salts, and spares shuffling every key just to count it.
-        share = min(1.0, _PROBES_PER_SALT / ROWS_PER_SALT)
-        probes = rows.where(seeded_uniform(0, *spread_by) < share)
-        counts = probes.groupBy(*self._on).agg(F.ceil(F.count("*") / (share * ROWS_PER_SALT)).alias("_salts"))
-        hot = F.broadcast(checkpoint(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
-        salts = F.coalesce("_salts", F.lit(1))
 
-        def salted(df: DataFrame, salt: Column) -> DataFrame:
-            return df.join(hot, self._on, "left").withColumn("_salt", salt).drop("_salts")
+def salt_frequent_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``SALT`` to join on as well, which splits each key that is frequent in ``rows``.
 
-        spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-        repeated = salted(self._table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(repeated.hint("merge"), [*self._on, "_salt"], how).select(*columns)
+    Its rows are dealt out by a hash of ``spread_by``, and its few rows in ``table`` are repeated for every salt.
+    """
+    # An estimate is enough to choose the salts, and spares shuffling every key just to count it.
+    share = min(1.0, _PROBES_PER_SALT / ROWS_PER_SALT)
+    probes = rows.where(seeded_uniform(0, *spread_by) < share)
+    counts = probes.groupBy(*on).agg(F.ceil(F.count("*") / (share * ROWS_PER_SALT)).alias("_salts"))
+    hot = F.broadcast(checkpoint(counts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(hot, list(on), "left").withColumn(SALT, salt).drop("_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    return spread, salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def lookup_join(
