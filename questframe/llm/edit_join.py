@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from questframe.llm.crowded_lines import crowded_candidates, text_entries
 from questframe.llm.edit_distance import bounded_edit_distance
-from questframe.operators.combining import Lookup
+from questframe.operators.combining import SALT, Lookup, salt_frequent_keys
 from questframe.scratch import Scratch
 
 # A crowded line has about this many variants in a group, most of which cannot afford a partner.
@@ -39,16 +39,9 @@ def earliest_neighbours(lines: DataFrame, max_edits: int, bucket_size: int, scra
     length and number, and each line probes with the substrings that could be such a segment. A probe meets at most
     ``bucket_size`` lines. The lines of fuller buckets lose nothing: :func:`crowded_candidates` takes them over.
     """
-    segments = [F.col("buckets")[_selections(max_edits).index((0, number, 0))] for number in range(max_edits + 1)]
-    index = lines.select(F.col("line_id").alias("other_id"), F.explode(F.array(*segments)).alias("bucket"))
-    full = index.groupBy("bucket").count().where(F.col("count") > bucket_size)
-    full = scratch.store(full, "full_buckets")
-    marked = Lookup(full, ["bucket"], stored=True).join(index, ["other_id"], keep_unmatched=True)
-    entries = marked.where(F.col("count").isNull()).unionByName(full, allowMissingColumns=True).drop("count")
-
-    probes = lines.select("line_id", F.explode("buckets").alias("bucket"))
-    hits = probes.join(entries.hint("shuffle_hash"), "bucket").where(~F.col("line_id").eqNullSafe(F.col("other_id")))
-    hits = scratch.store(_distinct_pairs(hits), "hits")
+    probes, entries = probes_and_entries(lines, max_edits, bucket_size, scratch)
+    hits = probes.join(entries.hint("shuffle_hash"), ["bucket", SALT])
+    hits = scratch.store(_distinct_pairs(hits.where(~F.col("line_id").eqNullSafe(F.col("other_id")))), "hits")
 
     candidates = hits.where(F.col("other_id").isNotNull())
     involved = _involved_lines(lines.drop("buckets"), hits, scratch)
@@ -57,6 +50,23 @@ def earliest_neighbours(lines: DataFrame, max_edits: int, bucket_size: int, scra
     return _verify(_distinct_pairs(candidates), involved, max_edits)
 
 
+def probes_and_entries(
+    lines: DataFrame, max_edits: int, bucket_size: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The sides of the segment join: each ``bucket`` that a ``line_id`` probes, and each ``other_id`` in a bucket.
+
+    A full bucket has a single entry, without an ``other_id``. Any share of the lines may probe the same bucket, full
+    or not, so both sides also have a ``SALT``.
+    """
+    segments = [F.col("buckets")[_selections(max_edits).index((0, number, 0))] for number in range(max_edits + 1)]
+    index = lines.select(F.col("line_id").alias("other_id"), F.explode(F.array(*segments)).alias("bucket"))
+    full = scratch.store(index.groupBy("bucket").count().where(F.col("count") > bucket_size), "full_buckets")
+    marked = Lookup(full, ["bucket"], stored=True).join(index, ["other_id"], keep_unmatched=True)
+    entries = marked.where(F.col("count").isNull()).unionByName(full, allowMissingColumns=True).drop("count")
+    probes = lines.select("line_id", F.explode("buckets").alias("bucket"))
+    return salt_frequent_keys(probes, entries, ["bucket"], ["line_id"])
+
+
 def _selections(max_edits: int) -> list[tuple[int, int, int]]:
     """The substrings to probe with: how much shorter the indexed line is, which segment, and how far it has moved.
 

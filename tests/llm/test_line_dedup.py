@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from questframe.llm import queries
 from questframe.llm.edit_distance import bounded_edit_distance
-from questframe.llm.edit_join import earliest_neighbours, with_buckets
+from questframe.llm.edit_join import earliest_neighbours, probes_and_entries, with_buckets
 from questframe.llm.line_dedup import drop_repeated_lines
+from questframe.operators.combining import SALT
 from questframe.scratch import Scratch
 from tests.helpers import from_columns, plan_of, tuples
 from tests.llm.corpora import CLASHING, corpus, in_order, odd_rows, prose, table_rows
@@ -71,3 +72,13 @@ def test_the_query_leaves_no_line_twice(spark, tiny_tables):
     after = [line.strip() for row in rows for line in row.text.split("\n") if line]
     assert len(after) == len(set(after)) == sum(row.n_lines - row.n_removed for row in rows)
     assert 0.97 * len(set(before)) < len(after) <= len(set(before))
+
+
+def test_lines_of_one_template_do_not_meet_in_one_task(spark, as_if_large):
+    filled_in = "concat(repeat('the same opening ', 3), md5(string(id))) AS line"
+    lines = with_buckets(spark.range(3000).selectExpr("id AS line_id", filled_in), max_edits=2)
+    with Scratch(spark) as scratch:
+        probes, entries = probes_and_entries(lines, 2, 8, scratch)
+        crowded = probes.join(entries.where("other_id IS NULL"), ["bucket", SALT])
+        assert crowded.select("line_id").distinct().count() == 3000
+        assert probes.groupBy("bucket", SALT).count().agg(F.max("count")).first()[0] < 100
