@@ -10,6 +10,7 @@ from questframe.scratch import Scratch, materialize
 _COMPANION_TYPES = ("request", "metadata")
 _COMPANION_FIELDS = ["warc_date", "record_id", "http_head", "payload"]
 _RESPONSE_FIELDS = [*_COMPANION_FIELDS, "record_type", "refers_to", "payload_bytes", "payload_digest"]
+_BYTES_PER_ENTRY = 32
 
 
 def assemble_captures(records: DataFrame, records_per_row: int = 10_000) -> DataFrame:
@@ -41,7 +42,7 @@ def assemble_captures(records: DataFrame, records_per_row: int = 10_000) -> Data
     with Scratch(records.sparkSession) as scratch:
         stored = scratch.store(named, "records")
         responses = stored.where(is_response).withColumn("capture_id", F.col("record_id"))
-        owners = _with_parts(scratch.store(_owners(stored, responses), "owners"), records_per_row, scratch)
+        owners = _with_parts(_owners(stored, responses, scratch), records_per_row, scratch)
         others = stored.where(~is_response).dropDuplicates(["record_id"]).join(owners, "record_id", "left")
         others = others.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
         members = responses.unionByName(others, allowMissingColumns=True)
@@ -60,7 +61,7 @@ def with_originals(captures: DataFrame, fields: Column) -> DataFrame:
     answered = captures.where(F.col("response").isNotNull())
     originals = answered.select(F.col("capture_id").alias("refers_to"), fields.alias("original"))
     originals = materialize(originals.join(wanted, "refers_to", "semi"), "revisited")
-    weight = 2 + F.floor(F.length(F.to_json(F.struct("original"))) / 32)
+    weight = 2 + F.floor(F.length(F.to_json(F.struct("original"))) / _BYTES_PER_ENTRY)
     referring = captures.withColumn("refers_to", F.col("response.refers_to"))
     lookup = Lookup(originals, ["refers_to"], weight, stored=True)
     revisits = lookup.join(referring.where(F.col("refers_to").isNotNull()), ["capture_id"], keep_unmatched=True)
@@ -82,12 +83,22 @@ def _with_parts(owners: DataFrame, records_per_row: int, scratch: Scratch) -> Da
     return marked.select(*owners.columns, F.pmod(F.xxhash64("record_id"), "parts").alias("part"))
 
 
-def _owners(records: DataFrame, responses: DataFrame) -> DataFrame:
+def _owners(records: DataFrame, responses: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``capture_id`` of each ``record_id`` that is one or two links away from a response."""
-    stated = records.select("record_id", F.explode("concurrent_to").alias("other"))
+    stated = scratch.store(records.select("record_id", F.explode("concurrent_to").alias("other")).distinct(), "links")
     links = stated.union(stated.select("other", "record_id"))
-    to_response = links.join(responses.select(F.col("record_id").alias("other")), "other", "semi")
-    direct = to_response.groupBy("record_id").agg(F.min("other").alias("capture_id"))
-    indirect = links.join(direct.withColumnRenamed("record_id", "other"), "other").drop("other")
-    reachable = direct.withColumn("hops", F.lit(1)).unionByName(indirect.withColumn("hops", F.lit(2)))
-    return reachable.groupBy("record_id").agg(F.min(F.struct("hops", "capture_id"))["capture_id"].alias("capture_id"))
+    heads = scratch.store(responses.select("record_id").distinct(), "response_ids")
+    direct = scratch.store(_follow(links, heads.withColumn("capture_id", F.col("record_id"))), "direct_owners")
+    reachable = direct.withColumn("hops", F.lit(1)).unionByName(_follow(links, direct).withColumn("hops", F.lit(2)))
+    nearest = F.min(F.struct("hops", "capture_id"))["capture_id"]
+    return scratch.store(reachable.groupBy("record_id").agg(nearest.alias("capture_id")), "owners")
+
+
+def _follow(links: DataFrame, owned: DataFrame) -> DataFrame:
+    """Give each record the least ``capture_id`` of the stored, ``owned`` records that it is linked to.
+
+    Much of a crawl may name one record, so the join is broadcast or salted.
+    """
+    weight = 1 + F.floor((F.octet_length("other") + F.octet_length("capture_id")) / _BYTES_PER_ENTRY)
+    known = Lookup(owned.withColumnRenamed("record_id", "other"), ["other"], weight, stored=True)
+    return known.join(links, ["record_id"]).groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))

@@ -92,6 +92,16 @@ def test_a_capture_with_very_many_records_is_dealt_into_bounded_rows(spark, tmp_
     assert max(len(row.metadata) for row in parts) <= 75
 
 
+def test_links_through_one_much_named_record_and_its_copies_are_all_followed(spark, tmp_path, as_if_large):
+    notes = [f"m{number}" for number in range(300)]
+    requests = [record("request", "hot", "r")] * 200
+    records = [record("response", "r"), *requests, *(record("metadata", note, "hot") for note in notes)]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    (capture,) = assemble_captures(read_records(spark, str(tmp_path))).collect()
+    assert (capture.capture_id, [request.record_id for request in capture.requests]) == ("<r>", ["<hot>"])
+    assert sorted(note.record_id for note in capture.metadata) == sorted(f"<{note}>" for note in notes)
+
+
 def test_a_damaged_file_gives_its_sound_records_and_an_error(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("response", "r1") + record("response", "r2", block="x" * 50)[:-20])
     (tmp_path / "noise.warc.gz").write_bytes(b"\x1f\x8b not gzip")
