@@ -40,7 +40,7 @@ def earliest_neighbours(lines: DataFrame, max_edits: int, bucket_size: int, scra
     ``bucket_size`` lines. The lines of fuller buckets lose nothing: :func:`crowded_candidates` takes them over.
     """
     probes, entries = probes_and_entries(lines, max_edits, bucket_size, scratch)
-    hits = probes.join(entries.hint("shuffle_hash"), ["bucket", SALT])
+    hits = probes.join(entries.hint("shuffle_hash"), "bucket")
     hits = scratch.store(_distinct_pairs(hits.where(~F.col("line_id").eqNullSafe(F.col("other_id")))), "hits")
 
     candidates = hits.where(F.col("other_id").isNotNull())
@@ -56,7 +56,7 @@ def probes_and_entries(
     """The sides of the segment join: each ``bucket`` that a ``line_id`` probes, and each ``other_id`` in a bucket.
 
     A full bucket has a single entry, without an ``other_id``. Any share of the lines may probe the same bucket, full
-    or not, so both sides also have a ``SALT``.
+    or not, so such a bucket is split. Its salt is folded into its hash, which keeps the join on a single integer.
     """
     segments = [F.col("buckets")[_selections(max_edits).index((0, number, 0))] for number in range(max_edits + 1)]
     index = lines.select(F.col("line_id").alias("other_id"), F.explode(F.array(*segments)).alias("bucket"))
@@ -64,7 +64,8 @@ def probes_and_entries(
     marked = Lookup(full, ["bucket"], stored=True).join(index, ["other_id"], keep_unmatched=True)
     entries = marked.where(F.col("count").isNull()).unionByName(full, allowMissingColumns=True).drop("count")
     probes = lines.select("line_id", F.explode("buckets").alias("bucket"))
-    return salt_frequent_keys(probes, entries, ["bucket"], ["line_id"])
+    sides = salt_frequent_keys(probes, entries, ["bucket"], ["line_id"])
+    return tuple(side.withColumn("bucket", F.col("bucket").bitwiseXOR(F.col(SALT))).drop(SALT) for side in sides)
 
 
 def _selections(max_edits: int) -> list[tuple[int, int, int]]:

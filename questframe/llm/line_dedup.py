@@ -1,5 +1,8 @@
 """Removing lines that repeat an earlier line exactly or with a few edits. No Python runs on the executors."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +42,7 @@ def drop_repeated_lines(
         kept = materialize(firsts.groupBy(*KEY).agg(F.collect_list("number").alias("kept")), "kept_lines")
 
     rewritten = bind(F.split(F.col(ROW)[text_column], "\n"), lambda own: _rewrite(own, F.coalesce("kept", F.array())))
-    joined = documents.select(*KEY, ROW).join(kept, KEY, "left").select(ROW, rewritten.alias("new"))
+    joined = documents.join(kept.hint("shuffle_hash"), KEY, "left").select(ROW, rewritten.alias("new"))
     counts = {name: F.zeroifnull(F.col("new")[name]).cast("bigint") for name in ("n_lines", "n_removed")}
     return original_rows(joined, {text_column: F.col("new.text"), **counts})
 
@@ -47,10 +50,10 @@ def drop_repeated_lines(
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """Each distinct line with the ``place`` where it first occurs. A task merges its own copies before the shuffle."""
     occurrences = documents.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = occurrences.groupBy(_trimmed(F.col("line")).alias("line")).agg(
+    lines = occurrences.where(~_is_blank(F.col("line"))).groupBy(_trimmed(F.col("line")).alias("line")).agg(
         F.min(F.struct(*KEY, "number")).alias("place"), F.count("*").alias("copies")
     )
-    return lines.where(F.col("line") != "").withColumn("line_id", F.monotonically_increasing_id())
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _rewrite(lines: Column, kept: Column) -> Column:
@@ -59,9 +62,15 @@ def _rewrite(lines: Column, kept: Column) -> Column:
         written = F.size(lines) - F.size(blank)
         return record(text=text, n_lines=written, n_removed=written - F.size(kept))
 
-    blank = F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number))
+    blank = F.transform(lines, lambda line, number: F.when(_is_blank(line), number))
     return bind(F.array_compact(blank), with_blank_lines)
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """Trimming on the right decodes the whole line, so it is spared the lines that do not end in white space."""
+    padded = reduce(or_, [line.endswith(character) for character in _PADDING])
+    return F.when(padded, F.btrim(line, F.lit(_PADDING))).otherwise(F.ltrim(line, F.lit(_PADDING)))
+
+
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_PADDING)) == ""

@@ -7,7 +7,6 @@ from questframe.llm import queries
 from questframe.llm.edit_distance import bounded_edit_distance
 from questframe.llm.edit_join import earliest_neighbours, probes_and_entries, with_buckets
 from questframe.llm.line_dedup import drop_repeated_lines
-from questframe.operators.combining import SALT
 from questframe.scratch import Scratch
 from tests.helpers import from_columns, plan_of, tuples
 from tests.llm.corpora import CLASHING, corpus, in_order, odd_rows, prose, table_rows
@@ -79,6 +78,12 @@ def test_lines_of_one_template_do_not_meet_in_one_task(spark, as_if_large):
     lines = with_buckets(spark.range(3000).selectExpr("id AS line_id", filled_in), max_edits=2)
     with Scratch(spark) as scratch:
         probes, entries = probes_and_entries(lines, 2, 8, scratch)
-        crowded = probes.join(entries.where("other_id IS NULL"), ["bucket", SALT])
+        crowded = probes.join(entries.where("other_id IS NULL"), "bucket")
         assert crowded.select("line_id").distinct().count() == 3000
-        assert probes.groupBy("bucket", SALT).count().agg(F.max("count")).first()[0] < 100
+        assert probes.groupBy("bucket").count().agg(F.max("count")).first()[0] < 100
+
+
+def test_white_space_on_either_side_of_a_short_line_is_ignored(spark):
+    texts = ["menu", " \tmenu", "menu\r", "\x0cmenu \x0b", "\t\r\nmenus "]
+    found = drop_repeated_lines(corpus(spark, texts)).select("doc_id", "n_lines", "n_removed")
+    assert tuples(found) == [(0, 1, 0), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 0)]
