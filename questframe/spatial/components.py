@@ -19,12 +19,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     Nodes are 64-bit integers. Randomised contraction (Bögeholz, Brand and Todor, 2020) merges each node into
     the neighbour of lowest random priority, which shrinks the graph by a constant factor per pass. Once no
-    more than ``edges_per_task`` edges are left, one task finishes it.
+    more than ``edges_per_task`` edges are left, one task finishes it. With 0, no Python runs on the executors.
     """
     a, b = F.col("a"), F.col("b")
     edges, size = checkpoint_counting(_distinct_edges(edges))
     if size <= edges_per_task:
-        return _finish(edges)
+        return _finish(edges, size)
 
     labels = edges.select(F.explode(F.array(a, b)).alias("origin")).distinct().withColumn("node", F.col("origin"))
     for seed in itertools.count():
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         edges, size = checkpoint_counting(_distinct_edges(moved))
         if size <= edges_per_task:
             break
-    labels = checkpoint(_follow(labels, Lookup(_finish(edges), ["node"]), "node"))
+    if size:
+        labels = checkpoint(_follow(labels, Lookup(_finish(edges, size), ["node"]), "node"))
     lowest = labels.groupBy("node").agg(F.min("origin").alias("component"))
     return lookup_join(labels, lowest, ["node"], ["origin"]).select(F.col("origin").alias("node"), "component")
 
@@ -55,7 +56,9 @@ def _follow(df: DataFrame, merges: Lookup, name: str) -> DataFrame:
     return joined.withColumn(name, F.coalesce("component", "node")).select(*df.columns)
 
 
-def _finish(edges: DataFrame) -> DataFrame:
+def _finish(edges: DataFrame, size: int) -> DataFrame:
+    if not size:
+        return edges.toDF("node", "component")
     return edges.groupBy().applyInPandas(label_graph, "node bigint, component bigint")
 
 
