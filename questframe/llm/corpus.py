@@ -3,7 +3,7 @@
 They take any table with an integer id column and a text column, and agree on these rules:
 
 - A document is an id together with a text. Rows that are equal in both are the same document.
-- Documents are ordered by id. A null id comes last, and different texts under one id follow a hash of the text.
+- Documents are ordered by id. A null id comes last, and different texts under one id follow a digest of the text.
 - A null text counts as empty.
 - Other columns are never read, whatever their names. An operator that returns them leaves them unchanged, except
   that a column which it adds replaces one of the same name.
@@ -16,19 +16,23 @@ from questframe.functions.columns import column, quoted
 from questframe.session import set_default
 
 KEY = ["key", "version"]
+KEY_SCHEMA = "key bigint, version binary"
 ROW = "row"
 MISSING_ID = 2**63 - 1
 
 
 def keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Each row's ``doc_id`` and ``text``, the two ``KEY`` columns, which are never null, and the whole ``ROW``."""
+    """Each row's ``doc_id`` and ``text``, the two ``KEY`` columns, which are never null, and the whole ``ROW``.
+
+    ``version`` tells apart the texts under one ``key`` by 128 bits of their SHA-256. A scan of the ids comes first:
+    if none is there twice, it stays empty, so that the digest is neither computed nor carried through every shuffle.
+    """
     doc_id, text = column(id_column).cast("bigint"), text_of(text_column)
+    key = F.coalesce(doc_id, F.lit(MISSING_ID)).alias("key")
+    is_unique = docs.groupBy(key).count().where(F.col("count") > 1).isEmpty()
+    version = F.lit(b"") if is_unique else F.unhex(F.substring(F.sha2(text, 256), 1, 32))
     return docs.select(
-        doc_id.alias("doc_id"),
-        F.coalesce(doc_id, F.lit(MISSING_ID)).alias("key"),
-        F.hash(text).alias("version"),
-        text.alias("text"),
-        F.struct("*").alias(ROW),
+        doc_id.alias("doc_id"), key, version.alias("version"), text.alias("text"), F.struct("*").alias(ROW)
     )
 
 

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questframe.llm.corpus import KEY, ROW, keyed, original_rows, use_small_batches
+from questframe.llm.corpus import KEY, KEY_SCHEMA, ROW, keyed, original_rows, use_small_batches
 from questframe.llm.words import Words, binary_array, byte_set, pattern_hashes, portions, text_bytes
 from questframe.operators.combining import Lookup
 from questframe.scratch import Scratch, materialize
@@ -109,7 +109,7 @@ def _overlap_spans(documents: DataFrame, benchmark: DataFrame, family: SeedFamil
         lookup = Lookup(test_seeds, ["seed"], F.lit(_ENTRIES_PER_SEED), stored=True)
         hits = scratch.store(lookup.join(training_seeds, [*KEY, "position"]), "seed_hits")
         windows = hits.mapInArrow(
-            partial(_verify, family=family), "key bigint, version int, item_id bigint, start bigint, end bigint"
+            partial(_verify, family=family), f"{KEY_SCHEMA}, item_id bigint, start bigint, end bigint"
         )
         spans = materialize(_merge_windows(windows.distinct()), "benchmark_overlaps")
         wanted.destroy()

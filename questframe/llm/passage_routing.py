@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questframe.llm.corpus import KEY
+from questframe.llm.corpus import KEY, KEY_SCHEMA
 from questframe.llm.words import Words, pattern_hashes, portions
 from questframe.operators.combining import Lookup
 from questframe.scratch import Scratch
@@ -21,8 +21,8 @@ from questframe.scratch import Scratch
 SECTION_WORDS = 1024
 PLACE = [*KEY, "start"]
 
-_RUNS = "key bigint, version int, start int, skip int, windows int, section int, anchor bigint, copies int"
-_PASSAGES = "key bigint, version int, start int, text binary, words int, home bigint, reference boolean"
+_RUNS = f"{KEY_SCHEMA}, start int, skip int, windows int, section int, anchor bigint, copies int"
+_PASSAGES = f"{KEY_SCHEMA}, start int, text binary, words int, home bigint, reference boolean"
 
 
 def route_passages(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questframe.llm.corpus import KEY, ROW, keyed, original_rows, use_small_batches
+from questframe.llm.corpus import KEY, KEY_SCHEMA, ROW, keyed, original_rows, use_small_batches
 from questframe.llm.passage_routing import PLACE, route_passages
 from questframe.llm.suffix_automaton import SuffixAutomaton, maximal_spans
 from questframe.llm.words import Words, portions
@@ -19,7 +19,7 @@ from questframe.session import session_settings
 
 # Automata are large rows, and Spark would otherwise read thousands at once.
 _LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
-_SPAN = pa.schema({"key": pa.int64(), "version": pa.int32(), "start": pa.int64(), "end": pa.int64()})
+_SPAN = pa.schema({"key": pa.int64(), "version": pa.binary(), "start": pa.int64(), "end": pa.int64()})
 _CUT_TEXT = pa.struct({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()})
 
 
@@ -56,7 +56,8 @@ def remove_repeated_spans(
     the documents' passages are streamed past the automaton that could hold their first occurrence.
 
     A null text stays null and, like an empty one, has no words. Repeated rows are one document and get the same
-    result. Rows without an id come last. An empty table gives an empty one.
+    result. Rows without an id come last. A very long text is routed in sections and loses nothing by it. An empty table
+    gives an empty one.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
@@ -66,7 +67,7 @@ def remove_repeated_spans(
         anchor_words = min(sharding.anchor_words, min_words)
         passages = route_passages(documents, min_words, anchor_words, sharding.max_copies, scratch)
         spans = _streams_with_automata(passages, sharding, scratch).mapInArrow(
-            partial(_match, min_words=min_words), "key bigint, version int, start bigint, end bigint"
+            partial(_match, min_words=min_words), f"{KEY_SCHEMA}, start bigint, end bigint"
         )
         listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
         listed = materialize(listed, "repeated_spans")

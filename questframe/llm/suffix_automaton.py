@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple, Self
 
 # Passages are ordered by their place: a document's key, then the number of their first word in it.
-Place = tuple[int, int, int]
+Place = tuple[int, bytes, int]
 
 _SEPARATOR = b""
 

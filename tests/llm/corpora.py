@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from questframe.operators.reshaping import literal_table
 
@@ -55,3 +56,12 @@ def in_order(rows):
 def table_rows(tables, name, *columns):
     """Some columns of a stored table as tuples."""
     return [tuple(row.values()) for row in pq.read_table(f"{tables}/{name}.parquet", columns=list(columns)).to_pylist()]
+
+
+def colliding_texts(spark):
+    """Two unrelated texts of different lengths to which Spark's 32-bit hash gives the same value."""
+    filler = "concat_ws(' ', transform(sequence(0, 24 + int(id % 2) * 20), n -> hex(xxhash64(id, n))))"
+    texts = spark.range(300_000).selectExpr(f"{filler} AS text", "id % 2 AS is_long")
+    short, long = (f"max(if({condition}, text, NULL))" for condition in ("is_long = 0", "is_long = 1"))
+    pairs = texts.groupBy(F.hash("text")).agg(F.expr(short).alias("short"), F.expr(long).alias("long")).dropna()
+    return min((row.short, row.long) for row in pairs.collect())
