@@ -1,17 +1,20 @@
-"""Edit-distance candidates among lines that are too alike for segments to tell apart, without forming all pairs.
+"""Edit-distance candidates among the lines of full segment buckets, without forming all pairs.
 
-Templates, and the near copies of one text, put any number of different lines into one bucket. They are separated
-as in the errata trees of Cole, Gottlieb and Lewenstein (2004). A group picks a *pivot*, and each member moves to a
-subgroup named after where, and with which character, it first departs from the pivot. If two members part ways,
-their first edit falls on the earlier departure, so each member also tries the edits that are possible there.
-Any two neighbours thus end up as equal variants, or together in a small group.
+Templates, and the near copies of one text, put any number of different lines into one bucket. Such a group is divided
+again and again. What all its members share is stripped, one member becomes the *pivot* and is cut into segments at its
+words, and every member moves to the subgroup of the segment in which it first departs from the pivot, keeping only the
+rest of its text. Those that depart at once are divided by their first character.
+
+If two neighbours land in different subgroups, their first edit falls on the earlier departure (Cole, Gottlieb and
+Lewenstein, 2004). So a member also joins the subgroups that it reaches by spending edits on following the pivot. A
+replaced word takes more edits than there are, which leaves most near copies with one subgroup or a few.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questframe.llm.edit_distance import common_prefix_length
-from questframe.llm.expressions import record
+from questframe.llm.edit_distance import bounded_edit_distance, common_prefix_length
+from questframe.llm.expressions import bind, record
 from questframe.operators.combining import Lookup, union_by_name
 from questframe.scratch import Scratch
 
@@ -19,6 +22,8 @@ from questframe.scratch import Scratch
 _WILDCARD = "\n"
 # Costs count half edits.
 _SHARED_EDIT, _OWN_EDIT = 1, 2
+# The characters of the member and of the pivot that a deletion, an insertion and a substitution pass over.
+_EDIT_STEPS = ((1, 0), (0, 1), (1, 1))
 _BYTES_PER_ENTRY = 32
 
 
@@ -30,88 +35,146 @@ def text_entries(name: str) -> Column:
 def crowded_candidates(lines: DataFrame, max_edits: int, group_size: int, scratch: Scratch) -> DataFrame:
     """Pairs ``(line_id, other_id)`` that include every line's earliest neighbour in its ``group``.
 
-    Like quicksort's, the expected number of passes is logarithmic in the size of the largest group.
+    A group is divided until each member has at most ``group_size`` others to be compared with. Like quicksort's, the
+    expected number of passes is logarithmic in the size of the largest group.
     """
     unedited = {"edits": F.lit(0), "cost": F.lit(0)}
-    members = lines.select("line_id", "place", "copies", "group", F.col("line").alias("variant")).withColumns(unedited)
-    variants, settled = [], []
-    while True:
-        pivots = _pivots(members, group_size, scratch)
-        if pivots.size == 0:
-            break
+    members = lines.select("line_id", "place", "copies", "group", F.col("line").alias("rest")).withColumns(unedited)
+    # Of two members that have an edit left between them, one has spent less than half of all there is.
+    thrifty = F.col("cost") < max_edits
+    passes, settled = [], []
+    while (pivots := _pivots(members, thrifty, group_size, scratch)).size:
         placed = pivots.join(members, ["line_id"], keep_unmatched=True)
-        settled.append(placed.where(F.col("pivot").isNull()).drop("pivot"))
-        variants.append(scratch.store(_separate(placed.where(F.col("pivot").isNotNull()), max_edits), "variants"))
-        members = variants[-1].where(F.col("group").isNotNull()).drop("digest")
+        settled.append(placed.where(F.col("pivot").isNull()).drop("pivot", "shared"))
+        passes.append(scratch.store(_divide(placed.where(F.col("pivot").isNotNull()), max_edits), "subgroups"))
+        members = passes[-1].where(F.col("group").isNotNull()).drop("digest")
 
-    pairs = _pairs_in_groups(union_by_name([*settled, members]), max_edits)
-    return pairs.union(_earliest_equal(union_by_name(variants), max_edits, scratch)) if variants else pairs
+    pairs = _close_in_groups(union_by_name([*settled, members]), thrifty, max_edits, scratch)
+    return pairs.union(_earliest_equal(union_by_name(passes), max_edits, scratch)) if passes else pairs
 
 
-def _pivots(members: DataFrame, group_size: int, scratch: Scratch) -> Lookup:
-    """A pivot for each group that is still too large. Near copies resemble their most frequent version best."""
-    priority = F.struct(-F.col("copies"), "edits", F.xxhash64("variant", "group"))
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), F.min_by("variant", priority).alias("pivot"))
-    large = scratch.store(groups.where(F.col("size") > group_size).drop("size"), "pivots")
-    return Lookup(large, ["group"], text_entries("pivot"), stored=True)
+def _pivots(members: DataFrame, thrifty: Column, group_size: int, scratch: Scratch) -> Lookup:
+    """For each group that is still too large, a ``pivot`` and the length of the prefix that is ``shared`` by all.
 
+    Near copies resemble their most frequent version best.
+    """
+    priority = F.struct(~thrifty, -F.col("copies"), F.xxhash64("rest", "group"))
+    groups = members.groupBy("group").agg(
+        F.count_if(thrifty).alias("size"),
+        F.min_by("rest", priority).alias("pivot"),
+        F.min("rest").alias("first"),
+        F.max("rest").alias("last"),
+    )
+    shared = common_prefix_length(F.col("first"), F.col("last")).alias("shared")
+    large = scratch.store(groups.where(F.col("size") > group_size).select("group", "pivot", shared), "pivots")
+    return Lookup(large, ["group"], text_entries("pivot"), stored=True)
 
-def _separate(members: DataFrame, max_edits: int) -> DataFrame:
-    """The members and their edited variants, each with a ``digest``, and with a subgroup if it can still be edited."""
-    editable = F.col("edits") < max_edits
-    departure = F.when(editable, common_prefix_length(F.col("variant"), F.col("pivot")))
-    generations = [members.withColumn("shared", departure)]
-    for _ in range(max_edits):
-        generations.append(_edit_at_departure(generations[-1].where(editable)).withColumn("shared", departure))
 
-    goes_on = F.col("shared") < F.length("variant")
-    return union_by_name(generations).select(
+def _divide(members: DataFrame, max_edits: int) -> DataFrame:
+    """A row per member and subgroup, with a ``digest`` of its text. One without edits left keeps only that."""
+    stripped = members.withColumns({name: F.substr(name, F.col("shared") + 1) for name in ("rest", "pivot")})
+    moves = F.concat(_ways_along_pivot(max_edits), _shared_substitution())
+    moved = stripped.select("line_id", "place", "copies", "group", F.inline(moves))
+    goes_on = (F.col("edits") < max_edits) & (F.col("text") != "")
+    return moved.select(
         "line_id",
         "place",
         "copies",
-        F.xxhash64("variant").alias("digest"),
-        F.when(goes_on, F.col("variant")).alias("variant"),
+        F.xxhash64("group", "text").alias("digest"),
+        F.when(goes_on, F.xxhash64("opening", "group")).alias("group"),
+        F.when(goes_on, F.substr("text", F.length("opening") + 1)).alias("rest"),
         "edits",
         "cost",
-        F.when(goes_on, F.xxhash64(F.left("variant", F.col("shared") + 1))).alias("group"),
     )
 
 
-def _edit_at_departure(members: DataFrame) -> DataFrame:
-    """Delete the departing character, insert or substitute the pivot's, or substitute that of another member."""
-    at = F.col("shared") + 1
-    own, pivots, nothing = F.substring("variant", at, 1), F.substring("pivot", at, 1), F.lit("")
+def _ways_along_pivot(max_edits: int) -> Column:
+    """The member itself, and each way of mending its departures that leads into another subgroup.
 
-    def edit(possible: Column, replacement: Column, price: int) -> Column:
-        edited = F.concat(F.left("variant", at - 1), replacement, F.substr("variant", at + 1))
-        return F.when(possible & (own != _WILDCARD), record(edited=edited, price=F.lit(price)))
-
-    edits = F.array(
-        edit(own != nothing, nothing, _OWN_EDIT),
-        edit(pivots != nothing, F.concat(pivots, own), _OWN_EDIT),
-        edit((own != nothing) & (pivots != nothing), pivots, _OWN_EDIT),
-        edit(own != nothing, F.lit(_WILDCARD), _SHARED_EDIT),
+    A way has replaced the member's first ``own`` characters by the pivot's first ``at``. One that stays in the subgroup
+    it came from is left out, because the search within that subgroup covers it.
+    """
+    rest, pivot = F.col("rest"), F.col("pivot")
+
+    def follow(way: Column) -> Column:
+        def after(matched: Column) -> Column:
+            own, at = way["own"] + matched, way["at"] + matched
+            opening = F.when(at == 0, F.substring(rest, own + 1, 1)).otherwise(F.left(pivot, _segment_start(pivot, at)))
+            drift = F.when(matched == 0, way["drift"]).otherwise(0)
+            moved_on = way.withField("own", own).withField("at", at).withField("drift", drift)
+            return moved_on.withField("opening", opening).withField("is_new", ~opening.eqNullSafe(way["opening"]))
+
+        agrees = F.substring(rest, way["own"] + 1, 1) == F.substring(pivot, way["at"] + 1, 1)
+        ahead = record(own=F.substr(rest, way["own"] + 1), pivots=F.substr(pivot, way["at"] + 1))
+        matched = bind(ahead, lambda texts: common_prefix_length(texts["own"], texts["pivots"]))
+        return bind(F.when(agrees, matched).otherwise(0), after)
+
+    def mend(way: Column) -> Column:
+        def step(own: int, at: int) -> Column:
+            fits = (way["own"] + own <= F.length(rest)) & (way["at"] + at <= F.length(pivot))
+            # Among adjacent edits the substitutions can come first, so only its like follows a deletion or insertion.
+            possible = (way["edits"] < max_edits) & way["drift"].isin(0, own - at) & fits
+            spent = way["edits"] + 1, way["cost"] + _OWN_EDIT
+            return F.when(possible, _way(way["own"] + own, way["at"] + at, own - at, way["opening"], *spent))
+
+        return F.array_compact(F.array(*[step(*passed) for passed in _EDIT_STEPS]))
+
+    def spend_another(ways: Column, spent: Column) -> Column:
+        latest = F.filter(ways, lambda way: way["edits"] == spent)
+        return F.array_union(ways, F.transform(F.flatten(F.transform(latest, mend)), follow))
+
+    def as_move(way: Column) -> Column:
+        text = F.concat(F.left(pivot, way["at"]), F.substr(rest, way["own"] + 1))
+        return record(text=text, opening=way["opening"], edits=way["edits"], cost=way["cost"])
+
+    start = _way(F.lit(0), F.lit(0), 0, F.lit(None).cast("string"), F.col("edits"), F.col("cost"))
+    ways = F.aggregate(F.sequence("edits", F.lit(max_edits - 1)), F.transform(F.array(start), follow), spend_another)
+    return F.array_distinct(F.transform(F.filter(ways, lambda way: way["is_new"]), as_move))
+
+
+def _way(own: Column, at: Column, drift: int, opening: Column, edits: Column, cost: Column) -> Column:
+    return record(own=own, at=at, drift=F.lit(drift), opening=opening, edits=edits, cost=cost)
+
+
+def _shared_substitution() -> Column:
+    """Members that depart at their first character may also meet by substituting one's for the other's."""
+    first = F.left("rest", F.lit(1))
+    move = record(
+        text=F.concat(F.lit(_WILDCARD), F.substr("rest", F.lit(2))),
+        opening=F.lit(_WILDCARD),
+        edits=F.col("edits") + 1,
+        cost=F.col("cost") + _SHARED_EDIT,
     )
-    changes = {"variant": F.col("edited"), "edits": F.col("edits") + 1, "cost": F.col("cost") + F.col("price")}
-    return members.select("*", F.inline(F.array_compact(edits))).withColumns(changes).drop("edited", "price")
+    return F.array_compact(F.array(F.when(~F.col("pivot").startswith(first), move)))
+
 
+def _segment_start(pivot: Column, position: Column) -> Column:
+    """The pivot's segments start at its words, and at the powers of two, which divide a text without spaces."""
+    word = position - F.length(F.substring_index(F.left(pivot, position), " ", -1))
+    return F.greatest(word, F.pow(2, F.length(F.bin(position)) - 1).cast("int"))
 
-def _pairs_in_groups(members: DataFrame, max_edits: int) -> DataFrame:
-    """The members of each small group that still have an edit to spend between them."""
-    others = members.select("group", F.col("line_id").alias("other_id"), F.col("cost").alias("other_cost"))
-    affordable = F.col("cost") + F.col("other_cost") <= _OWN_EDIT * (max_edits - 1)
-    pairs = members.join(others, "group").where(affordable & (F.col("line_id") < F.col("other_id")))
-    return pairs.select("line_id", "other_id")
+
+def _close_in_groups(members: DataFrame, thrifty: Column, max_edits: int, scratch: Scratch) -> DataFrame:
+    """The members of each settled group whose rests differ by no more edits than the two have left."""
+    members = scratch.store(members.select("group", "line_id", "cost", "rest"), "settled")
+    others = members.where(thrifty).toDF("group", "other_id", "other_cost", "other_rest")
+    pairs = Lookup(others, ["group"], text_entries("other_rest"), stored=True).join(members, ["line_id"])
+    once = (F.col("other_cost") < F.col("cost")) | (F.col("other_cost") == F.col("cost")) & (
+        F.col("other_id") < F.col("line_id")
+    )
+    edits_left = max_edits - (F.col("cost") + F.col("other_cost")) / _OWN_EDIT
+    distance = F.when(once & (edits_left >= 1), bounded_edit_distance(F.col("rest"), F.col("other_rest"), max_edits))
+    return pairs.where((F.col("line_id") != F.col("other_id")) & (distance <= edits_left)).select("line_id", "other_id")
 
 
-def _earliest_equal(variants: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
-    """For each variant, the earliest line that reaches the same text at a cost which the two can afford."""
+def _earliest_equal(moves: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """For each move, the earliest line that reaches the same text at a cost which the two can afford."""
     budget = _OWN_EDIT * max_edits
     line = F.struct("place", "line_id")
     earliest = [F.min(F.when(F.col("cost") <= budget - spent, line))["line_id"] for spent in range(budget + 1)]
     shared = (F.min("line_id") < F.max("line_id")).alias("shared")
-    texts = variants.groupBy("digest").agg(F.array(*earliest).alias("earliest"), shared).where("shared").drop("shared")
+    texts = moves.groupBy("digest").agg(F.array(*earliest).alias("earliest"), shared).where("shared").drop("shared")
     meetings = Lookup(scratch.store(texts, "meetings"), ["digest"], stored=True)
-    met = meetings.join(variants.select("digest", "line_id", "cost"), ["line_id"])
+    met = meetings.join(moves.select("digest", "line_id", "cost"), ["line_id"])
     pairs = met.select("line_id", F.get("earliest", "cost").alias("other_id"))
     return pairs.where(F.col("line_id") != F.col("other_id"))

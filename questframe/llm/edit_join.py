@@ -7,9 +7,10 @@ from questframe.llm.crowded_lines import crowded_candidates, text_entries
 from questframe.llm.edit_distance import bounded_edit_distance
 from questframe.operators.combining import SALT, Lookup, salt_frequent_keys
 from questframe.scratch import Scratch
+from questframe.spatial.components import connected_components
 
-# A crowded line has about this many variants in a group, most of which cannot afford a partner.
-_VARIANTS_PER_LINE = 4
+# A bucket holds lines of one length, and a group of crowded lines those of several.
+_BUCKETS_PER_GROUP = 4
 _BYTES_PER_CHARACTER = 4
 
 
@@ -40,14 +41,16 @@ def earliest_neighbours(lines: DataFrame, max_edits: int, bucket_size: int, scra
     ``bucket_size`` lines. The lines of fuller buckets lose nothing: :func:`crowded_candidates` takes them over.
     """
     probes, entries = probes_and_entries(lines, max_edits, bucket_size, scratch)
-    hits = probes.join(entries.hint("shuffle_hash"), "bucket")
+    hits = probes.join(entries.hint("shuffle_hash"), "bucket").drop("bucket")
     hits = scratch.store(_distinct_pairs(hits.where(~F.col("line_id").eqNullSafe(F.col("other_id")))), "hits")
 
-    candidates = hits.where(F.col("other_id").isNotNull())
+    candidates = hits.where(F.col("other_id").isNotNull()).drop("full_bucket")
     involved = _involved_lines(lines.drop("buckets"), hits, scratch)
-    crowded = involved.where(F.col("group").isNotNull())
-    candidates = candidates.union(crowded_candidates(crowded, max_edits, _VARIANTS_PER_LINE * bucket_size, scratch))
-    return _verify(_distinct_pairs(candidates), involved, max_edits)
+    crowded = involved.where(F.size("full_buckets") > 0)
+    if not crowded.isEmpty():
+        found = crowded_candidates(_with_groups(crowded, scratch), max_edits, _BUCKETS_PER_GROUP * bucket_size, scratch)
+        candidates = _distinct_pairs(candidates.union(found))
+    return _verify(candidates, involved, max_edits)
 
 
 def probes_and_entries(
@@ -55,14 +58,15 @@ def probes_and_entries(
 ) -> tuple[DataFrame, DataFrame]:
     """The sides of the segment join: each ``bucket`` that a ``line_id`` probes, and each ``other_id`` in a bucket.
 
-    A full bucket has a single entry, without an ``other_id``. Any share of the lines may probe the same bucket, full
-    or not, so such a bucket is split. Its salt is folded into its hash, which keeps the join on a single integer.
+    A ``full_bucket`` has a single entry, without an ``other_id``. Any share of the lines may probe the same bucket,
+    full or not, so such a bucket is split. Its salt is folded into its hash, which keeps the join on a single integer.
     """
     segments = [F.col("buckets")[_selections(max_edits).index((0, number, 0))] for number in range(max_edits + 1)]
     index = lines.select(F.col("line_id").alias("other_id"), F.explode(F.array(*segments)).alias("bucket"))
     full = scratch.store(index.groupBy("bucket").count().where(F.col("count") > bucket_size), "full_buckets")
     marked = Lookup(full, ["bucket"], stored=True).join(index, ["other_id"], keep_unmatched=True)
-    entries = marked.where(F.col("count").isNull()).unionByName(full, allowMissingColumns=True).drop("count")
+    stand_ins = full.withColumn("full_bucket", F.col("bucket"))
+    entries = marked.where(F.col("count").isNull()).unionByName(stand_ins, allowMissingColumns=True).drop("count")
     probes = lines.select("line_id", F.explode("buckets").alias("bucket"))
     sides = salt_frequent_keys(probes, entries, ["bucket"], ["line_id"])
     return tuple(side.withColumn("bucket", F.col("bucket").bitwiseXOR(F.col(SALT))).drop(SALT) for side in sides)
@@ -85,15 +89,24 @@ def _selections(max_edits: int) -> list[tuple[int, int, int]]:
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Each pair once, however many segments it shares and whichever line probed. A null ``other_id`` stays."""
     lower = F.when(F.col("other_id").isNotNull(), F.least("line_id", "other_id"))
-    return pairs.select(F.greatest("line_id", "other_id").alias("line_id"), lower.alias("other_id")).distinct()
+    return pairs.withColumns({"line_id": F.greatest("line_id", "other_id"), "other_id": lower}).distinct()
 
 
 def _involved_lines(lines: DataFrame, hits: DataFrame, scratch: Scratch) -> DataFrame:
-    """The lines that have a hit. Those that probed a full bucket, a hit without a partner, get a ``group``."""
-    ends = hits.select(F.explode(F.array_compact(F.array("line_id", "other_id"))).alias("line_id"), "other_id")
-    group = F.max(F.when(F.isnull("other_id"), 0)).cast("bigint")
-    flags = scratch.store(ends.groupBy("line_id").agg(group.alias("group")), "hit_lines")
-    return scratch.store(Lookup(flags, ["line_id"], stored=True).join(lines, ["line_id"]), "involved_lines")
+    """The lines that have a hit, with the ``full_buckets`` among the few that each has probed."""
+    ends = hits.select(F.explode(F.array_compact(F.array("line_id", "other_id"))).alias("line_id"), "full_bucket")
+    flags = scratch.store(ends.groupBy("line_id").agg(F.collect_set("full_bucket").alias("full_buckets")), "hit_lines")
+    flagged = Lookup(flags, ["line_id"], 1 + F.size("full_buckets"), stored=True).join(lines, ["line_id"])
+    return scratch.store(flagged, "involved_lines")
+
+
+def _with_groups(crowded: DataFrame, scratch: Scratch) -> DataFrame:
+    """Put lines that full buckets connect into one ``group``, which keeps unrelated templates apart from the start."""
+    lines = crowded.withColumn("node", F.array_min("full_buckets"))
+    probed = lines.select("node", F.sort_array("full_buckets").alias("full_buckets")).distinct()
+    edges = probed.select(F.col("node").alias("a"), F.explode("full_buckets").alias("b"))
+    groups = scratch.store(connected_components(edges, edges_per_task=0).toDF("node", "group"), "groups")
+    return Lookup(groups, ["node"], stored=True).join(lines, ["line_id"])
 
 
 def _verify(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:

@@ -31,6 +31,7 @@ def drop_repeated_lines(
 
     Blank lines stay and are not counted. A text that loses all its lines becomes empty, and a null text stays null.
     Repeated rows are one document and get the same text. Rows without an id come last. No rows give no rows.
+    Texts and lines of any length are compared whole.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")

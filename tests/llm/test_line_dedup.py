@@ -65,12 +65,38 @@ def test_no_documents_give_no_rows(spark):
     assert tuples(drop_repeated_lines(corpus(spark, []))) == []
 
 
-def test_the_query_leaves_no_line_twice(spark, tiny_tables):
-    rows = queries.deduplicated_lines(spark, tiny_tables).collect()
-    before = [line.strip() for (text,) in table_rows(tiny_tables, "documents", "text") for line in text.split("\n")]
-    after = [line.strip() for row in rows for line in row.text.split("\n") if line]
-    assert len(after) == len(set(after)) == sum(row.n_lines - row.n_removed for row in rows)
-    assert 0.97 * len(set(before)) < len(after) <= len(set(before))
+def test_the_query_equals_a_comparison_of_all_pairs(spark, tiny_tables):
+    documents = sorted(table_rows(tiny_tables, "documents", "doc_id", "text"))
+    lines = [(doc_id, line) for doc_id, text in documents for line in text.split("\n")]
+    table = from_columns(spark, place=list(range(len(lines))), line=[line.strip(" \t\v\f\r") for _, line in lines])
+    is_long = F.least(F.length("line"), F.length("other")) >= 20
+    close = F.when(is_long, F.levenshtein("line", "other", 2) >= 0).otherwise(F.col("line") == F.col("other"))
+    pairs = table.where("line != ''").join(table.toDF("earlier", "other"), (F.col("earlier") < F.col("place")) & close)
+    repeats = {place for (place,) in tuples(pairs.select("place"))}
+    kept = {doc_id: [] for doc_id, _ in documents}
+    for place, (doc_id, line) in enumerate(lines):
+        kept[doc_id] += [line] * (place not in repeats)
+    found = queries.deduplicated_lines(spark, tiny_tables).collect()
+    assert {row.doc_id: row.text for row in found} == {doc_id: "\n".join(own) for doc_id, own in kept.items()}
+    assert sum(row.n_removed for row in found) == len(repeats) > 0
+
+
+@pytest.mark.parametrize("copies", [500, 8000])
+def test_near_copies_of_one_line_cost_a_few_rows_each(spark, monkeypatch, copies):
+    draw, words, stored = random.Random(copies), prose("line", 80).split(), []
+    spots = draw.choices(range(len(words)), k=copies)
+    texts = [" ".join([*words[:at], f"{draw.getrandbits(48):012x}", *words[at + 1 :]]) for at in spots]
+    store = Scratch.store
+
+    def counting_store(scratch, df, purpose):
+        table = store(scratch, df, purpose)
+        stored.append(table.count() if purpose == "subgroups" else 0)
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counting_store)
+    cleaned = drop_repeated_lines(corpus(spark, [*texts, f"x{texts[7]}x"]))
+    assert tuples(cleaned.where("n_removed > 0").select("doc_id")) == [(copies,)]
+    assert copies < sum(stored) < 20 * copies
 
 
 def test_lines_of_one_template_do_not_meet_in_one_task(spark, as_if_large):
