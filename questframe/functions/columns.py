@@ -12,3 +12,11 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """The column called exactly ``name``, even if the name holds dots."""
     return F.col(quoted(name))
+
+
+def free_name(name: str, taken: set[str]) -> str:
+    """``name`` with as many underscores as make it new in any case. It is added to ``taken`` in lower case."""
+    while not name or name.lower() in taken:
+        name += "_"
+    taken.add(name.lower())
+    return name

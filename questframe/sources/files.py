@@ -1,15 +1,22 @@
 """Folders and small files on any file system that Spark can reach."""
 
-from contextlib import closing
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_CONCATENATION = "fs.capability.paths.concat"
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
-    file_system, location = resolve(spark, path)
-    with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+
+def write_note(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Create or ``replace`` a small text file. It appears whole or not at all."""
+    with folder_beside(spark, path) as staging:
+        file_system, location = resolve(spark, f"{staging}/note")
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        replace_file(spark, f"{staging}/note", path, replace)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -21,6 +28,88 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    """Create the file ``path`` from the bytes of other files in its folder, which must not be needed afterwards.
+
+    A file system that can, such as HDFS, only relinks their blocks. Elsewhere one file means one stream.
+    """
+    file_system, location = resolve(spark, path)
+    sources = [resolve(spark, part)[1] for part in parts if size_in_bytes(spark, part)]
+    relinks = bool(sources) and file_system.hasPathCapability(location, _CONCATENATION)
+    with closing(file_system.create(location, False)) as target:
+        for source in [] if relinks else sources:
+            with closing(file_system.open(source)) as stream:
+                stream.transferTo(target)
+    if relinks:
+        array = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(sources))
+        array[:] = sources
+        file_system.concat(location, array)
+
+
+def replace_file(spark: SparkSession, source: str, path: str, may_exist: bool = True) -> None:
+    """Rename a finished file to ``path``. Unless that ``may_exist``, only the first of several attempts succeeds."""
+    file_system, location = resolve(spark, path)
+    if file_system.exists(location) and (not may_exist or file_system.isDirectory(location)):
+        raise FileExistsError(path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE if may_exist else hadoop.Options.Rename.NONE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(*(file_system.makeQualified(own) for own in (resolve(spark, source)[1], location)), options)
+
+
+def copy_file(spark: SparkSession, source: str, path: str) -> None:
+    """Copy a file, also from one file system to another."""
+    (source_system, origin), (file_system, location) = resolve(spark, source), resolve(spark, path)
+    with closing(source_system.open(origin)) as stream, closing(file_system.create(location, False)) as target:
+        stream.transferTo(target)
+
+
+@contextmanager
+def folder_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden folder from which a file can be renamed to ``path``. It lasts as long as the ``with`` block."""
+    folder = f"{folder_uri(spark, path).rstrip('/').rpartition('/')[0]}/_staging_{uuid.uuid4().hex}"
+    file_system, location = resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def files_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the files directly inside ``folder`` that match a glob; none if there is no such folder."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    matches = file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [status.getPath().getName() for status in matches if not status.isDirectory()]
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside ``folder``. One that holds only files is not gone through."""
+    file_system, location = resolve(spark, folder)
+    if file_system.getContentSummary(location).getDirectoryCount() <= 1:
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory()]
+
+
+def folders_below(spark: SparkSession, root: str) -> list[str]:
+    """The relative paths of the folders at any depth. That of ``root`` itself is empty."""
+    inner = [(name, folders_below(spark, f"{root}/{name}")) for name in sorted(subfolders(spark, root))]
+    return ["", *(f"{name}/{path}".rstrip("/") for name, paths in inner for path in paths)]
+
+
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder; 0 if there is neither."""
     file_system, location = resolve(spark, path)
@@ -49,6 +138,6 @@ def folder_uri(spark: SparkSession, path: str) -> str:
 
 
 def resolve(spark: SparkSession, path: str):
-    """Hadoop's file system for ``path``, and the path as that file system takes it."""
+    """Hadoop's file system for ``path`` under the session's settings, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
