@@ -1,61 +1,31 @@
 """Finding benchmark passages in a corpus with spaced seeds, even where some of their words were replaced."""
 
-import string
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import combinations
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questframe.llm.corpus import KEY, KEY_SCHEMA, ROW, keyed, original_rows, use_small_batches
-from questframe.llm.words import Words, binary_array, byte_set, pattern_hashes, portions, text_bytes
+from questframe.llm.corpus import KEY, KEY_SCHEMA, MISSING_ID, ROW, keyed, original_rows, text_of, use_small_batches
+from questframe.llm.spaced_seeds import (
+    FILTER_BITS,
+    SeedFamily,
+    complete_seeds,
+    overlapping_windows,
+    seeds_of,
+    windows_around,
+)
+from questframe.llm.words import portions
 from questframe.operators.combining import Lookup
 from questframe.scratch import Scratch, materialize
 
-FILTER_BITS = 26
+# A hit is compared with at most this many contexts from the benchmark. It does not affect the result.
+CONTEXTS_PER_SEED = 8
 
-_SEPARATORS = byte_set(range(128)) & ~byte_set((string.ascii_letters + string.digits).encode())
-_OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 _ENTRIES_PER_SEED = 4
-
-
-@dataclass(frozen=True)
-class SeedFamily:
-    """What counts as an overlap, and the masks that find it. In a mask, 1 is a token that is hashed and 0 is ignored.
-
-    An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ. The masks must be lossless:
-    wherever those substitutions fall, some placement of some mask avoids them all.
-    """
-
-    window: int = 13
-    substitutions: int = 3
-    masks: tuple[str, ...] = ("111111", "11100111", "101101101", "110101011", "1110000000111")
-
-    def __post_init__(self) -> None:
-        placements = [
-            {shift + distance for distance in pattern}
-            for pattern in self.patterns
-            for shift in range(self.window - pattern[-1])
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"No mask finds an overlap with substitutions at {replaced}.")
-
-    @property
-    def patterns(self) -> list[list[int]]:
-        """For each mask, the distances of its hashed tokens from the first."""
-        return [[at for at, digit in enumerate(mask.strip("0")) if digit == "1"] for mask in self.masks]
-
-    @property
-    def reach(self) -> int:
-        """How many tokens before a seed a window that holds it can start."""
-        return self.window - 1 - min(pattern[-1] for pattern in self.patterns)
+_WINDOW = ["length", "tokens"]
 
 
 def find_overlaps(
@@ -67,12 +37,15 @@ def find_overlaps(
 ) -> DataFrame:
     """Each row's ``doc_id`` and its ``overlaps`` with the ``benchmark``, a table of ``item_id`` and ``text``.
 
-    An overlap names the item and the document's tokens from ``start`` up to ``end``; windows that touch are merged.
-    Tokens are runs of letters and digits in lower case, so punctuation and layout do not matter. An item shorter
-    than the window must occur whole and unchanged. One shorter than every mask is an everyday phrase and is ignored.
+    An overlap names an item and the document's tokens from ``start`` up to ``end``. A window that overlaps several
+    items, as a shared prompt does, counts for the one with the least id, and an item's windows that touch are merged.
+    Tokens are runs of letters and digits in lower case, so punctuation and layout do not matter. An item shorter than
+    the window is one window, with its share of the substitutions. Every item is searched for, so leave everyday
+    phrases such as "yes" out of the benchmark.
 
-    Null and empty texts overlap nothing, on either side. Repeated items count once and repeated rows each get their
-    overlaps. Null ids are returned as null. An empty benchmark gives empty lists, and an empty corpus no rows.
+    Null and empty texts overlap nothing, on either side, and texts of any length are searched whole. Repeated items
+    count once and repeated rows each get their overlaps. Null ids are returned as null. An empty benchmark gives empty
+    lists, and an empty corpus no rows.
     """
     documents = keyed(docs, id_column, text_column)
     spans = _overlap_spans(documents, benchmark, family)
@@ -97,107 +70,88 @@ def drop_contaminated(
 
 
 def _overlap_spans(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
-    spark = documents.sparkSession
-    use_small_batches(spark)
-    with Scratch(spark) as scratch:
-        items = keyed(benchmark, "item_id", "text").select(F.col("doc_id").alias("item_id"), "text")
-        test_seeds = _seeds(items, family).select("seed", "item_id", "tokens", F.col("context").alias("item_context"))
-        test_seeds = scratch.store(test_seeds.distinct(), "benchmark_seeds")
-        wanted = spark.sparkContext.broadcast(_seed_filter(test_seeds))
-
-        training_seeds = _seeds(documents.select(*KEY, "text"), family, wanted).drop("tokens")
-        lookup = Lookup(test_seeds, ["seed"], F.lit(_ENTRIES_PER_SEED), stored=True)
-        hits = scratch.store(lookup.join(training_seeds, [*KEY, "position"]), "seed_hits")
-        windows = hits.mapInArrow(
-            partial(_verify, family=family), f"{KEY_SCHEMA}, item_id bigint, start bigint, end bigint"
-        )
-        spans = materialize(_merge_windows(windows.distinct()), "benchmark_overlaps")
-        wanted.destroy()
-        return spans
-
-
-def _seeds(texts: DataFrame, family: SeedFamily, wanted: Broadcast | None = None) -> DataFrame:
-    """A row per placement of a mask: its hash, its ``position``, the text's ``tokens`` and the ``context`` around it.
-
-    With ``wanted``, only for the hashes that pass this filter.
+    use_small_batches(documents.sparkSession)
+    item = F.coalesce(F.col("item_id").cast("bigint"), F.lit(MISSING_ID)).alias("item")
+    with Scratch(documents.sparkSession) as scratch:
+        test_seeds = _seeds(benchmark.select(item, text_of("text").alias("text")), family, range(1, family.window + 1))
+        contexts = test_seeds.groupBy("seed", "length", "context").agg(F.min("item").alias("item"))
+        contexts = scratch.store(contexts, "item_contexts")
+        crowded = contexts.groupBy("seed").count().where(F.col("count") > CONTEXTS_PER_SEED)
+        crowded = Lookup(scratch.store(crowded, "crowded_seeds"), ["seed"], stored=True)
+        marked = crowded.join(contexts, ["context"], keep_unmatched=True)
+
+        # A crowded seed keeps a single entry, without an item.
+        entry = [F.when(F.col("count").isNull(), F.col(name)) for name in ("item", "context")]
+        entries = scratch.store(marked.select("seed", *entry).toDF("seed", "item", "item_context").distinct(), "entries")
+        lengths = [row.length for row in contexts.select("length").distinct().collect()]
+        training_seeds = _seeds(documents.select(*KEY, "text"), family, lengths, _seed_filter(entries))
+        lookup = Lookup(entries, ["seed"], F.lit(_ENTRIES_PER_SEED), stored=True)
+        hits = scratch.store(lookup.join(training_seeds, [*KEY, "position"]).drop("seed"), "seed_hits")
+
+        found = f"{KEY_SCHEMA}, length bigint, item bigint, start bigint"
+        windows = _map(hits.where(F.isnotnull("item")), lambda batch: overlapping_windows(batch, family), found)
+        if crowded.size:
+            unresolved = hits.where(F.isnull("item")).drop("item", "item_context")
+            shared = marked.where(F.isnotnull("count")).select("item", F.lit(0).alias("position"), "length", "context")
+            windows = windows.unionByName(_crowded_overlaps(unresolved, shared, family, scratch))
+        return materialize(_merge_windows(windows), "benchmark_overlaps")
+
+
+def _seeds(texts: DataFrame, family: SeedFamily, lengths: list[int] | range, wanted: Broadcast | None = None) -> DataFrame:
+    families, labels = [family.shortened(length) for length in lengths], texts.drop("text")
+
+    def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in portions(batch["text"]):
+            yield from seeds_of(batch[part], families, family.window, wanted and wanted.value)
+
+    schema = f"{labels.schema.toDDL()}, seed bigint, position bigint, length bigint, context binary"
+    return _map(texts.withColumn("text", F.make_valid_utf8("text")), of_batch, schema)
+
+
+def _crowded_overlaps(hits: DataFrame, contexts: DataFrame, family: SeedFamily, scratch: Scratch) -> DataFrame:
+    """The overlapping windows around seeds that many items share, without holding each hit against each of those.
+
+    Either side's distinct windows are hashed under all masks, so the work grows with items plus documents.
     """
-    labels = texts.drop("text")
-    around = np.arange(-family.reach, family.window)
-
-    def of_portion(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = Words(pc.replace_substring_regex(pc.utf8_lower(rows["text"]), _OTHER_SEPARATORS, " "), _SEPARATORS)
-        hashes, owners = words.hashes(), words.owners()
-        for pattern in family.patterns:
-            seeds = pattern_hashes(hashes, pattern)
-            at = np.flatnonzero(_passes(seeds, wanted.value)) if wanted else np.arange(len(seeds))
-            at = at[at + pattern[-1] < words.first[owners[at] + 1]]
-            for part in np.array_split(at, len(at) // 20_000 + 1):
-                owner, nearby = owners[part], part[:, None] + around
-                inside = (nearby >= words.first[owner, None]) & (nearby < words.first[owner + 1, None])
-                # Odd numbers stand for tokens, and 0 for a place outside the text.
-                context = (hashes.take(nearby, mode="clip").astype(np.uint32) | 1) * inside
-                found = {
-                    "seed": seeds[part].view(np.int64),
-                    "position": part - words.first[owner],
-                    "tokens": words.counts[owner],
-                    "context": binary_array(context.ravel(), np.arange(len(part) + 1) * 4 * len(around)),
-                }
-                yield pa.record_batch({name: rows[name].take(owner) for name in rows.schema.names[:-1]} | found)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in portions(batch["text"]):
-                yield from of_portion(batch[part])
-
-    schema = f"{labels.schema.toDDL()}, seed bigint, position bigint, tokens bigint, context binary"
-    return texts.select(*labels.columns, F.make_valid_utf8("text").alias("text")).mapInArrow(of_batches, schema)
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
+
+    def windows(seeds: DataFrame) -> DataFrame:
+        schema = f"{seeds.drop('position', 'context').schema.toDDL()}, start bigint, tokens binary"
+        return _map(seeds, lambda batch: windows_around(batch, family), schema)
+
+    def hashed(distinct: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+        schema = f"{distinct.schema.toDDL()}, seed bigint"
+        return _map(distinct, lambda batch: complete_seeds(batch, family, wanted and wanted.value), schema)
+
+    first_item = F.min("item").alias("item")
+    known = hashed(windows(contexts).groupBy(*_WINDOW).agg(first_item)).groupBy("seed").agg(first_item)
+    known = scratch.store(known, "complete_seeds")
+    places = scratch.store(windows(hits).distinct(), "crowded_windows")
+    asked = hashed(places.select(*_WINDOW).distinct(), _seed_filter(known))
+    matched = Lookup(known, ["seed"], stored=True).join(asked, _WINDOW).groupBy(*_WINDOW).agg(first_item)
+    matched = Lookup(scratch.store(matched, "matched_windows"), _WINDOW, F.lit(_ENTRIES_PER_SEED), stored=True)
+    return matched.join(places, [*KEY, "start"]).drop("tokens")
+
+
+def _seed_filter(seeds: DataFrame) -> Broadcast:
     """A bitmap of fixed size with a bit set for every benchmark seed. It spares the join most training seeds."""
     bit = F.pmod("seed", F.lit(1 << FILTER_BITS))
     rows = seeds.select(F.shiftright(bit, 3).cast("int").alias("byte"), F.pow(2, bit % 8).cast("smallint").alias("bit"))
     filled = rows.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(1 << FILTER_BITS >> 3, np.uint8)
     bitmap[filled["byte"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
-
-
-def _passes(seeds: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    bit = seeds.view(np.int64) & ((1 << FILTER_BITS) - 1)
-    return (bitmap.take(bit >> 3) >> (bit & 7).astype(np.uint8) & 1).view(bool)
-
-
-def _verify(hits: Iterator[pa.RecordBatch], family: SeedFamily) -> Iterator[pa.RecordBatch]:
-    """Compare the tokens around each hit, and give the stretch that its overlapping windows cover, if any."""
-    starts = np.arange(family.reach + 1)
-
-    def window_sums(flags: np.ndarray, length: np.ndarray) -> np.ndarray:
-        running = np.pad(flags.cumsum(axis=1, dtype=np.int16), ((0, 0), (1, 0)))
-        return np.take_along_axis(running, starts + length[:, None], axis=1) - running[:, starts]
-
-    for batch in hits:
-        ours, theirs = (
-            text_bytes(batch[name])[0].view(np.uint32).reshape(len(batch), -1) for name in ("context", "item_context")
-        )
-        length = np.minimum(batch["tokens"].to_numpy(), family.window)
-        allowed = np.where(length == family.window, family.substitutions, 0)
-        inside_both = window_sums((ours == 0) | (theirs == 0), length) == 0
-        overlapping = inside_both & (window_sums(ours != theirs, length) <= allowed[:, None])
-
-        origin = batch["position"].to_numpy() - family.reach
-        covered = {
-            "start": origin + overlapping.argmax(axis=1),
-            "end": origin + family.reach - overlapping[:, ::-1].argmax(axis=1) + length,
-        }
-        spans = pa.record_batch({name: batch[name] for name in (*KEY, "item_id")} | covered)
-        yield spans.filter(pa.array(overlapping.any(axis=1)))
+    return seeds.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _merge_windows(windows: DataFrame) -> DataFrame:
+    end = (F.col("start") + F.col("length")).alias("end")
+    attributed = windows.groupBy(*KEY, "start", end).agg(F.nullif(F.min("item"), F.lit(MISSING_ID)).alias("item_id"))
     in_order = Window.partitionBy(*KEY, "item_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = windows.withColumn("after_gap", F.col("start") > reached)
+    gaps = attributed.withColumn("after_gap", F.col("start") > reached)
     numbered = gaps.withColumn("span", F.count_if("after_gap").over(in_order))
     spans = numbered.groupBy(*KEY, "item_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.drop("span")
+
+
+def _map(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    return df.mapInArrow(lambda batches: (result for batch in batches for result in function(batch)), schema)

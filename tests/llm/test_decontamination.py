@@ -7,6 +7,7 @@ import pytest
 from questframe.llm import queries
 from questframe.llm.decontamination import SeedFamily, drop_contaminated, find_overlaps
 from questframe.operators.reshaping import literal_table
+from questframe.scratch import Scratch
 from tests.helpers import tuples
 from tests.llm.corpora import CLASHING, corpus, in_order, odd_rows, prose, table_rows
 
@@ -48,18 +49,59 @@ def test_overlaps_equal_those_of_all_alignments(spark, either_size):
 
 def test_odd_rows_and_short_items(spark):
     long, short = prose("item", 20), "Über what lake does the old ferry go"
-    items = benchmark(spark, [(1, long), (1, long), (None, short), (3, "what lake"), (4, None), (5, "")])
+    items = benchmark(spark, [(1, long), (1, long), (None, short), (3, "that pond"), (4, None), (5, "")])
     leaks = [(1, f"so: {long.upper().replace(' ', ',  ')}"), (2, f"“{short.lower()}”?"), (None, long)]
-    clean = [(3, short.replace("old", "new")), *odd_rows()]
+    leaks += [(3, short.replace("old", "new")), (4, "by that pond")]
+    clean = [(5, short.replace("the old", "a new")), (6, "that lake"), *odd_rows()]
     docs = corpus(spark, [*leaks, *clean])
 
     found = tuples(find_overlaps(docs, items))
     spans = [(doc_id, *span.values()) for doc_id, own in in_order(found) for span in own]
     assert len(found) == len(leaks) + len(clean)
-    assert spans == [(1, 1, 1, 21), (2, None, 0, 8), (None, 1, 0, 20)]
+    assert spans == [(1, 1, 1, 21), (2, None, 0, 8), (3, None, 0, 8), (4, 3, 1, 3), (None, 1, 0, 20)]
     assert in_order(tuples(drop_contaminated(docs, items))) == in_order((*row, *CLASHING) for row in clean)
 
 
+def first_items_by_all_alignments(text, items):
+    """Every token of an overlapping window, with the least item that the window overlaps."""
+    ours, first = tokens(text), {}
+    for item_id, item in sorted(items, reverse=True):
+        length = min(len(theirs := tokens(item)), 13)
+        for start, own in enumerate(zip(*[ours[at:] for at in range(length)])):
+            others = zip(*[theirs[at:] for at in range(length)])
+            if any(sum(a != b for a, b in zip(own, other)) <= 3 * length // 13 for other in others):
+                first[start, length] = item_id
+    return {(item_id, start + at) for (start, length), item_id in first.items() for at in range(length)}
+
+
+def assert_all_alignments(spark, texts, items):
+    for doc_id, spans in tuples(find_overlaps(corpus(spark, texts), benchmark(spark, items))):
+        found = {(span["item_id"], place) for span in spans for place in range(span["start"], span["end"])}
+        assert found == first_items_by_all_alignments(texts[doc_id], items)
+
+
+def test_short_items_tolerate_their_share_of_substitutions(spark):
+    draw, items = random.Random(1), [(length, prose(length, length)) for length in range(1, 15)]
+    leaks = [" ".join("other" if draw.random() < 0.2 else word for word in item.split()) for _, item in items * 8]
+    assert_all_alignments(spark, [f"before {leak} after" for leak in leaks], items)
+
+
+def test_a_shared_prompt_costs_hits_in_proportion_to_the_documents(spark, monkeypatch):
+    prompt, stored, store = prose("prompt", 16).split(), {}, Scratch.store
+
+    def counting_store(scratch, df, purpose):
+        stored[purpose] = (table := store(scratch, df, purpose)).count()
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counting_store)
+    items = [(number, f"{' '.join(prompt)} {prose(number, 8, vocabulary=12)}") for number in range(60)]
+    items += [(100 + number, f"{' '.join(prompt[:7])} {prose(number, 3, vocabulary=12)}") for number in range(30)]
+    texts = [f"{' '.join(prompt[number % 10 :])} {prose(-number, 9, vocabulary=12)}" for number in range(80)]
+    assert_all_alignments(spark, texts, items)
+    assert stored["crowded_seeds"] > 0
+    assert stored["seed_hits"] + stored["crowded_windows"] < 250 * len(texts)
+
+
 def test_either_table_may_be_empty(spark):
     assert tuples(find_overlaps(corpus(spark, [None]), benchmark(spark, []))) == [(0, [])]
     assert tuples(find_overlaps(corpus(spark, []), benchmark(spark, [(1, prose(1, 20))]))) == []
