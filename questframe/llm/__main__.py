@@ -18,6 +18,9 @@ COMMANDS = (
     queries.language_model_scores,
     queries.archived_pages,
     queries.packed_pieces,
+    queries.mixed_sources,
+    queries.hard_negatives,
+    queries.source_divergence,
 )
 
 

@@ -1,6 +1,5 @@
 """The corpus operators with production settings, each on the tables of a data folder."""
 
-import logging
 import os
 from datetime import UTC, datetime
 
@@ -10,22 +9,27 @@ from pyspark.sql import functions as F
 from questframe.llm.captures import assemble_captures, metadata_field, with_originals
 from questframe.llm.corpus import fold_of
 from questframe.llm.decontamination import find_overlaps
+from questframe.llm.divergence import audit_sources
+from questframe.llm.hard_negatives import mine_hard_negatives, quantise
 from questframe.llm.line_dedup import drop_repeated_lines
 from questframe.llm.lm_scoring import score_documents
+from questframe.llm.mixing import mix_sources, word_count
 from questframe.llm.packing import pack_documents
 from questframe.llm.pseudonyms import pseudonymise
 from questframe.llm.quality import QualityModel
 from questframe.llm.simhash import near_duplicate_groups
 from questframe.llm.substring_dedup import remove_repeated_spans
 from questframe.llm.warc import read_records, write_archives
+from questframe.operators.combining import union_by_name
+from questframe.operators.ordering import with_position
+from questframe.scratch import materialize
 from questframe.sources.tables import output_path, read_table
 
-logger = logging.getLogger(__name__)
-
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 QUALITY_THRESHOLD = 0.5
 SECRET_SETTING = "spark.questframe.pseudonyms.secret"
+SECRET_VARIABLE = "QUESTFRAME_PSEUDONYM_SECRET"
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -55,12 +59,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with pseudonyms for its personal data, under the secret in the setting ``SECRET_SETTING``."""
-    secret = spark.conf.get(SECRET_SETTING, None)
+    """Every document with pseudonyms for its personal data, under the secret of the session or the environment."""
+    secret = spark.conf.get(SECRET_SETTING, None) or os.environ.get(SECRET_VARIABLE)
     if not secret:
-        logger.warning("%s is not set, so anyone can reverse these pseudonyms.", SECRET_SETTING)
+        raise ValueError(f"Pseudonyms need a secret. Set {SECRET_SETTING} or the variable {SECRET_VARIABLE}.")
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    rewritten = pseudonymise(documents, (secret or "for trials only").encode())
+    rewritten = pseudonymise(documents, secret.encode())
     return rewritten.select("doc_id", "text", F.size("pseudonyms").cast("bigint").alias("n_replaced"), "pseudonyms")
 
 
@@ -71,7 +75,10 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive every page as WARC, and report from the archives what each capture holds or revisits."""
+    """Archive every page as WARC, and report from the archives what each capture holds or revisits.
+
+    Equal rows are one capture and give one row. A rerun into the same ``output`` replaces the archives.
+    """
     folder = output_path(spark, output, "archives")
     write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
     captures = assemble_captures(read_records(spark, folder, keep_content=False))
@@ -106,3 +113,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = QualityModel.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes of each document, if the sources weigh 1, 2, 3 in turn."""
+    documents = read_table(spark, data_dir, "documents")
+    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sources = sized.select("source", F.isnull("source").alias("unnamed")).distinct()
+    weights = with_position(sources, [], ["unnamed", "source"]).withColumn("weight", F.col("position") % 3 + 1)
+    mixed = mix_sources(sized, weights, F.col("size"), share=1.0, max_rate=3.0, keep_unused=True)
+    taken = (F.col("copy") * F.col("size")).alias("taken")
+    return mixed.where(F.col("copy") == F.col("copies")).select("doc_id", "size", "source_size", "target", taken)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth embedding."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """:func:`hard_negatives` of any table of embeddings, scored in steps of 1/256."""
+    rows = embeddings.withColumn("embedding", quantise(F.col("embedding"), 256))
+    return mine_hard_negatives(rows, F.col("vec_id") % 100 == 0, positives=5, negatives=5, percent=(80, 100))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from every other of its language, and the ten terms that it overuses most."""
+    audit = audit_sources(read_table(spark, data_dir, "documents"), min_documents=10, smoothing=2, top_terms=10)
+    parts = [audit.pairs.withColumn("part", F.lit("pair")), audit.terms.withColumn("part", F.lit("term"))]
+    return union_by_name(parts).select("lang", "source", "part", "item", "value", "rank")

@@ -32,3 +32,57 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN marked USING (doc_id)
 GROUP BY doc_id
 """
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS parts
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scores AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, other.label = anchor.label AS is_alike,
+           list_inner_product(anchor.parts, other.parts)::BIGINT AS score
+    FROM vectors anchor JOIN vectors other ON anchor.vec_id % 100 = 0 AND other.vec_id <> anchor.vec_id
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+), kept AS (
+    SELECT lang, term, 1 + 1000000000 * (count(*) + 2) // sum(count(*) + 2) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT document) >= 10
+), groups AS (
+    SELECT DISTINCT lang, source FROM texts
+), dense AS (
+    SELECT lang, source, term, q, count(document) AS uses,
+           1 + 1000000000 * (count(document) + 2) // sum(count(document) + 2) OVER (PARTITION BY lang, source) AS p
+    FROM groups JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), measured AS (
+    SELECT own.lang, own.source, 'pair' AS part, peer.source AS item,
+           coalesce(sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)), 0) AS value
+    FROM groups own JOIN groups peer ON own.lang = peer.lang AND own.source <> peer.source
+    LEFT JOIN dense a ON a.lang = own.lang AND a.source = own.source
+    LEFT JOIN dense b ON b.lang = own.lang AND b.source = peer.source AND b.term = a.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM dense WHERE uses > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM measured
+QUALIFY part = 'pair' OR rank <= 10
+"""
