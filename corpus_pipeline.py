@@ -1,6 +1,8 @@
 """From raw documents to training sequences: filter by quality, de-duplicate, decontaminate and pack.
 
-Each stage takes the session, the documents that the stage before kept, and the folder of the other tables.
+Each stage takes the session, the documents that the stage before kept, and the folder of the other tables. Every
+stage reads texts of any length whole and turns an empty table into an empty one. All but the last hand on the columns
+they got, with extra ones unchanged whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +21,22 @@ from questframe.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier on the labelled documents and drop all that it rejects. Without labels all stay."""
+    """Fit the quality classifier on the labelled documents and drop all that it rejects. Without labels all stay.
+
+    A null text is scored as an empty one. A row without an id is scored but never learnt from, repeated rows stay or
+    go together, and a score that ties with the threshold stays.
+    """
     model = QualityModel.fit(docs, read_table(spark, sf_dir, "labels"))
     scored = model.score(docs.select(F.struct("*").alias(ROW), "text"))
     return original_rows(scored.where(F.col("score") >= QUALITY_THRESHOLD))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier one, update ``n_chars``, and drop documents with no line left."""
+    """Remove lines within two edits of an earlier one, update ``n_chars``, and drop documents with no line left.
+
+    Null, empty and blank texts have no line, so they go. Repeated rows are one document and stay or go together. Of
+    equal lines the one in the lowest id stays, and rows without an id come last.
+    """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(ROW)))
     remaining = cleaned.where(F.col("n_removed") < F.col("n_lines"))
     rewritten = original_rows(remaining, {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")})
@@ -34,17 +44,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of three-word shingles are linked by three bits."""
+    """Keep the first document of each group whose SimHashes of three-word shingles are linked by three bits.
+
+    Null and empty texts form one group. Of repeated rows one stays, and a row without an id only if its group has none.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark, even with a few words replaced."""
+    """Drop the documents that hold a passage of the benchmark, even with a few words replaced.
+
+    Null and empty texts stay. Only its text decides about a row, so null and repeated ids make no difference.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and return the pieces, with their ids, that make up the training sequences."""
+    """Tokenise the documents and return the pieces, with their ids, that make up the training sequences.
+
+    A null or empty text is only its end token. Repeated rows are each packed, and rows without an id come last.
+    """
     pieces = pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

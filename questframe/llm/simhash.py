@@ -38,7 +38,8 @@ def near_duplicate_groups(
     No link is missed. ``cell_size`` bounds how many fingerprints share a pivot table and does not affect the result.
 
     Null, empty and blank texts have fingerprint 0 and are linked like any other. Repeated rows each get their
-    group. ``component_id`` is null only if no member has an id. An empty table gives an empty one.
+    group. ``component_id`` is null only if no member has an id. All shingles count, however long the text. An empty
+    table gives an empty one.
     """
     groups = _groups(keyed(docs, id_column, text_column), shingle_words, max_distance, cell_size)
     return groups.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
