@@ -14,7 +14,7 @@ from questframe.scratch import Scratch
 from questframe.session import session_settings
 from questframe.sources.csv_files import write_csv
 from questframe.sources.csv_folder import CsvFolder, as_columns
-from questframe.sources.files import require_outside
+from questframe.sources.files import folders_below, require_outside
 from questframe.sources.tables import deliver
 
 # The texts that data tools commonly write for a missing value.
@@ -45,7 +45,7 @@ def stack_typed_folders(spark: SparkSession, root: str, output: str) -> DataFram
 
     # Headers may use names that differ only in case.
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        summaries = map_concurrently(spark, stack, CsvFolder(spark, root).folders_below())
+        summaries = map_concurrently(spark, stack, folders_below(spark, root))
     return union_by_name([empty_table(spark, _SUMMARY), *summaries])
 
 
