@@ -1,6 +1,6 @@
 """What the raid queries return, as DuckDB SQL."""
 
-from questframe.plans.shared_sql import answers, elements, is_list, latest
+from questframe.plans.shared_sql import answers, elements, is_list, latest, members
 
 _FIGHTS = answers("raid_responses", "endpoint = 'fights'")
 _EVENTS = answers("raid_responses", "endpoint = 'events'")
@@ -109,3 +109,20 @@ FROM (SELECT report_id, 'fights' AS dataset, doc->'fights' AS list FROM rosters
       UNION ALL SELECT report_id, 'enemies', doc->'enemies' FROM rosters
       UNION ALL SELECT report_id, 'events_' || event_kind, doc->'events' FROM {CURRENT_EVENT_LISTS})
 WHERE report_id IN (SELECT report_id FROM ({GUILD_REPORTS}))"""
+
+_HAS_ACTORS = f"report_id IS NOT NULL AND {is_list('$.friendlies')} AND {is_list('$.enemies')}"
+
+RAID_ACTOR_ARCHIVE = " UNION ALL ".join(
+    f"""SELECT report_id, '{dataset}' AS dataset, pos, key AS member, response_id, cells.member->>'$' AS member_value
+    FROM {members(elements(latest(_FIGHTS, "report_id", _HAS_ACTORS), path), "e")} cells
+    WHERE json_type(e) = 'OBJECT' AND key <> 'fights' AND member_value <> ''"""
+    for dataset, path in (("players", "$.friendlies"), ("enemies", "$.enemies"))
+)
+
+CSV_SINGLE_FILE = """
+SELECT row_number() OVER (ORDER BY response_id) - 1 AS record_no, response_id,
+       nullif(nullif(endpoint, ''), 'NA') AS endpoint, nullif(nullif(guild, ''), 'NA') AS guild,
+       nullif(nullif(guild_server, ''), 'NA') AS guild_server, nullif(nullif(report_id, ''), 'NA') AS report_id,
+       nullif(nullif(event_kind, ''), 'NA') AS event_kind, fetched_at, status_code,
+       nullif(nullif(payload, ''), 'NA') AS payload
+FROM raid_responses"""

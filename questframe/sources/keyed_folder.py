@@ -1,6 +1,8 @@
 """Replacing rows by key in a partitioned folder of plain files."""
 
-from collections.abc import Mapping, Sequence
+import json
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,12 +10,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from questframe.functions.columns import column
 from questframe.operators.reshaping import empty_table
 from questframe.session import task_count
 from questframe.sources import csv_files, files
 
+BUCKET_BYTES = 256 << 20
+
 _BUCKET_PREFIX = "bucket_of_"
-_PENDING, _APPLIED = "pending", "applied"
 
 
 class FileFormat(NamedTuple):
@@ -34,18 +38,54 @@ class Partitioning(NamedTuple):
     name: str
     value: Column
 
+    def partition(self, splits: int) -> Column:
+        """A row's partition."""
+        return self.value
+
 
-def hash_buckets(spark: SparkSession, path: str, key: str, buckets: int | None = None) -> Partitioning:
-    """Partitioning by a hash of ``key``.
+class HashBuckets(NamedTuple):
+    """Partitions by a hash of ``key`` that grow in number with the folder, by linear hashing (Litwin, 1980).
 
-    A folder that already has rows keeps its own number of buckets. A new one gets ``buckets``, by default one
-    per shuffle partition.
+    The buckets take turns to be split in two, whenever they hold more than ``bucket_bytes`` on average. A split moves
+    about half of one bucket's keys into a new last bucket and leaves all others alone.
     """
-    buckets = buckets or task_count(spark)
-    existing = files.first_name_starting(spark, path, _BUCKET_PREFIX)
-    if existing:
+
+    key: str
+    initial: int
+    bucket_bytes: int
+
+    @property
+    def name(self) -> str:
+        """The name of the partition column."""
+        return f"{_BUCKET_PREFIX}{self.initial}"
+
+    def partition(self, splits: int) -> Column:
+        """A row's bucket after that many splits."""
+        buckets, hashed = self.initial + splits, F.xxhash64(self.key)
+        coarse, fine = (F.pmod(hashed, F.lit(times * self._turn(buckets))) for times in (1, 2))
+        return F.when(fine < buckets, fine).otherwise(coarse).cast("int")
+
+    def splits_for(self, size_in_bytes: int) -> int:
+        """How many splits a folder of that size calls for."""
+        return math.ceil(size_in_bytes / self.bucket_bytes) - self.initial
+
+    def divided(self, splits: int, more_splits: int) -> set[int]:
+        """The buckets that lose or gain keys when the splits go up from one number to another."""
+        added = range(self.initial + splits, self.initial + more_splits)
+        return {*added, *(bucket - self._turn(bucket) for bucket in added)}
+
+    def _turn(self, buckets: int) -> int:
+        """How many buckets there were when they last had all been split equally often."""
+        return self.initial << (buckets // self.initial).bit_length() - 1
+
+
+def hash_buckets(
+    spark: SparkSession, path: str, key: str, buckets: int | None = None, bucket_bytes: int = BUCKET_BYTES
+) -> HashBuckets:
+    """The buckets of the folder ``path``. A new one starts with ``buckets``, by default one per shuffle partition."""
+    if existing := files.first_name_starting(spark, path, _BUCKET_PREFIX):
         buckets = int(existing.removeprefix(_BUCKET_PREFIX).split("=")[0])
-    return Partitioning(f"{_BUCKET_PREFIX}{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    return HashBuckets(key, buckets or task_count(spark), bucket_bytes)
 
 
 def newest_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -55,34 +95,42 @@ def newest_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], ver
     return both.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1).drop("_new", "_rank")
 
 
+class _State(NamedTuple):
+    """How often buckets were split, and the ``pending`` partitions, whose contents are those of the journal."""
+
+    splits: int = 0
+    pending: Sequence[int] = ()
+
+
 @dataclass(frozen=True)
 class KeyedFolder:
     """A stored table in which new rows take the place of all stored rows with the same ``keys``.
 
-    Only the partitions that new rows fall in are read and rewritten. Their new contents go to a journal
-    first, so a run that dies while partitions are being swapped is completed by the next one. There may be
-    one writer at a time.
+    Only the partitions that new rows fall in are read and rewritten, and hash buckets are split as the folder grows,
+    so replacing one key costs the same at any size. New contents go to a journal first, so a run that dies while
+    partitions are being swapped loses nothing and is completed by the next one. There may be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    partitioning: Partitioning
+    partitioning: Partitioning | HashBuckets
     file_format: FileFormat = PARQUET
 
     def read(self) -> DataFrame:
         """All stored rows; none if nothing was written yet."""
-        return self._stored().drop(self.partitioning.name)
+        return self._current(self._state()).drop(self.partitioning.name)
 
     def lookup(self, **key: object) -> DataFrame:
         """The rows with the given key values, read from the one partition that can hold them."""
+        state = self._state()
         wanted = [F.lit(value).cast(self.schema[name].dataType).alias(name) for name, value in key.items()]
-        partition = self.spark.range(1).select(*wanted).select(self.partitioning.value).first()[0]
-        rows = self._stored().where(F.col(self.partitioning.name) == partition).drop(self.partitioning.name)
+        partition = self.spark.range(1).select(*wanted).select(self.partitioning.partition(state.splits)).first()[0]
+        rows = self._current(state, [partition]).where(F.col(self.partitioning.name) == partition)
         for name, value in key.items():
             rows = rows.where(F.col(name) == value)
-        return rows
+        return rows.drop(self.partitioning.name)
 
     def upsert(self, rows: DataFrame, version: Sequence[str] = (), deletion: Column | None = None) -> None:
         """Store ``rows``, which hold one version of each key. Repeating a call changes nothing.
@@ -90,63 +138,88 @@ class KeyedFolder:
         Stored rows with a greater ``version`` stay. Rows for which ``deletion`` holds remove their key's
         stored rows without being stored themselves. ``rows`` is read twice, so it should be materialised.
         """
-        partition = self.partitioning.name
-        incoming = rows.select(*self.schema.names).withColumn(partition, self.partitioning.value)
-        incoming = incoming.withColumn("_deleted", F.lit(False) if deletion is None else deletion)
-        if files.read_note(self.spark, self._journal_state) == _PENDING:
-            self._apply_journal(may_empty=True)
+        state, partition = self._state(), self.partitioning.name
+        deleted = (F.lit(False) if deletion is None else deletion).alias("_deleted")
+        incoming = self._placed(rows.select(*map(column, self.schema.names), deleted), state.splits)
+        if state.pending:
+            self._apply_journal(state, may_empty=True)
         if not self.has_partitions():
             self._overwrite_partitions(incoming)
-            return
-
-        touched = [row[0] for row in incoming.select(partition).distinct().collect()]
-        if not touched:
-            return
-        stored = self._stored().where(F.col(partition).isin(touched)).withColumn("_deleted", F.lit(False))
-        newest_rows(stored, incoming, self.keys, version).write.mode("overwrite").parquet(self._journal)
-        files.write_note(self.spark, self._journal_state, _PENDING)
-        self._apply_journal(may_empty=deletion is not None)
+        elif touched := [row[0] for row in incoming.select(partition).distinct().collect()]:
+            stored = self._stored(touched).withColumn("_deleted", F.lit(False))
+            merged = newest_rows(stored, incoming, self.keys, version)
+            self._replace(merged, _State(state.splits, touched), may_empty=deletion is not None)
+        if isinstance(self.partitioning, HashBuckets):
+            self._split_buckets(state.splits)
 
     def has_partitions(self) -> bool:
         """Whether any rows were stored since the folder was made."""
         return files.first_name_starting(self.spark, self.path, f"{self.partitioning.name}=") is not None
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal/partitions"
+    def _split_buckets(self, splits: int) -> None:
+        everything, journal = (files.size_in_bytes(self.spark, path) for path in (self.path, f"{self.path}/_journal"))
+        if (needed := self.partitioning.splits_for(everything - journal)) > splits:
+            divided = sorted(self.partitioning.divided(splits, needed))
+            moved = self._placed(self._stored(divided), needed).withColumn("_deleted", F.lit(False))
+            self._replace(moved, _State(needed, divided), may_empty=True)
 
-    @property
-    def _journal_state(self) -> str:
-        return f"{self.path}/_journal/state"
+    def _placed(self, rows: DataFrame, splits: int) -> DataFrame:
+        return rows.withColumn(self.partitioning.name, self.partitioning.partition(splits))
+
+    def _state(self) -> _State:
+        return _State(**json.loads(files.read_note(self.spark, f"{self.path}/_journal/state.json") or "{}"))
+
+    def _set_state(self, state: _State) -> None:
+        files.write_note(self.spark, f"{self.path}/_journal/state.json", json.dumps(state._asdict()))
+
+    def _journal(self) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema.add("_deleted", "boolean"))
+        return reader.parquet(f"{self.path}/_journal/partitions")
 
     @property
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(self.partitioning.name, IntegerType())])
 
-    def _stored(self) -> DataFrame:
-        if not self.has_partitions():
+    def _current(self, state: _State, partitions: Iterable[int] | None = None) -> DataFrame:
+        if not state.pending:
+            return self._stored(partitions)
+        settled = self._stored(partitions).where(~F.col(self.partitioning.name).isin(state.pending))
+        return settled.unionByName(self._journal().where(~F.col("_deleted")).drop("_deleted"))
+
+    def _stored(self, partitions: Iterable[int] | None) -> DataFrame:
+        """The rows in the files of some partitions, or of all. Spark lists only the folders that it is given."""
+        if partitions is None:
+            folders = [self.path] * self.has_partitions()
+        else:
+            folders = [folder for folder in map(self._folder, partitions) if files.exists(self.spark, folder)]
+        if not folders:
             return empty_table(self.spark, self._stored_schema)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
-        return reader.schema(self._stored_schema).load(self.path)
+        return reader.schema(self._stored_schema).load(folders, basePath=self.path)
 
-    def _apply_journal(self, may_empty: bool) -> None:
-        partition = self.partitioning.name
-        journal = self.spark.read.schema(self._stored_schema.add("_deleted", "boolean")).parquet(self._journal)
+    def _replace(self, rows: DataFrame, state: _State, may_empty: bool) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/_journal/partitions")
+        self._set_state(state)
+        self._apply_journal(state, may_empty)
+
+    def _apply_journal(self, state: _State, may_empty: bool) -> None:
+        journal = self._journal()
         self._overwrite_partitions(journal)
         if may_empty:
             # A dynamic overwrite leaves alone the partitions that get no rows.
-            emptied = journal.groupBy(partition).agg(F.bool_and("_deleted").alias("_empty")).where("_empty")
-            for row in emptied.collect():
-                self._write_nothing(f"{self.path}/{partition}={row[0]}")
-        files.write_note(self.spark, self._journal_state, _APPLIED)
+            filled = journal.where(~F.col("_deleted")).select(self.partitioning.name).distinct().collect()
+            for folder in map(self._folder, set(state.pending) - {row[0] for row in filled}):
+                if files.exists(self.spark, folder):
+                    self._writer(empty_table(self.spark, self.schema)).save(folder)
+        self._set_state(_State(state.splits))
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         partition = self.partitioning.name
         kept = rows.where(~F.col("_deleted")).drop("_deleted").hint("rebalance", partition)
         self._writer(kept).option("partitionOverwriteMode", "dynamic").partitionBy(partition).save(self.path)
 
-    def _write_nothing(self, path: str) -> None:
-        self._writer(empty_table(self.spark, self.schema)).save(path)
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{self.partitioning.name}={partition}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format.name).options(**self.file_format.write_options).mode("overwrite")
