@@ -1,56 +1,63 @@
 """Finding out which fields and types occur in JSON payloads of unknown shape."""
 
-import json
-from collections import defaultdict
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FIELDS = "array<struct<path: string, value_type: string, occurrences: bigint, low: double, high: double>>"
-_TYPE_NAMES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+from questframe.operators.combining import union_by_name
+from questframe.operators.json_parsing import with_parsed_json
+from questframe.scratch import Scratch, materialize
+
+# How a variant's schema starts for each type of leaf.
+_LEAF_TYPES = {"STR": "string", "BIG": "number", "DEC": "number", "DOU": "number", "BOO": "boolean", "VOI": "null"}
+# Most payloads are shallow, and the few that are not may be very deep.
+_FIRST_LEVELS, _LATER_LEVELS = 8, 24
 
 
 def field_census(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, leaf path and type: how many leaves, in how many responses, and the extremes of numbers.
 
-    A payload that is not JSON has no leaves. A path looks like ``$.playerstats.stats[].value``.
-    Expressions cannot recurse to an unknown depth, so each payload is summarised in Python, in one pass.
+    A payload that is not JSON has no leaves. A path looks like ``$.playerstats.stats[].value``. A pass opens several
+    levels of lists and objects without any shuffle, and whatever lies deeper goes into another, down to any depth.
     """
-
-    @F.pandas_udf(_FIELDS)
-    def fields_of(payloads: pd.Series) -> pd.Series:
-        return payloads.map(_summarise_leaves)
-
-    return (
-        responses.select(*keys, F.inline(fields_of("payload")))
-        .groupBy(*keys, "path", "value_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.count("*").alias("responses"),
-            F.min("low").alias("min_number"),
-            F.max("high").alias("max_number"),
+    parsed = with_parsed_json(responses, F.col("payload"), "variant").where("well_formed")
+    roots = {"response": F.monotonically_increasing_id(), "path": F.lit("$"), "node": F.col("body")}
+    nodes, levels = parsed.withColumns(roots).select(*keys, *roots), _FIRST_LEVELS
+    with Scratch(responses.sparkSession) as scratch:
+        passes = []
+        while not passes or not nodes.isEmpty():
+            passes.append(scratch.store(_descend(nodes, levels), "nodes"))
+            nodes, levels = passes[-1].where(F.col("value_type").isNull()).select(*nodes.columns), _LATER_LEVELS
+        census = (
+            union_by_name(passes)
+            .where(F.col("value_type").isNotNull())
+            .groupBy(*keys, "path", "value_type")
+            .agg(
+                F.count("*").alias("occurrences"),
+                F.count_distinct("response").alias("responses"),
+                F.min("number").alias("min_number"),
+                F.max("number").alias("max_number"),
+            )
         )
+        return materialize(census, "field_census")
+
+
+def _descend(nodes: DataFrame, levels: int) -> DataFrame:
+    """The leaves within ``levels``, with their ``value_type`` and ``number``, and the lists and objects just there."""
+    below, is_child = nodes, F.col("pos").isNotNull()
+    step = F.when(is_child, F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]")))
+    moved = {"path": F.concat_ws("", "path", step), "node": F.when(is_child, F.col("value")).otherwise(F.col("node"))}
+    for _ in range(levels):
+        children = nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+        below = below.select(*nodes.columns).lateralJoin(children).withColumns(moved)
+
+    names = F.create_map(*[F.lit(text) for entry in _LEAF_TYPES.items() for text in entry])
+    kind = F.when(F.col("node").isNull(), "null").otherwise(names[F.substring(F.schema_of_variant("node"), 1, 3)])
+    typed, is_leaf = below.withColumn("value_type", kind), F.col("value_type").isNotNull()
+    return typed.where(is_leaf | is_child).select(
+        *nodes.drop("node").columns,
+        "value_type",
+        F.when(F.col("value_type") == "number", F.col("node").try_cast("double")).alias("number"),
+        F.when(~is_leaf, F.col("node")).alias("node"),
     )
-
-
-def _summarise_leaves(payload: str) -> list[tuple]:
-    leaves = defaultdict(list)
-    try:
-        pending = [("$", json.loads(payload, parse_int=float))]
-    except (TypeError, ValueError, RecursionError):
-        return []
-    while pending:
-        path, value = pending.pop()
-        if isinstance(value, dict):
-            pending.extend((f"{path}.{name}", inner) for name, inner in value.items())
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", inner) for inner in value)
-        else:
-            # JSON may escape half of a surrogate pair, which no Spark string can hold.
-            leaves[path.encode(errors="replace").decode(), _TYPE_NAMES[type(value)]].append(value)
-    return [
-        (path, kind, len(values), *((min(values), max(values)) if kind == "number" else (None, None)))
-        for (path, kind), values in leaves.items()
-    ]
