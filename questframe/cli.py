@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from questframe import plans
 from questframe.jobs import (
     achievement_matrix,
+    actor_archive,
+    csv_exchange,
     csv_inference,
     csv_merge,
     lapse_scoring,
     platform_extract,
+    player_overview,
     profile_enrichment,
     quarantine,
     raid_extract,
@@ -31,12 +34,16 @@ JOBS = (
     achievement_matrix.build_achievement_matrix,
     raid_extract.extract_raid_logs,
     raid_schema.discover_raid_tables,
+    actor_archive.archive_raid_actors,
     platform_extract.extract_platform,
+    player_overview.publish_player_overview,
     quarantine.quarantine_responses,
     csv_merge.concatenate_folder,
     csv_merge.merge_profile_chunks,
     csv_merge.stack_fight_files,
     csv_inference.stack_typed_folders,
+    csv_exchange.export_csv_file,
+    csv_exchange.load_csv_file,
     lapse_scoring.train_lapse_model,
     lapse_scoring.score_accounts,
     profiles.ingest_profiles,

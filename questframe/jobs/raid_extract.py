@@ -30,20 +30,19 @@ MIN_BUCKETS = 8
 
 
 class Dataset(NamedTuple):
-    """One saved table: its list, how an element becomes a row, and whether undeclared members are saved too."""
+    """One saved table: its list, and how an element becomes a row."""
 
     endpoint: str
     member: str
     columns: Callable[[Column], list[Column]]
-    lossless: bool = False
 
 
 ENDPOINT_KEYS = {"fights": ["report_id"], "events": ["report_id", "event_kind"]}
 DATASETS = {
-    "fights": Dataset("fights", "fights", raids.fight_columns, lossless=True),
+    "fights": Dataset("fights", "fights", raids.fight_columns),
     "players": Dataset("fights", "friendlies", raids.friendly_columns),
     "enemies": Dataset("fights", "enemies", raids.enemy_columns),
-    "events": Dataset("events", "events", raids.event_columns, lossless=True),
+    "events": Dataset("events", "events", raids.event_columns),
 }
 
 
@@ -51,8 +50,9 @@ def extract_raid_logs(spark: SparkSession, responses: str, output: str, buckets:
     """Save each listed report's latest datasets, and return how many rows were saved of each.
 
     ``responses`` holds landed raid responses. ``output`` gets a folder per dataset, the list of ``reports`` and this
-    run's ``quarantine``. A fight or event that has more than the declared columns hold is also saved whole, in
-    ``as_received``. ``buckets`` is the number of partitions of a new dataset; by default it follows the input's size.
+    run's ``quarantine``. A record that has more than the declared columns hold is also saved whole, in
+    ``as_received``. A new dataset starts with ``buckets`` partitions, by default following the input's size, and gets
+    more as it grows.
     """
     buckets = buckets or max(MIN_BUCKETS, math.ceil(files.size_in_bytes(spark, responses) / INPUT_BYTES_PER_BUCKET))
     with Scratch(spark) as scratch:
@@ -117,14 +117,13 @@ def _current_responses(landed: DataFrame) -> DataFrame:
 def _lists(responses: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The typed lists of some datasets of one endpoint."""
     members = [dataset.member for dataset in datasets]
-    lossless = [dataset.member for dataset in datasets if dataset.lossless]
-    return raids.parse_lists(responses, members, lossless, ENDPOINT_KEYS[datasets[0].endpoint])
+    return raids.parse_lists(responses, members, ENDPOINT_KEYS[datasets[0].endpoint])
 
 
 def _rows(lists: DataFrame, dataset: Dataset) -> DataFrame:
     """A row per element, and for an empty list one row without a ``pos``."""
     keys = ENDPOINT_KEYS[dataset.endpoint]
-    columns = dataset.columns(F.col("element")) + [F.col("as_received")] * dataset.lossless
+    columns = [*dataset.columns(F.col("element")), "as_received"]
     return nested_as_json(raids.elements_of(lists, dataset.member, keys).select(*keys, "pos", *columns))
 
 

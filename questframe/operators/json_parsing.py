@@ -41,6 +41,11 @@ def with_parsed_json(df: DataFrame, text: Column, schema: str) -> DataFrame:
     return parsed.withColumns({"well_formed": well_formed, "body": body}).drop("_quick", "_frame")
 
 
+def strictly_typed(variant_column: str, schema: str) -> Column:
+    """A variant as the type ``schema``, by the same rules as :func:`with_parsed_json`."""
+    return F.expr(_strict_cast(variant_column, DataType.fromDDL(schema)))
+
+
 def _strict_cast(variant: str, kind: DataType, depth: int = 0) -> str:
     """SQL that gives a variant the type ``kind``. Spark's own cast would turn 2.7 into 2, and 7 into true."""
     inner = f"v{depth}"

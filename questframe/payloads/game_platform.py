@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from questframe.functions.numeric import parse_integer
 from questframe.functions.temporal import epoch_seconds_to_instant, format_instant
 from questframe.functions.text import markup_to_html
+from questframe.operators.json_parsing import strictly_typed
 from questframe.payloads.responses import classify_responses, list_elements, parse_bodies
 
 REQUEST = ("response_id", "app_id", "user_id")
@@ -156,7 +157,7 @@ def shared_games(responses: DataFrame) -> DataFrame:
     """One row per game in any list of the response, whatever its ``list_name``."""
     parsed = parse_bodies(responses, BODIES["shared_games"])
     members = parsed.select(*REQUEST, F.explode("body.response").alias("list_name", "member"))
-    return _records(members, F.try_variant_get("member", "$", _GAMES), "list_name")
+    return _records(members, strictly_typed("member", _GAMES), "list_name")
 
 
 def player_bans(responses: DataFrame) -> DataFrame:

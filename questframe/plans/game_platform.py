@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.jobs.platform_extract import extract_platform
+from questframe.jobs.player_overview import publish_player_overview
 from questframe.operators.combining import lookup_join
 from questframe.operators.ordering import first_rows
 from questframe.payloads import game_platform
 from questframe.payloads.field_census import field_census
 from questframe.payloads.responses import answers_of, latest_members, parse_bodies
+from questframe.scratch import unique_name
 from questframe.sources.tables import deliver, output_path, read_table, table_path
 
 RAREST_UNLOCKS = 3
@@ -91,7 +93,7 @@ def player_bans(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_stats_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and types occur in each game's user statistics, whose shape the game decides."""
     answers = answers_of(_responses(spark, data_dir).where(F.col("app_id").isNotNull()), "user_stats")
-    return field_census(parse_bodies(answers, "struct<>"), ["app_id"])
+    return field_census(answers, ["app_id"])
 
 
 def rarest_player_unlocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +118,12 @@ def rarest_player_unlocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return rarest.select("user_id", "place", "app_id", "apiname", "percent")
 
 
+def platform_player_overview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each player's latest name, ban, friends, recent games and unlocked achievements, published as one row."""
+    responses, path = table_path(data_dir, "platform_responses"), output_path(spark, output, "player_overview")
+    return publish_player_overview(spark, responses, path, unique_name("player_overview"))
+
+
 def _flatten(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     return game_platform.FLATTENERS[endpoint](answers_of(_responses(spark, data_dir), endpoint))
 

@@ -125,3 +125,36 @@ SELECT endpoint, count(*) AS responses, count(*) - count(usable.response_id) AS
        coalesce(sum(records), 0)::BIGINT AS records
 FROM (SELECT DISTINCT endpoint, response_id FROM platform_responses) LEFT JOIN usable USING (response_id)
 GROUP BY endpoint"""
+
+
+def _latest_list(endpoint: str, path: str, keys: str = "user_id") -> str:
+    newest = latest(_answers(endpoint), keys, is_list(path))
+    return f"(SELECT {keys}, user_id::VARCHAR AS own_id, json_extract(doc, '{path}[*]') AS listed FROM {newest})"
+
+
+PLATFORM_PLAYER_OVERVIEW = f"""
+WITH names AS (
+    SELECT user_id, [e->>'personaname' FOR e IN listed IF (e->>'steamid') = own_id][1] AS persona_name
+    FROM {_latest_list("summaries", "$.response.players")}
+), bans AS (
+    SELECT user_id, CASE WHEN (listed[1]->>'SteamId') = own_id THEN (listed[1]->>'VACBanned')::BOOLEAN END AS vac_banned
+    FROM {_latest_list("bans", "$.players")}
+), circles AS (
+    SELECT user_id, list_distinct([e->>'steamid' FOR e IN listed]) AS ids
+    FROM {_latest_list("friends", "$.friendslist.friends")}
+), friendships AS (
+    SELECT user_id, len(ids) AS friends,
+           (SELECT count(*) FROM bans WHERE vac_banned AND list_contains(ids, bans.user_id::VARCHAR)) AS banned_friends
+    FROM circles
+), games AS (
+    SELECT user_id, len(listed) AS recent_games,
+           coalesce(list_sum([(e->>'playtime_2weeks')::BIGINT FOR e IN listed]), 0)::BIGINT AS recent_playtime
+    FROM {_latest_list("recent_games", "$.response.games")}
+), unlocks AS (
+    SELECT user_id, sum(list_unique([e->>'apiname' FOR e IN listed IF (e->>'achieved') = '1']))::BIGINT AS unlocked
+    FROM {_latest_list("achievements", "$.playerstats.achievements", "user_id, app_id")}
+    WHERE app_id IS NOT NULL GROUP BY user_id
+)
+SELECT * FROM (SELECT DISTINCT user_id FROM platform_responses WHERE user_id IS NOT NULL)
+LEFT JOIN names USING (user_id) LEFT JOIN bans USING (user_id) LEFT JOIN friendships USING (user_id)
+LEFT JOIN games USING (user_id) LEFT JOIN unlocks USING (user_id)"""
