@@ -58,7 +58,7 @@ def autoregression(series: DataFrame, keys: Sequence[str], order: int = 3) -> Da
 
 
 def sarima_models(series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' seasonal ARIMA of lowest AIC: orders, coefficients, noise variance and AIC.
+    """Each series' seasonal ARIMA of lowest AIC: orders, maximum-likelihood coefficients, noise variance and AIC.
 
     Every series gets a row, whose ``status`` is ``'ok'``, ``'short'`` (under 40 months) or ``'failed'``. A
     series that differencing explains completely has variance 0 and no AIC.
@@ -72,16 +72,17 @@ def sarima_models(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return searched.select(*keys, "n", _status(F.col("model.p").isNotNull()), "model.*")
 
 
-def sarima_forecasts(series: DataFrame, keys: Sequence[str], horizon: int = 6) -> DataFrame:
+def sarima_forecasts(series: DataFrame, keys: Sequence[str], horizon: int = 6, exact: bool = False) -> DataFrame:
     """Backtest a seasonal ARIMA on each series' last tenth, then search again on all of it and forecast.
 
     Every series gets one row with a ``status`` as in :func:`sarima_models` and, unless it is short, its
     ``predictions`` as a list of ``(month_end, phase, actual, yhat)``. A failed fit leaves ``yhat`` null.
+    Coefficients come from conditional least squares, or if ``exact``, far more slowly, from maximum likelihood.
     """
 
     @F.pandas_udf("array<double>")
     def predict(arrays: pd.Series, months: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_search_and_forecast, arrays, months)), dtype=object)
+        return pd.Series([_search_and_forecast(*task, exact) for task in zip(arrays, months)], dtype=object)
 
     def labelled(yhat: Column, index: Column) -> Column:
         month = F.size("training") + index
@@ -138,10 +139,10 @@ def _describe_model(values: np.ndarray | None) -> tuple:
     return *fit.orders, *fit.coefficients, fit.variance, fit.aic, tried
 
 
-def _search_and_forecast(values: np.ndarray | None, months: int) -> np.ndarray | None:
+def _search_and_forecast(values: np.ndarray | None, months: int, exact: bool) -> np.ndarray | None:
     if values is None:
         return None
     try:
-        return forecast(values, search_orders(values)[0], months)
+        return forecast(values, search_orders(values, exact)[0], months)
     except _FITTING_ERRORS:
         return np.full(months, np.nan)

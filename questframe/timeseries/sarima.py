@@ -1,14 +1,18 @@
 """Fitting one short series with a seasonal ARIMA(p,1,q)(P,1,Q) of period 12, for use inside a task.
 
-Coefficients minimise the conditional sum of squares. Models are compared, and forecasts made, with the exact
-Gaussian likelihood of those coefficients, so that different orders are judged on the same observations.
+Coefficients first minimise the conditional sum of squares, which is quick. An ``exact`` fit goes on from there to
+maximise the Gaussian likelihood, by the Kalman filter. Either way models are compared, and forecasts made, with that
+exact likelihood, so that different orders are judged on the same observations.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from questframe.timeseries.kalman import innovations
+
 PERIOD = 12
 
 # Orders are (p, q, P, Q). The stepwise search follows Hyndman and Khandakar (2008).
@@ -20,6 +24,9 @@ _STEPS = ((1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1),
 _SPACINGS = (1, 1, PERIOD, PERIOD)
 _SIGNS = np.array([-1, 1, -1, 1])
 _MAX_ITERATIONS = 40
+# A polynomial's roots lie safely outside the unit circle while its partial autocorrelations stay within this.
+_MAX_PARTIAL = 0.99
+_NUDGE = 1e-6
 
 
 class SarimaFit(NamedTuple):
@@ -31,27 +38,37 @@ class SarimaFit(NamedTuple):
     aic: float
 
 
-def search_orders(values: np.ndarray) -> tuple[SarimaFit, int]:
-    """Move to the neighbouring orders of lowest AIC until none is better. Also counts the models tried."""
+def search_orders(values: np.ndarray, exact: bool = True) -> tuple[SarimaFit, int]:
+    """Move to the neighbouring orders of lowest AIC until none is better. Also counts the models tried.
+
+    An ``exact`` search starts where the quick one ends, so it needs few costly fits and its AIC is never higher.
+    """
     changes = _difference(values)
     if np.abs(changes).max() <= 1e-10 * np.abs(values).max():
         return SarimaFit((0, 0, 0, 0), [np.empty(0)] * 4, 0.0, math.nan), 1
+    best, tried = _descend(changes, START_ORDERS, exact=False)
+    best, tried_exactly = _descend(changes, [best.orders], exact=True) if exact else (best, set())
+    return best, len(tried | tried_exactly)
+
+
+def _descend(changes: np.ndarray, candidates: Sequence[tuple[int, ...]], exact: bool) -> tuple[SarimaFit, set]:
     limits = [min(limit, (len(changes) - 6) // spacing) for limit, spacing in zip(MAX_ORDERS, _SPACINGS)]
     fits: dict[tuple[int, ...], SarimaFit] = {}
-    candidates = START_ORDERS
     while True:
         allowed = [orders for orders in candidates if all(0 <= n <= limit for n, limit in zip(orders, limits))]
         untried = [orders for orders in allowed if orders not in fits]
-        fits.update((orders, fit_orders(changes, orders)) for orders in untried)
+        fits.update((orders, fit_orders(changes, orders, exact)) for orders in untried)
         best = min(fits.values(), key=lambda fit: fit.aic)
         if not untried:
-            return best, len(fits)
+            return best, set(fits)
         candidates = [tuple(n + way * by for n, by in zip(best.orders, step)) for step in _STEPS for way in (-1, 1)]
 
 
-def fit_orders(changes: np.ndarray, orders: tuple[int, ...]) -> SarimaFit:
+def fit_orders(changes: np.ndarray, orders: tuple[int, ...], exact: bool = True) -> SarimaFit:
     """Fit the model of the given orders to a series that is already differenced."""
     coefficients = _least_squares(changes, orders)
+    if exact:
+        return _maximise_likelihood(changes, coefficients)
     n = len(changes)
     # Factoring the covariance with the series as an extra row yields the standardised innovations in that row.
     bordered = _covariance(coefficients, n + 1)
@@ -106,7 +123,7 @@ def _least_squares(changes: np.ndarray, orders: tuple[int, ...]) -> list[np.ndar
     at_best = products(best)
     for _ in range(_MAX_ITERATIONS if len(lags) else 0):
         trial = best + np.linalg.solve(at_best[1:, 1:] + caution * at_best[0, 0] * np.eye(len(lags)), at_best[1:, 0])
-        is_valid = all(_is_stable((-sign * part).tolist()) for sign, part in zip(_SIGNS, grouped(trial)))
+        is_valid = all(_partials(-sign * part) is not None for sign, part in zip(_SIGNS, grouped(trial)))
         at_trial = products(trial) if is_valid else at_best
         gain = 1 - at_trial[0, 0] / at_best[0, 0]
         if gain > 0:
@@ -117,14 +134,73 @@ def _least_squares(changes: np.ndarray, orders: tuple[int, ...]) -> list[np.ndar
     return grouped(best)
 
 
-def _is_stable(terms: list[float]) -> bool:
-    """Whether ``1 - terms[0] z - terms[1] z^2 - ...`` has its roots safely outside the unit circle."""
+def _maximise_likelihood(changes: np.ndarray, start: list[np.ndarray]) -> SarimaFit:
+    """Levenberg-Marquardt over the polynomials' partial autocorrelations, in which the stable models form a box.
+
+    Standardised innovations, times the geometric mean of their deviations, have the least sum of squares where the
+    likelihood is greatest (Ansley, 1979). Only steps that raise it are taken.
+    """
+    n, orders = len(changes), tuple(map(len, start))
+
+    def grouped(points: np.ndarray) -> list[np.ndarray]:
+        return [-sign * _terms(part) for sign, part in zip(_SIGNS, np.hsplit(points, np.cumsum(orders)[:-1]))]
+
+    def products(point: np.ndarray) -> tuple[np.ndarray, float]:
+        """The inner products of the scaled innovations (first row) and their negated derivatives; and the variance."""
+        nudged = point + _NUDGE * np.eye(len(point) + 1, len(point), -1)
+        errors, variances = innovations(changes, *lag_polynomials(grouped(nudged)))
+        standardised = errors / np.sqrt(variances)
+        rows = standardised * np.exp(np.log(variances).mean(axis=1, keepdims=True) / 2)
+        rows[1:] = (rows[0] - rows[1:]) / _NUDGE
+        return rows @ rows.T, float(np.square(standardised[0]).mean())
+
+    best, caution = np.concatenate([_partials(-sign * part) for sign, part in zip(_SIGNS, start)]), 0.01
+    at_best, variance = products(best)
+    for _ in range(_MAX_ITERATIONS):
+        free = np.flatnonzero((np.abs(best) < _MAX_PARTIAL) | (best * at_best[1:, 0] < 0))
+        damped = at_best[1:, 1:][np.ix_(free, free)] + caution * at_best[0, 0] * np.eye(len(free))
+        step = np.zeros(len(best))
+        step[free] = np.linalg.solve(damped, at_best[1:, 0][free])
+        if step @ at_best[1:, 0] < 1e-6 * at_best[0, 0]:
+            break
+        trial = (best + step).clip(-_MAX_PARTIAL, _MAX_PARTIAL)
+        at_trial, trial_variance = products(trial)
+        if improves := at_trial[0, 0] < at_best[0, 0]:
+            best, at_best, variance = trial, at_trial, trial_variance
+        caution = 0.3 * caution if improves else max(5 * caution, 0.05)
+    aic = n * math.log(2 * math.pi * math.e * at_best[0, 0] / n) + 2 * (sum(orders) + 1)
+    return SarimaFit(orders, [part[0] for part in grouped(best[None])], variance, aic)
+
+
+def lag_polynomials(coefficients: list[np.ndarray]) -> np.ndarray:
+    """The multiplied-out AR and MA polynomials of models whose four kinds of coefficients are given as rows."""
+    p, q, seasonal_p, seasonal_q = (part.shape[1] for part in coefficients)
+    sides = np.zeros((2, len(coefficients[0]), max(p + PERIOD * seasonal_p, q + PERIOD * seasonal_q, 1) + 1))
+    factors = [np.insert(sign * part, 0, 1, axis=1) for sign, part in zip(_SIGNS, coefficients)]
+    for side, monthly, seasonal in zip(sides, factors[:2], factors[2:]):
+        for years, weights in enumerate(seasonal.T):
+            side[:, PERIOD * years :][:, : monthly.shape[1]] = weights[:, None] * monthly
+    return sides
+
+
+def _partials(terms: np.ndarray) -> list[float] | None:
+    """The partial autocorrelations of ``1 - terms[0] z - terms[1] z^2 - ...``; None unless it is safely stable."""
+    terms, partials = terms.tolist(), []
     while terms:
         *terms, last = terms
-        if abs(last) > 0.99:
-            return False
+        if abs(last) > _MAX_PARTIAL:
+            return None
+        partials.insert(0, last)
         terms = [(term + last * mirrored) / (1 - last * last) for term, mirrored in zip(terms, reversed(terms))]
-    return True
+    return partials
+
+
+def _terms(partials: np.ndarray) -> np.ndarray:
+    """Undo :func:`_partials` for each row, by the Durbin-Levinson recursion."""
+    terms = partials[:, :0]
+    for last in partials.T[:, :, None]:
+        terms = np.hstack([terms - last * terms[:, ::-1], last])
+    return terms
 
 
 def _covariance(coefficients: list[np.ndarray], n: int) -> np.ndarray:

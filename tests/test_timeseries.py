@@ -190,3 +190,40 @@ def test_backtests_beat_repeating_the_last_year(spark, small_tables, price_serie
     assert against_last_year < 0.15
     assert spark.read.parquet(f"{tmp_path}/price_forecasts").count() == 6 * len(errors)
     assert spark.read.parquet(f"{tmp_path}/skipped_series").count() == len(price_series) - len(errors)
+
+
+def dense_deviance(changes, coefficients):
+    """Minus twice the log-likelihood, from the full covariance matrix of a long moving-average expansion."""
+    ar, ma = sarima.lag_polynomials([np.array([part], float) for part in coefficients])[:, 0]
+    weights = np.fft.irfft(np.fft.rfft(ma, 1 << 15) / np.fft.rfft(ar, 1 << 15))
+    n = len(changes)
+    by_lag = np.array([weights[lag:] @ weights[: len(weights) - lag] for lag in range(n)])
+    covariance = by_lag[np.abs(np.subtract.outer(range(n), range(n)))]
+    variance = changes @ np.linalg.solve(covariance, changes) / n
+    return n * math.log(2 * math.pi * math.e * variance) + np.linalg.slogdet(covariance)[1]
+
+
+def test_the_lag_polynomials_are_multiplied_out():
+    ar, ma = sarima.lag_polynomials([np.array([part]) for part in ([0.5], [0.2], [0.4], [])])[:, 0]
+    assert {lag: term for lag, term in enumerate(ar) if term} == {0: 1, 1: -0.5, 12: -0.4, 13: 0.2}
+    assert {lag: term for lag, term in enumerate(ma) if term} == {0: 1, 1: 0.2}
+
+
+@pytest.mark.parametrize("orders", [(0, 0, 0, 0), (0, 1, 0, 1), (2, 0, 1, 0), (1, 1, 0, 1), (3, 2, 1, 2)])
+def test_the_kalman_likelihood_is_the_dense_one_at_its_maximum(orders):
+    noise = np.random.default_rng(11).normal(size=140)
+    changes = np.convolve(noise, np.convolve([1, -0.4], [1, *[0] * 11, -0.8]), "valid")
+    exact, quick = (sarima.fit_orders(changes, orders, is_exact) for is_exact in (True, False))
+    deviance = dense_deviance(changes, exact.coefficients)
+    assert exact.aic == pytest.approx(deviance + 2 * (sum(orders) + 1), abs=1e-6)
+    assert exact.aic < quick.aic - 1e-4 if any(orders) else exact.aic == pytest.approx(quick.aic)
+    if sum(orders) <= 3:
+        for nudge in 0.02 * np.vstack([np.eye(sum(orders)), -np.eye(sum(orders))]):
+            nearby = np.split(np.concatenate(exact.coefficients) + nudge, np.cumsum(orders)[:-1])
+            assert dense_deviance(changes, nearby) > deviance
+
+
+def test_the_exact_search_never_ends_above_the_quick_one():
+    for seed in range(5):
+        values = np.random.default_rng(seed).normal(size=70).cumsum() + 3 * np.sin(np.arange(70) * math.pi / 6)
+        assert sarima.search_orders(values)[0].aic <= sarima.search_orders(values, exact=False)[0].aic
