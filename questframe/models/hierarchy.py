@@ -1,6 +1,7 @@
 """Hierarchical clustering in two stages, because merging single rows takes time quadratic in their number.
 
 Spark divides all rows into a bounded number of compact leaves. Only the leaves' means and sizes are merged.
+Single linkage needs no such reduction; for its exact form, see :mod:`questframe.models.single_linkage`.
 """
 
 from collections.abc import Sequence
