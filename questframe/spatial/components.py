@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from questframe.functions.numeric import seeded_hash
 from questframe.operators.combining import Lookup, lookup_join
-from questframe.scratch import checkpoint, checkpoint_counting
+from questframe.scratch import Scratch, checkpoint, checkpoint_counting
 
 EDGES_PER_TASK = 2_000_000
 
@@ -27,16 +27,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         return _finish(edges, size)
 
     labels = edges.select(F.explode(F.array(a, b)).alias("origin")).distinct().withColumn("node", F.col("origin"))
-    for seed in itertools.count():
-        neighbours = edges.select(F.explode(F.array(a, b)).alias("node"), _preferred(seed).alias("choice"))
-        merges = Lookup(neighbours.groupBy("node").agg(F.min("choice")["node"].alias("component")), ["node"])
-        labels = checkpoint(_follow(labels, merges, "node"))
-        moved = _follow(_follow(edges, merges, "a"), merges, "b").where(a != b)
-        edges, size = checkpoint_counting(_distinct_edges(moved))
-        if size <= edges_per_task:
-            break
-    if size:
-        labels = checkpoint(_follow(labels, Lookup(_finish(edges, size), ["node"]), "node"))
+    # A checkpoint keeps Spark's size estimate, whose digits would triple with every pass. A written table resets it.
+    with Scratch(edges.sparkSession) as scratch:
+        for seed in itertools.count():
+            neighbours = edges.select(F.explode(F.array(a, b)).alias("node"), _preferred(seed).alias("choice"))
+            choices = neighbours.groupBy("node").agg(F.min("choice")["node"].alias("component"))
+            merges = Lookup(scratch.store(choices, "merges"), ["node"], stored=True)
+            labels = scratch.store(_follow(labels, merges, "node"), "labels")
+            moved = _follow(_follow(edges, merges, "a"), merges, "b").where(a != b)
+            edges = scratch.store(_distinct_edges(moved), "edges")
+            if (size := edges.count()) <= edges_per_task:
+                break
+        labels = checkpoint(_follow(labels, Lookup(_finish(edges, size), ["node"]), "node") if size else labels)
     lowest = labels.groupBy("node").agg(F.min("origin").alias("component"))
     return lookup_join(labels, lowest, ["node"], ["origin"]).select(F.col("origin").alias("node"), "component")
 
