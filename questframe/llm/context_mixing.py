@@ -22,11 +22,14 @@ from questframe.llm.words import Words, eight_bytes_at, map_portions, portions,
 from questframe.scratch import Scratch
 
 ORDERS = (1, 2, 3, 4, 5)
+# At two bytes a counter, this bounds the broadcast by 256 MB.
+MAX_SLOTS = 1 << 27
 
 _END_OF_TEXT = ord("\n")
 _PORTION_BYTES = 4 << 20
 _GRAMS_PER_TASK = 1_000_000
 _SLOTS_PER_SLICE = 1 << 16
+_SLOTS_PER_CONTEXT = 2
 _SPREAD = 0x9E3779B97F4A7C15
 # A counter is two bytes: its zeros and its ones on a logarithmic scale, exact up to 8 and reaching 2**51.
 _LEVELS_PER_DOUBLING = 5
@@ -154,23 +157,24 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A fixed number of hashed counters and the mixer's parameters, so its broadcast does not grow with the corpus."""
+    """The table of hashed counters and the mixer's parameters."""
 
     counters: np.ndarray
     parameters: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, slot_bits: int = 23, grams_per_shard: int = 250_000) -> Self:
+    def fit(cls, texts: DataFrame, max_slots: int = MAX_SLOTS, grams_per_shard: int = 250_000) -> Self:
         """Learn from all of ``texts``, a table with a non-null ``text``.
 
-        Spark counts every distinct gram. The ``2**slot_bits`` counters are sums over those counts. The mixer then
-        learns online from each shard of the grams, and the shards' parameters are averaged.
+        Spark counts every distinct gram, and the counters are sums over those counts. The table gets two slots for
+        each bit context that occurs, up to ``max_slots``; beyond that more contexts share a counter, which shows in
+        :attr:`fill`. The mixer then learns online from each shard of the grams, and their parameters are averaged.
         """
         spark = texts.sparkSession
         with Scratch(spark) as scratch:
             grams = texts.select("text").mapInArrow(_count_grams, "gram bigint, count bigint")
             grams = scratch.store(grams.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
-            counters = spark.sparkContext.broadcast(_fill_counters(grams, 1 << slot_bits))
+            counters = spark.sparkContext.broadcast(_fill_counters(grams, _table_size(grams, max_slots)))
             shard = F.pmod(F.xxhash64("gram"), F.lit(grams.count() // grams_per_shard + 1))
             learnt = grams.groupBy(shard).applyInArrow(
                 lambda rows: _train_mixer(rows, counters.value), "place bigint, value float"
@@ -182,6 +186,11 @@ class ContextMixingModel:
         counters.destroy()
         return model
 
+    @property
+    def fill(self) -> float:
+        """The share of the slots in use, which is the chance that a context shares its counter with another."""
+        return np.count_nonzero(self.counters) / len(self.counters)
+
     def code_length(self, spark: SparkSession, text: Column) -> Column:
         """A struct of the ``bits`` that a non-null text costs and the ``bytes`` of its :func:`text_grams`."""
         shared = spark.sparkContext.broadcast((self.counters, self.parameters))
@@ -238,6 +247,14 @@ def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return (distinct * np.uint64(pow(_SPREAD, -1, 2**64))).view(np.int64), rows, starts
 
 
+def _table_size(grams: DataFrame, max_slots: int) -> int:
+    """Whole slices of slots. A bit's context is an order's bytes and the bits before it, behind a leading 1."""
+    endings = grams.select(F.explode(F.array(*[F.col("gram") % 256 ** (n + 1) + 256 ** (n + 1) for n in ORDERS])))
+    contexts = endings.select(F.explode(F.array(*[F.shiftright("col", place + 1) for place in range(8)])))
+    slices = contexts.agg(F.approx_count_distinct("col")).first()[0] * _SLOTS_PER_CONTEXT // _SLOTS_PER_SLICE + 1
+    return min(slices, max_slots // _SLOTS_PER_SLICE) * _SLOTS_PER_SLICE or max_slots
+
+
 def _fill_counters(grams: DataFrame, slots: int) -> np.ndarray:
     starts = F.array(*[_context_slot(F.shiftright("gram", 8), order, slots) for order in ORDERS])
     contexts = grams.select(F.explode(starts).alias("start"), (F.col("gram") % 256 + 256).alias("path"), "count")

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questframe.llm.context_mixing import ContextMixingModel
+from questframe.llm.context_mixing import MAX_SLOTS, ContextMixingModel
 from questframe.llm.corpus import KEY, keyed, text_of, use_small_batches
 from questframe.llm.words import Words, offsets_of
 from questframe.operators.combining import Lookup
@@ -25,7 +25,7 @@ def score_documents(
     docs: DataFrame,
     training: DataFrame,
     smoothing: float = 0.1,
-    slot_bits: int = 23,
+    max_slots: int = MAX_SLOTS,
     broadcast_bytes: int = 16 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -36,14 +36,15 @@ def score_documents(
     under a :class:`ContextMixingModel`, also given as ``bits_per_byte``. ``base_score`` is that under the tokens'
     training frequencies, with ``smoothing`` added to every count. ``n_known`` of the tokens occur among the
     ``train_tokens``. The commonest words' counts are broadcast, up to ``broadcast_bytes``, and all others are joined.
+    The model's table grows with the training text. If ``counter_fill`` is well above 0.4, ``max_slots`` held it back.
 
-    A null or empty text is just its end. Repeated training rows count each time. Equal texts get equal scores,
-    whatever their ids. Without training texts nothing is known and every byte costs eight bits.
+    A null or empty text is just its end, and one of any length is scored whole. Repeated training rows count each time.
+    Equal texts get equal scores, whatever their ids. Without training texts every byte costs eight bits.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
     texts = training.select(text_of(text_column).alias("text"))
-    model = ContextMixingModel.fit(texts, slot_bits)
+    model = ContextMixingModel.fit(texts, max_slots)
     with Scratch(spark) as scratch:
         counted = texts.mapInArrow(_count_tokens, "token binary, count bigint")
         vocabulary = scratch.store(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
@@ -68,6 +69,7 @@ def score_documents(
             (F.col("log_sum") + F.zeroifnull("rare_log_sum") - F.col("n_tokens") * log_total).alias("base_score"),
             (-F.col("bits") * math.log10(2)).alias("score"),
             (F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
+            F.lit(float(model.fill)).alias("counter_fill"),
         )
         return materialize(scores, "language_model_scores")
 

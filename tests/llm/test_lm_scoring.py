@@ -35,7 +35,7 @@ def assert_baseline(scores, rows, training):
 @pytest.fixture(scope="module")
 def model(spark):
     texts = corpus(spark, [prose(number, 400, vocabulary=300) for number in range(100)])
-    return ContextMixingModel.fit(texts, slot_bits=20, grams_per_shard=20_000)
+    return ContextMixingModel.fit(texts, grams_per_shard=20_000)
 
 
 def bits_per_byte(mixer, *texts):
@@ -63,6 +63,41 @@ def test_the_trained_mixer_nears_the_entropy_of_the_source(model):
     assert 0.98 * entropy < trained < min(untrained, 1.08 * entropy)
 
 
+def bits_one_at_a_time(model, text):
+    """A text's cost, with every counter lookup, mix, refinement and weight update spelled out."""
+    data = b"\n" * 5 + b"".join(word.encode() + b" " for word in words_of(lower_ascii(text))) + b"\n"
+    gated, offsets = model.parameters[:1080].reshape(5, 216), model.parameters[1080:].reshape(256, 17)
+    own, pending, total = np.eye(6)[0], np.zeros(6), 0.0
+    for at in range(5, len(data)):
+        if (at - 5) % 256 == 0:
+            own, pending = own + pending, np.zeros(6)
+        node, history, slots = 1, int.from_bytes(data[at - 5 : at]), len(model.counters)
+        for bit in map(int, f"{data[at]:08b}"):
+            starts = [context_mixing._context_slot(history, order, slots) for order in range(1, 6)]
+            zeros, ones = np.rint(2 ** (np.array(divmod(model.counters[np.add(starts, node) % slots], 256)) / 5) - 1)
+            inputs = np.log((ones + 0.15) / (zeros + 0.15)).clip(-7.9, 7.9)
+            gate = sum((zeros + ones >= seen).sum() * 6**place for place, seen in enumerate((1, 4, 32)))
+            mixed = (gated[:, gate] @ inputs).clip(-7.9, 7.9)
+            refined = (mixed + np.interp(mixed, range(-8, 9), offsets[node])).clip(-7.9, 7.9)
+            evidence = np.rint(16 * np.append(refined, inputs)) / 16
+            one = 1 / (1 + math.exp(-(own @ evidence).clip(-10, 10)))
+            total -= math.log2(one if bit else 1 - one)
+            pending, node = pending + 1e-4 * (bit - one) * evidence, 2 * node + bit
+    return total
+
+
+def test_code_lengths_equal_a_bit_by_bit_recount(model):
+    texts = ["", prose("known", 150, vocabulary=300), f"Ünknown  {prose('other', 90)}"]
+    found = Mixer(model.counters, model.parameters).code_lengths(pa.array(texts)).field("bits").to_pylist()
+    assert found == pytest.approx([bits_one_at_a_time(model, text) for text in texts], rel=1e-3)
+
+
+def test_the_counter_table_grows_with_the_contexts(spark, model):
+    richer = ContextMixingModel.fit(corpus(spark, [random.Random(0).randbytes(30_000).hex()]))
+    assert len(richer.counters) > 5 * len(model.counters)
+    assert 0.3 < richer.fill < 0.45
+
+
 def test_weights_adapt_within_a_document_and_not_across_documents(model, monkeypatch):
     mixer, draw = Mixer(model.counters, model.parameters), random.Random(0)
     foreign = "".join(draw.choices("abdefgikl", k=20_000))
@@ -80,16 +115,16 @@ def test_odd_rows_get_exact_baselines_however_many_words_are_joined(spark, as_if
     training = [*odd_rows(), *((number, prose(number, 100, vocabulary=50).title()) for number in range(20))]
     rows = [*training, (50, "never seen WORDS"), (51, prose(51, 100, vocabulary=50))]
     tables = corpus(spark, rows), corpus(spark, training)
-    found = score_documents(*tables, slot_bits=16, broadcast_bytes=broadcast_bytes).collect()
+    found = score_documents(*tables, max_slots=1 << 16, broadcast_bytes=broadcast_bytes).collect()
     assert_baseline(found, rows, training)
     assert all(-math.inf < row.score < 0 for row in found)
 
 
 def test_either_table_may_be_empty(spark):
-    (row,) = score_documents(corpus(spark, ["a b"]), corpus(spark, []), slot_bits=10).collect()
+    (row,) = score_documents(corpus(spark, ["a b"]), corpus(spark, []), max_slots=1024).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
     assert (row.base_score, row.bits_per_byte) == pytest.approx((0, 8))
-    assert tuples(score_documents(corpus(spark, []), corpus(spark, [None]), slot_bits=10)) == []
+    assert tuples(score_documents(corpus(spark, []), corpus(spark, [None]), max_slots=1024)) == []
 
 
 def test_the_query_learns_from_nine_tenths(spark, tiny_tables):
