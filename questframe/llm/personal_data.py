@@ -5,6 +5,7 @@ import string
 import unicodedata
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from questframe.llm.feistel import Feistel
@@ -13,13 +14,15 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 # English month names.
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH_NAME = "|".join(_MONTHS)
-# Ways to write a date, each with the order of its year, month and day.
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH_NAME = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+# Ways to write a date, each with the order of its year, month and day. None stands for either day or month first.
 _DATE_LAYOUTS = {
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}": "ymd",
     r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}": "dmy",
     r"(?:1[3-9]|2[0-9]|3[01])(?:/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{4}": "dmy",
-    r"[0-9]{1,2}(?:/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{4}": "mdy",
+    r"[0-9]{1,2}(?:/(?:1[3-9]|2[0-9]|3[01])/|-(?:1[3-9]|2[0-9]|3[01])-)[0-9]{4}": "mdy",
+    r"[0-9]{1,2}(?:/[0-9]{1,2}/|-[0-9]{1,2}-)[0-9]{4}": None,
     rf"[0-9]{{1,2}} (?:{_MONTH_NAME}) [0-9]{{4}}": "dmy",
     rf"(?:{_MONTH_NAME}) [0-9]{{1,2}}, [0-9]{{4}}": "mdy",
 }
@@ -48,11 +51,21 @@ def iban_check_digits(country: str, account: str) -> str:
 
 
 def _card(match: str, cipher: Feistel) -> str | None:
-    """Keeps the digit that tells the network, and stays Luhn-valid."""
+    """Keeps the digit that tells the network, and stays Luhn-valid.
+
+    Four groups that are valid by themselves are a card followed by some other number. So the pseudonym of a longer
+    card also keeps whether its first sixteen digits are valid.
+    """
     digits = _digits(match)
-    if digits[0] not in "23456" or luhn_digit(digits[:-1]) != digits[-1]:
+    network, account = digits[0], digits[1:-1]
+
+    def holds_shorter(own: str) -> bool:
+        return len(own) > 14 and luhn_digit(network + own[:14]) == own[14]
+
+    if network not in "23456" or luhn_digit(digits[:-1]) != digits[-1] or (match != digits and holds_shorter(account)):
         return None
-    body = digits[0] + _permute_digits(digits[1:-1], cipher, f"card {digits[0]}")
+    alike = holds_shorter(account)
+    body = network + _permute_digits(account, cipher, f"card {network}", lambda own: holds_shorter(own) == alike)
     return _with_digits(match, body + luhn_digit(body))
 
 
@@ -90,15 +103,16 @@ def _ip_address(match: str, cipher: Feistel) -> str | None:
     return ".".join(cipher.permute_symbols(octets, [_OCTETS[len(octet)] for octet in octets], tweak))
 
 
-def _date(match: str, cipher: Feistel) -> str | None:
-    """A day gets the same pseudonym in every layout, except day-first with slashes or hyphens.
+def _date(match: str, cipher: Feistel, open_order: str = "mdy") -> str | None:
+    """A day gets the same pseudonym in every layout.
 
-    That layout is only recognised by a day above 12, so its pseudonyms must have one too.
+    With slashes or hyphens, only a day above 12 shows which field it is. So such days are permuted among themselves,
+    and a pseudonym is always read in the same order as its original.
     """
-    order = next(order for layout, order in _DATE_LAYOUTS.items() if re.fullmatch(layout, match))
+    order = next(order for layout, order in _DATE_LAYOUTS.items() if re.fullmatch(layout, match)) or open_order
     written = dict(zip(order, _DATE_FIELD.findall(match), strict=True))
-    named = written["m"] in _MONTHS
-    month_number = _MONTHS.index(written["m"]) + 1 if named else int(written["m"])
+    names = next((own for own in (_MONTHS, _SHORT_MONTHS) if written["m"] in own), None)
+    month_number = names.index(written["m"]) + 1 if names else int(written["m"])
     try:
         day = date(int(written["y"]), month_number, int(written["d"]))
     except ValueError:
@@ -106,13 +120,13 @@ def _date(match: str, cipher: Feistel) -> str | None:
     if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
 
-    least_day = 13 if order == "dmy" and re.search("[/-]", match) else 1
+    shows_order = day.day > 12
     while True:
         elapsed = cipher.permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
         day = date.fromordinal(FIRST_DAY + elapsed)
-        if day.day >= least_day:
+        if (day.day > 12) == shows_order:
             break
-    month = _MONTHS[day.month - 1] if named else str(day.month).zfill(len(written["m"]))
+    month = names[day.month - 1] if names else str(day.month).zfill(len(written["m"]))
     fields = map({"y": str(day.year), "m": month, "d": str(day.day).zfill(len(written["d"]))}.get, order)
     return _DATE_FIELD.sub(lambda _: next(fields), match)
 
@@ -146,15 +160,18 @@ def _permute_digits(digits: str, cipher: Feistel, tweak: str, valid: Callable[[s
 # Where several patterns match at one place, the first applies.
 KINDS = {
     "email": Kind(r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,63}", _email),
-    "iban": Kind(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _iban),
-    "card": Kind(r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card),
+    "iban": Kind(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
+    "card": Kind(
+        r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}", _card
+    ),
     "ssn": Kind(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     "phone": Kind(
         r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
         r"|\+[2-9](?:\)?[ .-]?\(?[0-9]){7,14}"
-        r"|(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}",
+        r"|(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}",
         _phone,
     ),
     "ip_address": Kind(r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}", _ip_address),
     "date": Kind("|".join(_DATE_LAYOUTS), _date),
 }
+DAY_FIRST_KINDS = KINDS | {"date": KINDS["date"]._replace(pseudonym=partial(_date, open_order="dmy"))}

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from questframe.functions.columns import column
 from questframe.llm.corpus import ROW, original_rows
 from questframe.llm.feistel import Feistel
-from questframe.llm.personal_data import KINDS
+from questframe.llm.personal_data import DAY_FIRST_KINDS, KINDS
 
 # A value is not part of a longer word or number. Only a time of day may follow it directly.
 _BEFORE = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
@@ -24,33 +24,42 @@ _REWRITTEN = pa.list_(pa.struct({"text": pa.string(), "pseudonyms": _PSEUDONYMS}
 
 
 def pseudonymise(
-    docs: DataFrame, secret: bytes, kinds: Sequence[str] = tuple(KINDS), text_column: str = "text"
+    docs: DataFrame,
+    secret: bytes,
+    kinds: Sequence[str] = tuple(KINDS),
+    text_column: str = "text",
+    day_first: bool = False,
 ) -> DataFrame:
     """Return the rows of ``docs`` with each valid value of the ``kinds`` replaced by another of its format.
 
     Under one ``secret``, equal values get equal pseudonyms in every document and run, and different values never
     share one, so they stay linked without any table of values or shuffle. A value that fails its checksum or is no
     real date stays as it is. A valid one is also found among other numbers, such as a card number after a year.
-    ``pseudonyms`` is added: the ``kind`` and ``pseudonym`` of each replacement, in order.
+    ``pseudonyms`` is added: the ``kind`` and ``pseudonym`` of each replacement, in order. A day has one pseudonym in
+    all layouts; ``day_first`` says how to read one like 03/04/2024, which leaves the order open.
 
     A null text stays null and, like an empty one, has no pseudonyms. Rows are treated one by one, so ids, repeats
-    and other columns make no difference, and an empty table gives an empty one.
+    and other columns make no difference. Texts of any length are scanned whole, and an empty table gives an empty one.
     """
-    return _replace(docs, Feistel(secret), kinds, text_column)
+    return _replace(docs, Feistel(secret), kinds, text_column, day_first)
 
 
 def restore(
-    docs: DataFrame, secret: bytes, kinds: Sequence[str] = tuple(KINDS), text_column: str = "text"
+    docs: DataFrame,
+    secret: bytes,
+    kinds: Sequence[str] = tuple(KINDS),
+    text_column: str = "text",
+    day_first: bool = False,
 ) -> DataFrame:
     """Undo :func:`pseudonymise`. A date that was written without leading zeros may come back with them.
 
     A pseudonym that happens to pass a checksum together with a number right beside it is misread. Restoring the entry
     of ``pseudonyms`` on its own gives the value then.
     """
-    return _replace(docs, Feistel(secret, inverse=True), kinds, text_column).drop("pseudonyms")
+    return _replace(docs, Feistel(secret, inverse=True), kinds, text_column, day_first).drop("pseudonyms")
 
 
-def _replace(docs: DataFrame, cipher: Feistel, kinds: Sequence[str], text_column: str) -> DataFrame:
+def _replace(docs: DataFrame, cipher: Feistel, kinds: Sequence[str], text_column: str, day_first: bool) -> DataFrame:
     """Spark cuts out each candidate with the numbers that follow it. Only these stretches travel to Python."""
     if not cipher.secret or not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Pass a secret, and some of the kinds {', '.join(KINDS)}.")
@@ -61,7 +70,7 @@ def _replace(docs: DataFrame, cipher: Feistel, kinds: Sequence[str], text_column
     finder = regex.compile(f"{_BEFORE}(?:{by_kind}){_AFTER}")
 
     def rewrite_all(stretches: pa.Array) -> pa.Array:
-        rewritten = [[_rewrite(one, finder, cipher) for one in own or ()] for own in stretches.to_pylist()]
+        rewritten = [[_rewrite(one, finder, cipher, day_first) for one in own or ()] for own in stretches.to_pylist()]
         return pa.array(rewritten, _REWRITTEN)
 
     def splice(gap: Column, found: Column) -> Column:
@@ -77,14 +86,14 @@ def _replace(docs: DataFrame, cipher: Feistel, kinds: Sequence[str], text_column
     return original_rows(replaced, {text_column: spliced.otherwise(text), "pseudonyms": F.flatten(found["pseudonyms"])})
 
 
-def _rewrite(stretch: str, finder: regex.Pattern, cipher: Feistel) -> dict:
+def _rewrite(stretch: str, finder: regex.Pattern, cipher: Feistel, day_first: bool) -> dict:
     """Replace a stretch's valid values from left to right. One may start inside a candidate that proved invalid."""
     pieces, pseudonyms, done = [], [], 0
     for candidate in finder.finditer(stretch, overlapped=True):
         if candidate.start() < done:
             continue
         for kind, value in _readings(candidate[0], finder):
-            if pseudonym := KINDS[kind].pseudonym(value, cipher):
+            if pseudonym := (DAY_FIRST_KINDS if day_first else KINDS)[kind].pseudonym(value, cipher):
                 pieces += [stretch[done : candidate.start()], pseudonym]
                 pseudonyms.append({"kind": kind, "pseudonym": pseudonym})
                 done = candidate.start() + len(value)
@@ -97,4 +106,4 @@ def _readings(candidate: str, finder: regex.Pattern) -> Iterator[tuple[str, str]
     while candidate:
         if match := finder.fullmatch(candidate):
             yield match.lastgroup, candidate
-        candidate = candidate.rpartition(" ")[0]
+        candidate = candidate[: max(candidate.rfind(" "), candidate.rfind("-"), 0)]

@@ -1,7 +1,8 @@
 """Every address, number and secret here is made up for the tests or is a published example."""
 
+import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -32,6 +33,10 @@ VALID = [
     ("date", "29-02-2024"),
     ("date", "02-29-2024"),
     ("card", "3056 930902 5904"),
+    ("card", "6011 0000 0000 0000 001"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("phone", "212 555 0147"),
+    ("date", "Mar 15, 2024"),
     ("email", "Añya.doe42@mail.example.com"),
 ]
 INVALID = "4111111111111112 DE88370400440532013000 666-05-1120 112-555-0147 1.2.3.256 1.2.3.4.5 2023-02-29 3.14 a@b x42"
@@ -81,10 +86,51 @@ def test_valid_values_keep_their_format_stay_linked_and_can_be_restored(spark):
     assert tuples(restore(rewritten, SECRET)) == tuples(docs)
 
 
+@pytest.mark.parametrize("day_first", [False, True])
+def test_a_day_has_one_pseudonym_in_every_layout(spark, day_first):
+    days = [datetime(2024, 1, 1) + timedelta(number) for number in range(366)]
+    usual, unusual = ("%d/%m/%Y", "%m-%d-%Y") if day_first else ("%m/%d/%Y", "%d-%m-%Y")
+    layouts = [["%Y-%m-%d", "%d.%m.%Y", "%d %B %Y", usual] + [unusual] * (day.day > 12) for day in days]
+    docs = corpus(spark, ["; ".join(map(day.strftime, own)) for day, own in zip(days, layouts)])
+    rewritten = tuples(pseudonymise(docs, SECRET, day_first=day_first))
+    read_back = [set(map(datetime.strptime, row[1].split("; "), own)) for row, own in zip(rewritten, layouts)]
+    assert {len(own) for own in read_back} == {1}
+    assert len(set.union(*read_back)) == 366 and not any(day in own for day, own in zip(days, read_back))
+
+
+def test_exactly_the_values_that_a_plain_scanner_finds_valid_are_replaced(spark):
+    def is_card(value):
+        digits = [int(digit) for digit in value[::-1] if digit.isdigit()]
+        return (sum(digits[::2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[1::2])) % 10 == 0
+
+    def is_day(value):
+        try:
+            return bool(datetime.strptime(value, "%Y-%m-%d"))
+        except ValueError:
+            return False
+
+    scanners = {
+        "4###############": is_card,
+        "5### #### #### ####": is_card,
+        "DE####################": lambda value: int(f"{value[4:]}1314{value[2:4]}") % 97 == 1,
+        "###-##-####": lambda value: int(value[:3]) not in (0, 666, *range(900, 1000)) and value[4:6] != "00",
+        "### ### ####": lambda value: min(value[0], value[4]) > "1",
+        "2##.1#.#.2##": lambda value: max(map(int, value.split("."))) < 256,
+        "20##-0#-##": is_day,
+    }
+    draw = random.Random(2)
+    cases = [(re.sub("#", lambda _: str(draw.randrange(10)), form), valid) for form, valid in [*scanners.items()] * 300]
+    rewritten = tuples(pseudonymise(corpus(spark, [f"see {value}, please" for value, _ in cases]), SECRET))
+    for (value, is_valid), row in zip(cases, rewritten, strict=True):
+        after = row[1].removeprefix("see ").removesuffix(", please")
+        assert (after != value) == is_valid(value) == is_valid(after)
+
+
 def test_numbers_beside_a_value_do_not_hide_it(spark):
     cases = [
         ("since 2023 {}", "4111 1111 1111 1111"),
         ("order 0042 1999 {} 12/27", "5555-5555-5555-4444"),
+        ("{} 003", "4111 1111 1111 1111"),
         ("voucher AB12 {}", "4111 1111 1111 1111"),
         ("{} 250 euros", "BE68 5390 0754 7034"),
         ("{} BANK 2024", "ES91 2100 0418 4502 0005 1332"),
@@ -117,7 +163,11 @@ def test_only_the_chosen_kinds_are_replaced(spark):
         pseudonymise(corpus(spark, []), b"")
 
 
-def test_the_query_leaves_no_address_or_phone_number_and_needs_no_shuffle(spark, small_tables):
+def test_the_query_leaves_no_address_or_phone_number_and_needs_no_shuffle(spark, small_tables, monkeypatch):
+    monkeypatch.delenv(queries.SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="need a secret"):
+        queries.pseudonymised_documents(spark, small_tables)
+    monkeypatch.setenv(queries.SECRET_VARIABLE, SECRET.decode())
     result = queries.pseudonymised_documents(spark, small_tables)
     after = dict(tuples(result.select("doc_id", "text")))
     personal = re.compile(r"[\w.]+@[\w.]+|\+1 \(\d+\) \d+-\d+|\d+\.\d+\.\d+\.\d+")
