@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from questframe.concurrency import map_concurrently
 from questframe.functions.columns import column
 from questframe.llm.corpus import MISSING_ID, text_of, use_small_batches
 from questframe.operators.combining import Lookup
 from questframe.scratch import Scratch
-from questframe.sources.files import resolve
+from questframe.sources.files import files_matching, replace_file
 
 RECORD = pa.schema(
     {
@@ -42,6 +43,7 @@ _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-
 _CRLF = "\r\n"
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
 _BATCH_BYTES = 8 << 20
+_CONCURRENT_RENAMES = 64
 
 
 def write_archives(
@@ -55,7 +57,7 @@ def write_archives(
     url_column: str = "url",
     html_column: str = "html",
 ) -> None:
-    """Write a request, a response and a metadata record for each page to ``*.warc.gz`` files in the new ``folder``.
+    """Write a request, a response and a metadata record for each page to ``*.warc.gz`` files, replacing ``folder``.
 
     Each record is a gzip member of its own. The metadata holds the page's id as ``page-id``. Of pages with equal
     payloads of at least ``min_revisit_bytes``, the one with the smallest id has the response and the others a revisit
@@ -88,7 +90,8 @@ def write_archives(
         members = F.arrow_udf(compress, "binary")(_records_of_capture(captured_at))
         rows = originals.join(captures, ["capture"], keep_unmatched=True).select(members.cast("string"))
         # Spark's text writer copies the bytes as they are, and commits a task's files exactly once.
-        rows.write.option("maxRecordsPerFile", pages_per_archive).text(folder, compression="none", lineSep="\0")
+        writer = rows.write.mode("overwrite").option("maxRecordsPerFile", pages_per_archive)
+        writer.text(folder, compression="none", lineSep="\0")
     _name_archives(spark, folder)
 
 
@@ -188,11 +191,11 @@ def _gzip_members(records: list[bytes], level: int) -> bytes:
 
 def _name_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that were just written the extension that other tools expect."""
-    file_system, location = resolve(spark, folder)
-    for status in file_system.listStatus(location):
-        if (path := status.getPath().toString()).endswith(".txt"):
-            if not file_system.rename(status.getPath(), resolve(spark, path.removesuffix("txt") + "warc.gz")[1]):
-                raise OSError(f"Could not rename {path}.")
+
+    def rename(name: str) -> None:
+        replace_file(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('txt')}warc.gz", may_exist=False)
+
+    map_concurrently(spark, rename, files_matching(spark, folder, "*.txt"), _CONCURRENT_RENAMES)
 
 
 def _parse_archive(content: pa.Buffer, keep_content: bool) -> Iterator[dict]:

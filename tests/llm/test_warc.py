@@ -1,6 +1,8 @@
 """All pages and archives here, including the damaged ones, are made up for the tests."""
 
 import gzip
+import hashlib
+import random
 import zlib
 from datetime import UTC, datetime
 
@@ -126,3 +128,17 @@ def test_no_pages_give_no_captures(spark, tmp_path):
 
 def test_the_query_matches_its_sql(spark, small_tables):
     assert_same_table(queries.archived_pages(spark, small_tables), run_sql(small_tables, queries_sql.ARCHIVED_PAGES))
+
+
+def test_a_rerun_of_the_query_equals_a_plain_pass_over_pages_with_copies(spark, tmp_path):
+    draw, firsts, expected = random.Random(9), {}, []
+    bodies = [None, "", TRICKY, "x" * 99, "é" * 50, *(draw.randbytes(80).hex() for _ in range(40))]
+    rows = [(number, f"https://example.org/{number % 9}", draw.choice(bodies)) for number in range(150)]
+    for page_id, _, html in rows:
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    pages(spark, rows + rows[:5]).write.parquet(f"{tmp_path}/pages.parquet")
+    write_archives(pages(spark, [(-1, "earlier", "run")]), f"{tmp_path}/out/archives", NOON)
+    assert tuples(queries.archived_pages(spark, str(tmp_path), f"{tmp_path}/out")) == expected
