@@ -1,6 +1,6 @@
 """Finding benchmark passages in a corpus with spaced seeds, even where some of their words were replaced."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,8 @@ def _overlap_spans(documents: DataFrame, benchmark: DataFrame, family: SeedFamil
 
         # A crowded seed keeps a single entry, without an item.
         entry = [F.when(F.col("count").isNull(), F.col(name)) for name in ("item", "context")]
-        entries = scratch.store(marked.select("seed", *entry).toDF("seed", "item", "item_context").distinct(), "entries")
+        entries = marked.select("seed", *entry).toDF("seed", "item", "item_context")
+        entries = scratch.store(entries.distinct(), "entries")
         lengths = [row.length for row in contexts.select("length").distinct().collect()]
         training_seeds = _seeds(documents.select(*KEY, "text"), family, lengths, _seed_filter(entries))
         lookup = Lookup(entries, ["seed"], F.lit(_ENTRIES_PER_SEED), stored=True)
@@ -97,7 +98,7 @@ def _overlap_spans(documents: DataFrame, benchmark: DataFrame, family: SeedFamil
         return materialize(_merge_windows(windows), "benchmark_overlaps")
 
 
-def _seeds(texts: DataFrame, family: SeedFamily, lengths: list[int] | range, wanted: Broadcast | None = None) -> DataFrame:
+def _seeds(texts: DataFrame, family: SeedFamily, lengths: Iterable[int], wanted: Broadcast | None = None) -> DataFrame:
     families, labels = [family.shortened(length) for length in lengths], texts.drop("text")
 
     def of_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from questframe.llm.corpus import text_of, use_small_batches
 from questframe.llm.words import Words, byte_set, offsets_of, portions, ranges
-from questframe.operators.combining import Lookup
+from questframe.operators.combining import Lookup, union_by_name
 from questframe.operators.ordering import first_rows
 from questframe.scratch import Scratch, materialize
 
@@ -152,9 +152,10 @@ def _overused_terms(postings: DataFrame, count: int) -> DataFrame:
 
 def _source_pairs(postings: DataFrame, baselines: DataFrame) -> DataFrame:
     """A tile gets its bands' postings in its shard, and each of their sources' baselines as a row without a term."""
-    sharded = postings.select(*_GROUP, "term", "p", "band", "bands", F.pmod(F.xxhash64("term"), "shards").alias("shard"))
+    own_shard = F.pmod(F.xxhash64("term"), "shards").alias("shard")
+    sharded = postings.select(*_GROUP, "term", "p", "band", "bands", own_shard)
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    rows = sharded.unionByName(baselines.select(*_GROUP, "p", "terms", "band", "bands", every_shard), True)
+    rows = union_by_name([sharded, baselines.select(*_GROUP, "p", "terms", "band", "bands", every_shard)])
     rows = rows.withColumn("peers", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
     tiles = rows.withColumns({"low_band": F.least("band", "peers"), "high_band": F.greatest("band", "peers")})
     partial_sums = "lang string, source string, item string, value bigint"

@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -99,10 +98,8 @@ class _Grid:
     def clustered_anchors(self) -> DataFrame:
         """The anchors with their ``anchor_block`` and their ``cluster`` within it."""
         anchors = self._vectors.where("is_anchor").select(*_VECTOR, _block("anchor_block", self._anchor_blocks))
-        cluster = partial(_cluster_block, anchors_per_cluster=self._tiling.anchors_per_cluster)
-        return anchors.groupBy("anchor_block").applyInArrow(
-            lambda block: cluster(block), f"{anchors.schema.toDDL()}, cluster bigint"
-        )
+        size, schema = self._tiling.anchors_per_cluster, f"{anchors.schema.toDDL()}, cluster bigint"
+        return anchors.groupBy("anchor_block").applyInArrow(lambda block: _cluster_block(block, size), schema)
 
     def search(self, anchors: DataFrame, same_label: bool, count: int) -> DataFrame:
         """The best ``count`` rows, by ``place``, of each ``search``: one of an anchor's ``bands``, numbered from 1."""
@@ -126,7 +123,8 @@ def _usable(rows: DataFrame, is_anchor: Column, id_column: str, vector_column: s
     )
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, part: total + F.pow(part, 2))
     complete = named.dropna(subset=["id", "label"]).where(squared_length < 2.0**62)
-    return complete.groupBy("id").agg(F.min(F.struct("label", "vector", "is_anchor")).alias("own")).select("id", "own.*")
+    least = F.min(F.struct("label", "vector", "is_anchor")).alias("least")
+    return complete.groupBy("id").agg(least).select("id", "least.*")
 
 
 def _block(name: str, blocks: int) -> Column:

@@ -71,7 +71,8 @@ def seeds_of(
     hashes, owners, around = words.hashes(), words.owners(), np.arange(1 - longest, longest)
     for length, pattern in ((family.window, pattern) for family in families for pattern in family.patterns):
         seeds = pattern_hashes(hashes, pattern) + np.uint64(length)
-        at = np.flatnonzero(words.counts.clip(max=longest)[owners] == length if wanted is None else passes(seeds, wanted))
+        applies = words.counts.clip(max=longest)[owners] == length if wanted is None else passes(seeds, wanted)
+        at = np.flatnonzero(applies)
         at = at[at + pattern[-1] < words.first[owners[at] + 1]]
         for start in range(0, len(at), _SEEDS_PER_BATCH):
             part = at[start : start + _SEEDS_PER_BATCH]
@@ -88,7 +89,7 @@ def seeds_of(
 
 
 def overlapping_windows(hits: pa.RecordBatch, family: SeedFamily) -> Iterator[pa.RecordBatch]:
-    """Compare the ``context`` of each hit with the ``item_context``, and give the ``start`` of each overlapping window."""
+    """Compare each hit's ``context`` with the ``item_context``, and give the ``start`` of each overlapping window."""
     ours, theirs, length = _unpacked(hits["context"]), _unpacked(hits["item_context"]), hits["length"].to_numpy()
     inside_both = _window_sums((ours == 0) | (theirs == 0), length) == 0
     hit, offset = np.nonzero(inside_both & (_window_sums(ours != theirs, length) <= family.tolerance(length)[:, None]))

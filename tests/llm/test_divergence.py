@@ -63,4 +63,5 @@ def test_without_two_sources_there_is_nothing_to_report(spark, rows):
 
 
 def test_the_query_matches_its_sql(spark, small_tables):
-    assert_same_table(queries.source_divergence(spark, small_tables), run_sql(small_tables, queries_sql.SOURCE_DIVERGENCE))
+    expected = run_sql(small_tables, queries_sql.SOURCE_DIVERGENCE)
+    assert_same_table(queries.source_divergence(spark, small_tables), expected)

@@ -52,9 +52,10 @@ def test_targets_are_reshared_and_the_copies_come_near_them(spark, either_size):
 
 def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "'only' AS source")
+    weights = weight_table(spark, [("only", 1.0)])
 
     def chosen(table, **options):
-        return set(tuples(mix_sources(table, weight_table(spark, [("only", 1.0)]), F.lit(1), **options).select("doc_id")))
+        return set(tuples(mix_sources(table, weights, F.lit(1), **options).select("doc_id")))
 
     half = chosen(docs, share=0.5)
     assert chosen(docs.repartition(7), share=0.25) < half != chosen(docs, share=0.5, seed=1)

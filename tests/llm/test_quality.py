@@ -1,12 +1,18 @@
+import math
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from questframe.llm import queries
+from questframe.llm.corpus import KEY, keyed
 from questframe.llm.quality import Ftrl, QualityModel, Training, hashed_ngrams
 from questframe.operators.reshaping import literal_table
 from tests.helpers import tuples
-from tests.llm.corpora import corpus, odd_rows, prose, table_rows
+from tests.llm.corpora import corpus, odd_rows, prose, table_rows, words_of
 
 
 def labels(spark, rows):
@@ -40,6 +46,40 @@ def test_features_depend_on_the_own_text_alone():
     assert among.values[own].tolist() == alone.values.tolist()
 
 
+def plain_features(text):
+    def kind(character):
+        return "a" if character.islower() else "A" if character.isupper() else "0" if character.isdigit() else character
+
+    words = words_of(text)
+    shapes = [(w == before, kind(w[0]), kind(w[len(w) // 2]), kind(w[-1])) for before, w in pairwise([None, *words])]
+    counts = Counter([*words, *pairwise(words), *shapes, *pairwise(shapes)])
+    return {None: 1.0} | {gram: math.sqrt(count / (counts.total() + 1)) for gram, count in counts.items()}
+
+
+def test_scores_equal_those_of_a_learner_on_dictionaries(spark):
+    texts = ["the cat sat on the mat.", "BUY BUY now 100%", "a cat and the dog", "now now now $$$", "", "The dog sat"]
+    docs, settings, linear, squares = corpus(spark, texts), Training(l1=0.05, l2=0.1), Counter(), Counter()
+
+    def weight(gram):
+        curvature = (settings.beta + math.sqrt(squares[gram])) / settings.alpha + settings.l2
+        return -math.copysign(max(abs(linear[gram]) - settings.l1, 0), linear[gram]) / curvature
+
+    def score(text):
+        return 1 / (1 + math.exp(-sum(weight(gram) * value for gram, value in plain_features(text).items())))
+
+    shuffled = keyed(docs, "doc_id", "text").where("doc_id < 5").orderBy(F.xxhash64(*KEY)).collect()
+    for number, *_ in shuffled * settings.epochs:
+        error = score(texts[number]) - (number + 1) % 2
+        for gram, value in plain_features(texts[number]).items():
+            grown = squares[gram] + (error * value) ** 2
+            pull = (math.sqrt(grown) - math.sqrt(squares[gram])) / settings.alpha
+            linear[gram] += error * value - pull * weight(gram)
+            squares[gram] = grown
+    model = QualityModel.fit(docs, labels(spark, [(number, (number + 1) % 2) for number in range(5)]), settings)
+    found = [own for _, own in tuples(model.score(docs).select("doc_id", "score"))]
+    assert found == pytest.approx([score(text) for text in texts], abs=1e-5)
+
+
 def test_odd_rows_and_labels_are_learnt_from_and_scored(spark, either_size):
     def junk(seed):
         return prose(seed, 40).replace(" ", "$$$ ")

@@ -1,3 +1,4 @@
+import hashlib
 import random
 
 import pytest
@@ -10,7 +11,7 @@ from questframe.llm.substring_dedup import Sharding, remove_repeated_spans
 from questframe.llm.suffix_automaton import SuffixAutomaton
 from questframe.scratch import Scratch
 from tests.helpers import assert_same_table, run_sql, tuples
-from tests.llm.corpora import CLASHING, corpus, in_order, odd_rows, prose, words_of
+from tests.llm.corpora import CLASHING, corpus, in_order, odd_rows, prose, table_rows, words_of
 
 
 def kept_by_all_windows(texts, size):
@@ -85,6 +86,11 @@ def test_no_documents_give_no_rows(spark):
     assert tuples(remove_repeated_spans(corpus(spark, []))) == []
 
 
-def test_the_query_matches_its_sql(spark, small_tables):
-    expected = run_sql(small_tables, queries_sql.DEDUPLICATED_SUBSTRINGS)
-    assert_same_table(queries.deduplicated_substrings(spark, small_tables), expected)
+def test_the_query_matches_its_sql_and_a_scan_of_all_windows(spark, small_tables):
+    found = queries.deduplicated_substrings(spark, small_tables)
+    assert_same_table(found, run_sql(small_tables, queries_sql.DEDUPLICATED_SUBSTRINGS))
+    ids, texts = zip(*sorted(table_rows(small_tables, "documents", "doc_id", "text")))
+    assert tuples(found) == [
+        (doc_id, words, removed, hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for doc_id, (words, removed, kept) in zip(ids, kept_by_all_windows(texts, 20))
+    ]
