@@ -174,17 +174,17 @@ class ContextMixingModel:
         with Scratch(spark) as scratch:
             grams = texts.select("text").mapInArrow(_count_grams, "gram bigint, count bigint")
             grams = scratch.store(grams.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
-            counters = spark.sparkContext.broadcast(_fill_counters(grams, _table_size(grams, max_slots)))
+            counters = _fill_counters(grams, _table_size(grams, max_slots), scratch)
+            shared = spark.sparkContext.broadcast(counters)
             shard = F.pmod(F.xxhash64("gram"), F.lit(grams.count() // grams_per_shard + 1))
             learnt = grams.groupBy(shard).applyInArrow(
-                lambda rows: _train_mixer(rows, counters.value), "place bigint, value float"
+                lambda rows: _train_mixer(rows, shared.value), "place bigint, value float"
             )
             averaged = learnt.groupBy("place").agg(F.avg("value").cast("float").alias("value")).toArrow()
         parameters = Mixer.untrained()
         parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
-        model = cls(counters.value, parameters)
-        counters.destroy()
-        return model
+        shared.destroy()
+        return cls(counters, parameters)
 
     @property
     def fill(self) -> float:
@@ -255,7 +255,7 @@ def _table_size(grams: DataFrame, max_slots: int) -> int:
     return min(slices, max_slots // _SLOTS_PER_SLICE) * _SLOTS_PER_SLICE or max_slots
 
 
-def _fill_counters(grams: DataFrame, slots: int) -> np.ndarray:
+def _fill_counters(grams: DataFrame, slots: int, scratch: Scratch) -> np.ndarray:
     starts = F.array(*[_context_slot(F.shiftright("gram", 8), order, slots) for order in ORDERS])
     contexts = grams.select(F.explode(starts).alias("start"), (F.col("gram") % 256 + 256).alias("path"), "count")
     contexts = contexts.groupBy("start", "path").agg(F.sum("count").alias("count"))
@@ -279,7 +279,7 @@ def _fill_counters(grams: DataFrame, slots: int) -> np.ndarray:
 
     slices = states.groupBy(F.floor(F.col("slot") / width)).applyInArrow(lay_out, "number bigint, states binary")
     counters = np.zeros((slots // width, width), np.uint16)
-    for number, dense in slices.collect():
+    for number, dense in scratch.store(slices, "counters").toLocalIterator():
         counters[number] = np.frombuffer(dense, np.uint16)
     return counters.ravel()
 
