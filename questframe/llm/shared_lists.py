@@ -15,7 +15,8 @@ LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 _LLOYD_STEPS = 5
 _ANCHORS_PER_STEP = 2048
-_CANDIDATES_PER_STEP = 2048
+# Copies of one vector can put most anchors into one cluster, so its scores are taken in blocks.
+_SEARCHES_ABREAST, _CANDIDATES_PER_STEP = 512, 2048
 # Far more than the rounding error of any angle, so that a bound never falls below a true score.
 _MARGIN = 1e-6
 
@@ -104,7 +105,9 @@ def search_clusters(
             walking = walking[anchors.norms[searches.owners[walking]] * bounds[start] >= needed]
             if not len(walking):
                 break
-            _offer(anchors, searches, walking, candidates.take(order[start : start + step]), same_label, found)
+            stretch = candidates.take(order[start : start + step])
+            for abreast in np.split(walking, range(_SEARCHES_ABREAST, len(walking), _SEARCHES_ABREAST)):
+                _offer(anchors, searches, abreast, stretch, same_label, found)
             start, step = start + step, min(2 * step, _CANDIDATES_PER_STEP)
     return found
 

@@ -66,6 +66,13 @@ def test_members_of_tight_clusters_stop_early_and_miss_nothing():
     assert found.walked.mean() < 2000
 
 
+def test_a_cluster_of_very_many_copies_breaks_its_ties_by_id():
+    rows = Vectors.of(pa.table({"id": np.arange(1200)[::-1], "label": np.zeros(1200), "vector": [[3, 4]] * 1200}))
+    searches = Searches(np.arange(1200), np.full(1200, 25), np.full(1200, 25))
+    found = search_clusters(rows, cluster_directions(rows, 10), searches, rows, same_label=True, count=2)
+    assert found.ids.tolist() == [[0, 1]] * 1198 + [[0, 2], [1, 2]]
+
+
 def test_the_query_matches_its_sql(spark, small_tables):
     expected = run_sql(small_tables, queries_sql.HARD_NEGATIVES)
     assert expected.num_rows > 0
