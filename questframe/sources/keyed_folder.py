@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from questframe.sources import csv_files, files
 BUCKET_BYTES = 256 << 20
 
 _BUCKET_PREFIX = "bucket_of_"
+_NAMED_PARTITIONS = 16
 
 
 class FileFormat(NamedTuple):
@@ -180,22 +181,23 @@ class KeyedFolder:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField(self.partitioning.name, IntegerType())])
 
-    def _current(self, state: _State, partitions: Iterable[int] | None = None) -> DataFrame:
+    def _current(self, state: _State, partitions: Sequence[int] | None = None) -> DataFrame:
         if not state.pending:
             return self._stored(partitions)
         settled = self._stored(partitions).where(~F.col(self.partitioning.name).isin(state.pending))
         return settled.unionByName(self._journal().where(~F.col("_deleted")).drop("_deleted"))
 
-    def _stored(self, partitions: Iterable[int] | None) -> DataFrame:
-        """The rows in the files of some partitions, or of all. Spark lists only the folders that it is given."""
-        if partitions is None:
+    def _stored(self, partitions: Sequence[int] | None) -> DataFrame:
+        """The rows in the files of some partitions, or of all. Naming a few spares Spark listing the others."""
+        if partitions is None or len(partitions) > _NAMED_PARTITIONS:
             folders = [self.path] * self.has_partitions()
         else:
             folders = [folder for folder in map(self._folder, partitions) if files.exists(self.spark, folder)]
         if not folders:
             return empty_table(self.spark, self._stored_schema)
         reader = self.spark.read.format(self.file_format.name).options(**self.file_format.read_options)
-        return reader.schema(self._stored_schema).load(folders, basePath=self.path)
+        rows = reader.schema(self._stored_schema).load(folders, basePath=self.path)
+        return rows if partitions is None else rows.where(F.col(self.partitioning.name).isin(partitions))
 
     def _replace(self, rows: DataFrame, state: _State, may_empty: bool) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/_journal/partitions")
