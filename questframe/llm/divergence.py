@@ -20,6 +20,7 @@ from questframe.llm.words import Words, byte_set, offsets_of, portions, ranges
 from questframe.operators.combining import Lookup, union_by_name
 from questframe.operators.ordering import first_rows
 from questframe.scratch import Scratch, materialize
+from questframe.session import task_count
 
 # Probabilities are whole numbers of this many parts. The square of a difference then fits 64 bits.
 PARTS = 1_000_000_000
@@ -29,6 +30,7 @@ _GROUP = ["lang", "source"]
 _TERM = ["lang", "term"]
 _TILE = ["lang", "shard", "low_band", "high_band"]
 _PORTION_BYTES = 8 << 20
+_FEWEST_POSTINGS = 10_000
 _BYTES_PER_ENTRY = 32
 
 
@@ -36,7 +38,8 @@ _BYTES_PER_ENTRY = 32
 class Tiling:
     """How the work is divided. None of this affects the result.
 
-    A task compares two bands of about ``band_sources`` sources on a shard of the terms with about ``postings`` counts.
+    A task compares two bands of about ``band_sources`` sources on a shard of the terms with about ``postings`` counts,
+    or fewer where that would leave most of the cluster idle.
     """
 
     band_sources: int = 512
@@ -132,13 +135,14 @@ def _describe_groups(texts: DataFrame, postings: DataFrame, vocabulary: DataFram
     groups = texts.select(*_GROUP).distinct().join(totals, _GROUP, "left").join(sizes, "lang", "left").fillna(0)
     # These windows hold a row per source, where the result has one per pair of sources.
     language = Window.partitionBy("lang")
+    fullest = F.least("bands", F.lit(2)) * F.max("postings").over(language)
+    to_fill_cluster = F.least(fullest / _FEWEST_POSTINGS, F.lit(task_count(texts.sparkSession)))
     return (
         groups.withColumn("lang_total", F.sum("total").over(language))
         .withColumn("bands", F.ceil(F.count("*").over(language) / tiling.band_sources))
         .withColumn("band", F.pmod(F.xxhash64("source"), "bands"))
         .withColumn("postings", F.sum("postings").over(Window.partitionBy("lang", "band")))
-        .withColumn("shards", F.floor(F.least("bands", F.lit(2)) * F.max("postings").over(language) / tiling.postings))
-        .withColumn("shards", F.col("shards") + 1)
+        .withColumn("shards", F.floor(F.greatest(fullest / tiling.postings, to_fill_cluster)) + 1)
         .drop("postings")
     )
 
