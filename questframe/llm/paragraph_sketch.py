@@ -17,6 +17,7 @@ from questframe.llm.expressions import bind, record
 PARTS = 3
 GROWTH = 4
 MAX_WIDTH = 1 << 26
+PIECE_CHARS = 200
 
 _INDEX_BITS = 32
 _CELL_FIELDS = ("count", "digest", "checksum")
@@ -26,7 +27,7 @@ def compare_versions(
     docs: DataFrame,
     versions: Mapping[str, str],
     width: int = 8,
-    max_paragraph_chars: int = 256,
+    piece_chars: int = PIECE_CHARS,
     text_column: str = "text",
 ) -> DataFrame:
     """Add each text's ``fingerprint`` and compare it with other versions of the text in the same row.
@@ -43,7 +44,7 @@ def compare_versions(
     """
 
     def summary(name: str) -> Column:
-        digests = paragraph_digests(text_of(name), max_paragraph_chars)
+        digests = paragraph_digests(text_of(name), piece_chars)
         return bind(digests, lambda own: record(digests=own, fingerprint=_encode(_sketch(own, F.lit(width)))))
 
     summaries = F.array(*[summary(name) for name in (text_column, *versions.values())])
@@ -52,13 +53,15 @@ def compare_versions(
     return original_rows(sketched, {"fingerprint": F.col("found.fingerprint"), **added})
 
 
-def paragraph_digests(text: Column, max_chars: int = 256) -> Column:
+def paragraph_digests(text: Column, piece_chars: int = PIECE_CHARS) -> Column:
     """The distinct positive 62-bit digests of a text's non-empty lines.
 
-    A line of more than ``max_chars`` counts as several paragraphs, so that an edit near the end of a text that is
-    all one line does not hide what stayed the same.
+    A long line counts as several paragraphs, so that an edit in a text that is all one line does not hide what stayed
+    the same. Each takes ``piece_chars`` characters and up to as many again to finish its sentence, or failing that its
+    word. The cuts thus follow the content, and those after an insertion tend to fall where they did before.
     """
-    paragraphs = F.regexp_extract_all(text, F.lit(rf"[^\r\n]{{1,{max_chars}}}+"), 0)
+    ending = rf"[^\r\n.!?]{{0,{piece_chars}}}+[.!?]|[^\r\n ]{{0,{piece_chars}}}+"
+    paragraphs = F.regexp_extract_all(text, F.lit(rf"[^\r\n]{{1,{piece_chars}}}+(?:{ending})"), 0)
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: digest_of(paragraph)))
 
 

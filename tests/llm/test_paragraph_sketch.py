@@ -9,9 +9,18 @@ from tests.helpers import from_columns, plan_of, tuples
 from tests.llm.corpora import corpus, odd_rows, prose
 
 
+def pieces(line):
+    while line:
+        rest = line[200:401]
+        stops = [at + 1 for at, character in enumerate(rest) if character in ".!?"]
+        length = 200 + (stops[0] if stops else len(rest[:200].partition(" ")[0]))
+        yield line[:length]
+        line = line[length:]
+
+
 def digests(text):
     lines = (text or "").replace("\r", "\n").split("\n")
-    paragraphs = {line[at : at + 256] for line in lines for at in range(0, len(line), 256)}
+    paragraphs = {piece for line in lines for piece in pieces(line)}
     return {(xxhash.xxh64_intdigest(paragraph.encode(), 42) >> 2) + 1 for paragraph in paragraphs}
 
 
@@ -51,6 +60,14 @@ def test_stored_fingerprints_alone_reveal_a_small_difference(spark):
     assert not large.complete
 
 
+def test_an_insertion_changes_one_piece_of_a_long_line(spark):
+    line = " ".join(f"This is sentence {number} of a line that goes on for long." for number in range(70))
+    compared = compare_versions(from_columns(spark, text=[line], other=[f"x{line}"]), {"change": "other"})
+    change = compared.first().change
+    assert len(digests(line)) > 12
+    assert (len(change.removed), len(change.added)) == (1, 1)
+
+
 def test_odd_rows_equal_themselves(spark):
     docs = corpus(spark, odd_rows())
     compared = compare_versions(docs, {"same": "text"})
