@@ -1,14 +1,15 @@
 """Queries that publish, extend and clear named tables. Each run works on a table of its own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.functions.temporal import utc_year
-from questframe.operators.combining import align_columns
+from questframe.operators.combining import align_columns, union_by_name
 from questframe.operators.reshaping import literal_table
 from questframe.scratch import checkpoint, unique_name
 from questframe.sources import catalog
 from questframe.sources.tables import output_path, read_table
+from questframe.sources.versioned_table import VersionedTable
 
 PUBLISHED_POINTS = (10_000, 20_000)
 CLEARED_YEAR = 2020
@@ -29,9 +30,8 @@ def table_append(spark: SparkSession, data_dir: str, output: str | None = None)
     quotes = read_table(spark, data_dir, "price_quotes")
     name = unique_name("quote_archive")
     catalog.create_table(spark, name, quotes.schema, output_path(spark, output, "quote_archive"))
-    year = utc_year(F.col("received_at"))
     report = []
-    for batch, belongs in enumerate([year < 2020, year.between(2020, 2022), year > 2022], start=1):
+    for batch, belongs in enumerate(_arrival_batches(), start=1):
         appended = catalog.append_rows(quotes.where(belongs), name)
         report.append((batch, appended.rows, appended.cells, spark.table(name).count()))
     return literal_table(spark, report, "batch int, rows_appended bigint, cells_appended bigint, table_rows bigint")
@@ -51,3 +51,39 @@ def table_clear(spark: SparkSession, data_dir: str, output: str | None = None) -
     after_range = count_now("rows_after_range")
     catalog.clear_table(spark, name)
     return align_columns([before, after_range, count_now("rows_after_all")], ["quote_year"], "left").fillna(0)
+
+
+def table_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each year's rows in every version of a quote archive, all read back after the last write.
+
+    Versions 1 to 3 append the quotes by year of arrival. Then 2020 is cleared, the folders are compacted, everything is
+    cleared, and version 3 is restored. A ``step`` that changes nothing repeats the ``version`` before it.
+    """
+    quotes = read_table(spark, data_dir, "price_quotes").withColumn("quote_year", utc_year(F.col("quoted_at")))
+    table = VersionedTable(spark, unique_name("quote_history"), output_path(spark, output, "quote_history"))
+    versions = {}
+    for batch, belongs in enumerate(_arrival_batches(), start=1):
+        table.append(quotes.where(belongs), str(batch))
+        versions[f"append {batch}"] = batch
+    steps = {
+        "clear range": lambda: table.clear_range("quote_year", CLEARED_YEAR, CLEARED_YEAR),
+        "compact": table.compact,
+        "clear": table.clear,
+        "restore": lambda: table.restore(versions["append 3"]),
+    }
+    for step, write in steps.items():
+        write()
+        versions[step] = table.version().number
+
+    stored = union_by_name(
+        table.read_version(number).select(F.lit(number).alias("version"), "quote_year")
+        for number in set(versions.values())
+    )
+    counts = stored.groupBy("version", "quote_year").agg(F.count("*").alias("quotes"))
+    history = literal_table(spark, list(versions.items()), "step string, version int").join(counts, "version", "left")
+    return history.select("step", "version", "quote_year", F.zeroifnull("quotes").alias("quotes"))
+
+
+def _arrival_batches() -> list[Column]:
+    year = utc_year(F.col("received_at"))
+    return [year < 2020, year.between(2020, 2022), year > 2022]

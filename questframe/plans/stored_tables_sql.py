@@ -15,3 +15,19 @@ TABLE_CLEAR = """
 SELECT year(quoted_at)::INT AS quote_year, count(*) AS rows_before,
        count(*) FILTER (year(quoted_at) <> 2020) AS rows_after_range, 0::BIGINT AS rows_after_all
 FROM price_quotes GROUP BY 1"""
+
+TABLE_VERSION_HISTORY = """
+WITH quotes AS (
+    SELECT year(quoted_at)::INT AS quote_year,
+        1 + (year(received_at) >= 2020)::INT + (year(received_at) > 2022)::INT AS batch
+    FROM price_quotes),
+cleared AS (SELECT count(DISTINCT batch) AS folders FROM quotes WHERE quote_year = 2020),
+steps(place, step, last_batch, has_2020) AS (VALUES
+    (1, 'append 1', 1, true), (2, 'append 2', 2, true), (3, 'append 3', 3, true), (4, 'clear range', 3, false),
+    (5, 'compact', 3, false), (6, 'clear', 0, false), (7, 'restore', 3, true)),
+versions AS (
+    SELECT steps.*, sum(CASE step WHEN 'clear range' THEN folders > 0 WHEN 'compact' THEN folders < 3 ELSE true
+        END::INT) OVER (ORDER BY place)::INT AS version
+    FROM steps, cleared)
+SELECT step, version, quote_year, count(batch) AS quotes
+FROM versions LEFT JOIN quotes ON batch <= last_batch AND (has_2020 OR quote_year <> 2020) GROUP BY ALL"""

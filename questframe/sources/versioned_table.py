@@ -4,17 +4,20 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.functions.columns import column, quoted
 from questframe.functions.numeric import add_up
+from questframe.operators.reshaping import empty_table
 from questframe.scratch import unique_name
 from questframe.sources import files
 from questframe.sources.catalog import Appended
 
+SMALL_FOLDER_BYTES = 128 << 20
+
 _DIGITS = 12
 
 
@@ -65,13 +68,53 @@ class VersionedTable:
         self._commit(Version(before.number + 1, [*before.folders, folder], [*before.batches, batch]))
         return Appended(*counts)
 
+    def clear_range(self, key: str, low: Any, high: Any) -> int:
+        """Remove the rows whose ``key`` lies from ``low`` to ``high`` inclusive, and return their number.
+
+        A scan of the key finds the folders that hold such rows, and only these are written anew. Rows with a null key
+        stay, and a range without rows makes no new version.
+        """
+        before, in_range = self._latest(), column(key).between(low, high)
+        folder = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("folder")
+        hits = dict(self._read(before.folders).where(in_range).select(folder).groupBy("folder").count().collect())
+        if hits:
+            self._replace(before, list(hits), self._read(list(hits)).where(~in_range.eqNullSafe(True)))
+        return sum(hits.values())
+
+    def clear(self) -> None:
+        """Remove every row. The table, its columns and the names of its batches stay."""
+        before = self._latest()
+        self._replace(before, before.folders, empty_table(self.spark, self._read(before.folders).schema))
+
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
+        """Merge the folders of under ``small_bytes`` into one with files of a good size, and return their number.
+
+        Every append adds a folder that readers must list. Larger folders are not read, so the cost follows what was
+        appended since the last time and not the size of the table.
+        """
+        before = self._latest()
+        small = [name for name in before.folders if files.size_in_bytes(self.spark, self._folder(name)) < small_bytes]
+        if len(small) < 2:
+            return 0
+        self._replace(before, small, self._read(small).hint("rebalance"))
+        return len(small)
+
+    def restore(self, number: int) -> None:
+        """Undo the writes after version ``number`` without copying a row. Their batches may be appended again.
+
+        This makes a new version, so it can itself be undone.
+        """
+        self._commit(self._earlier(number)._replace(number=self.version().number + 1))
+
     def read(self) -> DataFrame:
         """The rows of the latest version, which this also makes known to the session's catalog."""
-        if not (latest := self.version()).folders:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        self._point_view(latest)
+        self._point_view(self._latest())
         return self.spark.table(self.name)
 
+    def read_version(self, number: int) -> DataFrame:
+        """The rows as they were in version ``number``, which counts the writes from 1."""
+        return self._read(self._earlier(number).folders)
+
     def version(self) -> Version:
         """The latest version; number 0 if nothing was written yet."""
         names = files.files_matching(self.spark, f"{self.path}/versions", "[0-9]*")
@@ -81,11 +124,29 @@ class VersionedTable:
         """The folders that the latest version does not use. They may go once no reader or writer is at work on them."""
         in_use = self.version().folders
         found = files.subfolders(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in found if name not in in_use]
+        return [self._folder(name) for name in found if name not in in_use]
+
+    def _latest(self) -> Version:
+        if not (latest := self.version()).folders:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        return latest
+
+    def _earlier(self, number: int) -> Version:
+        """A pattern passes over folders that are gone, so a version that has lost any is refused here."""
+        if (note := files.read_note(self.spark, self._note(number))) is None:
+            raise FileNotFoundError(f"{self.name} has no version {number}.")
+        version = Version(**json.loads(note))
+        if gone := set(version.folders) - set(files.subfolders(self.spark, f"{self.path}/data")):
+            raise FileNotFoundError(f"Version {number} of {self.name} needs {sorted(gone)}, which no longer exist.")
+        return version
+
+    def _replace(self, before: Version, folders: Sequence[str], rows: DataFrame) -> None:
+        kept = [name for name in before.folders if name not in folders]
+        self._commit(Version(before.number + 1, [*kept, self._write(rows)], before.batches))
 
     def _write(self, df: DataFrame) -> str:
         folder = unique_name("rows")
-        df.write.parquet(f"{self.path}/data/{folder}")
+        df.write.parquet(self._folder(folder))
         return folder
 
     def _commit(self, version: Version) -> None:
@@ -104,5 +165,8 @@ class VersionedTable:
     def _pattern(self, folders: Sequence[str]) -> str:
         return f"{files.escape_glob(files.folder_uri(self.spark, self.path))}data/{{{','.join(folders)}}}"
 
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
+
     def _note(self, number: int) -> str:
         return f"{self.path}/versions/{number:0{_DIGITS}}"

@@ -1,5 +1,7 @@
 """All failures here are made up for the tests."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,42 @@ def test_of_two_racing_writers_the_second_fails(spark, table, monkeypatch):
         patch.setattr(VersionedTable, "version", lambda _: seen_by_both)
         table.append(from_columns(spark, id=[3], name=["loser"]), "second")
     assert tuples(table.read()) == [(1, "old"), (2, "winner")]
+
+
+def test_clearing_a_range_rewrites_only_the_folders_that_hold_it(spark, table):
+    (untouched,) = table.version().folders
+    table.append(from_columns(spark, id=[2, 3, 3, 4, None], name=list("bcdef")), "first")
+    assert table.clear_range("id", 2, 3) == 3
+    assert tuples(spark.table(table.name)) == [(None, "f"), (1, "old"), (4, "e")]
+    cleared = table.version()
+    assert untouched in cleared.folders
+    assert (table.clear_range("id", 50, 60), table.version()) == (0, cleared)
+    table.clear()
+    assert table.append(failing(spark), "first") == (0, 0)
+    assert (spark.table(table.name).columns, spark.table(table.name).count()) == (["id", "name"], 0)
+
+
+def test_compaction_merges_small_folders_and_leaves_large_ones(spark, table):
+    table.append(spark.range(10, 5000).withColumn("name", F.sha2(F.col("id").cast("string"), 256)), "large")
+    large = table.version().folders[-1]
+    table.append(from_columns(spark, id=[1], name=["old"]), "copy")
+    rows = tuples(table.read())
+    assert (table.compact(small_bytes=50_000), table.compact(small_bytes=50_000)) == (2, 0)
+    assert table.version().folders[:-1] == [large]
+    assert (tuples(spark.table(table.name)), table.version().batches) == (rows, ["large", "copy"])
+
+
+def test_a_bad_batch_is_undone_and_loaded_again(spark, table):
+    table.append(from_columns(spark, id=[2], name=["wrong"]), "first")
+    table.restore(1)
+    assert tuples(spark.table(table.name)) == [(1, "old")]
+    table.append(from_columns(spark, id=[2], name=["right"]), "first")
+    assert tuples(spark.table(table.name)) == [(1, "old"), (2, "right")]
+    assert tuples(table.read_version(2)) == [(1, "old"), (2, "wrong")]
+
+    (expired,) = table.superseded_folders()
+    shutil.rmtree(expired)
+    for number, complaint in ((2, "no longer exist"), (9, "has no version")):
+        with pytest.raises(FileNotFoundError, match=complaint):
+            table.restore(number)
+    assert table.version().number == 4
