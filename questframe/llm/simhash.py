@@ -20,6 +20,9 @@ from questframe.spatial.components import connected_components
 SHINGLE_SEED = 42
 PIVOTS = scramble(np.arange(1, 33, dtype=np.uint64))
 
+# How many successors in a sorted cell each fingerprint is tried against, before the cell is searched exactly.
+_SUCCESSORS = 128
+_LINKS = "a bigint, b bigint"
 _SINGLE_BITS = np.left_shift(1, np.arange(64, dtype=np.int64)).tolist()
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -35,7 +38,7 @@ def near_duplicate_groups(
     """Each row's ``doc_id``, 64-bit ``fingerprint`` and ``component_id``, the smallest id in its group.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is all that links connect.
-    No link is missed. ``cell_size`` bounds how many fingerprints share a pivot table and does not affect the result.
+    No link is missed. At most about ``cell_size`` fingerprints share a pivot table, which does not affect the result.
 
     Null, empty and blank texts have fingerprint 0 and are linked like any other. Repeated rows each get their
     group. ``component_id`` is null only if no member has an id. All shingles count, however long the text. An empty
@@ -94,8 +97,8 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, cell_si
         printed = documents.select(*KEY, "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
         printed = scratch.store(printed, "fingerprints")
         distinct = scratch.store(printed.select("fingerprint").distinct(), "distinct_fingerprints")
-        cells = _cells(distinct, max_distance, cell_size, scratch)
-        links = cells.mapInArrow(partial(_link_cells, max_distance=max_distance), "a bigint, b bigint")
+        cells, early_links = pivot_cells(distinct, max_distance, cell_size, scratch)
+        links = union_by_name([link_cells(cells, max_distance), *early_links])
         components = scratch.store(connected_components(links).toDF("fingerprint", "component"), "components")
 
         members = Lookup(components, ["fingerprint"], stored=True).join(printed, KEY, keep_unmatched=True)
@@ -107,18 +110,23 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int, cell_si
         return materialize(led.select("doc_id", "fingerprint", F.coalesce("leader", own).alias("leader")), "groups")
 
 
-def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int, scratch: Scratch) -> DataFrame:
-    """Lists of at most ``cell_size`` fingerprints, such that any two within ``max_distance`` share a list.
+def pivot_cells(
+    fingerprints: DataFrame, max_distance: int, cell_size: int, scratch: Scratch
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Lists of up to about ``cell_size`` distinct ``fingerprints``, and tables of links that were verified on the way.
+
+    Any two fingerprints within ``max_distance`` share a list, or these links already connect them.
 
     One pivot table for the whole corpus would have to be scanned pair by pair. Instead, the bits that vary within
     a cell are dealt into ``max_distance + 1`` hands. Linked fingerprints agree on one hand, so each joins one
-    subcell per hand, and subcells that are still too large are divided again.
+    subcell per hand, and subcells that are still too large are divided again. That would copy a dense group of near
+    copies over and over, so the easy links of large cells are found first, and one that they nearly connect is done.
     """
     all_bits = [sum(_SINGLE_BITS[hand :: max_distance + 1]) for hand in range(max_distance + 1)]
     members = fingerprints.withColumns({"cell": F.lit(0), "hands": F.lit(all_bits)})
     subcell = F.xxhash64("cell", "hand", F.col("fingerprint").bitwiseAND(F.col("hand")))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    settled = []
+    settled, links = [], []
     while True:
         members = members.withColumn("hand", F.explode("hands")).select("fingerprint", subcell.alias("cell"))
         sizes = members.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
@@ -130,9 +138,53 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int, scratch:
         placed = crowded.join(members, ["fingerprint"], keep_unmatched=True)
         settled.append(placed.where(F.col("hands").isNull()).drop("hands"))
         members = scratch.store(placed.where(F.col("hands").isNotNull()), "crowded_members")
+        links.append(scratch.store(_successor_links(members, max_distance), "early_links"))
+        tiles, members = _tile_connected_cells(members, union_by_name(links), cell_size, scratch)
+        settled.append(tiles)
 
     cells = union_by_name([*settled, members]).groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
-    return cells.where(F.size("members") > 1).select("members")
+    return cells.where(F.size("members") > 1).select("members"), links
+
+
+def link_cells(cells: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the same members as all links of each cell do, but are fewer than its members."""
+    return cells.mapInArrow(partial(_link_cells, max_distance=max_distance), _LINKS)
+
+
+def _successor_links(members: DataFrame, max_distance: int) -> DataFrame:
+    """Some links of each cell: those between fingerprints that lie close when sorted from a bit of the cell's own."""
+    bits, turn = F.col("fingerprint"), F.pmod("cell", F.lit(64)).cast("int")
+    rotated = F.call_function("shiftleft", bits, turn).bitwiseOR(F.call_function("shiftrightunsigned", bits, -turn))
+    ordered = members.select("cell", "fingerprint").orderBy("cell", rotated).select("fingerprint")
+    return ordered.mapInArrow(partial(_link_successors, max_distance=max_distance), _LINKS)
+
+
+def _tile_connected_cells(
+    members: DataFrame, links: DataFrame, cell_size: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Small cells in place of each that ``links`` connect but for a few strays, and the members of all other cells.
+
+    Two members of a cell's largest component, its core, need not meet. So the core is dealt into tiles without being
+    copied, and the strays, which fill at most half a tile, join each. A cell without strays needs no tile at all.
+    """
+    half = max(cell_size // 2, 1)
+    components = scratch.store(connected_components(links).toDF("fingerprint", "component"), "early_components")
+    labelled = Lookup(components, ["fingerprint"], stored=True).join(members, ["cell"], keep_unmatched=True)
+    labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+    parts = labelled.groupBy("cell", "component").agg(F.count("*").alias("size"))
+    cores = parts.groupBy("cell").agg(
+        F.max_by("component", F.struct("size", "component")).alias("core"),
+        F.ceil(F.max("size") / half).alias("tiles"),
+        (F.sum("size") - F.max("size")).alias("strays"),
+    )
+    connected = Lookup(scratch.store(cores.where(F.col("strays") <= half), "connected_cells"), ["cell"], stored=True)
+    placed = connected.join(labelled, ["fingerprint"], keep_unmatched=True)
+
+    own, every = F.array(F.pmod(F.xxhash64("fingerprint"), "tiles")), F.sequence(F.lit(0), F.col("tiles") - 1)
+    tile = F.explode(F.when(F.col("component") == F.col("core"), own).otherwise(every))
+    tiled = placed.where(F.col("strays") > 0).withColumn("tile", tile)
+    open_cells = placed.where(F.col("strays").isNull()).select(*members.columns)
+    return tiled.select("fingerprint", F.xxhash64("cell", "tile").alias("cell")), open_cells
 
 
 def _deal(bits: Column, max_distance: int) -> Column:
@@ -147,7 +199,6 @@ def _deal(bits: Column, max_distance: int) -> Column:
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Links that connect the same members as all links of each cell do, but number fewer than its members."""
     for batch in batches:
         cells = batch["members"]
         fingerprints, cell = cells.flatten().to_numpy().view(np.uint64), cells.value_parent_indices().to_numpy()
@@ -159,9 +210,22 @@ def _link_cells(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
         for left, right in _survivors(table, cell, max_distance):
             linked = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= max_distance
             _unite(root, left[linked], right[linked])
-        moved = np.flatnonzero(root != np.arange(len(root)))
-        signed = fingerprints.view(np.int64)
-        yield pa.record_batch({"a": signed[moved], "b": signed[root[moved]]})
+        yield _links_to_roots(fingerprints, root)
+
+
+def _link_successors(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
+        root = np.arange(len(fingerprints))
+        for step in range(1, _SUCCESSORS + 1):
+            left = np.flatnonzero(np.bitwise_count(fingerprints[:-step] ^ fingerprints[step:]) <= max_distance)
+            _unite(root, left, left + step)
+        yield _links_to_roots(fingerprints, root)
+
+
+def _links_to_roots(fingerprints: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    moved, signed = np.flatnonzero(root != np.arange(len(root))), fingerprints.view(np.int64)
+    return pa.record_batch({"a": signed[moved], "b": signed[root[moved]]})
 
 
 def _survivors(table: np.ndarray, cell: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

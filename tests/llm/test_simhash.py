@@ -5,8 +5,11 @@ import pytest
 import xxhash
 
 from questframe.llm import queries
-from questframe.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.helpers import tuples
+from questframe.llm.simhash import drop_near_duplicates, link_cells, near_duplicate_groups, pivot_cells
+from questframe.operators.combining import union_by_name
+from questframe.scratch import Scratch
+from questframe.spatial.components import connected_components
+from tests.helpers import from_columns, tuples
 from tests.llm.corpora import CLASHING, corpus, in_order, lower_ascii, odd_rows, prose, table_rows, words_of
 
 
@@ -45,6 +48,48 @@ def test_groups_equal_those_of_all_pairs(spark, max_distance, cell_size):
     assert 12 < len({leader for *_, leader in expected}) < 280
 
 
+def dense_group(count):
+    """Distinct fingerprints like those of :func:`variants`: the same votes on each bit, a few of them redrawn."""
+    draw = np.random.default_rng(0)
+    votes, changed_words = draw.normal(size=64) * 300**0.5, draw.integers(1, 8, (3 * count, 1))
+    bits = votes + draw.normal(size=(3 * count, 64)) * np.sqrt(6 * changed_words) > 0
+    return np.array(list(dict.fromkeys(np.packbits(bits, axis=1).view("<i8").ravel()))[:count])
+
+
+def components_by_all_pairs(prints):
+    unreached, labelled = np.sort(prints), []
+    while len(unreached):
+        group, unreached = [unreached[0]], unreached[1:]
+        for own in group:
+            linked = np.bitwise_count((unreached ^ own).view(np.uint64)) <= 3
+            group.extend(unreached[linked])
+            unreached = unreached[~linked]
+        labelled += [(own, group[0]) for own in group if len(group) > 1]
+    return sorted(labelled)
+
+
+def cell_sizes_and_components(spark, prints, cell_size):
+    with Scratch(spark) as scratch:
+        cells, early_links = pivot_cells(from_columns(spark, fingerprint=prints), 3, cell_size, scratch)
+        cells = scratch.store(cells, "cells")
+        links = union_by_name([link_cells(cells, 3), *early_links]).where("a != b")
+        return [len(members) for (members,) in tuples(cells)], tuples(connected_components(links))
+
+
+@pytest.mark.parametrize("count", [2_000, 32_000])
+def test_a_dense_group_is_not_copied_over_and_over_and_loses_no_link(spark, count):
+    prints = dense_group(count)
+    sizes, components = cell_sizes_and_components(spark, prints, cell_size=1024)
+    assert len(prints) == count and sum(sizes) < 7 * count and max(sizes) < 1200
+    assert components == components_by_all_pairs(prints)
+
+
+def test_tiles_find_the_links_that_successors_miss(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("questframe.llm.simhash._SUCCESSORS", 2)
+    prints = dense_group(1_500)
+    assert cell_sizes_and_components(spark, prints, cell_size=300)[1] == components_by_all_pairs(prints)
+
+
 def test_exactly_one_row_of_each_group_stays(spark, either_size):
     rows = [*odd_rows(), (4, prose(1, 50)), (3, prose(1, 50).upper()), (None, prose(1, 50))]
     kept = tuples(drop_near_duplicates(corpus(spark, rows)))
