@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from questframe.functions.temporal import utc_year
 from questframe.operators.combining import align_columns, union_by_name
+from questframe.operators.ordering import drop_copies
 from questframe.operators.reshaping import literal_table
 from questframe.scratch import checkpoint, unique_name
 from questframe.sources import catalog
@@ -13,6 +14,7 @@ from questframe.sources.versioned_table import VersionedTable
 
 PUBLISHED_POINTS = (10_000, 20_000)
 CLEARED_YEAR = 2020
+REPAIRED_YEARS = (2021, 2022)
 
 
 def table_publish_range_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,6 +55,23 @@ def table_clear(spark: SparkSession, data_dir: str, output: str | None = None) -
     return align_columns([before, after_range, count_now("rows_after_all")], ["quote_year"], "left").fillna(0)
 
 
+def table_range_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the raw quotes, overwrite 2021 and 2022 with their rows less copies, and count each year's rows.
+
+    The table is clustered by year, so the write leaves the folders of far-off years alone.
+    """
+    quotes = read_table(spark, data_dir, "price_quotes").withColumn("quote_year", utc_year(F.col("quoted_at")))
+    path = output_path(spark, output, "repaired_quotes")
+    table = VersionedTable(spark, unique_name("repaired_quotes"), path, cluster_by="quote_year")
+    table.publish(quotes)
+    before = table.read_version(table.version().number)
+    repaired = drop_copies(catalog.read_range(spark, table.name, "quote_year", *REPAIRED_YEARS), "quote_id")
+    table.replace_range(repaired, "quote_year", *REPAIRED_YEARS)
+    stages = {"rows_before": before, "rows_after": table.read()}
+    counts = [rows.groupBy("quote_year").agg(F.count("*").alias(stage)) for stage, rows in stages.items()]
+    return align_columns(counts, ["quote_year"])
+
+
 def table_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each year's rows in every version of a quote archive, all read back after the last write.
 

@@ -16,6 +16,11 @@ SELECT year(quoted_at)::INT AS quote_year, count(*) AS rows_before,
        count(*) FILTER (year(quoted_at) <> 2020) AS rows_after_range, 0::BIGINT AS rows_after_all
 FROM price_quotes GROUP BY 1"""
 
+TABLE_RANGE_WRITE = """
+SELECT quote_year, count(*) AS rows_before,
+       CASE WHEN quote_year BETWEEN 2021 AND 2022 THEN count(DISTINCT quote_id) ELSE count(*) END AS rows_after
+FROM (SELECT quote_id, year(quoted_at)::INT AS quote_year FROM price_quotes) GROUP BY 1"""
+
 TABLE_VERSION_HISTORY = """
 WITH quotes AS (
     SELECT year(quoted_at)::INT AS quote_year,

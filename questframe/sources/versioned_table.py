@@ -1,24 +1,29 @@
 """A named table that stays whole through failed and repeated writes."""
 
 import json
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questframe.functions.columns import column, quoted
 from questframe.functions.numeric import add_up
 from questframe.operators.reshaping import empty_table
 from questframe.scratch import unique_name
+from questframe.session import task_count
 from questframe.sources import files
 from questframe.sources.catalog import Appended
 
 SMALL_FOLDER_BYTES = 128 << 20
+MAX_RANGES = 1024
 
 _DIGITS = 12
+_RANGE = "_range"
+_FOLDER_OF_FILE = rf"/([^/]+(?:/{_RANGE}=\d+)?)/[^/]+$"
 
 
 class Version(NamedTuple):
@@ -29,6 +34,13 @@ class Version(NamedTuple):
     batches: Sequence[str] = ()
 
 
+class Replaced(NamedTuple):
+    """The rows that one write to a range took out and put in."""
+
+    removed: int
+    written: int
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Parquet folders under ``path`` that readers reach through the view ``name``.
@@ -37,11 +49,15 @@ class VersionedTable:
     file that lists the table's folders is renamed into place, and the view is pointed at these. So readers see all of
     a write or none of it, and those that have begun keep their version. Of two writers that race, the second fails
     and may try again. The files alone hold the state: a later run with another catalog carries on from them.
+
+    With ``cluster_by``, a large write is dealt into up to ``MAX_RANGES`` folders of consecutive values of that column.
+    Reading, clearing or replacing a range of it then touches only the few folders that hold the range.
     """
 
     spark: SparkSession
     name: str
     path: str
+    cluster_by: str | None = None
 
     def publish(self, df: DataFrame) -> None:
         """Create the table from ``df``, or replace its rows and columns. ``df`` may read the table itself.
@@ -49,7 +65,7 @@ class VersionedTable:
         The names of earlier batches stay known, so that a late retry cannot add to the new contents.
         """
         before = self.version()
-        self._commit(Version(before.number + 1, [self._write(df)], before.batches))
+        self._commit(Version(before.number + 1, self._write(df), before.batches))
 
     def append(self, df: DataFrame, batch: str) -> Appended:
         """Add ``df``, matching columns by name, unless a batch of this name was added before. Creates the table."""
@@ -58,16 +74,28 @@ class VersionedTable:
             # The earlier attempt may have died between its commit and the view.
             self._point_view(before)
             return Appended(0, 0)
-        if before.folders:
-            stored = self._read(before.folders)
-            if sorted(stored.dtypes) != sorted(df.dtypes):
-                raise ValueError(f"Cannot append columns {df.dtypes} to {self.name}, which has {stored.dtypes}.")
-            df = df.select(*map(column, stored.columns))
-        folder = self._write(df)
-        counts = self._read([folder]).agg(F.count("*"), add_up(F.count(column(name)) for name in df.columns)).first()
-        self._commit(Version(before.number + 1, [*before.folders, folder], [*before.batches, batch]))
+        folders = self._write(self._matched(df, before) if before.folders else df)
+        counts = self._read(folders).agg(F.count("*"), add_up(F.count(column(name)) for name in df.columns)).first()
+        self._commit(Version(before.number + 1, [*before.folders, *folders], [*before.batches, batch]))
         return Appended(*counts)
 
+    def replace_range(self, df: DataFrame, key: str, low: Any, high: Any) -> Replaced:
+        """Put ``df`` in place of the rows whose ``key`` lies from ``low`` to ``high`` inclusive, in one version.
+
+        No reader sees the range empty or doubled, and a retry leaves the same rows. For that, every row of ``df`` must
+        lie in the range, which one with a null key does not. ``df`` may read the table itself.
+        """
+        before, in_range = self._latest(), column(key).between(low, high)
+        rows, outside = self._matched(df, before), ~in_range.eqNullSafe(True)
+        folders = self._write(rows)
+        written, strays = self._read(folders).agg(F.count("*"), F.count_if(outside)).first()
+        if strays:
+            raise ValueError(f"{strays} of the new rows have no {key} from {low} to {high}.")
+        hits = self._rows_per_folder(before, in_range)
+        rest = self._write(self._read(list(hits)).where(outside)) if hits else []
+        self._replace(before, list(hits), [*rest, *folders])
+        return Replaced(sum(hits.values()), written)
+
     def clear_range(self, key: str, low: Any, high: Any) -> int:
         """Remove the rows whose ``key`` lies from ``low`` to ``high`` inclusive, and return their number.
 
@@ -75,16 +103,14 @@ class VersionedTable:
         stay, and a range without rows makes no new version.
         """
         before, in_range = self._latest(), column(key).between(low, high)
-        folder = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("folder")
-        hits = dict(self._read(before.folders).where(in_range).select(folder).groupBy("folder").count().collect())
-        if hits:
-            self._replace(before, list(hits), self._read(list(hits)).where(~in_range.eqNullSafe(True)))
+        if hits := self._rows_per_folder(before, in_range):
+            self._replace(before, list(hits), self._write(self._read(list(hits)).where(~in_range.eqNullSafe(True))))
         return sum(hits.values())
 
     def clear(self) -> None:
         """Remove every row. The table, its columns and the names of its batches stay."""
         before = self._latest()
-        self._replace(before, before.folders, empty_table(self.spark, self._read(before.folders).schema))
+        self._replace(before, before.folders, self._write(empty_table(self.spark, self._read(before.folders).schema)))
 
     def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
         """Merge the folders of under ``small_bytes`` into one with files of a good size, and return their number.
@@ -96,7 +122,7 @@ class VersionedTable:
         small = [name for name in before.folders if files.size_in_bytes(self.spark, self._folder(name)) < small_bytes]
         if len(small) < 2:
             return 0
-        self._replace(before, small, self._read(small).hint("rebalance"))
+        self._replace(before, small, self._write(self._read(small).hint("rebalance")))
         return len(small)
 
     def restore(self, number: int) -> None:
@@ -122,9 +148,8 @@ class VersionedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that the latest version does not use. They may go once no reader or writer is at work on them."""
-        in_use = self.version().folders
-        found = files.subfolders(self.spark, f"{self.path}/data")
-        return [self._folder(name) for name in found if name not in in_use]
+        in_use = set(self.version().folders)
+        return [self._folder(name) for name in self._stored_folders() if name not in in_use]
 
     def _latest(self) -> Version:
         if not (latest := self.version()).folders:
@@ -136,18 +161,42 @@ class VersionedTable:
         if (note := files.read_note(self.spark, self._note(number))) is None:
             raise FileNotFoundError(f"{self.name} has no version {number}.")
         version = Version(**json.loads(note))
-        if gone := set(version.folders) - set(files.subfolders(self.spark, f"{self.path}/data")):
+        if gone := set(version.folders) - set(self._stored_folders()):
             raise FileNotFoundError(f"Version {number} of {self.name} needs {sorted(gone)}, which no longer exist.")
         return version
 
-    def _replace(self, before: Version, folders: Sequence[str], rows: DataFrame) -> None:
-        kept = [name for name in before.folders if name not in folders]
-        self._commit(Version(before.number + 1, [*kept, self._write(rows)], before.batches))
-
-    def _write(self, df: DataFrame) -> str:
+    def _matched(self, df: DataFrame, version: Version) -> DataFrame:
+        stored = self._read(version.folders)
+        if sorted(stored.dtypes) != sorted(df.dtypes):
+            raise ValueError(f"Cannot append columns {df.dtypes} to {self.name}, which has {stored.dtypes}.")
+        return df.select(*map(column, stored.columns))
+
+    def _rows_per_folder(self, version: Version, condition: Column) -> dict[str, int]:
+        folder = F.regexp_extract(F.input_file_name(), _FOLDER_OF_FILE, 1).alias("folder")
+        return dict(self._read(version.folders).where(condition).select(folder).groupBy("folder").count().collect())
+
+    def _replace(self, before: Version, old: Sequence[str], new: Sequence[str]) -> None:
+        kept = [name for name in before.folders if name not in old]
+        self._commit(Version(before.number + 1, [*kept, *new], before.batches))
+
+    def _write(self, df: DataFrame) -> list[str]:
+        """The new folders that hold ``df``. There is at least one, so that its columns are kept even without rows."""
+        if self.cluster_by is not None:
+            folder = unique_name("rows")
+            _in_ranges(df, self.cluster_by).write.partitionBy(_RANGE).parquet(self._folder(folder))
+            if ranges := self._ranges_in(folder):
+                return ranges
+            df = empty_table(self.spark, df.schema)
         folder = unique_name("rows")
         df.write.parquet(self._folder(folder))
-        return folder
+        return [folder]
+
+    def _stored_folders(self) -> list[str]:
+        writes = files.subfolders(self.spark, f"{self.path}/data")
+        return [name for folder in writes for name in self._ranges_in(folder) or [folder]]
+
+    def _ranges_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in sorted(files.subfolders(self.spark, self._folder(folder)))]
 
     def _commit(self, version: Version) -> None:
         files.write_note(self.spark, self._note(version.number), json.dumps(version._asdict()), replace=False)
@@ -170,3 +219,12 @@ class VersionedTable:
 
     def _note(self, number: int) -> str:
         return f"{self.path}/versions/{number:0{_DIGITS}}"
+
+
+def _in_ranges(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in the order of ``key``, with the number of each row's folder. A hash of the row splits a frequent key."""
+    hashable = [column(name) for name, kind in df.dtypes if not re.search(r"map<|variant", kind)]
+    ordered = df.repartitionByRange(column(key), F.xxhash64(column(key), *hashable))
+    tasks_per_folder = math.ceil(task_count(df.sparkSession) / MAX_RANGES)
+    numbered = ordered.withColumn(_RANGE, F.floor(F.spark_partition_id() / tasks_per_folder))
+    return numbered.sortWithinPartitions(_RANGE, column(key))

@@ -105,3 +105,38 @@ def test_a_bad_batch_is_undone_and_loaded_again(spark, table):
         with pytest.raises(FileNotFoundError, match=complaint):
             table.restore(number)
     assert table.version().number == 4
+
+
+def test_a_range_is_replaced_in_one_version_and_a_retry_leaves_the_same_rows(spark, table):
+    table.append(from_columns(spark, id=[2, 3, 3, 4, None], name=list("bcdef")), "first")
+    rows = from_columns(spark, name=["x", "y"], id=[2, 2])
+    assert (table.replace_range(rows, "id", 2, 3), table.version().number) == ((3, 2), 3)
+    assert table.replace_range(rows, "id", 2, 3) == (2, 2)
+    assert table.replace_range(rows.limit(0), "id", 4, 4) == (1, 0)
+    assert table.replace_range(from_columns(spark, id=[7], name=["z"]), "id", 5, 9) == (0, 1)
+    assert tuples(spark.table(table.name)) == [(None, "f"), (1, "old"), (2, "x"), (2, "y"), (7, "z")]
+
+
+def test_a_failed_or_misplaced_write_to_a_range_changes_nothing(spark, table):
+    with pytest.raises(Exception, match="made up"):
+        table.replace_range(failing(spark), "id", 0, 99)
+    with pytest.raises(ValueError, match="2 of the new rows"):
+        table.replace_range(from_columns(spark, id=[1, 2, None], name=list("abc")), "id", 1, 1)
+    assert (tuples(table.read()), table.version().number) == ([(1, "old")], 1)
+
+
+def test_a_clustered_table_spreads_a_frequent_key_and_rewrites_few_folders(spark, tmp_path, as_if_large):
+    table = VersionedTable(spark, unique_name("quotes"), str(tmp_path / "my quotes"), cluster_by="item")
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id) AS item", "id", "map('a', id) AS tags")
+    table.publish(rows)
+    published = table.version().folders
+    sizes = [spark.read.parquet(f"{table.path}/data/{folder}").count() for folder in published]
+    assert (len(sizes), table.read().columns) == (8, rows.columns) and max(sizes) < 1500
+
+    assert table.replace_range(rows.where("id = 4000"), "item", 4000, 4010) == (8, 1)
+    assert 1 <= len(set(published) - set(table.version().folders)) == len(table.superseded_folders()) <= 2
+    assert tuples(table.read()) == tuples(rows.where("item NOT BETWEEN 4001 AND 4010"))
+    table.clear()
+    assert (table.read().columns, table.read().count()) == (rows.columns, 0)
+    table.restore(1)
+    assert table.compact() == 8 and tuples(table.read()) == tuples(rows)
