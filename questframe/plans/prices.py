@@ -62,6 +62,11 @@ def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.sarima_models(_series(spark, data_dir), ITEM)
 
 
+def sarima_search_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seasonal ARIMA that each series' stepwise search tries, with its AIC, its weight and whether it won."""
+    return forecasting.sarima_trials(_series(spark, data_dir), ITEM)
+
+
 def price_backtest_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each series' seasonal backtest and six-month forecast.
 

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questframe.functions.numeric import finite
 from questframe.operators.splitting import TEST, TRAIN
 from questframe.timeseries.monthly import as_arrays, month_after, varies
 from questframe.timeseries.observations import training_length
-from questframe.timeseries.sarima import forecast, search_orders
+from questframe.timeseries.sarima import forecast, search_orders, search_stages
 
 MIN_AR_MONTHS = 24
 MIN_SARIMA_MONTHS = 40
@@ -31,6 +31,8 @@ _MODEL_FIELDS = {
     "aic": "double",
     "models_tried": "int",
 }
+_TRIAL_FIELDS = {"method": "string"} | {name: kind for name, kind in _MODEL_FIELDS.items() if name != "models_tried"}
+_METHODS = ("least_squares", "likelihood")
 
 
 def autoregression(series: DataFrame, keys: Sequence[str], order: int = 3) -> DataFrame:
@@ -72,6 +74,29 @@ def sarima_models(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     return searched.select(*keys, "n", _status(F.col("model.p").isNotNull()), "model.*")
 
 
+def sarima_trials(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every fit that the search of :func:`sarima_models` makes, to show how clear its choice was.
+
+    ``step`` counts a series' fits from 1. Their ``method`` is first ``'least_squares'`` and then ``'likelihood'``.
+    ``delta_aic`` is the distance to the best fit by that method, ``weight`` the Akaike weight among those fits, and
+    ``chosen`` marks the search's result. Short and failed series give no rows. One that differencing explains
+    completely gives a single chosen row without an AIC.
+    """
+
+    @F.pandas_udf(f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _TRIAL_FIELDS.items())}>>")
+    def search(arrays: pd.Series) -> pd.Series:
+        return pd.Series(list(map(_describe_trials, arrays)), dtype=object)
+
+    usable = as_arrays(series, keys).where(F.col("n") >= MIN_SARIMA_MONTHS)
+    trials = usable.select(*keys, F.posexplode(search("values")).alias("index", "trial"))
+    trials = trials.select(*keys, (F.col("index") + 1).alias("step"), "trial.*").withColumn("aic", finite(F.col("aic")))
+    rivals, support = Window.partitionBy(*keys, "method"), F.exp(-F.col("delta_aic") / 2)
+    preference = Window.partitionBy(*keys).orderBy(F.col("method") != _METHODS[-1], "aic", "step")
+    return trials.withColumn("delta_aic", F.col("aic") - F.min("aic").over(rivals)).withColumns(
+        {"weight": support / F.sum(support).over(rivals), "chosen": F.row_number().over(preference) == 1}
+    )
+
+
 def sarima_forecasts(series: DataFrame, keys: Sequence[str], horizon: int = 6, exact: bool = False) -> DataFrame:
     """Backtest a seasonal ARIMA on each series' last tenth, then search again on all of it and forecast.
 
@@ -139,6 +164,18 @@ def _describe_model(values: np.ndarray | None) -> tuple:
     return *fit.orders, *fit.coefficients, fit.variance, fit.aic, tried
 
 
+def _describe_trials(values: np.ndarray) -> list[dict]:
+    try:
+        stages = search_stages(values)
+    except _FITTING_ERRORS:
+        return []
+    return [
+        dict(zip(_TRIAL_FIELDS, (method, *fit.orders, *fit.coefficients, fit.variance, fit.aic), strict=True))
+        for method, fits in zip(_METHODS, stages)
+        for fit in fits
+    ]
+
+
 def _search_and_forecast(values: np.ndarray | None, months: int, exact: bool) -> np.ndarray | None:
     if values is None:
         return None

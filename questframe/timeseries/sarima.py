@@ -6,7 +6,7 @@ exact likelihood, so that different orders are judged on the same observations.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -39,28 +39,37 @@ class SarimaFit(NamedTuple):
 
 
 def search_orders(values: np.ndarray, exact: bool = True) -> tuple[SarimaFit, int]:
-    """Move to the neighbouring orders of lowest AIC until none is better. Also counts the models tried.
+    """The model at which :func:`search_stages` ends, and the number of orders that it tried."""
+    stages = search_stages(values, exact)
+    return _best(stages[-1]), len({fit.orders for fits in stages for fit in fits})
 
-    An ``exact`` search starts where the quick one ends, so it needs few costly fits and its AIC is never higher.
+
+def search_stages(values: np.ndarray, exact: bool = True) -> list[list[SarimaFit]]:
+    """Move to the neighbouring orders of lowest AIC until none is better, and list each stage's fits as they were made.
+
+    An ``exact`` stage starts where the quick one ends, so it needs few costly fits and its AIC is never higher.
     """
     changes = _difference(values)
     if np.abs(changes).max() <= 1e-10 * np.abs(values).max():
-        return SarimaFit((0, 0, 0, 0), [np.empty(0)] * 4, 0.0, math.nan), 1
-    best, tried = _descend(changes, START_ORDERS, exact=False)
-    best, tried_exactly = _descend(changes, [best.orders], exact=True) if exact else (best, set())
-    return best, len(tried | tried_exactly)
+        return [[SarimaFit((0, 0, 0, 0), [np.empty(0)] * 4, 0.0, math.nan)]]
+    quick = _descend(changes, START_ORDERS, exact=False)
+    return [quick, _descend(changes, [_best(quick).orders], exact=True)] if exact else [quick]
+
+
+def _best(fits: Iterable[SarimaFit]) -> SarimaFit:
+    return min(fits, key=lambda fit: fit.aic)
 
 
-def _descend(changes: np.ndarray, candidates: Sequence[tuple[int, ...]], exact: bool) -> tuple[SarimaFit, set]:
+def _descend(changes: np.ndarray, candidates: Sequence[tuple[int, ...]], exact: bool) -> list[SarimaFit]:
     limits = [min(limit, (len(changes) - 6) // spacing) for limit, spacing in zip(MAX_ORDERS, _SPACINGS)]
     fits: dict[tuple[int, ...], SarimaFit] = {}
     while True:
         allowed = [orders for orders in candidates if all(0 <= n <= limit for n, limit in zip(orders, limits))]
         untried = [orders for orders in allowed if orders not in fits]
         fits.update((orders, fit_orders(changes, orders, exact)) for orders in untried)
-        best = min(fits.values(), key=lambda fit: fit.aic)
         if not untried:
-            return best, set(fits)
+            return list(fits.values())
+        best = _best(fits.values())
         candidates = [tuple(n + way * by for n, by in zip(best.orders, step)) for step in _STEPS for way in (-1, 1)]
 
 

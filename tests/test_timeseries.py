@@ -227,3 +227,21 @@ def test_the_exact_search_never_ends_above_the_quick_one():
     for seed in range(5):
         values = np.random.default_rng(seed).normal(size=70).cumsum() + 3 * np.sin(np.arange(70) * math.pi / 6)
         assert sarima.search_orders(values)[0].aic <= sarima.search_orders(values, exact=False)[0].aic
+
+
+def test_the_trace_lists_every_fit_and_ends_at_the_chosen_model(spark):
+    noise = np.random.default_rng(5).normal(size=(2, 60)).cumsum(axis=1) + 5 * np.sin(np.arange(60) * np.pi / 6)
+    series = as_series(spark, {1: noise[0], 2: noise[1], 3: np.arange(60), 4: noise[0, :5]})
+    trials = frame(forecasting.sarima_trials(series, ["key"]), "key", "step")
+    models = frame(forecasting.sarima_models(series, ["key"]), "key")[:3]
+    orders = ["p", "q", "seasonal_p", "seasonal_q"]
+    np.testing.assert_allclose(trials[trials.chosen][["key", *orders, "aic"]], models[["key", *orders, "aic"]])
+    assert trials.drop_duplicates(["key", *orders]).groupby("key").size().tolist() == models.models_tried.tolist()
+    assert (trials.step == trials.groupby("key").cumcount() + 1).all()
+    assert tuple(trials.loc[0, orders]) == sarima.START_ORDERS[0]
+    for _, fits in trials[trials.key < 3].groupby(["key", "method"]):
+        likelihoods = np.exp(-fits.aic / 2)
+        np.testing.assert_allclose(fits.weight, likelihoods / likelihoods.sum())
+        np.testing.assert_allclose(fits.delta_aic, fits.aic - fits.aic.min())
+        assert fits.ar.map(len).tolist() == fits.p.tolist()
+    assert tuples(forecasting.sarima_trials(series.where("key = 4"), ["key"])) == []
