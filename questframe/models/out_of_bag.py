@@ -12,7 +12,7 @@ from typing import Self
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questframe.concurrency import map_concurrently
@@ -32,12 +32,13 @@ _ONLY_PROBABILITIES = {"predictionCol": "", "rawPredictionCol": ""}
 
 @dataclass(frozen=True)
 class BaggedForest:
-    """Trees for a 0-or-1 flag, each under the number of its bootstrap sample."""
+    """Trees for a label that takes one of ``classes``, each under the number of its bootstrap sample."""
 
     trees: dict[int, Model]
     id_column: str
     features: Sequence[str]
-    flag: str
+    label: str
+    classes: Sequence
     seed: int
 
     @classmethod
@@ -46,18 +47,21 @@ class BaggedForest:
         df: DataFrame,
         id_column: str,
         features: Sequence[str],
-        flag: str,
+        label: str,
         trees: int = 100,
         max_depth: int = 6,
         seed: int = 17,
+        classes: Sequence = (0, 1),
     ) -> Self:
         """Grow ``trees`` on rows with a unique id and finite ``features``, weighting classes inversely to their size.
 
         Each split chooses among the square root of the features. No rows give no trees.
         """
-        examples = as_examples(df, features, flag, classes=2).select(id_column, "features", "label")
+        examples = _numbered(df, features, label, classes).select(id_column, "features", "label")
         if not (sizes := class_sizes(examples)):
-            return cls({}, id_column, features, flag, seed)
+            return cls({}, id_column, features, label, classes, seed)
+        if None in sizes:
+            raise ValueError(f"{label} is none of {list(classes)} in {sizes[None]} rows.")
         grower = random_forest(1, max_depth).setBootstrap(False).setFeatureSubsetStrategy("sqrt").setWeightCol("weight")
         draws = bootstrap_draws(seed, F.col("sample"), column(id_column))
         with cached_for_training(with_balanced_weights(examples, sizes), id_column, rows=sum(sizes.values())) as rows:
@@ -68,29 +72,62 @@ class BaggedForest:
 
             samples = _filled_samples(rows.orderBy(id_column).limit(_WITNESS_ROWS), draws, trees)
             grown = map_concurrently(df.sparkSession, grow, samples)
-        return cls(dict(zip(samples, grown, strict=True)), id_column, features, flag, seed)
+        return cls(dict(zip(samples, grown, strict=True)), id_column, features, label, classes, seed)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add the estimates for flag 1 to the rows that the forest was grown on, in one pass over them.
+        """Add the estimates for the second of two classes to the rows that the forest was grown on, in one pass.
 
         ``probability`` is the mean of all trees. ``oob_probability`` is that of the ``oob_trees`` whose sample lacks
         the row, and null without any. ``oob_score`` is the accuracy of those over the whole table.
         """
-        rows, estimates = as_examples(df, self.features, self.flag), []
-        for sample, tree in self.trees.items():
+        if len(self.classes) != 2:
+            raise ValueError("One probability only describes two classes; see accuracy_curve for any number.")
+        means = {"probability": _mean("_all"), "oob_trees": F.size("_unseen"), "oob_probability": _mean("_unseen")}
+        voted = self._with_votes(df).withColumns(means)
+        scored = checkpoint(voted.select(*map(column, df.drop(*means).columns), *means))
+        is_right = (F.col("oob_probability") > DECISION_THRESHOLD) == (column(self.label) == self.classes[1])
+        return scored.withColumn("oob_score", F.lit(scored.agg(F.avg(is_right.cast("int"))).first()[0]).cast("double"))
+
+    def accuracy_curve(self, df: DataFrame, step: int = 10) -> DataFrame:
+        """The out-of-bag scores of the first ``step`` trees, twice as many and so on, to see how many are enough.
+
+        ``df`` holds the rows that the forest was grown on, and is read once. Per number of ``trees`` and class, the
+        result has its ``rows``, those ``scored`` because some of the trees never saw them, and their ``recall``.
+        ``oob_score`` is the accuracy over all classes. The class of greatest mean probability wins; the first, if tied.
+        """
+        sizes = [*range(step, len(self.trees), step), len(self.trees)]
+        sized = self._with_votes(df).select("label", "_unseen", F.explode(F.lit(sizes)).alias("trees"))
+        votes = F.filter("_unseen", lambda vote: vote["place"] < F.col("trees"))
+        nothing = F.array_repeat(F.lit(0.0), max(len(self.classes), 2))
+        totals = F.aggregate(votes, nothing, lambda sums, vote: F.zip_with(sums, vote["shares"], lambda a, b: a + b))
+        most = F.array_max("_totals")
+        is_right = F.when(most > 0, F.array_position("_totals", most) - 1 == F.col("label"))
+        counts = sized.withColumn("_totals", totals).groupBy("trees", "label").agg(
+            F.count("*").alias("rows"), F.count(is_right).alias("scored"), F.count_if(is_right).alias("right")
+        )
+        forest = Window.partitionBy("trees")
+        return counts.select(
+            "trees",
+            F.lit(list(self.classes))[F.col("label").cast("int")].cast(dict(df.dtypes)[self.label]).alias(self.label),
+            "rows",
+            "scored",
+            F.try_divide("right", "scored").alias("recall"),
+            F.try_divide(F.sum("right").over(forest), F.sum("scored").over(forest)).alias("oob_score"),
+        )
+
+    def _with_votes(self, df: DataFrame) -> DataFrame:
+        """Add ``_all`` trees' probabilities of each class, and in ``_unseen`` those of the trees that lack the row."""
+        rows, estimates = _numbered(df, self.features, self.label, self.classes), []
+        for place, (sample, tree) in enumerate(self.trees.items()):
             outputs = {**_ONLY_PROBABILITIES, "probabilityCol": f"_tree_{sample}"}
             rows = tree.transform(rows, {tree.getParam(name): value for name, value in outputs.items()})
-            estimates.append(F.struct(F.lit(sample), vector_to_array(f"_tree_{sample}")[1]))
-        votes = F.array(*estimates).cast("array<struct<sample: int, estimate: double>>")
+            estimates.append(F.struct(F.lit(place), F.lit(sample), vector_to_array(f"_tree_{sample}")))
+        votes = F.array(*estimates).cast("array<struct<place: int, sample: int, shares: array<double>>>")
 
         def is_unseen(vote: Column) -> Column:
             return bootstrap_draws(self.seed, vote["sample"], column(self.id_column)) == 0
 
-        rows = rows.withColumn("_all", votes).withColumn("_unseen", F.filter("_all", is_unseen))
-        means = {"probability": _mean("_all"), "oob_trees": F.size("_unseen"), "oob_probability": _mean("_unseen")}
-        scored = checkpoint(rows.withColumns(means).select(*map(column, df.drop(*means).columns), *means))
-        is_right = (F.col("oob_probability") > DECISION_THRESHOLD).cast("int") == column(self.flag)
-        return scored.withColumn("oob_score", F.lit(scored.agg(F.avg(is_right.cast("int"))).first()[0]).cast("double"))
+        return rows.withColumn("_all", votes).withColumn("_unseen", F.filter("_all", is_unseen))
 
 
 def bootstrap_draws(seed: int, sample: Column, row_id: Column) -> Column:
@@ -99,6 +136,13 @@ def bootstrap_draws(seed: int, sample: Column, row_id: Column) -> Column:
     return add_up((chance >= limit).cast("int") for limit in _AT_MOST)
 
 
+def _numbered(df: DataFrame, features: Sequence[str], label: str, classes: Sequence) -> DataFrame:
+    """Examples whose label is its place among ``classes``, or null if it has none."""
+    names = F.lit(list(classes)).cast(f"array<{dict(df.dtypes)[label]}>")
+    place = F.nullif(F.array_position(names, column(label)), F.lit(0)) - 1
+    return as_examples(df.withColumn("_class", place), features, "_class", classes=max(len(classes), 2))
+
+
 def _filled_samples(witnesses: DataFrame, draws: Column, count: int) -> list[int]:
     """The first ``count`` sample numbers that draw some row. Of a handful of rows a sample may well draw none."""
     tried = witnesses.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(4 * count + _WITNESS_ROWS))))
@@ -106,4 +150,4 @@ def _filled_samples(witnesses: DataFrame, draws: Column, count: int) -> list[int
 
 
 def _mean(votes: str) -> Column:
-    return F.try_divide(F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote["estimate"]), F.size(votes))
+    return F.try_divide(F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote["shares"][1]), F.size(votes))

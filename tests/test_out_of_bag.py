@@ -46,3 +46,32 @@ def test_the_query_estimates_lapsing_without_a_test_set(spark, small_tables):
     assert 35 < found.oob_trees.mean() < 39 and found.oob_score[0] > 0.82
     unseen, seen = (area_under_curve(found.lapsed, own) for own in (found.oob_probability, found.probability))
     assert 0.78 < unseen < seen
+
+
+def test_the_curve_of_three_classes_matches_a_recount(spark):
+    draw, classes = np.random.default_rng(1), ["high", "low", "middle"]
+    values = draw.random((150, 2))
+    numbers = np.digitize(values[:, 0] + draw.normal(0, 0.1, 150), [0.5, 0.8])
+    rows = from_columns(spark, id=np.arange(150), x=values[:, 0], y=values[:, 1], tier=np.take(classes, numbers))
+    forest = BaggedForest.fit(rows, "id", ["x", "y"], "tier", trees=5, classes=classes)
+    found = frame(forest.accuracy_curve(rows, step=2), "trees", "tier")
+    assert list(zip(found.trees, found.tier)) == [(trees, name) for trees in (2, 4, 5) for name in classes]
+
+    draws = frame(rows.select("id", *[bootstrap_draws(17, F.lit(bag), F.col("id")) for bag in forest.trees]), "id")
+    trees = forest.trees.values()
+    shares = np.array([[tree.predictProbability(Vectors.dense(row)).toArray() for tree in trees] for row in values])
+    totals = (shares * (draws.to_numpy()[:, 1:, None] == 0)).cumsum(axis=1)
+    for line in found.itertuples():
+        scored, right = totals[:, line.trees - 1].any(axis=1), totals[:, line.trees - 1].argmax(axis=1) == numbers
+        own = numbers == classes.index(line.tier)
+        expected = own.sum(), (own & scored).sum(), right[own & scored].mean(), right[scored].mean()
+        assert (line.rows, line.scored, line.recall, line.oob_score) == pytest.approx(expected)
+    with pytest.raises(ValueError, match="two classes"):
+        forest.score(rows)
+
+
+def test_no_rows_give_no_curve_and_an_unlisted_class_is_refused(spark):
+    rows = spark.range(3).selectExpr("id", "2 AS x", "'low' AS tier")
+    assert tuples(BaggedForest.fit(rows.limit(0), "id", ["x"], "tier", classes=[]).accuracy_curve(rows.limit(0))) == []
+    with pytest.raises(ValueError, match="in 3 rows"):
+        BaggedForest.fit(rows, "id", ["x"], "tier", classes=["high"])
