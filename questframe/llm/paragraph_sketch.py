@@ -20,6 +20,7 @@ MAX_WIDTH = 1 << 26
 PIECE_CHARS = 200
 
 _INDEX_BITS = 32
+_MAX_PASSES = 128
 _CELL_FIELDS = ("count", "digest", "checksum")
 
 
@@ -45,7 +46,7 @@ def compare_versions(
 
     def summary(name: str) -> Column:
         digests = paragraph_digests(text_of(name), piece_chars)
-        return bind(digests, lambda own: record(digests=own, fingerprint=_encode(_sketch(own, F.lit(width)))))
+        return bind(digests, lambda own: record(digests=own, sketch=_sketch(own, F.lit(width))))
 
     summaries = F.array(*[summary(name) for name in (text_column, *versions.values())])
     sketched = docs.select(F.struct("*").alias(ROW), bind(summaries, _compare_with_first).alias("found"))
@@ -81,14 +82,17 @@ def fingerprint_difference(ours: Column, theirs: Column) -> Column:
 
 def _compare_with_first(summaries: Column) -> Column:
     others = F.transform(F.slice(summaries, 2, F.size(summaries)), lambda other: _compare(summaries[0], other))
-    return record(fingerprint=summaries[0]["fingerprint"], others=others)
+    return record(fingerprint=_encode(summaries[0]["sketch"]), others=others)
 
 
 def _compare(ours: Column, theirs: Column) -> Column:
     def retry(attempt: Column, _: Column) -> Column:
         width = (attempt["cells"] / PARTS * GROWTH).cast("int")
         larger = _peel(_subtract(_sketch(ours["digests"], width), _sketch(theirs["digests"], width)))
-        return F.when(attempt["complete"] | (width > MAX_WIDTH), attempt).otherwise(larger)
+        # A cell reveals at most one digest, so a sketch with fewer cells than the counts differ by is not even built.
+        is_hopeless = width * PARTS < F.abs(F.size(ours["digests"]) - F.size(theirs["digests"]))
+        is_over = attempt["complete"] | (width > MAX_WIDTH)
+        return F.when(is_over, attempt).when(is_hopeless, attempt.withField("cells", width * PARTS)).otherwise(larger)
 
     def report(attempt: Column) -> Column:
         removed = F.filter(attempt["found"], lambda digest: digest > 0)
@@ -96,7 +100,7 @@ def _compare(ours: Column, theirs: Column) -> Column:
         own = F.size(ours["digests"])
         likeness = F.coalesce(F.try_divide(own - F.size(removed), own + F.size(added)), F.lit(1.0))
         return record(
-            fingerprint=theirs["fingerprint"],
+            fingerprint=_encode(theirs["sketch"]),
             removed=F.sort_array(removed),
             added=F.sort_array(added),
             cells=attempt["cells"],
@@ -104,7 +108,7 @@ def _compare(ours: Column, theirs: Column) -> Column:
         )
 
     retries = F.array_repeat(F.lit(0), MAX_WIDTH.bit_length() // 2)
-    return F.aggregate(retries, fingerprint_difference(ours["fingerprint"], theirs["fingerprint"]), retry, report)
+    return F.aggregate(retries, _peel(_subtract(ours["sketch"], theirs["sketch"])), retry, report)
 
 
 def _sketch(digests: Column, width: Column) -> Column:
@@ -144,7 +148,10 @@ def _insert(sketch: Column, digests: Column) -> Column:
     def updated(cells: Column, entries: Column) -> Column:
         def from_markers(marks: Column) -> Column:
             def refill(cell: Column, at: Column) -> Column:
-                return F.aggregate(F.slice(entries, marks[at] + 2, marks[at + 1] - marks[at] - 1), cell, absorb)
+                # Inside a lambda, slice would copy all entries for every cell, so the cell's own are read by position.
+                first, last = marks[at] + 1, marks[at + 1] - 1
+                filled = F.aggregate(F.sequence(first, last), cell, lambda own, place: absorb(own, entries[place]))
+                return F.when(first > last, cell).otherwise(filled)
 
             return F.transform(cells, refill)
 
@@ -166,7 +173,14 @@ def _subtract(ours: Column, theirs: Column) -> Column:
 
 
 def _peel(difference: Column) -> Column:
-    """Take out the digests of all pure cells, pass after pass. Each pass empties a cell, or is the last."""
+    """Take out the digests of all pure cells, pass after pass. Each pass empties a cell, or is the last.
+
+    A fold cannot stop early and copies its state at every step, so the last pass keeps at most one filled cell as proof
+    of failure. A sketch so full that it outlasts ``_MAX_PASSES`` is not ``complete``, like one that gets stuck.
+    """
+
+    def is_filled(cell: Column) -> Column:
+        return (cell["count"] != 0) | (cell["digest"] != 0)
 
     def is_pure(cell: Column) -> Column:
         return (F.abs(cell["count"]) == 1) & (cell["checksum"] == _checksum(cell["digest"]))
@@ -175,18 +189,20 @@ def _peel(difference: Column) -> Column:
         def without(pure: Column) -> Column:
             cells = bind(F.transform(pure, lambda digest: -digest), lambda undone: _insert(state["cells"], undone))
             peeled = record(cells=cells, found=F.concat(state["found"], pure), stuck=F.lit(False))
-            return F.when(F.size(pure) > 0, peeled).otherwise(state.withField("stuck", F.lit(True)))
+            witness = F.slice(F.filter(state["cells"], is_filled), 1, 1)
+            ended = record(cells=witness, found=state["found"], stuck=F.lit(True))
+            return F.when(F.size(pure) > 0, peeled).otherwise(ended)
 
         revealed = F.transform(F.filter(state["cells"], is_pure), lambda cell: cell["count"] * cell["digest"])
         return F.when(state["stuck"], state).otherwise(bind(F.array_distinct(revealed), without))
 
-    def outcome(state: Column) -> Column:
-        emptied = F.forall(state["cells"], lambda cell: (cell["count"] == 0) & (cell["digest"] == 0))
-        return record(found=state["found"], complete=emptied, cells=F.size(state["cells"]))
-
     def run(cells: Column) -> Column:
+        def outcome(state: Column) -> Column:
+            return record(found=state["found"], complete=~F.exists(state["cells"], is_filled), cells=F.size(cells))
+
         start = record(cells=cells, found=F.array().cast("array<bigint>"), stuck=F.lit(False))
-        return F.aggregate(cells, start, one_pass, outcome)
+        passes = F.array_repeat(F.lit(0), F.least(F.size(cells), F.lit(_MAX_PASSES)))
+        return F.aggregate(passes, start, one_pass, outcome)
 
     return bind(difference, run)
 

@@ -33,6 +33,7 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     pairs = [
         (paragraphs(range(5000)), paragraphs(range(2, 5001))),
         (paragraphs(range(3000)), paragraphs(range(2000, 4000))),
+        (paragraphs(range(3)), paragraphs(range(1, 20_000))),
         (prose(1, 500), prose(1, 400) + "é😀" * 200),
         ("a\r\n\r\nb\na", "b\na"),
         (None, ""),
