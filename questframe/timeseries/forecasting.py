@@ -1,6 +1,7 @@
 """A model per monthly series. Spark spreads the series over the cluster; each is a short array."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 import numpy as np
 import pandas as pd
@@ -12,12 +13,11 @@ from questframe.functions.numeric import finite
 from questframe.operators.splitting import TEST, TRAIN
 from questframe.timeseries.monthly import as_arrays, month_after, varies
 from questframe.timeseries.observations import training_length
-from questframe.timeseries.sarima import forecast, search_orders, search_stages
+from questframe.timeseries.sarima import FITTING_ERRORS, SarimaFit, forecast, outcome, search_stages
 
 MIN_AR_MONTHS = 24
 MIN_SARIMA_MONTHS = 40
 
-_FITTING_ERRORS = (np.linalg.LinAlgError, ArithmeticError, ValueError, MemoryError)
 _MODEL_FIELDS = {
     "p": "int",
     "q": "int",
@@ -68,7 +68,7 @@ def sarima_models(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _MODEL_FIELDS.items()))
     def search(arrays: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_describe_model, arrays), columns=list(_MODEL_FIELDS), dtype=object)
+        return pd.DataFrame(map(_describe_model, search_stages(arrays)), columns=list(_MODEL_FIELDS), dtype=object)
 
     searched = as_arrays(series, keys).withColumn("model", search(_if_long_enough("values")))
     return searched.select(*keys, "n", _status(F.col("model.p").isNotNull()), "model.*")
@@ -85,7 +85,7 @@ def sarima_trials(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     @F.pandas_udf(f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _TRIAL_FIELDS.items())}>>")
     def search(arrays: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_describe_trials, arrays)), dtype=object)
+        return pd.Series(list(map(_describe_trials, search_stages(arrays))), dtype=object)
 
     usable = as_arrays(series, keys).where(F.col("n") >= MIN_SARIMA_MONTHS)
     trials = usable.select(*keys, F.posexplode(search("values")).alias("index", "trial"))
@@ -107,7 +107,7 @@ def sarima_forecasts(series: DataFrame, keys: Sequence[str], horizon: int = 6, e
 
     @F.pandas_udf("array<double>")
     def predict(arrays: pd.Series, months: pd.Series) -> pd.Series:
-        return pd.Series([_search_and_forecast(*task, exact) for task in zip(arrays, months)], dtype=object)
+        return pd.Series(list(map(_forecast, arrays, search_stages(arrays, exact), months)), dtype=object)
 
     def labelled(yhat: Column, index: Column) -> Column:
         month = F.size("training") + index
@@ -153,22 +153,14 @@ def _autoregress(training: np.ndarray, length: int, order: int) -> np.ndarray |
     return mean + deviation * np.concatenate([design @ fit, path[len(training) :]])
 
 
-def _describe_model(values: np.ndarray | None) -> tuple:
-    nothing = (None,) * len(_MODEL_FIELDS)
-    if values is None:
-        return nothing
-    try:
-        fit, tried = search_orders(values)
-    except _FITTING_ERRORS:
-        return nothing
+def _describe_model(stages: list[list[SarimaFit]]) -> tuple:
+    if not stages:
+        return (None,) * len(_MODEL_FIELDS)
+    fit, tried = outcome(stages)
     return *fit.orders, *fit.coefficients, fit.variance, fit.aic, tried
 
 
-def _describe_trials(values: np.ndarray) -> list[dict]:
-    try:
-        stages = search_stages(values)
-    except _FITTING_ERRORS:
-        return []
+def _describe_trials(stages: list[list[SarimaFit]]) -> list[dict]:
     return [
         dict(zip(_TRIAL_FIELDS, (method, *fit.orders, *fit.coefficients, fit.variance, fit.aic), strict=True))
         for method, fits in zip(_METHODS, stages)
@@ -176,10 +168,10 @@ def _describe_trials(values: np.ndarray) -> list[dict]:
     ]
 
 
-def _search_and_forecast(values: np.ndarray | None, months: int, exact: bool) -> np.ndarray | None:
+def _forecast(values: np.ndarray | None, stages: list[list[SarimaFit]], months: int) -> np.ndarray | None:
     if values is None:
         return None
-    try:
-        return forecast(values, search_orders(values, exact)[0], months)
-    except _FITTING_ERRORS:
-        return np.full(months, np.nan)
+    if stages:
+        with suppress(*FITTING_ERRORS):
+            return forecast(values, outcome(stages)[0], months)
+    return np.full(months, np.nan)

@@ -1,5 +1,6 @@
 import math
 from datetime import UTC, date, datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -245,3 +246,18 @@ def test_the_trace_lists_every_fit_and_ends_at_the_chosen_model(spark):
         np.testing.assert_allclose(fits.delta_aic, fits.aic - fits.aic.min())
         assert fits.ar.map(len).tolist() == fits.p.tolist()
     assert tuples(forecasting.sarima_trials(series.where("key = 4"), ["key"])) == []
+
+
+def seasonal_walk(months):
+    return np.random.default_rng(months).normal(size=months).cumsum() + 3 * np.sin(np.arange(months) * math.pi / 6)
+
+
+def test_many_series_share_their_passes_through_the_kalman_filter(monkeypatch):
+    monkeypatch.setattr(sarima, "innovations", passes := Mock(wraps=sarima.innovations))
+    series = [seasonal_walk(months) for months in range(50, 70)]
+    alone = [sarima.search_orders(values) for values in series]
+    separate_passes = passes.call_count
+    together = list(map(sarima.outcome, sarima.search_stages(series)))
+    assert passes.call_count - separate_passes < separate_passes / 3
+    assert [(fit.orders, tried) for fit, tried in together] == [(fit.orders, tried) for fit, tried in alone]
+    np.testing.assert_allclose([fit.aic for fit, _ in together], [fit.aic for fit, _ in alone], rtol=1e-6)
