@@ -261,3 +261,12 @@ def test_many_series_share_their_passes_through_the_kalman_filter(monkeypatch):
     assert passes.call_count - separate_passes < separate_passes / 3
     assert [(fit.orders, tried) for fit, tried in together] == [(fit.orders, tried) for fit, tried in alone]
     np.testing.assert_allclose([fit.aic for fit, _ in together], [fit.aic for fit, _ in alone], rtol=1e-6)
+
+
+def test_a_trace_does_not_depend_on_the_series_searched_beside_it():
+    own = seasonal_walk(60)
+    found = list(sarima.search_stages([seasonal_walk(150), None, own * 1e200, own, own * 1e-200]))
+    assert list(map(len, found)) == [2, 0, 0, 2, 0]
+    for fits, alone in zip(found[3], next(sarima.search_stages([own])), strict=True):
+        assert [fit.orders for fit in fits] == [fit.orders for fit in alone]
+        np.testing.assert_allclose([fit.aic for fit in fits], [fit.aic for fit in alone], rtol=1e-6)
