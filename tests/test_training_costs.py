@@ -25,3 +25,11 @@ def test_folds_that_would_not_fit_in_memory_together_are_fitted_in_turn(spark, m
     folds = tuning.Folds.cut(rare_flags(spark, 200), "id", ["x", "y"], "flag", count=2, classes=2)
     assert tuning.cross_validate(folds, classifiers.random_forest(2, 1), {"accuracy": metrics.accuracy}).count() == 2
     assert submit.call_args_list[0].args[2:] == (range(2), 1)
+
+
+def test_training_tasks_follow_the_cores_and_not_the_shuffle_partitions(spark):
+    cores = max(2, spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(10 * cores)}):
+        for rows, tasks in ((1_000_000 * cores, cores), (6_000_000 * cores, 3 * cores)):
+            with training.cached_for_training(spark.range(100), "id", rows=rows) as cached:
+                assert cached.rdd.getNumPartitions() == tasks
