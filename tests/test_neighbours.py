@@ -23,14 +23,14 @@ def plain_neighbours(points, k=5):
 @pytest.fixture
 def small_tiles(monkeypatch):
     """Leave the cells far larger than a tile may be, and check the size of every group that a task gets."""
-    deal, largest = neighbours._deal, []
+    deal, largest = neighbours.deal_out, []
 
     def measured(rows, **shares):
         dealt = deal(rows, **shares)
         largest.append(max(size for *_, size in tuples(dealt.groupBy("_group", "cell", *shares).count())))
         return dealt
 
-    monkeypatch.setattr(neighbours, "_deal", measured)
+    monkeypatch.setattr(neighbours, "deal_out", measured)
     monkeypatch.setattr(neighbours, "TILE_ROWS", 200)
     monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", 30)
     yield
