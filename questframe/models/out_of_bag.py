@@ -6,28 +6,37 @@ handed to MLlib as a weight. No sample is stored, and any task can tell at any t
 
 import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from questframe.concurrency import map_concurrently
 from questframe.functions.columns import column
-from questframe.functions.numeric import add_up, seeded_uniform
+from questframe.functions.numeric import seeded_uniform
 from questframe.models.classifiers import random_forest
+from questframe.models.flat_forest import FlatForest
 from questframe.models.metrics import DECISION_THRESHOLD
-from questframe.models.training import as_examples, cached_for_training, class_sizes, fit, with_balanced_weights
-from questframe.scratch import checkpoint
+from questframe.models.training import (
+    as_examples,
+    cached_for_training,
+    class_sizes,
+    fit,
+    fits_at_once,
+    with_balanced_weights,
+)
+from questframe.scratch import Scratch, checkpoint
 
 # Drawing n times from n rows gives each a Poisson number of draws with mean 1. This is its distribution function.
 _AT_MOST = list(itertools.accumulate(math.exp(-1) / math.factorial(draws) for draws in range(10)))
 # So many rows all miss a sample once in 10**27 times.
 _WITNESS_ROWS = 64
-_ONLY_PROBABILITIES = {"predictionCol": "", "rawPredictionCol": ""}
 
 
 @dataclass(frozen=True)
@@ -64,6 +73,7 @@ class BaggedForest:
             raise ValueError(f"{label} is none of {list(classes)} in {sizes[None]} rows.")
         grower = random_forest(1, max_depth).setBootstrap(False).setFeatureSubsetStrategy("sqrt").setWeightCol("weight")
         draws = bootstrap_draws(seed, F.col("sample"), column(id_column))
+        at_once = fits_at_once(df.sparkSession, grower, sum(sizes.values()))
         with cached_for_training(with_balanced_weights(examples, sizes), id_column, rows=sum(sizes.values())) as rows:
 
             def grow(sample: int) -> Model:
@@ -71,7 +81,7 @@ class BaggedForest:
                 return fit(grower, drawn.where(F.col("weight") > 0), {"seed": seed + sample})
 
             samples = _filled_samples(rows.orderBy(id_column).limit(_WITNESS_ROWS), draws, trees)
-            grown = map_concurrently(df.sparkSession, grow, samples)
+            grown = map_concurrently(df.sparkSession, grow, samples, at_once)
         return cls(dict(zip(samples, grown, strict=True)), id_column, features, label, classes, seed)
 
     def score(self, df: DataFrame) -> DataFrame:
@@ -82,8 +92,23 @@ class BaggedForest:
         """
         if len(self.classes) != 2:
             raise ValueError("One probability only describes two classes; see accuracy_curve for any number.")
-        means = {"probability": _mean("_all"), "oob_trees": F.size("_unseen"), "oob_probability": _mean("_unseen")}
-        voted = self._with_votes(df).withColumns(means)
+        votes, trees = self._voter(df.sparkSession), len(self.trees)
+
+        @F.pandas_udf("total double, unseen_trees int, unseen_total double")
+        def tally(features: pd.Series, unseen: pd.Series) -> pd.DataFrame:
+            (total, unseen_total), unseen_trees = np.zeros((2, len(features))), np.zeros(len(features), np.int32)
+            for shares, is_unseen in votes(features, unseen):
+                total += shares[:, 1]
+                unseen_total += shares[:, 1] * is_unseen
+                unseen_trees += is_unseen
+            return pd.DataFrame({"total": total, "unseen_trees": unseen_trees, "unseen_total": unseen_total})
+
+        means = {
+            "probability": F.try_divide("_tally.total", F.lit(trees)),
+            "oob_trees": F.col("_tally.unseen_trees"),
+            "oob_probability": F.try_divide("_tally.unseen_total", "_tally.unseen_trees"),
+        }
+        voted = self._with_tally(df, tally).withColumns(means)
         scored = checkpoint(voted.select(*map(column, df.drop(*means).columns), *means))
         is_right = (F.col("oob_probability") > DECISION_THRESHOLD) == (column(self.label) == self.classes[1])
         return scored.withColumn("oob_score", F.lit(scored.agg(F.avg(is_right.cast("int"))).first()[0]).cast("double"))
@@ -96,13 +121,20 @@ class BaggedForest:
         ``oob_score`` is the accuracy over all classes. The class of greatest mean probability wins; the first, if tied.
         """
         sizes = [*range(step, len(self.trees), step), len(self.trees)]
-        sized = self._with_votes(df).select("label", "_unseen", F.explode(F.lit(sizes)).alias("trees"))
-        votes = F.filter("_unseen", lambda vote: vote["place"] < F.col("trees"))
-        nothing = F.array_repeat(F.lit(0.0), max(len(self.classes), 2))
-        totals = F.aggregate(votes, nothing, lambda sums, vote: F.zip_with(sums, vote["shares"], lambda a, b: a + b))
-        most = F.array_max("_totals")
-        is_right = F.when(most > 0, F.array_position("_totals", most) - 1 == F.col("label"))
-        counts = sized.withColumn("_totals", totals).groupBy("trees", "label").agg(
+        votes, classes = self._voter(df.sparkSession), max(len(self.classes), 2)
+
+        @F.pandas_udf("array<int>")
+        def tally(features: pd.Series, unseen: pd.Series) -> pd.Series:
+            totals, winners = np.zeros((len(features), classes)), np.full((len(features), len(sizes)), -1, np.int32)
+            for size, (shares, is_unseen) in enumerate(votes(features, unseen), start=1):
+                totals += shares * is_unseen[:, None]
+                if size in sizes:
+                    winners[:, sizes.index(size)] = np.where(totals.any(axis=1), totals.argmax(axis=1), -1)
+            return pd.Series(list(winners))
+
+        sized = self._with_tally(df, tally).select("label", F.posexplode("_tally").alias("place", "winner"))
+        is_right = F.when(F.col("winner") >= 0, F.col("winner") == F.col("label"))
+        counts = sized.groupBy(F.lit(sizes)[F.col("place")].alias("trees"), "label").agg(
             F.count("*").alias("rows"), F.count(is_right).alias("scored"), F.count_if(is_right).alias("right")
         )
         forest = Window.partitionBy("trees")
@@ -115,25 +147,41 @@ class BaggedForest:
             F.try_divide(F.sum("right").over(forest), F.sum("scored").over(forest)).alias("oob_score"),
         )
 
-    def _with_votes(self, df: DataFrame) -> DataFrame:
-        """Add ``_all`` trees' probabilities of each class, and in ``_unseen`` those of the trees that lack the row."""
-        rows, estimates = _numbered(df, self.features, self.label, self.classes), []
-        for place, (sample, tree) in enumerate(self.trees.items()):
-            outputs = {**_ONLY_PROBABILITIES, "probabilityCol": f"_tree_{sample}"}
-            rows = tree.transform(rows, {tree.getParam(name): value for name, value in outputs.items()})
-            estimates.append(F.struct(F.lit(place), F.lit(sample), vector_to_array(f"_tree_{sample}")))
-        votes = F.array(*estimates).cast("array<struct<place: int, sample: int, shares: array<double>>>")
-
-        def is_unseen(vote: Column) -> Column:
-            return bootstrap_draws(self.seed, vote["sample"], column(self.id_column)) == 0
-
-        return rows.withColumn("_all", votes).withColumn("_unseen", F.filter("_all", is_unseen))
+    def _with_tally(self, df: DataFrame, tally: Callable[[Column, Column], Column]) -> DataFrame:
+        """Add the ``_tally`` of each row's features and, per tree, whether its sample lacks the row."""
+        samples = F.lit(list(self.trees)).cast("array<int>")
+        unseen = F.transform(samples, lambda sample: bootstrap_draws(self.seed, sample, column(self.id_column)) == 0)
+        rows = _numbered(df, self.features, self.label, self.classes)
+        return rows.withColumn("_tally", tally(vector_to_array("features"), unseen))
+
+    def _voter(self, spark: SparkSession) -> Callable[[pd.Series, pd.Series], Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """A function for tasks that gives, tree by tree, a batch's probabilities of each class and its unseen rows."""
+        if not (trees := list(self.trees.values())):
+            return lambda *_: iter(())
+        with Scratch(spark) as scratch:
+            folder = scratch.folder("forest")
+            map_concurrently(spark, lambda place: trees[place].save(f"{folder}/part={place}"), range(len(trees)))
+            grown = spark.sparkContext.broadcast(tuple(FlatForest.read(spark, folder)))
+        depth = max(tree.getMaxDepth() for tree in trees)
+
+        def votes(features: pd.Series, unseen: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            flat, points = FlatForest(*grown.value), np.stack(features.to_list())
+            shares = flat.shares / flat.shares.sum(axis=1, keepdims=True)
+            for root, is_unseen in zip(flat.roots, np.stack(unseen.to_list()).T.copy(), strict=True):
+                *_, leaves = flat.descend(root, points, depth)
+                yield shares.take(leaves, axis=0), is_unseen
+
+        return votes
 
 
 def bootstrap_draws(seed: int, sample: Column, row_id: Column) -> Column:
     """How often a row is drawn into the bootstrap sample of that number."""
     chance = seeded_uniform(seed, sample, row_id)
-    return add_up((chance >= limit).cast("int") for limit in _AT_MOST)
+    # Spark hashes again for every comparison, and most rows are settled by the first two.
+    draws = F.when(chance < _AT_MOST[0], 0)
+    for count, limit in enumerate(_AT_MOST[1:], start=1):
+        draws = draws.when(chance < limit, count)
+    return draws.otherwise(len(_AT_MOST))
 
 
 def _numbered(df: DataFrame, features: Sequence[str], label: str, classes: Sequence) -> DataFrame:
@@ -147,7 +195,3 @@ def _filled_samples(witnesses: DataFrame, draws: Column, count: int) -> list[int
     """The first ``count`` sample numbers that draw some row. Of a handful of rows a sample may well draw none."""
     tried = witnesses.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(4 * count + _WITNESS_ROWS))))
     return [row.sample for row in tried.where(draws > 0).select("sample").distinct().orderBy("sample").take(count)]
-
-
-def _mean(votes: str) -> Column:
-    return F.try_divide(F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote["shares"][1]), F.size(votes))

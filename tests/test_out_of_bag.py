@@ -75,3 +75,18 @@ def test_no_rows_give_no_curve_and_an_unlisted_class_is_refused(spark):
     assert tuples(BaggedForest.fit(rows.limit(0), "id", ["x"], "tier", classes=[]).accuracy_curve(rows.limit(0))) == []
     with pytest.raises(ValueError, match="in 3 rows"):
         BaggedForest.fit(rows, "id", ["x"], "tier", classes=["high"])
+
+
+@pytest.fixture
+def separable(spark, monkeypatch):
+    """Rows that any tree tells apart, and a forest whose trees cannot be applied one by one."""
+    rows = spark.range(60).selectExpr("id", "id % 2 AS x", "int(id % 2) AS flag")
+    forest = BaggedForest.fit(rows, "id", ["x"], "flag", trees=3)
+    for tree in forest.trees.values():
+        monkeypatch.setattr(tree, "transform", None)
+    return forest, rows
+
+
+def test_all_trees_score_a_batch_of_rows_in_one_step(separable):
+    forest, rows = separable
+    assert tuples(forest.score(rows).select("flag", "probability", "oob_score").distinct()) == [(0, 0, 1), (1, 1, 1)]
