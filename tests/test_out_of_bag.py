@@ -90,3 +90,10 @@ def separable(spark, monkeypatch):
 def test_all_trees_score_a_batch_of_rows_in_one_step(separable):
     forest, rows = separable
     assert tuples(forest.score(rows).select("flag", "probability", "oob_score").distinct()) == [(0, 0, 1), (1, 1, 1)]
+
+
+def test_every_size_of_the_curve_comes_from_one_running_total(separable):
+    forest, rows = separable
+    curve = frame(forest.accuracy_curve(rows, step=1), "trees", "flag")
+    assert (curve.trees.tolist(), curve.recall.tolist()) == ([1, 1, 2, 2, 3, 3], [1] * 6)
+    assert curve.groupby("trees").scored.sum().diff().min() > 0
