@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 
-from questframe.models import classifiers, metrics, training, tuning
+from questframe.models import classifiers, metrics, selection, training, tuning
 from questframe.scratch import CHECKPOINT_SETTING, checkpoint
 from questframe.session import session_settings
 
@@ -33,3 +33,11 @@ def test_training_tasks_follow_the_cores_and_not_the_shuffle_partitions(spark):
         for rows, tasks in ((1_000_000 * cores, cores), (6_000_000 * cores, 3 * cores)):
             with training.cached_for_training(spark.range(100), "id", rows=rows) as cached:
                 assert cached.rdd.getNumPartitions() == tasks
+
+
+def test_candidates_that_would_not_fit_in_memory_together_are_tried_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(training, "FIT_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(selection, "map_concurrently", submit := Mock(wraps=selection.map_concurrently))
+    folds = tuning.Folds.cut(rare_flags(spark, 200), "id", ["x", "y"], "flag", count=2, classes=2)
+    assert selection.forward_select(folds, ["x", "y"], classifiers.random_forest(2, 1), steps=1).count() == 2
+    assert submit.call_args.args[3] == 1
