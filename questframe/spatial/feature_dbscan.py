@@ -33,7 +33,9 @@ def density_clusters(
     counts = reduce_close_pairs(sites, axes, eps + _ROUNDING, _count, "id bigint, neighbours bigint")
     sites = sites.join(counts.groupBy("id").agg(F.sum("neighbours").alias("neighbours")), "id")
     sites = checkpoint(sites.withColumn("core", F.col("neighbours") >= min_samples))
-    links = checkpoint(reduce_close_pairs(sites, axes, eps + _ROUNDING, _link, "a bigint, b bigint, core boolean"))
+    core, linked = F.col("core"), "a bigint, b bigint, core boolean"
+    accompanied = sites.where(core | (F.col("neighbours") > F.col("weight"))).select("id", "core", *axes)
+    links = checkpoint(reduce_close_pairs(accompanied, axes, eps + _ROUNDING, _link, linked, resides="core"))
 
     clusters = connected_components(links.where("core").drop("core")).toDF("b", "cluster_id")
     reached = lookup_join(links, clusters, ["b"], ["a"]).groupBy(F.col("a").alias("id"))
@@ -43,13 +45,15 @@ def density_clusters(
     return lookup_join(located, roles, axes, ["id"]).drop(*axes).withColumnRenamed("id", id_column)
 
 
-def _count(visitors: pd.DataFrame, residents: pd.DataFrame, close: np.ndarray) -> Iterator[pd.DataFrame]:
-    yield visitors[["id"]].assign(neighbours=close @ residents["weight"].to_numpy())[close.any(axis=1)]
+def _count(
+    visitors: pd.DataFrame, residents: pd.DataFrame, near: np.ndarray, far: np.ndarray
+) -> Iterator[pd.DataFrame]:
+    counts = np.bincount(near, residents["weight"].to_numpy()[far], len(visitors)).astype(np.int64)
+    yield visitors[["id"]].assign(neighbours=counts)[counts > 0]
 
 
-def _link(visitors: pd.DataFrame, residents: pd.DataFrame, close: np.ndarray) -> Iterator[pd.DataFrame]:
+def _link(visitors: pd.DataFrame, residents: pd.DataFrame, near: np.ndarray, far: np.ndarray) -> Iterator[pd.DataFrame]:
     """A spanning forest of the close core sites, and the few core sites ``b`` that each other site ``a`` has near."""
-    near, far = np.nonzero(close & residents["core"].to_numpy())
     pairs = pd.DataFrame({"a": visitors["id"].to_numpy()[near], "b": residents["id"].to_numpy()[far]})
     is_core = visitors["core"].to_numpy()[near]
     yield pairs[~is_core].assign(core=False)
