@@ -270,3 +270,10 @@ def test_a_trace_does_not_depend_on_the_series_searched_beside_it():
     for fits, alone in zip(found[3], next(sarima.search_stages([own])), strict=True):
         assert [fit.orders for fit in fits] == [fit.orders for fit in alone]
         np.testing.assert_allclose([fit.aic for fit in fits], [fit.aic for fit in alone], rtol=1e-6)
+
+
+def test_quick_fits_are_judged_by_the_exact_likelihood_without_factoring_a_matrix(monkeypatch):
+    monkeypatch.delattr(np.linalg, "cholesky")
+    changes = np.convolve(np.random.default_rng(12).normal(size=140), [1, -0.4, *[0] * 10, -0.5, 0.2], "valid")
+    fit = sarima.fit_orders(changes, (1, 1, 0, 1), exact=False)
+    assert fit.aic == pytest.approx(dense_deviance(changes, fit.coefficients) + 8, abs=1e-6)
