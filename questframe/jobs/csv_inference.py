@@ -50,9 +50,10 @@ def stack_typed_folders(spark: SparkSession, root: str, output: str) -> DataFram
 
 
 def _stack(spark: SparkSession, source: CsvFolder, folder: str, output: str) -> DataFrame:
-    if not (names := source.column_names()):
-        return empty_table(spark, _SUMMARY)
     with Scratch(spark) as scratch:
+        source.load(scratch)
+        if not (names := source.column_names()):
+            return empty_table(spark, _SUMMARY)
         records = scratch.store(source.records(names), "records")
         deliver(records.where(F.isnotnull("overlong")).drop("values"), output, "quarantine.parquet")
         records = records.where(F.isnull("overlong"))
