@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 
 from questframe.models import classifiers, metrics, selection, training, tuning
-from questframe.scratch import CHECKPOINT_SETTING, checkpoint
+from questframe.scratch import checkpoint
 from questframe.session import session_settings
 
 
@@ -11,10 +11,10 @@ def rare_flags(spark, rows):
     return spark.range(rows).selectExpr("id", "sin(id) AS x", "cos(3 * id) AS y", "int(id % 50 = 0) AS flag")
 
 
-def test_synthetic_rows_of_the_folds_are_not_written_to_disk(spark, tmp_path):
+def test_synthetic_rows_of_the_folds_are_not_written_to_disk(spark, tmp_path, monkeypatch):
     rows = checkpoint(rare_flags(spark, 2000))
-    with session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
-        folds = tuning.Folds.cut(rows, "id", ["x", "y"], "flag", count=5, classes=2, oversample=True)
+    monkeypatch.setattr("questframe.scratch.shared_folder", lambda _: str(tmp_path))
+    folds = tuning.Folds.cut(rows, "id", ["x", "y"], "flag", count=5, classes=2, oversample=True)
     written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
     assert (written, folds.synthetic.count()) == (5 * 40, 5 * 1920)
 
