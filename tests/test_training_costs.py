@@ -41,3 +41,17 @@ def test_candidates_that_would_not_fit_in_memory_together_are_tried_in_turn(spar
     folds = tuning.Folds.cut(rare_flags(spark, 200), "id", ["x", "y"], "flag", count=2, classes=2)
     assert selection.forward_select(folds, ["x", "y"], classifiers.random_forest(2, 1), steps=1).count() == 2
     assert submit.call_args.args[3] == 1
+
+
+def test_boosting_does_not_depend_on_the_shuffle_partitions(spark, monkeypatch):
+    def fit_counting_tasks(estimator, rows, setting):
+        tasks.append(rows.rdd.getNumPartitions())
+        return training.fit(estimator, rows, setting)
+
+    tasks, booster = [], classifiers.boosted_trees(trees=1, max_depth=1)
+    monkeypatch.setattr(training, "_MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(classifiers, "fit", fit_counting_tasks)
+    for partitions in (1, 3 * spark.sparkContext.defaultParallelism):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            classifiers.classify_with_holdout(rare_flags(spark, 1000), "id", ["x", "y"], "flag", booster)
+    assert tasks[0] == tasks[1]
