@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +21,7 @@ from questframe.concurrency import map_concurrently
 from questframe.functions.columns import column
 from questframe.functions.numeric import seeded_uniform
 from questframe.models.classifiers import random_forest
-from questframe.models.flat_forest import FlatForest
+from questframe.models.flat_forest import FlatForest, as_lists, as_matrix
 from questframe.models.metrics import DECISION_THRESHOLD
 from questframe.models.training import (
     as_examples,
@@ -93,15 +93,16 @@ class BaggedForest:
         if len(self.classes) != 2:
             raise ValueError("One probability only describes two classes; see accuracy_curve for any number.")
         votes, trees = self._voter(df.sparkSession), len(self.trees)
+        tally_fields = ["total", "unseen_trees", "unseen_total"]
 
-        @F.pandas_udf("total double, unseen_trees int, unseen_total double")
-        def tally(features: pd.Series, unseen: pd.Series) -> pd.DataFrame:
+        @F.arrow_udf("total double, unseen_trees int, unseen_total double")
+        def tally(features: pa.Array, unseen: pa.Array) -> pa.Array:
             (total, unseen_total), unseen_trees = np.zeros((2, len(features))), np.zeros(len(features), np.int32)
             for shares, is_unseen in votes(features, unseen):
                 total += shares[:, 1]
                 unseen_total += shares[:, 1] * is_unseen
                 unseen_trees += is_unseen
-            return pd.DataFrame({"total": total, "unseen_trees": unseen_trees, "unseen_total": unseen_total})
+            return pa.StructArray.from_arrays([total, unseen_trees, unseen_total], tally_fields)
 
         means = {
             "probability": F.try_divide("_tally.total", F.lit(trees)),
@@ -121,16 +122,16 @@ class BaggedForest:
         ``oob_score`` is the accuracy over all classes. The class of greatest mean probability wins; the first, if tied.
         """
         sizes = [*range(step, len(self.trees), step), len(self.trees)]
-        votes, classes = self._voter(df.sparkSession), max(len(self.classes), 2)
+        votes, classes = self._voter(df.sparkSession, unseen_only=True), max(len(self.classes), 2)
 
-        @F.pandas_udf("array<int>")
-        def tally(features: pd.Series, unseen: pd.Series) -> pd.Series:
+        @F.arrow_udf("array<int>")
+        def tally(features: pa.Array, unseen: pa.Array) -> pa.Array:
             totals, winners = np.zeros((len(features), classes)), np.full((len(features), len(sizes)), -1, np.int32)
             for size, (shares, is_unseen) in enumerate(votes(features, unseen), start=1):
-                totals += shares * is_unseen[:, None]
+                totals[np.flatnonzero(is_unseen)] += shares
                 if size in sizes:
                     winners[:, sizes.index(size)] = np.where(totals.any(axis=1), totals.argmax(axis=1), -1)
-            return pd.Series(list(winners))
+            return as_lists(winners)
 
         sized = self._with_tally(df, tally).select("label", F.posexplode("_tally").alias("place", "winner"))
         is_right = F.when(F.col("winner") >= 0, F.col("winner") == F.col("label"))
@@ -149,13 +150,19 @@ class BaggedForest:
 
     def _with_tally(self, df: DataFrame, tally: Callable[[Column, Column], Column]) -> DataFrame:
         """Add the ``_tally`` of each row's features and, per tree, whether its sample lacks the row."""
-        samples = F.lit(list(self.trees)).cast("array<int>")
-        unseen = F.transform(samples, lambda sample: bootstrap_draws(self.seed, sample, column(self.id_column)) == 0)
+        # An expression per tree is compiled, whereas Spark would interpret a lambda over the samples for every row.
+        chances = [seeded_uniform(self.seed, F.lit(sample), column(self.id_column)) for sample in self.trees]
+        unseen = F.array(*[chance < _AT_MOST[0] for chance in chances]).cast("array<boolean>")
         rows = _numbered(df, self.features, self.label, self.classes)
         return rows.withColumn("_tally", tally(vector_to_array("features"), unseen))
 
-    def _voter(self, spark: SparkSession) -> Callable[[pd.Series, pd.Series], Iterator[tuple[np.ndarray, np.ndarray]]]:
-        """A function for tasks that gives, tree by tree, a batch's probabilities of each class and its unseen rows."""
+    def _voter(
+        self, spark: SparkSession, unseen_only: bool = False
+    ) -> Callable[[pa.Array, pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """A function for tasks that gives, tree by tree, a batch's probabilities of each class and its unseen rows.
+
+        With ``unseen_only``, just those rows are sent through the tree and have probabilities.
+        """
         if not (trees := list(self.trees.values())):
             return lambda *_: iter(())
         with Scratch(spark) as scratch:
@@ -164,11 +171,11 @@ class BaggedForest:
             grown = spark.sparkContext.broadcast(tuple(FlatForest.read(spark, folder)))
         depth = max(tree.getMaxDepth() for tree in trees)
 
-        def votes(features: pd.Series, unseen: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            flat, points = FlatForest(*grown.value), np.stack(features.to_list())
+        def votes(features: pa.Array, unseen: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            flat, points = FlatForest(*grown.value), as_matrix(features)
             shares = flat.shares / flat.shares.sum(axis=1, keepdims=True)
-            for root, is_unseen in zip(flat.roots, np.stack(unseen.to_list()).T.copy(), strict=True):
-                *_, leaves = flat.descend(root, points, depth)
+            for root, is_unseen in zip(flat.roots, as_matrix(unseen).T.copy(), strict=True):
+                *_, leaves = flat.descend(root, points.compress(is_unseen, axis=0) if unseen_only else points, depth)
                 yield shares.take(leaves, axis=0), is_unseen
 
         return votes

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -97,3 +98,17 @@ def test_every_size_of_the_curve_comes_from_one_running_total(separable):
     curve = frame(forest.accuracy_curve(rows, step=1), "trees", "flag")
     assert (curve.trees.tolist(), curve.recall.tolist()) == ([1, 1, 2, 2, 3, 3], [1] * 6)
     assert curve.groupby("trees").scored.sum().diff().min() > 0
+
+
+def test_the_curve_interprets_no_lambda_for_each_row_and_tree(separable, capsys):
+    forest, rows = separable
+    forest.accuracy_curve(rows).explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "xxhash64" in plan and "lambdafunction" not in plan
+
+
+def test_rows_that_a_tree_saw_need_not_pass_through_it(spark, separable):
+    forest, _ = separable
+    unseen = pa.array([[True, False, False], [True, True, False]])
+    votes = forest._voter(spark, unseen_only=True)(pa.array([[0.0], [1.0]]), unseen)
+    assert [shares.tolist() for shares, _ in votes] == [[[1, 0], [0, 1]], [[0, 1]], []]
